@@ -1,0 +1,34 @@
+"""Models as matrices of fixed size, with one row per hash slot of the words."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def sum_by_slot(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, int]
+) -> np.ndarray:
+    """The matrix that results when ``add`` has added every batch of ``rows`` into it.
+
+    Each task fills a matrix of its own, and Spark sums those by slot. Only the one total comes back,
+    whatever the number of rows or tasks. ``add`` should be a closure over plain values, so that
+    executors need NumPy and Arrow but not this package.
+    """
+    columns = [f"column_{number}" for number in range(shape[1])]
+
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            add(total, batch)
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch([used, *total[used].T], names=["slot", *columns])
+
+    partial = rows.mapInArrow(task_total, ", ".join(["slot BIGINT", *(f"{name} DOUBLE" for name in columns)]))
+    slots, *sums = partial.groupBy("slot").sum(*columns).toArrow().columns
+    matrix = np.zeros(shape)
+    matrix[slots.to_numpy()] = np.column_stack(sums)
+    return matrix

@@ -72,6 +72,11 @@ def roll_up_windows(windows: DataFrame, sliding: Sliding = TRENDING) -> DataFram
     return windows.where(is_recent).unionByName(rolled)
 
 
+def not_rolled_up(windows: DataFrame, sliding: Sliding = TRENDING) -> DataFrame:
+    """The rows that are still single windows, and can therefore be compared with one another."""
+    return windows.where(F.col("window_end") == shifted("window_start", sliding.length))
+
+
 def audit_totals(trends: DataFrame, hourly: DataFrame) -> DataFrame:
     """The tags whose stored total differs from the sum of their hourly counts, case variants together."""
     sides = trends.selectExpr("word", "count AS trend_total").unionByName(

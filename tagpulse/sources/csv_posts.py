@@ -9,8 +9,8 @@ from tagpulse.functions.clock import parse_time
 from tagpulse.operators.columns import with_computed_once
 from tagpulse.sources.messages import POST_FIELDS, POST_FIELDS_SCHEMA
 
-# A quote inside a quoted field is written twice; a backslash is an ordinary character.
-_DIALECT = {"quote": '"', "escape": '"'}
+# A quote inside a quoted field is written twice. No other character escapes anything.
+_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
 _WELL_QUOTED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"

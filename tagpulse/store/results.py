@@ -19,7 +19,7 @@ from tagpulse.operators.mentions import posts_with_hash
 from tagpulse.operators.pairs import pair_counts, top_pairs_across
 from tagpulse.operators.statistics import analytics_summary
 from tagpulse.operators.trends import rank_tags, tag_counts
-from tagpulse.operators.upkeep import Counters
+from tagpulse.operators.upkeep import Counters, not_rolled_up
 from tagpulse.operators.velocity import latest_rising, window_counts
 from tagpulse.parallel import map_concurrently
 from tagpulse.scratch import materialize, scratch_path, scratch_scope
@@ -71,7 +71,7 @@ VELOCITY_ALERTS = Summary(
     "velocity_alerts",
     "rank INT, word STRING, window_start TIMESTAMP, current_count BIGINT, previous_count BIGINT, pct_change DOUBLE,"
     " updated_at TIMESTAMP",
-    lambda parts: latest_rising(_together(parts)),
+    lambda parts: latest_rising(not_rolled_up(_together(parts))),
 )
 PEAK_HOURS = Summary(
     "peak_hours",

@@ -71,7 +71,7 @@ class ResultTable:
     def read(self) -> DataFrame:
         """The current rows; none, with the full schema, before the first write."""
         parts = self._current().part_sizes
-        return self._combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        return self._conform(self._combine(self._scan(parts))) if len(parts) > 1 else self._scan(parts)
 
     def read_parts(self) -> list[DataFrame]:
         """The rows before ``combine``, oldest part first, for readers that can do without that shuffle."""
