@@ -7,6 +7,7 @@ whole text, so the many tokens that are not tags never become strings or rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ def tag_list(text: Column | str, grammar: Grammar = STRICT) -> Column:
     return F.transform(grammar.find(text), grammar.normalize)
 
 
+def only_tags(text: Column | str) -> Column:
+    """The text without anything but its tags: much shorter, and the same to every count."""
+    return F.array_join(STRICT.find(text), " ")
+
+
 def sorted_set(items: Column | str) -> Column:
     return F.sort_array(F.array_distinct(items))
 
@@ -58,7 +64,7 @@ def is_non_ascii(token: Column) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other letter as it is."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def context_terms(text: Column | str) -> Column:
@@ -69,5 +75,9 @@ def context_terms(text: Column | str) -> Column:
 
 def plain_words(text: Column | str) -> Column:
     """A text's distinct lower-cased words in any script, without tags, handles, links and punctuation."""
-    without_markup = F.regexp_replace(text, r"(?<![^ ])(?=[^ #]*+#|@|https?://)[^ ]++", "")
-    return F.array_distinct(F.regexp_extract_all(F.lower(without_markup), F.lit(r"[\p{L}\p{M}\p{Nd}]++|\p{So}"), 0))
+
+    def is_prose(token: Column) -> Column:
+        return ~(token.contains("#") | token.startswith("@") | token.contains("://"))
+
+    prose = F.array_join(F.filter(F.split(F.lower(text), " "), is_prose), " ")
+    return F.array_distinct(F.regexp_extract_all(prose, F.lit(r"[\p{L}\p{M}\p{Nd}\p{So}]+"), 0))

@@ -15,14 +15,13 @@ def k_core(graph: TagGraph, k: int = 3) -> DataFrame:
     The edges are never rewritten: each pass only tells the neighbours of the tags it removes.
     """
     remaining = graph.nodes.selectExpr("word", "degree", "degree AS core_degree")
-    with graph.partitioned():
-        while not (removed := remaining.where(f"core_degree < {k}").select("word")).isEmpty():
-            losses = graph.send(removed).selectExpr("partner AS word", "NULL AS degree", "-1 AS core_degree")
-            remaining = materialize(
-                remaining.where(f"core_degree >= {k}")
-                .union(losses)
-                .groupBy("word")
-                .agg(F.expr("max(degree) AS degree"), F.expr("sum(core_degree) AS core_degree"))
-                .where("degree IS NOT NULL")
-            )
+    while not (removed := remaining.where(f"core_degree < {k}").select("word")).isEmpty():
+        losses = graph.send(removed).selectExpr("partner AS word", "NULL AS degree", "-1 AS core_degree")
+        remaining = materialize(
+            remaining.where(f"core_degree >= {k}")
+            .union(losses)
+            .groupBy("word")
+            .agg(F.expr("max(degree) AS degree"), F.expr("sum(core_degree) AS core_degree"))
+            .where("degree IS NOT NULL")
+        )
     return remaining

@@ -15,20 +15,19 @@ from tagpulse.scratch import materialize
 _LEVELS_PER_WRITE = 32
 
 
-def _search(graph: TagGraph, sources: DataFrame) -> DataFrame:
-    """``(word, hops, nearest)`` for the nodes that can be reached, however far away."""
-    frontier = materialize(sources.selectExpr("word", "0 AS hops", "word AS nearest"))
-    levels, recent = [frontier], frontier
-    with graph.partitioned():
-        while not frontier.isEmpty():
-            arrived = graph.send(frontier).groupBy(F.expr("partner AS word"))
-            reached = arrived.agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(nearest) AS nearest"))
-            # An undirected edge spans at most one level, so older levels need not be checked.
-            following = materialize(reached.join(recent, "word", "left_anti"))
-            frontier, recent = following, following.union(frontier)
-            levels.append(frontier)
-            if len(levels) == _LEVELS_PER_WRITE:
-                levels = [materialize(reduce(DataFrame.union, levels))]
+def _search(graph: TagGraph, start: DataFrame) -> DataFrame:
+    """``(word, hops, source)`` for the nodes that can be reached from ``start``, however far away."""
+    frontier = recent = materialize(start)
+    levels = [frontier]
+    while not frontier.isEmpty():
+        arrived = graph.send(frontier).groupBy(F.expr("partner AS word"))
+        reached = arrived.agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(source) AS source"))
+        # An undirected edge spans at most one level, so older levels need not be checked.
+        following = materialize(reached.join(recent, "word", "left_anti"))
+        frontier, recent = following, following.union(frontier)
+        levels.append(frontier)
+        if len(levels) == _LEVELS_PER_WRITE:
+            levels = [materialize(reduce(DataFrame.union, levels))]
     return reduce(DataFrame.union, levels)
 
 
@@ -39,5 +38,8 @@ def distances(tagged: DataFrame, sources: Collection[str]) -> DataFrame:
     """
     tagged = materialize(tagged.select("tags", "event_time"))
     tags = posts_per_tag(tagged).select("word")
-    reached = _search(TagGraph.of_pairs(count_pairs(tagged)), tags.where(F.col("word").isin(*sources)))
-    return tags.join(reached, "word", "left")
+    in_order = F.lit(sorted(sources)).cast("array<string>")
+    start = tags.withColumns({"hops": F.lit(0), "source": F.array_position(in_order, F.col("word")).cast("int")})
+    reached = _search(TagGraph.of_pairs(count_pairs(tagged)), start.where("source > 0"))
+    nearest = F.element_at(in_order, F.col("source"))
+    return tags.join(reached, "word", "left").select("word", "hops", nearest.alias("nearest"))

@@ -6,21 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.graph.tag_graph import TagGraph
+from tagpulse.operators.skew import HotKeys
 from tagpulse.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5
 
 
+def _transitions(graph: TagGraph, nodes: DataFrame) -> DataFrame:
+    """``(node, target, share)``: the part of a node's score that each of its edges carries."""
+    leaving = graph.send(nodes).selectExpr("node", "partner AS word", "count / strength AS share")
+    return graph.hubs.join(leaving, nodes.selectExpr("word", "node AS target"), "word", salt="node").drop("word")
+
+
 def pagerank(graph: TagGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """``(word, strength, score)`` after a fixed number of iterations from equal scores, which sum to 1."""
+    """``(word, strength, score)`` after a fixed number of iterations from equal scores, which sum to 1.
+
+    Nodes are numbered, and the edges are partitioned and cached once, so an iteration shuffles only
+    scores. A lost executor's share of the cache is rebuilt from the written edges.
+    """
+    nodes = materialize(graph.nodes.withColumn("node", F.monotonically_increasing_id()))
+    hubs = HotKeys.among(nodes, "node", "degree") if graph.hubs.values else HotKeys()
+    key = hubs.join_columns("node")
+    transitions = hubs.scatter(materialize(_transitions(graph, nodes)), "node", salt="target").repartition(*key)
     even_share = 1 / max(graph.size, 1)
-    received = f"{(1 - damping) * even_share}D + {damping}D * sum(score * count / strength) AS score"
-    scores = graph.nodes.select("word", "strength", F.lit(even_share).alias("score"))
-    with graph.partitioned():
+    received = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(score * share) AS score")
+    scores = nodes.select("node", F.lit(even_share).alias("score"))
+    transitions.persist()
+    try:
+        # Spark plans with a cache's partitioning only once the cache is filled.
+        transitions.count()
         for remaining in reversed(range(iterations)):
-            # Edges are symmetric, so the weights that arrive at a node add up to its strength again.
-            arrived = graph.send(scores).groupBy(F.expr("partner AS word"))
-            scores = arrived.agg(F.expr("sum(count) AS strength"), F.expr(received))
+            sent = transitions.join(hubs.replicate(scores, "node").hint("shuffle_hash"), key)
+            scores = sent.groupBy(F.expr("target AS node")).agg(received)
             if remaining % _ITERATIONS_PER_WRITE == 0:
                 scores = materialize(scores)
-    return scores
+    finally:
+        transitions.unpersist()
+    return nodes.join(scores, "node").select("word", "strength", "score")

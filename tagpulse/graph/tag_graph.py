@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,32 +26,15 @@ class TagGraph:
         totals = self.nodes.selectExpr("count(*)", "coalesce(sum(strength), 0)", "coalesce(max(degree), 0)")
         self.size, self.total_strength, max_degree = totals.first()
         self.hubs = HotKeys.among(self.nodes, "word", "degree", largest=max_degree)
-        self._outgoing = self.hubs.scatter(self.edges, "word", salt="partner")
 
     @classmethod
     def of_pairs(cls, pairs: DataFrame, min_count: int = 1) -> TagGraph:
         """The graph of the pairs ``(tag_a, tag_b, count)`` that share at least ``min_count`` posts."""
         return cls(both_directions(pairs.where(F.col("count") >= min_count)))
 
-    @contextmanager
-    def partitioned(self) -> Iterator[None]:
-        """Keep the edges cached by join key, so that a loop shuffles only the values it sends.
-
-        A lost executor's share of the cache is rebuilt from the written edges.
-        """
-        plain, keys = self._outgoing, self.hubs.join_columns("word")
-        self._outgoing = plain.repartition(*keys).sortWithinPartitions(*keys).persist()
-        try:
-            # Spark plans with a cache's partitioning only once the cache is filled.
-            self._outgoing.count()
-            yield
-        finally:
-            self._outgoing.unpersist()
-            self._outgoing = plain
-
     def send(self, values: DataFrame) -> DataFrame:
         """The edges that leave the nodes in ``values``, each with the columns of its ``word``."""
-        return self._outgoing.join(self.hubs.replicate(values, "word"), self.hubs.join_columns("word")).drop("lane")
+        return self.hubs.join(self.edges, values, "word", salt="partner")
 
     def weights_to_groups(self, groups: DataFrame) -> DataFrame:
         """``(word, group, count)``: the weight between each node and each group in ``(word, group)``."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import HOUR, period_number, shifted
@@ -19,7 +19,7 @@ LOOKBACKS = ((1, 1), (2, 4), (2, 25), (2, 169), (23, 25))
 _RIDGE = 1e-4
 
 
-def _hours(first: int, last: int) -> Window:
+def _hours(first: int, last: int) -> WindowSpec:
     """A tag's hours from ``first`` to ``last``, counted from the hour that a row predicts."""
     return Window.partitionBy("word").orderBy(period_number("hour_start", HOUR)).rangeBetween(first + 1, last + 1)
 

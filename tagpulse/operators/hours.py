@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import HOURS_PER_DAY, hour_of_day
-from tagpulse.functions.tags import STRICT
+from tagpulse.operators.counters import Counters
 from tagpulse.operators.mentions import mentions, timed
 
+HOUR_COUNTERS = Counters(keys=("hour", "word"), sums=("count",), latest=("last_updated",))
+
+
+def hour_tallies(posts: DataFrame) -> DataFrame:
+    with_hour = timed(posts).withColumn("hour", hour_of_day("event_time"))
+    return mentions(with_hour).selectExpr("hour", "word", "1L AS count", "event_time AS last_updated")
+
 
 def hourly_tag_counts(posts: DataFrame) -> DataFrame:
     """``(hour, word, count, last_updated)`` for each hour of day in which a tag is mentioned."""
-    return (
-        mentions(timed(posts))
-        .groupBy(hour_of_day("event_time").alias("hour"), "word")
-        .agg(F.expr("count(*) AS count"), F.expr("max(event_time) AS last_updated"))
-    )
+    return HOUR_COUNTERS.total(hour_tallies(posts))
 
 
 def hour_chart(hourly: DataFrame, *by: str) -> DataFrame:
@@ -36,6 +39,11 @@ def peak_hours(hourly: DataFrame) -> DataFrame:
     )
 
 
+def chart_rows(peak: DataFrame) -> DataFrame:
+    """``peak_hours`` as one row per hour: ``(hour, total, peak_hour, peak_count)``."""
+    return peak.selectExpr("posexplode(hour_chart) AS (hour, total)", "peak_hour", "peak_count")
+
+
 def tag_peak_hours(hourly: DataFrame) -> DataFrame:
     """Per tag: its total, how many hours it is active in, and its busiest hour with that hour's share."""
     by_tag = hourly.groupBy("word").agg(
@@ -49,9 +57,8 @@ def tag_peak_hours(hourly: DataFrame) -> DataFrame:
 
 def hours_by_clock(received_posts: DataFrame) -> DataFrame:
     """24 rows of mentions by the hour they were written and by the hour they were received."""
-    cells = received_posts.groupBy(
-        hour_of_day("event_time").alias("written"), hour_of_day("received_at").alias("received")
-    ).agg(F.sum(F.array_size(STRICT.find("text"))).alias("n"))
+    clocks = hour_of_day("event_time").alias("written"), hour_of_day("received_at").alias("received")
+    cells = mentions(received_posts).groupBy(*clocks).agg(F.count("*").alias("n"))
     totals = (
         cells.selectExpr(
             "stack(2, written, n, 0L, 0L, received, 0L, n, if(written IS NULL, n, 0L))"

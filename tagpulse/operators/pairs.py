@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import HOUR, period_start, shifted
+from tagpulse.operators.counters import Counters
 from tagpulse.operators.mentions import tagged_posts, timed
 from tagpulse.operators.ranking import Order, top, top_per_group
 from tagpulse.operators.skew import HotKeys
 from tagpulse.scratch import materialize
 
 MOST_PAIRED: Order = ("-count", "tag_a", "tag_b")
+PAIR_COUNTERS = Counters(keys=("tag_a", "tag_b"), sums=("count",), latest=("last_seen",))
 LEADS_PER_PIECE = 16
 
 
-def weighted_pairs(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Partial counts ``(*by, tag_a, tag_b, count, last_seen)`` of the pairs within ``tagged_posts``.
+def pair_tallies(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Tallies ``(*by, tag_a, tag_b, count, last_seen)`` of the pairs within ``tagged_posts``.
 
     Pairs come from each post's own tag list, never from a join. Two guards keep that even across
     tasks, without leaving any pair out. Equal tag lists are counted first and expanded once, so a
@@ -41,11 +43,7 @@ def weighted_pairs(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def count_pairs(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, tag_a, tag_b, count, last_seen)`` from ``tagged_posts``, with ``tag_a < tag_b``."""
-    return (
-        weighted_pairs(tagged, by)
-        .groupBy(*by, "tag_a", "tag_b")
-        .agg(F.expr("sum(count) AS count"), F.expr("max(last_seen) AS last_seen"))
-    )
+    return PAIR_COUNTERS.total(pair_tallies(tagged, by), *by)
 
 
 def pair_counts(posts: DataFrame) -> DataFrame:

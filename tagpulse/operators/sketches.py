@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import HOUR, format_time, period_start
 from tagpulse.operators.mentions import mentions, tagged_posts, timed
-from tagpulse.operators.pairs import weighted_pairs
+from tagpulse.operators.pairs import pair_tallies
 from tagpulse.operators.ranking import MOST_MENTIONED, top
 from tagpulse.operators.velocity import TRENDING, Sliding
 from tagpulse.scratch import materialize
@@ -60,11 +60,10 @@ def count_quantiles(
     """Estimated quantiles of the mentions per tag (``tag_count``) and per tag and window (``window_count``)."""
     slide_start = period_start("event_time", sliding.slide).alias("slide_start")
     per_slide = materialize(mentions(posts).groupBy("word", slide_start).count())
-    groupings = {"tag_count": ["word"], "window_count": ["word", sliding.of("slide_start")]}
-    tags, windows = (
-        per_slide.groupBy(*keys).agg(F.sum("count").alias("count")).select(F.lit(measure).alias("measure"), "count")
-        for measure, keys in groupings.items()
-    )
+    count = F.sum("count").alias("count")
+    tags = per_slide.groupBy("word").agg(count).selectExpr("'tag_count' AS measure", "count")
+    in_windows = sliding.assign(per_slide, "slide_start").groupBy("word", "window_start")
+    windows = in_windows.agg(count).selectExpr("'window_count' AS measure", "count")
     estimates = F.percentile_approx("count", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
         tags.union(windows)
@@ -89,7 +88,7 @@ class PairSketch:
     def build(self, posts: DataFrame) -> DataFrame:
         """``(cell, total)``: at most ``width * depth`` rows, however many distinct pairs there are."""
         cells = F.array(*(self._cell(layer) for layer in range(self.depth)))
-        hits = weighted_pairs(tagged_posts(posts)).select(F.explode(cells).alias("cell"), "count")
+        hits = pair_tallies(tagged_posts(posts)).select(F.explode(cells).alias("cell"), "count")
         return hits.groupBy("cell").agg(F.sum("count").alias("total"))
 
     def look_up(self, cells: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -85,3 +85,16 @@ def analytics_summary(ranked: DataFrame, listed: int = 5) -> DataFrame:
             "bottom5": top_list(ranked.select("word", "count"), listed, LEAST_MENTIONED).scalar(),
         }
     ).selectExpr("* EXCEPT (min_count, max_count)", "top5[0] AS most_popular", "bottom5[0] AS least_popular")
+
+
+def flat_summary(summary: DataFrame) -> DataFrame:
+    """An ``analytics_summary`` in scalar columns only, with each list as ``word:count`` joined by spaces."""
+    return summary.selectExpr(
+        *("total_mentions", "unique_hashtags", "avg_count", "std_dev", "median", "p25", "p75"),
+        "most_popular.word AS most_word",
+        "most_popular.count AS most_count",
+        "least_popular.word AS least_word",
+        "least_popular.count AS least_count",
+        "array_join(transform(top5, tag -> tag.word || ':' || tag.count), ' ') AS top5",
+        "array_join(transform(bottom5, tag -> tag.word || ':' || tag.count), ' ') AS bottom5",
+    )

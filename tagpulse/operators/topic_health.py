@@ -81,6 +81,19 @@ def delivery_latency(decoded: DataFrame) -> DataFrame:
     )
 
 
+def partition_health(decoded: DataFrame) -> DataFrame:
+    """Per partition: its offset range and the gaps in it, its volume, its bad messages and its last sign of life."""
+    return decoded.groupBy("partition_no").agg(
+        F.expr("min(msg_offset) AS first_offset"),
+        F.expr("max(msg_offset) AS last_offset"),
+        F.expr("count(*) AS messages"),
+        F.expr("max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets"),
+        F.expr("coalesce(sum(length(payload)), 0) AS payload_bytes"),
+        F.expr("count_if(NOT is_object) AS undecodable"),
+        F.expr("max(received_at) AS last_received"),
+    )
+
+
 def raw_payload_loss(decoded: DataFrame) -> DataFrame:
     """Per tag, its mentions in the decoded texts, in the unparsed payloads, and the difference."""
     readings = decoded.selectExpr("stack(2, true, text, false, string(payload)) AS (parsed, text)")

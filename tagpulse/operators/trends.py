@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from tagpulse.functions.clock import MICROS_PER_SECOND, micros_between
 from tagpulse.functions.rounding import whole_percent
 from tagpulse.functions.tags import STRICT, Grammar
+from tagpulse.operators.counters import Counters
 from tagpulse.operators.mentions import mentions, timed
 from tagpulse.operators.ranking import MOST_MENTIONED, top, top_per_group, with_rank
 
+TAG_COUNTERS = Counters(keys=("word",), sums=("count",), latest=("last_seen",))
+
+
+def tag_tallies(posts: DataFrame, grammar: Grammar = STRICT) -> DataFrame:
+    return mentions(posts, grammar).selectExpr("word", "1L AS count", "event_time AS last_seen")
+
 
 def tag_counts(posts: DataFrame, grammar: Grammar = STRICT) -> DataFrame:
     """``(word, count, last_seen)``. A tag that is repeated within a post counts each time."""
-    return (
-        mentions(posts, grammar)
-        .groupBy("word")
-        .agg(F.expr("count(*) AS count"), F.expr("max(event_time) AS last_seen"))
-    )
+    return TAG_COUNTERS.total(tag_tallies(posts, grammar))
 
 
 def counts_by_age(posts: DataFrame, period_seconds: int, oldest: int) -> DataFrame:

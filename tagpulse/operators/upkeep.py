@@ -1,40 +1,17 @@
-"""Keeping count tables right and bounded: merging, expiry, roll-up and audit."""
+"""Keeping count tables right and bounded: correction, expiry, roll-up and audit."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import HOUR, period_start, shifted
 from tagpulse.functions.tags import ascii_lower
+from tagpulse.operators.skew import HotKeys
 from tagpulse.operators.velocity import TRENDING, Sliding
-
-
-@dataclass(frozen=True)
-class Counters:
-    """How rows with equal ``keys`` add up: ``sums`` are added and ``latest`` keep their greatest value.
-
-    Neither order nor grouping matters, so any split of the posts into loads gives the same totals.
-    """
-
-    keys: tuple[str, ...]
-    sums: tuple[str, ...]
-    latest: tuple[str, ...] = ()
-
-    def total(self, rows: DataFrame) -> DataFrame:
-        """One row per key."""
-        return rows.groupBy(*self.keys).agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in self.sums),
-            *(F.expr(f"max({name}) AS {name}") for name in self.latest),
-        )
-
-    def add(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        """Additive upsert: add to known keys, insert new ones and keep the rest."""
-        columns = [*self.keys, *self.sums, *self.latest]
-        return self.total(stored.selectExpr(*columns).union(new.selectExpr(*columns)))
+from tagpulse.scratch import materialize
 
 
 def merge_replace(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,3 +68,18 @@ def audit_totals(trends: DataFrame, hourly: DataFrame) -> DataFrame:
         "CASE WHEN hourly_total IS NULL THEN 'no_hours' WHEN trend_total IS NULL THEN 'no_trend'"
         " ELSE 'mismatch' END AS finding",
     )
+
+
+def audit_pairs(pairs: DataFrame, trends: DataFrame) -> DataFrame:
+    """The stored pairs that cannot be right, because one of their tags has fewer mentions or no total."""
+    totals = materialize(trends.groupBy(ascii_lower("word").alias("word")).agg(F.sum("count").alias("total")))
+    hot = HotKeys.among(totals, "word", "total")
+    checked = pairs.select("tag_a", "tag_b", "count")
+    for tag, other, total in (("tag_a", "tag_b", "total_a"), ("tag_b", "tag_a", "total_b")):
+        keyed = checked.withColumn("word", ascii_lower(tag))
+        checked = hot.join(keyed, totals.toDF("word", total), "word", salt=other, how="left").drop("word")
+    finding = (
+        "CASE WHEN total_a IS NULL OR total_b IS NULL THEN 'no_trend'"
+        " WHEN count > least(total_a, total_b) THEN 'exceeds_total' END"
+    )
+    return checked.withColumn("finding", F.expr(finding)).where("finding IS NOT NULL")

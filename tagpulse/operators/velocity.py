@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tagpulse.functions.clock import shifted
 from tagpulse.functions.rounding import percent_change, whole_percent
+from tagpulse.operators.counters import Counters
 from tagpulse.operators.mentions import mentions
 from tagpulse.operators.ranking import Order, top, top_per_group
 
@@ -26,29 +28,37 @@ class Sliding:
     length: int = 60
     slide: int = 30
 
+    def __post_init__(self) -> None:
+        if self.length % self.slide:
+            raise ValueError("A window's length must be a multiple of its slide.")
+
     @property
     def overlap(self) -> int:
-        """The most windows that hold any one moment."""
-        return -(-self.length // self.slide)
+        """How many windows hold any one moment."""
+        return self.length // self.slide
 
-    def of(self, time: Column | str) -> Column:
-        return F.window(time, f"{self.length} seconds", f"{self.slide} seconds")
+    def assign(self, rows: DataFrame, time: str = "event_time") -> DataFrame:
+        """Each timed row once per window that holds it, with ``window_start`` and ``window_end``."""
+        latest = f"unix_seconds({time}) - pmod(unix_seconds({time}), {self.slide})"
+        starts = ", ".join(f"timestamp_seconds({latest} - {back})" for back in range(0, self.length, self.slide))
+        return (
+            rows.where(f"{time} IS NOT NULL")
+            .selectExpr("*", f"explode(array({starts})) AS window_start")
+            .withColumn("window_end", shifted("window_start", self.length))
+        )
 
 
 TRENDING = Sliding()
+WINDOW_COUNTERS = Counters(keys=("word", "window_start"), sums=("window_count",), latest=("window_end",))
 
 
-def count_in_windows(mentioned: DataFrame, sliding: Sliding = TRENDING) -> DataFrame:
-    """``(word, window_start, window_end, window_count)`` from a table or stream of mentions."""
-    counts = mentioned.groupBy("word", sliding.of("event_time")).count()
-    return counts.selectExpr(
-        "word", "window.start AS window_start", "window.end AS window_end", "count AS window_count"
-    )
+def window_tallies(posts: DataFrame, sliding: Sliding = TRENDING) -> DataFrame:
+    return sliding.assign(mentions(posts)).selectExpr("word", "window_start", "1L AS window_count", "window_end")
 
 
 def window_counts(posts: DataFrame, sliding: Sliding = TRENDING) -> DataFrame:
-    """Mentions per tag and non-empty sliding window."""
-    return count_in_windows(mentions(posts), sliding)
+    """``(word, window_start, window_count, window_end)`` for each tag and window in which it is mentioned."""
+    return WINDOW_COUNTERS.total(window_tallies(posts, sliding))
 
 
 def _compared_with(windows: DataFrame, baseline: Column) -> DataFrame:
@@ -62,7 +72,7 @@ def _compared_with(windows: DataFrame, baseline: Column) -> DataFrame:
     return counts.withColumn("pct_change", percent_change(F.col("current_count"), F.col("previous_count")))
 
 
-def _newest_first() -> Window:
+def _newest_first() -> WindowSpec:
     return Window.partitionBy("word").orderBy(F.desc("window_start"))
 
 
@@ -96,13 +106,8 @@ def latest_rising(windows: DataFrame, k: int = 10, finished: bool = True, slidin
     several partial counts for a key. Only each tag's last few windows are shuffled, not its history.
     """
     candidates = sliding.overlap + 1 if finished else 1
-    recent = (
-        windows.withColumn("age", F.dense_rank().over(_newest_first()))
-        .where(f"age <= {candidates + 1}")
-        .groupBy("word", "window_start", "window_end")
-        .agg(F.expr("sum(window_count) AS window_count"))
-    )
-    rising = velocity(recent)
+    recent = windows.withColumn("age", F.dense_rank().over(_newest_first())).where(f"age <= {candidates + 1}")
+    rising = velocity(WINDOW_COUNTERS.total(recent))
     if finished:
         per_window = top_per_group(rising, ["window_start"], k, FASTEST_RISING).drop("rank")
         newest = top(per_window, k * candidates, _NEWEST_THEN_FASTEST, reached=F.max("window_start"))

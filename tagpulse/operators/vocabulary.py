@@ -46,6 +46,20 @@ def rejected_tokens(posts: DataFrame) -> DataFrame:
     return _spellings(posts, PREFIX).where(~STRICT.accepts(token)).select("token", reason.alias("reason"), "count")
 
 
+def usual_spellings(posts: DataFrame) -> DataFrame:
+    """Per tag: its ``count``, its number of ``spellings``, and the most used one with its share."""
+    by_tag = (
+        _spellings(posts, STRICT)
+        .groupBy(STRICT.normalize(F.col("token")).alias("word"))
+        .agg(
+            F.expr("sum(count) AS count"),
+            F.expr("count(*) AS spellings"),
+            F.expr("min(struct(-count AS negated, token)) AS usual"),
+        )
+    )
+    return by_tag.selectExpr("word", "count", "spellings", "usual.token AS spelling", "-usual.negated / count AS share")
+
+
 def unicode_counts(posts: DataFrame) -> DataFrame:
     """``(word, count, non_ascii_count)`` for tags in any script."""
     token = F.col("token")

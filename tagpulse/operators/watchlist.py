@@ -39,9 +39,12 @@ def watchlist_history(
         .select("word", (step + 1 - origin.scalar()).alias("counted_from"))
         .groupBy("word")
         .agg(F.array(*(F.expr(f"count_if(counted_from <= {number})") for number in range(ticks))).alias("counts"))
-        .select("word", F.posexplode("counts").alias("tick_no", "count"))
     )
-    leaders = top_per_group(running, ["tick_no"], among, MOST_MENTIONED)
+    # Nearly all tags stand still during the chart. Only the best of those can lead at any of its ticks.
+    moving = F.expr("if(counts[0] = element_at(counts, -1), NULL, word)")
+    contenders = top_per_group(running.withColumn("moving", moving), ["moving"], among, ("-counts[0]", "word"))
+    per_tick = contenders.select("word", F.posexplode("counts").alias("tick_no", "count"))
+    leaders = top_per_group(per_tick, ["tick_no"], among, MOST_MENTIONED)
     chart = origin.selectExpr("first_tick", f"explode(sequence(0, {ticks - 1})) AS tick_no").select("*", _each(tags))
     return chart.join(F.broadcast(leaders), ["tick_no", "word"], "left").selectExpr(
         f"timestamp_seconds((first_tick + tick_no) * {step_seconds}) AS tick", "word", "coalesce(count, 0) AS count"

@@ -24,6 +24,17 @@ def _graph(spark: SparkSession, data_dir: str, min_count: int = 1) -> TagGraph:
     return TagGraph.of_pairs(pairs.pair_counts(POSTS.read(spark, data_dir)), min_count)
 
 
+def top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten tag pairs that most posts of the archive hold."""
+    return pairs.top_pairs(pairs.pair_counts(POSTS.read(spark, data_dir)))
+
+
+TOP_PAIRS_SQL = f"""{WITH_POSTS}
+SELECT row_number() OVER (ORDER BY count DESC, tag_a, tag_b)::INT AS rank, tag_a, tag_b, count
+FROM pairs QUALIFY rank <= 10
+"""
+
+
 def pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all tag pairs and measure how strongly their two tags go together."""
     return pairs.pair_association(POSTS.read(spark, data_dir))

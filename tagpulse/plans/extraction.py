@@ -60,6 +60,19 @@ FROM tokens WHERE starts_with(token, '#') AND NOT regexp_full_match(token, '#[A-
 """
 
 
+def tag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each tag's most used spelling, so that a dashboard can show ``#BigData`` for ``#bigdata``."""
+    return vocabulary.usual_spellings(POSTS.read(spark, data_dir))
+
+
+TAG_SPELLINGS_SQL = f"""{_WITH_TOKENS}
+SELECT lower(token) AS word, sum(n)::BIGINT AS count, count(*) AS spellings,
+       first(token ORDER BY n DESC, token) AS spelling, max(n) / sum(n) AS share
+FROM (SELECT token, count(*) AS n FROM tokens WHERE regexp_full_match(token, '#[A-Za-z0-9_]{{2,}}') GROUP BY 1)
+GROUP BY 1
+"""
+
+
 def filter_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every use of ``#AI`` and ``#BigData``, in exactly that spelling, with its post."""
     return mentions.uses_of(POSTS.read(spark, data_dir), CHOSEN_TAGS).select("word", "post_id", "author", "event_time")

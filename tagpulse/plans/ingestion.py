@@ -17,12 +17,12 @@ from tagpulse.store.archive import load_csv_records
 from tagpulse.store.exports import export_json
 from tagpulse.store.results import TRENDS, ResultStore
 from tagpulse.streaming.analytics import counting_job
-from tagpulse.streaming.replay import divisible, in_batches
+from tagpulse.streaming.replay import in_batches, rows_per_file
 from tagpulse.streaming.runner import run_jobs
 
 
-def _publish(fields: DataFrame) -> Topic:
-    topic = Topic("text", {"path": scratch_path(fields.sparkSession, "topic")})
+def _publish(fields: DataFrame, **options: str) -> Topic:
+    topic = Topic("text", {"path": scratch_path(fields.sparkSession, "topic"), **options})
     topic.publish(fields)
     return topic
 
@@ -53,7 +53,8 @@ SELECT author, text, strftime(event_time, '%Y-%m-%d %H:%M:%S') AS time_text FROM
 
 def csv_to_top_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full flow: publish the CSV posts, count their tags as a stream, and export the top ten as JSON."""
-    topic = _publish(record_fields(divisible(CSV_RECORDS.read(spark, data_dir))))
+    records = CSV_RECORDS.read(spark, data_dir)
+    topic = _publish(record_fields(records), maxRecordsPerFile=str(rows_per_file(spark, records.count())))
     store = ResultStore.in_scratch(spark)
     run_jobs(store, in_batches(spark, topic), [counting_job(store, TRENDS.without_summary())], until_caught_up=True)
     exports = export_json(spark, {"trends": store.read(TRENDS).where("rank <= 10")}, f"{store.path}/exports")
@@ -152,6 +153,22 @@ FROM busy FULL JOIN chart USING (tick_no)
 """
 
 
+def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each topic partition for offset gaps, uneven load, bad messages and silence before a replay."""
+    return topic_health.partition_health(decode(TOPIC_MESSAGES.read(spark, data_dir)))
+
+
+PARTITION_HEALTH_SQL = f"""{WITH_MESSAGES}
+SELECT partition_no, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) AS messages,
+       coalesce(sum(gap), 0)::BIGINT AS missing_offsets,
+       coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes,
+       count(*) FILTER (NOT is_object) AS undecodable, max(received_at) AS last_received
+FROM (SELECT *, msg_offset - 1 - lag(msg_offset) OVER (PARTITION BY partition_no ORDER BY msg_offset) AS gap
+      FROM decoded)
+GROUP BY 1
+"""
+
+
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check hour by hour how long posts take to reach the topic, against the five-second target."""
     return topic_health.delivery_latency(decode(TOPIC_MESSAGES.read(spark, data_dir)))

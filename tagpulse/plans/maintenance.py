@@ -17,7 +17,7 @@ from tagpulse.operators.hours import peak_hours
 from tagpulse.operators.pairs import top_pairs
 from tagpulse.operators.statistics import analytics_summary
 from tagpulse.operators.velocity import latest_rising
-from tagpulse.plans.sql_fragments import WITH_POSTS, percent_change_of
+from tagpulse.plans.sql_fragments import WITH_POSTS, ascii_lower_of, percent_change_of
 from tagpulse.scratch import materialize, scratch_path
 from tagpulse.sources.dataset import POSTS, STORED_HOURS, STORED_PAIRS, STORED_TRENDS, STORED_WINDOWS, InputTable
 from tagpulse.store.exports import dashboard_documents, export_json
@@ -185,18 +185,35 @@ def audit_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.audit_totals(STORED_TRENDS.read(spark, data_dir), STORED_HOURS.read(spark, data_dir))
 
 
-_FOLDED_WORD = "translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word"
+def _folded_totals(table: str, total: str) -> str:
+    return f"(SELECT {ascii_lower_of('word')} AS word, sum(mention_count)::BIGINT AS {total} FROM {table} GROUP BY 1)"
+
 
 AUDIT_STORED_TOTALS_SQL = f"""
 SELECT word, trend_total, hourly_total, coalesce(trend_total, 0) - coalesce(hourly_total, 0) AS difference,
        CASE WHEN hourly_total IS NULL THEN 'no_hours' WHEN trend_total IS NULL THEN 'no_trend'
             ELSE 'mismatch' END AS finding
-FROM (SELECT {_FOLDED_WORD}, sum(mention_count)::BIGINT AS trend_total FROM stored_trends GROUP BY 1)
-FULL JOIN (SELECT {_FOLDED_WORD}, sum(mention_count)::BIGINT AS hourly_total FROM stored_hours GROUP BY 1) USING (word)
+FROM {_folded_totals("stored_trends", "trend_total")}
+FULL JOIN {_folded_totals("stored_hours", "hourly_total")} USING (word)
 WHERE finding <> 'mismatch' OR difference <> 0
 """
 
 
+def audit_stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored pairs that contradict the stored tag totals after lost or doubled writes."""
+    return upkeep.audit_pairs(STORED_PAIRS.read(spark, data_dir), STORED_TRENDS.read(spark, data_dir))
+
+
+AUDIT_STORED_PAIRS_SQL = f"""
+SELECT tag_a, tag_b, post_count AS count, total_a, total_b,
+       CASE WHEN total_a + total_b IS NULL THEN 'no_trend' ELSE 'exceeds_total' END AS finding
+FROM stored_pairs
+LEFT JOIN {_folded_totals("stored_trends", "total_a")} a ON a.word = {ascii_lower_of("tag_a")}
+LEFT JOIN {_folded_totals("stored_trends", "total_b")} b ON b.word = {ascii_lower_of("tag_b")}
+WHERE (post_count <= total_a AND post_count <= total_b) IS NOT TRUE
+"""
+
+
 def api_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six dashboard endpoints from the stored tables; return their entries as read back."""
     ranked = trends.rank_tags(STORED_TRENDS.read(spark, data_dir))

@@ -58,6 +58,14 @@ FROM trends WHERE rank <= 6
 """
 
 
+def analytics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the dashboard's summary for the archive: the statistics, and the most and least popular tags."""
+    return statistics.flat_summary(statistics.analytics_summary(trends.rank_tags(_counts(spark, data_dir))))
+
+
+ANALYTICS_SUMMARY_SQL = f"{WITH_POSTS} SELECT * FROM summary"
+
+
 def count_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe exactly how mentions are spread over tags, for each day and for the whole archive."""
     return statistics.daily_statistics(POSTS.read(spark, data_dir))

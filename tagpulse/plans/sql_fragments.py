@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 
 def tags_of(text: str) -> str:
     tokens = f"string_split({text}, ' ')"
     return f"[lower(token) FOR token IN {tokens} IF regexp_full_match(token, '#[A-Za-z0-9_]{{2,}}')]"
 
 
+def ascii_lower_of(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def time_of(text: str) -> str:
     shape = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
@@ -42,9 +48,22 @@ trends AS (
     SELECT word, count(*) AS count, row_number() OVER (ORDER BY count(*) DESC, word)::INT AS rank,
            max(event_time) AS last_seen
     FROM mentions GROUP BY word),
+summary AS (
+    SELECT {statistics_of("ordered")},
+           most[1] AS most_word, ordered[-1] AS most_count, least[1] AS least_word, ordered[1] AS least_count,
+           array_to_string([word || ':' || ordered[-place] FOR word, place IN most[:5]], ' ') AS top5,
+           array_to_string([word || ':' || ordered[place] FOR word, place IN least[:5]], ' ') AS bottom5
+    FROM (SELECT list(count ORDER BY count) AS ordered, list(word ORDER BY rank) AS most,
+                 list(word ORDER BY count, word) AS least
+          FROM trends HAVING count(*) > 0)),
 hourly AS (
     SELECT hour(event_time)::INT AS hour, word, count(*) AS count, max(event_time) AS last_updated
     FROM timed GROUP BY 1, 2),
+hour_chart AS (
+    SELECT *, first(hour) OVER (ORDER BY total DESC, hour) AS peak_hour, max(total) OVER () AS peak_count
+    FROM (SELECT h::INT AS hour, (SELECT count(*) FROM timed WHERE hour(event_time) = h) AS total
+          FROM range(24) AS day_hours(h))
+    QUALIFY peak_count > 0),
 clock_hours AS (
     SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY count DESC, word)::INT AS rank
     FROM (SELECT date_trunc('hour', event_time) AS hour_start, word, count(*) AS count FROM timed GROUP BY 1, 2)),

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import DAY, shifted
 from tagpulse.functions.tags import ALNUM
+from tagpulse.operators.hours import chart_rows
 from tagpulse.operators.sketches import FrequentTags
-from tagpulse.operators.trends import tag_counts
+from tagpulse.operators.statistics import flat_summary
+from tagpulse.operators.trends import tag_tallies
 from tagpulse.plans.maintenance import restored_store, totals_by_tag
-from tagpulse.plans.sql_fragments import WITH_MESSAGES, statistics_of, with_messages
+from tagpulse.plans.sql_fragments import WITH_MESSAGES, with_messages
 from tagpulse.scratch import materialize, scratch_path
 from tagpulse.sources.dataset import STORED_TRENDS, TOPIC_MESSAGES
-from tagpulse.sources.messages import plain_text_posts, posts_in
+from tagpulse.sources.messages import plain_text_posts, posts_by_arrival, posts_in
 from tagpulse.store.results import (
     ANALYTICS_SUMMARY,
     COOCCURRENCE,
@@ -120,27 +122,10 @@ STREAM_TRENDS_SQL = f"{WITH_MESSAGES} SELECT * FROM trends"
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the statistics of the tag counts current, with the most and least popular tags."""
-    summary = _counted(spark, data_dir, TRENDS).read(ANALYTICS_SUMMARY)
-    return summary.selectExpr(
-        *("total_mentions", "unique_hashtags", "avg_count", "std_dev", "median", "p25", "p75"),
-        "most_popular.word AS most_word",
-        "most_popular.count AS most_count",
-        "least_popular.word AS least_word",
-        "least_popular.count AS least_count",
-        "array_join(transform(top5, tag -> tag.word || ':' || tag.count), ' ') AS top5",
-        "array_join(transform(bottom5, tag -> tag.word || ':' || tag.count), ' ') AS bottom5",
-    )
+    return flat_summary(_counted(spark, data_dir, TRENDS).read(ANALYTICS_SUMMARY))
 
 
-STREAM_SUMMARY_SQL = f"""{WITH_MESSAGES}
-SELECT {statistics_of("ordered")}, most[1] AS most_word, ordered[-1] AS most_count, least[1] AS least_word,
-       ordered[1] AS least_count,
-       array_to_string([word || ':' || ordered[-place] FOR word, place IN most[:5]], ' ') AS top5,
-       array_to_string([word || ':' || ordered[place] FOR word, place IN least[:5]], ' ') AS bottom5
-FROM (SELECT list(count ORDER BY count) AS ordered, list(word ORDER BY rank) AS most,
-             list(word ORDER BY count, word) AS least
-      FROM trends HAVING count(*) > 0)
-"""
+STREAM_SUMMARY_SQL = f"{WITH_MESSAGES} SELECT * FROM summary"
 
 
 def stream_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +144,16 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_VELOCITY_ALERTS_SQL = f"{WITH_MESSAGES} SELECT * FROM alerts"
 
 
+def stream_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the ten fastest rising tags current on the arrival clock, which needs no time in the posts."""
+    return _counted(spark, data_dir, TRENDING_WINDOWS, posts_by_arrival).read(VELOCITY_ALERTS).drop("updated_at")
+
+
+STREAM_ARRIVAL_ALERTS_SQL = f"""{with_messages("SELECT text, received_at AS event_time FROM decoded")}
+SELECT * FROM alerts
+"""
+
+
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the tag counts per hour of day current."""
     return _counted(spark, data_dir, HOURLY_STATS.without_summary()).read(HOURLY_STATS).drop("last_updated")
@@ -169,16 +164,10 @@ STREAM_HOURLY_STATS_SQL = f"{WITH_MESSAGES} SELECT hour, word, count FROM hourly
 
 def stream_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the 24-hour activity chart and the busiest hour current; return the chart, one row per hour."""
-    peak = _counted(spark, data_dir, HOURLY_STATS).read(PEAK_HOURS)
-    return peak.selectExpr("posexplode(hour_chart) AS (hour, total)", "peak_hour", "peak_count")
+    return chart_rows(_counted(spark, data_dir, HOURLY_STATS).read(PEAK_HOURS))
 
 
-STREAM_PEAK_HOURS_SQL = f"""{WITH_MESSAGES}
-SELECT *, first(hour) OVER (ORDER BY total DESC, hour) AS peak_hour, max(total) OVER () AS peak_count
-FROM (SELECT h::INT AS hour, (SELECT count(*) FROM timed WHERE hour(event_time) = h) AS total
-      FROM range(24) AS day_hours(h))
-QUALIFY peak_count > 0
-"""
+STREAM_PEAK_HOURS_SQL = f"{WITH_MESSAGES} SELECT * FROM hour_chart"
 
 
 def stream_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +191,7 @@ FROM pairs QUALIFY rank <= 10
 
 def stream_raw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count case-sensitive alphanumeric tags in unparsed payloads, as suits a topic of plain text."""
-    table = replace(TAG_TOTALS, count=partial(tag_counts, grammar=ALNUM))
+    table = replace(TAG_TOTALS, tally=partial(tag_tallies, grammar=ALNUM))
     return _counted(spark, data_dir, table, plain_text_posts).read(table).select("word", "count")
 
 

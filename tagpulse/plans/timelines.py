@@ -64,6 +64,14 @@ def rising_history(spark: SparkSession, data_dir: str) -> DataFrame:
 RISING_HISTORY_SQL = f"{WITH_POSTS} SELECT window_start, * EXCLUDE (window_start) FROM risers"
 
 
+def peak_hours_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart the archive's mentions by hour of day, and name the busiest hour."""
+    return hours.chart_rows(hours.peak_hours(hours.hour_tallies(POSTS.read(spark, data_dir))))
+
+
+PEAK_HOURS_SUMMARY_SQL = f"{WITH_POSTS} SELECT * FROM hour_chart"
+
+
 def tag_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hour of day at which each tag is busiest."""
     return hours.tag_peak_hours(hours.hourly_tag_counts(POSTS.read(spark, data_dir)))

@@ -11,7 +11,7 @@ from tagpulse.operators.columns import with_computed_once
 POST_FIELDS = ("user", "text", "timestamp")
 POST_FIELDS_SCHEMA = "user STRING, text STRING, timestamp STRING"
 
-_ENVELOPE_SCHEMA = f"post STRUCT<{POST_FIELDS_SCHEMA}>, seal BIGINT, error STRING"
+_ENVELOPE_SCHEMA = f"post STRUCT<{POST_FIELDS_SCHEMA}>, seal INT, error STRING"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -37,23 +37,24 @@ def _string_member(name: str) -> Column:
     values that look like one of those are parsed a second time to see what they really were.
     """
     value = f"post.{name}"
-    written_as = f"schema_of_variant(from_json(string(payload), '{name} VARIANT').{name})"
-    return F.expr(
-        rf"CASE WHEN {value} IS NULL OR {value} NOT RLIKE r'\A(?:[\[{{]|(?:true|false|[-+.0-9eE]+)\z)' THEN {value}"
-        f" WHEN {written_as} = 'STRING' THEN {value} END"
+    ambiguous = (
+        f"CASE WHEN contains('[{{', left({value}, 1)) THEN true WHEN contains({value}, ' ') THEN false"
+        f" ELSE contains('-0123456789', left({value}, 1)) OR {value} IN ('true', 'false') END"
     )
+    written_as = f"schema_of_variant(from_json(string(payload), '{name} VARIANT').{name})"
+    return F.expr(f"if({ambiguous}, if({written_as} = 'STRING', {value}, NULL), {value})")
 
 
 def decode_fields(messages: DataFrame) -> DataFrame:
     """Add ``is_object`` and the string members ``author``, ``text`` and ``time_text`` to each message.
 
     Spark's parser stops after the first JSON value and ignores whatever follows it. The payload is
-    therefore parsed inside an envelope that ends with its own hash: the parser reaches that seal
+    therefore parsed inside an envelope that ends with its own checksum: the parser reaches that seal
     only if the payload was exactly one value.
     """
-    sealed = F.expr("""concat('{"post":', string(payload), ',"seal":', xxhash64(payload), '}')""")
+    sealed = F.expr("""concat('{"post":', try_validate_utf8(string(payload)), ',"seal":', hash(payload), '}')""")
     parsed = with_computed_once(messages, envelope=F.from_json(sealed, _ENVELOPE_SCHEMA, _STRICT_JSON))
-    intact = "envelope.error IS NULL AND envelope.seal = xxhash64(payload) AND is_valid_utf8(string(payload))"
+    intact = "envelope.error IS NULL AND envelope.seal = hash(payload)"
     checked = with_computed_once(parsed, post=F.expr(f"if({intact}, envelope.post, NULL)"))
     return checked.withColumns(
         {

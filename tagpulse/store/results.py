@@ -13,14 +13,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.tags import STRICT
-from tagpulse.operators.hours import hourly_tag_counts, peak_hours
-from tagpulse.operators.mentions import posts_with_hash
-from tagpulse.operators.pairs import pair_counts, top_pairs_across
+from tagpulse.functions.tags import only_tags
+from tagpulse.operators.counters import Counters
+from tagpulse.operators.hours import HOUR_COUNTERS, hour_tallies, peak_hours
+from tagpulse.operators.mentions import posts_with_hash, tagged_posts
+from tagpulse.operators.pairs import PAIR_COUNTERS, pair_tallies, top_pairs_across
 from tagpulse.operators.statistics import analytics_summary
-from tagpulse.operators.trends import rank_tags, tag_counts
-from tagpulse.operators.upkeep import Counters, not_rolled_up
-from tagpulse.operators.velocity import latest_rising, window_counts
+from tagpulse.operators.trends import TAG_COUNTERS, rank_tags, tag_tallies
+from tagpulse.operators.upkeep import not_rolled_up
+from tagpulse.operators.velocity import WINDOW_COUNTERS, latest_rising, window_tallies
 from tagpulse.parallel import map_concurrently
 from tagpulse.scratch import materialize, scratch_path, scratch_scope
 from tagpulse.store.table import Load, ResultTable, Transform
@@ -39,17 +40,20 @@ class Summary:
 class CountTable:
     """A table of running counts.
 
-    ``count`` turns posts into its rows and ``counters`` says how those add up. ``finish`` is a last
+    ``tally`` turns posts into rows and ``counters`` says how those add up. ``finish`` is a last
     step that needs all rows, such as ranking; a table that has one is rewritten whole by each load.
     """
 
     name: str
     schema: str
     counters: Counters
-    count: Transform
+    tally: Transform
     finish: Transform | None = None
     summary: Summary | None = None
 
+    def count(self, posts: DataFrame) -> DataFrame:
+        return self.counters.total(self.tally(posts))
+
     def without_summary(self) -> CountTable:
         return replace(self, summary=None)
 
@@ -87,36 +91,36 @@ COOCCURRENCE_SUMMARY = Summary(
 TRENDS = CountTable(
     "trends",
     "word STRING, count BIGINT, rank INT, last_seen TIMESTAMP",
-    Counters(keys=("word",), sums=("count",), latest=("last_seen",)),
-    tag_counts,
+    TAG_COUNTERS,
+    tag_tallies,
     finish=rank_tags,
     summary=ANALYTICS_SUMMARY,
 )
 TRENDING_WINDOWS = CountTable(
     "trending_windows",
     "word STRING, window_start TIMESTAMP, window_end TIMESTAMP, window_count BIGINT, recorded_at TIMESTAMP",
-    Counters(keys=("word", "window_start"), sums=("window_count",), latest=("window_end", "recorded_at")),
-    lambda posts: window_counts(posts).withColumn("recorded_at", F.current_timestamp()),
+    replace(WINDOW_COUNTERS, latest=(*WINDOW_COUNTERS.latest, "recorded_at")),
+    lambda posts: window_tallies(posts).withColumn("recorded_at", F.current_timestamp()),
     summary=VELOCITY_ALERTS,
 )
 HOURLY_STATS = CountTable(
     "hourly_stats",
     "hour INT, word STRING, count BIGINT, last_updated TIMESTAMP",
-    Counters(keys=("hour", "word"), sums=("count",), latest=("last_updated",)),
-    hourly_tag_counts,
+    HOUR_COUNTERS,
+    hour_tallies,
     summary=PEAK_HOURS,
 )
 COOCCURRENCE = CountTable(
     "cooccurrence",
     "tag_a STRING, tag_b STRING, count BIGINT, last_seen TIMESTAMP",
-    Counters(keys=("tag_a", "tag_b"), sums=("count",), latest=("last_seen",)),
-    pair_counts,
+    PAIR_COUNTERS,
+    lambda posts: pair_tallies(tagged_posts(posts)),
     summary=COOCCURRENCE_SUMMARY,
 )
 COUNT_TABLES = (TRENDS, TRENDING_WINDOWS, HOURLY_STATS, COOCCURRENCE)
 
 # Totals without a rank, for jobs that should not pay for a rewrite of the table in every batch.
-TAG_TOTALS = CountTable("tag_totals", "word STRING, count BIGINT, last_seen TIMESTAMP", TRENDS.counters, tag_counts)
+TAG_TOTALS = CountTable("tag_totals", "word STRING, count BIGINT, last_seen TIMESTAMP", TAG_COUNTERS, tag_tallies)
 
 
 class ResultStore:
@@ -150,7 +154,7 @@ class ResultStore:
 
     def add(self, spec: CountTable, posts: DataFrame, load: Load) -> bool:
         """Add the counts of ``posts`` and refresh the summary. Returns False if the load was applied before."""
-        table, new = self.table(spec), spec.count(posts)
+        table, new = self.table(spec), spec.tally(posts)
         if spec.finish:
             changed = table.rewrite(lambda stored: spec.finish(spec.counters.add(stored, new)), load)
         else:
@@ -165,12 +169,15 @@ class ResultStore:
         self.table(spec).rewrite(lambda stored: finish(change(stored)))
         self._refresh_summary(spec, None)
 
+    def rebuild(self, spec: CountTable, posts: DataFrame) -> None:
+        """Replace a count table and its summary with those of ``posts``."""
+        self.revise(spec, lambda _: spec.count(posts))
+
     def backfill(self, posts: DataFrame) -> None:
         """Rebuild all eight tables from ``posts``. The full texts are read once, for all four counts."""
         with scratch_scope():
-            only_tags = F.array_join(STRICT.find("text"), " ").alias("text")
-            reduced = materialize(posts_with_hash(posts).select(only_tags, "event_time"))
-            map_concurrently(self.spark, lambda spec: self.revise(spec, lambda _: spec.count(reduced)), COUNT_TABLES)
+            reduced = materialize(posts_with_hash(posts).select(only_tags("text").alias("text"), "event_time"))
+            map_concurrently(self.spark, lambda spec: self.rebuild(spec, reduced), COUNT_TABLES)
 
     def _refresh_summary(self, spec: CountTable, load: Load | None) -> None:
         if spec.summary is None:

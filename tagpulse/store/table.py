@@ -91,7 +91,7 @@ class ResultTable:
         return True
 
     def upsert(self, rows: DataFrame, load: Load) -> bool:
-        """Merge in ``rows``, which hold each key once.
+        """Combine ``rows``, whose keys may repeat, with the stored ones.
 
         They are folded into the newest parts only. An older part is left as it is until the parts
         after it have grown to its size, so a batch costs about its own size, not the table's, and
@@ -103,9 +103,7 @@ class ResultTable:
         folded, sizes = list(base.part_sizes), list(base.part_sizes.values())
         while sizes and sizes[0] > FOLD_BYTES + sum(sizes[1:]):
             del folded[0], sizes[0]
-        if folded:
-            rows = self._combine(self._scan(folded).union(self._conform(rows)))
-        self._commit(base, rows, folded, load)
+        self._commit(base, self._combine(self._scan(folded).union(self._conform(rows))), folded, load)
         return True
 
     def _current(self) -> _Version:

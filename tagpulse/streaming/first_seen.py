@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.tags import STRICT, ascii_lower
+from tagpulse.functions.tags import ascii_lower, only_tags
 from tagpulse.operators.mentions import mentions, posts_with_hash
 from tagpulse.sources.messages import decode, posts_in
 from tagpulse.store.results import ResultStore
@@ -37,7 +37,7 @@ def distinct_posts(messages: DataFrame) -> DataFrame:
     """
     fingerprints = posts_with_hash(decode(messages)).select(
         F.unhex(F.sha2("payload", 256)).alias("digest"),
-        F.array_join(STRICT.find("text"), " ").alias("text"),
+        only_tags("text").alias("text"),
         "event_time",
     )
     return first_arrivals(fingerprints, fingerprints.columns).drop("digest")

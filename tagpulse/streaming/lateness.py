@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import MINUTE, shifted
+from tagpulse.operators.counters import Counters
 from tagpulse.operators.mentions import mentions
-from tagpulse.operators.upkeep import Counters
-from tagpulse.operators.velocity import TRENDING, count_in_windows
+from tagpulse.operators.velocity import TRENDING
 from tagpulse.sources.messages import posts_in
 from tagpulse.store.results import CountTable, ResultStore
 from tagpulse.streaming.runner import FileSink, StreamJob
@@ -17,24 +17,22 @@ GRACE_SECONDS = MINUTE
 _CLOSED_WINDOWS = "closed_windows"
 
 
-def punctuality_counts(received_posts: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
-    """Per tag and window, the mentions received before its end plus the grace, and those received later.
+def punctuality_tallies(received_posts: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
+    """Tally each mention as on time for a window if received before its end plus the grace, else as late.
 
     Lateness is judged by the broker's clock and not by a watermark, so it does not depend on how the
     messages fell into batches, and late mentions are counted instead of vanishing.
     """
-    windowed = mentions(received_posts).select("word", "received_at", TRENDING.of("event_time"))
-    on_time = F.col("received_at") < shifted("window.end", grace_seconds)
-    return windowed.groupBy("word", F.col("window.start").alias("window_start")).agg(
-        F.count_if(on_time).alias("window_count"), F.count_if(~on_time).alias("late_count")
-    )
+    on_time = F.col("received_at") < shifted("window_end", grace_seconds)
+    judged = TRENDING.assign(mentions(received_posts)).withColumn("on_time", on_time)
+    return judged.selectExpr("word", "window_start", "bigint(on_time) AS window_count", "bigint(NOT on_time) AS late_count")
 
 
 WINDOW_PUNCTUALITY = CountTable(
     "window_punctuality",
     "word STRING, window_start TIMESTAMP, window_count BIGINT, late_count BIGINT",
     Counters(keys=("word", "window_start"), sums=("window_count", "late_count")),
-    punctuality_counts,
+    punctuality_tallies,
 )
 
 
@@ -48,7 +46,12 @@ def closed_windows_job(store: ResultStore, grace_seconds: int = GRACE_SECONDS) -
     def final_counts(messages: DataFrame) -> DataFrame:
         prompt = F.col("received_at").between(F.col("event_time"), shifted("event_time", grace_seconds))
         mentioned = mentions(posts_in(messages).where(prompt)).select("word", "event_time")
-        return count_in_windows(mentioned.withWatermark("event_time", f"{grace_seconds} seconds"))
+        return (
+            mentioned.withWatermark("event_time", f"{grace_seconds} seconds")
+            .groupBy("word", F.window("event_time", f"{TRENDING.length} seconds", f"{TRENDING.slide} seconds"))
+            .count()
+            .selectExpr("word", "window.start AS window_start", "window.end AS window_end", "count AS window_count")
+        )
 
     return StreamJob(_CLOSED_WINDOWS, final_counts, FileSink(f"{store.path}/{_CLOSED_WINDOWS}"), TRENDING.slide)
 

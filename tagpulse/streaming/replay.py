@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tagpulse.scratch import scratch_path
 from tagpulse.sources.topic import Topic
 
 REPLAY_BATCHES = 3
+_WORTHWHILE_FILE_ROWS = 4000
 
 
 def in_batches(spark: SparkSession, folder: Topic, batches: int = REPLAY_BATCHES) -> Topic:
@@ -20,26 +22,28 @@ def in_batches(spark: SparkSession, folder: Topic, batches: int = REPLAY_BATCHES
     return Topic(folder.format, {**folder.options, "maxFilesPerTrigger": str(max(files // batches, 1))})
 
 
-def divisible(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """``rows`` itself if it comes from enough files to fill several batches, else split into more."""
-    if len(rows.inputFiles()) >= batches:
-        return rows
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(batches * -(-tasks // batches))
+def rows_per_file(spark: SparkSession, rows: int, batches: int = REPLAY_BATCHES) -> int:
+    """A file length at which ``rows`` messages fill that many batches, and each batch the cluster."""
+    per_batch = max(ceil(rows / batches), 1)
+    files = min(ceil(per_batch / _WORTHWHILE_FILE_ROWS), spark.sparkContext.defaultParallelism)
+    return ceil(per_batch / files)
+
+
+def _append(messages: DataFrame, topic: Topic, file_rows: int) -> None:
+    messages.write.option("maxRecordsPerFile", file_rows).mode("append").parquet(topic.options["path"])
 
 
 def replay(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> Topic:
     """The archived messages at ``path`` as a topic, for jobs that do not depend on arrival order.
 
-    An archive of many files is streamed where it lies. Only one of very few files is copied first.
+    An archive of many files is streamed where it lies. Only one of too few files is split up first.
     """
-    archive = Topic("parquet", {"path": path})
-    messages = archive.read(spark)
-    split = divisible(messages, batches)
-    if split is not messages:
-        archive = Topic("parquet", {"path": scratch_path(spark, "topic")})
-        split.write.parquet(archive.options["path"])
-    return in_batches(spark, archive, batches)
+    topic = Topic("parquet", {"path": path})
+    messages = topic.read(spark)
+    if len(messages.inputFiles()) < batches:
+        topic = Topic("parquet", {"path": scratch_path(spark, "topic")})
+        _append(messages, topic, rows_per_file(spark, messages.count(), batches))
+    return in_batches(spark, topic, batches)
 
 
 def deliveries(messages: DataFrame, count: int = REPLAY_BATCHES) -> Iterator[Topic]:
@@ -47,12 +51,13 @@ def deliveries(messages: DataFrame, count: int = REPLAY_BATCHES) -> Iterator[Top
 
     A job that catches up on every yield gets each slice as one batch, on any file system.
     """
-    topic = Topic("parquet", {"path": scratch_path(messages.sparkSession, "topic")})
-    fractions = [number / count for number in range(1, count)]
-    cuts = messages.select(F.unix_millis("received_at").alias("at")).approxQuantile("at", fractions, 0.01)
-    is_before = [F.lit(False), *(F.col("received_at") < F.timestamp_millis(F.lit(int(cut))) for cut in cuts)]
-    for before_start, before_end in pairwise([*is_before, F.lit(True)]):
-        messages.where(~before_start & before_end).write.mode("append").parquet(topic.options["path"])
+    spark, received = messages.sparkSession, F.col("received_at")
+    topic = Topic("parquet", {"path": scratch_path(spark, "topic")})
+    fractions = [number / count for number in range(1, count + 1)]
+    rows, ends = messages.agg(F.count("*"), F.percentile_approx(F.unix_micros(received), fractions)).first()
+    arrived = [received <= F.timestamp_micros(F.lit(end)) for end in (ends or [])[:-1]]
+    for earlier, by_now in pairwise([F.lit(False), *arrived, F.lit(True)]):
+        _append(messages.where(by_now & ~earlier), topic, rows_per_file(spark, rows, count))
         yield topic
 
 

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.learning.forecast import forecast_next_hour
+from tagpulse.learning.neighbours import nearest_vectors
 from tagpulse.learning.sentiment import SENTIMENTS, majority_labels, post_sentiment
 from tagpulse.learning.suggestions import suggest_for_last_day
-from tagpulse.learning.tag_vectors import nearest_vectors, similar_tags
+from tagpulse.learning.tag_vectors import similar_tags
 from tagpulse.learning.topics import topic_timeline
 from tagpulse.plans import models
 from tagpulse.sources.dataset import POSTS, SENTIMENT_LABELS
@@ -210,7 +211,8 @@ def test_neighbour_search_recalls_brute_force_with_a_third_of_vectors_equal(spar
     points[:500] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     cosines = points @ points.T - 9 * np.eye(len(points))
-    vectors = frame(spark, "word STRING, vector ARRAY<FLOAT>", [(str(n), list(p)) for n, p in enumerate(points)])
+    packed = [(str(number), point.astype(np.float32).tobytes()) for number, point in enumerate(points)]
+    vectors = frame(spark, "word STRING, vector BINARY", packed)
 
     found = table(nearest_vectors(vectors, k=5, block_size=128)).astype({"word": int, "similar": int})
 

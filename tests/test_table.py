@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.files import Folder
-from tagpulse.operators.upkeep import Counters, merge_replace
+from tagpulse.operators.counters import Counters
+from tagpulse.operators.upkeep import merge_replace
 from tagpulse.scratch import materialize, scratch_scope, shared_folder
 from tagpulse.store import table as table_module
 from tagpulse.store.table import ConcurrentWriteError, Load, ResultTable
