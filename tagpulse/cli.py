@@ -11,21 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from tagpulse.functions.clock import DAY
 from tagpulse.operators.adhoc_sql import hashtag_report, register_hashtags
 from tagpulse.operators.mentions import posts_with_hash
+from tagpulse.operators.sketches import FrequentTags
 from tagpulse.operators.upkeep import roll_up_windows, unexpired
 from tagpulse.parallel import map_concurrently
 from tagpulse.plans.catalog import named_queries
-from tagpulse.scratch import scratch_scope
+from tagpulse.scratch import materialize, scratch_scope
 from tagpulse.session import build_session
 from tagpulse.sources.csv_posts import read_csv_files
 from tagpulse.sources.dataset import POSTS
 from tagpulse.sources.messages import as_fields, as_posts, plain_text_posts, posts_by_arrival, posts_in
 from tagpulse.sources.topic import Topic
 from tagpulse.store.exports import export_json, stored_documents
-from tagpulse.store.results import COUNT_TABLES, TRENDING_WINDOWS, TRENDS, ResultStore
+from tagpulse.store.results import COUNT_TABLES, TAG_TOTALS, TRENDING_WINDOWS, TRENDS, ResultStore
 from tagpulse.store.table import Load
-from tagpulse.streaming.analytics import DEFAULT_CADENCES, Cadences, run_analytics
+from tagpulse.streaming.analytics import DEFAULT_CADENCES, Cadences, counting_job, run_analytics
+from tagpulse.streaming.expiring import expiring_counts_job
+from tagpulse.streaming.first_seen import distinct_posts, new_tags_job
+from tagpulse.streaming.heavy_hitters import heavy_hitters_job
+from tagpulse.streaming.landing import landing_job
+from tagpulse.streaming.lateness import WINDOW_PUNCTUALITY, closed_windows_job
+from tagpulse.streaming.runner import run_jobs
 
 _PAYLOAD_READERS = {"json": posts_in, "json-by-arrival": posts_by_arrival, "plain-text": plain_text_posts}
+_SIDE_JOBS = {
+    "archive": landing_job,
+    "closed-windows": closed_windows_job,
+    "late-data": lambda store: counting_job(store, WINDOW_PUNCTUALITY),
+    "distinct-posts": lambda store: counting_job(store, TAG_TOTALS, distinct_posts),
+    "new-tags": lambda store: new_tags_job(store, known=materialize(store.read(TRENDS).select("word"))),
+    "expiring": expiring_counts_job,
+    "heavy-hitters": lambda store: heavy_hitters_job(store, FrequentTags()),
+}
 _SHOWN_ROWS = 50
 
 
@@ -58,6 +74,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     run_analytics(spark, _topic(args), args.results, cadences, _PAYLOAD_READERS[args.payload], args.until_caught_up)
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run any of the other stream jobs, each into a table of its own."""
+    store = ResultStore(spark, args.results)
+    run_jobs(store, _topic(args), [_SIDE_JOBS[name](store) for name in args.jobs], args.until_caught_up)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the eight result tables from an archive of posts."""
     ResultStore(spark, args.results).backfill(_posts(spark, args))
@@ -105,12 +127,13 @@ def _option(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    posts, topic, results, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    posts, topic, ending, results, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source = posts.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help="CSV files with the header user,text,timestamp")
     source.add_argument("--parquet", help="Parquet posts with the columns author, text and event_time")
     topic.add_argument("--format", default="kafka", help="kafka (default), text or parquet")
     topic.add_argument("--option", type=_option, action="append", default=[], help="KEY=VALUE for that format")
+    ending.add_argument("--until-caught-up", action="store_true", help="stop after the messages that are waiting")
     results.add_argument("--results", required=True, help="the folder of the result tables")
     output.add_argument("--output", help="a new folder for the rows as Parquet; without it the first are shown")
 
@@ -118,19 +141,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(
-            name, parents=parents, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawTextHelpFormatter
-        )
+        subparser = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        subparser.formatter_class = argparse.RawTextHelpFormatter
         subparser.set_defaults(run=run)
         return subparser
 
     publish = command("publish", _publish, posts, topic)
     publish.add_argument("--only-tagged", action="store_true", help="skip posts without a hash sign")
-    stream = command("stream", _stream, topic, results)
+    stream = command("stream", _stream, topic, results, ending)
     stream.add_argument("--payload", choices=_PAYLOAD_READERS, default="json", help="how to read the messages")
-    stream.add_argument("--until-caught-up", action="store_true", help="stop after the messages that are waiting")
     for name, seconds in asdict(DEFAULT_CADENCES).items():
         stream.add_argument(f"--{name}-every", type=int, default=seconds, metavar="SECONDS", help=f"default {seconds}")
+    command("watch", _watch, topic, results, ending).add_argument("jobs", nargs="+", choices=_SIDE_JOBS)
     command("backfill", _backfill, posts, results)
     command("add", _add, posts, results).add_argument("--load", required=True, help="a name for this load")
     command("expire", _expire, results).add_argument("--ttl-days", type=float, default=7, help="default 7")

@@ -28,17 +28,17 @@ def mentions(posts: DataFrame, grammar: Grammar = STRICT) -> DataFrame:
     return written.withColumn("word", grammar.normalize(F.col("word")))
 
 
+def tokens(posts: DataFrame) -> DataFrame:
+    """One row per ``token`` between spaces, empty ones included, with its place ``token_no`` from 1."""
+    placed = posts.select("*", F.posexplode(F.split("text", " ")).alias("token_no", "token")).drop("text")
+    return placed.withColumn("token_no", F.col("token_no") + 1)
+
+
 def located_mentions(posts: DataFrame, grammar: Grammar = STRICT) -> DataFrame:
-    """Like ``mentions``, plus the ``hour`` of day and ``token_no``, the place from 1 among all tokens."""
+    """Like ``mentions``, plus each one's ``token_no`` and ``hour`` of day."""
     token = F.col("token")
-    return (
-        posts.select("*", F.posexplode(F.split("text", " ")).alias("token_no", "token"))
-        .where(token.startswith("#") & grammar.accepts(token))
-        .withColumns(
-            {"token_no": F.col("token_no") + 1, "word": grammar.normalize(token), "hour": hour_of_day("event_time")}
-        )
-        .drop("text", "token")
-    )
+    accepted = tokens(posts).where(token.startswith("#") & grammar.accepts(token))
+    return accepted.withColumns({"word": grammar.normalize(token), "hour": hour_of_day("event_time")}).drop("token")
 
 
 def uses_of(posts: DataFrame, spellings: Collection[str]) -> DataFrame:

@@ -59,11 +59,14 @@ def with_position(frame: DataFrame, order: Order) -> DataFrame:
     keys = _sort_keys(order)
     ranged = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
     numbered = materialize(ranged.withColumn("position", F.monotonically_increasing_id()))
+    in_range = F.expr(f"position % {1 << _ROW_BITS} + 1")
+    if len(numbered.inputFiles()) == 1:
+        return numbered.withColumn("position", in_range)
     range_no = F.expr(f"int(shiftright(position, {_ROW_BITS}))")
     sizes = dict(numbered.groupBy(range_no).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_no]
-    return numbered.withColumn("position", start + F.expr(f"position % {1 << _ROW_BITS}"))
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    rows_before = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[range_no]
+    return numbered.withColumn("position", rows_before + in_range)
 
 
 def with_rank(frame: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:

@@ -16,6 +16,7 @@ from tagpulse.functions.rounding import percent_change, whole_percent
 from tagpulse.operators.counters import Counters
 from tagpulse.operators.mentions import mentions
 from tagpulse.operators.ranking import Order, top, top_per_group
+from tagpulse.scratch import materialize
 
 FASTEST_RISING: Order = ("-pct_change", "-current_count", "word")
 _NEWEST_THEN_FASTEST: Order = ("-unix_micros(window_start)", *FASTEST_RISING)
@@ -116,6 +117,26 @@ def latest_rising(windows: DataFrame, k: int = 10, finished: bool = True, slidin
     return listed.where("window_start = chosen").drop("window_end", "chosen")
 
 
+def latest_rising_since(windows: DataFrame, since: Column, k: int = 10) -> DataFrame:
+    """The same list as ``latest_rising``, for a long history that should be consulted as little as possible.
+
+    The windows from ``since`` on settle most tags. One that has no earlier window among them rose
+    from at least 1, or from nothing; it is looked up in the history only if that could make the list.
+    """
+    is_recent = F.col("window_start") >= since
+    recent = materialize(WINDOW_COUNTERS.total(windows.where(is_recent)))
+    finished = recent.where(F.col("window_end") <= recent.agg(F.max("window_start")).scalar())
+    if finished.isEmpty():
+        return latest_rising(windows, k)
+    is_latest = F.col("window_start") == finished.agg(F.max("window_start")).scalar()
+    latest = materialize(velocity(finished).where(is_latest))
+    kth = top(latest.where("previous_count > 0"), k, FASTEST_RISING).where(F.col("rank") == k).first()
+    could_enter = F.expr("greatest(current_count - 1, 1) * 100") >= (kth.pct_change if kth else 0)
+    unsettled = materialize(latest.where((F.col("previous_count") == 0) & could_enter).select("word"))
+    history = windows.where(~is_recent).join(unsettled, "word", "left_semi")
+    return latest_rising(finished.union(history.select(finished.columns)), k, finished=False)
+
+
 def with_direction(rising: DataFrame) -> DataFrame:
     """Add each entry's ``direction`` and its size as ``magnitude_pct`` of its list's largest change."""
     direction = F.expr("CASE WHEN pct_change > 0 THEN 'up' WHEN pct_change < 0 THEN 'down' ELSE 'neu' END")

@@ -107,10 +107,10 @@ def unicode_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB lower-cases letter by letter, so the final sigma and the dotted capital I are spelled out.
+_FINAL_SIGMA = r"([\p{Lu}\p{Ll}]\p{M}*)Σ(\p{M}*(?:[^\p{Lu}\p{Ll}\p{M}]|$))"
+
 UNICODE_TAG_COUNTS_SQL = rf"""{_WITH_TOKENS}
-SELECT lower(replace(
-           regexp_replace(token, '([\p{{Lu}}\p{{Ll}}]\p{{M}}*)Σ(\p{{M}}*(?:[^\p{{Lu}}\p{{Ll}}\p{{M}}]|$))', '\1ς\2', 'g'),
-           'İ', 'i' || chr(775))) AS word,
+SELECT lower(replace(regexp_replace(token, '{_FINAL_SIGMA}', '\1ς\2', 'g'), 'İ', 'i' || chr(775))) AS word,
        count(*) AS count, count(*) FILTER (regexp_matches(token, '[^\x00-\x7F]')) AS non_ascii_count
 FROM tokens WHERE regexp_full_match(token, '#[\p{{L}}\p{{M}}\p{{Nd}}_]{{2,}}') GROUP BY 1
 """

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.clock import HOUR
 from tagpulse.functions.tags import only_tags
 from tagpulse.operators.counters import Counters
 from tagpulse.operators.hours import HOUR_COUNTERS, hour_tallies, peak_hours
@@ -21,7 +22,7 @@ from tagpulse.operators.pairs import PAIR_COUNTERS, pair_tallies, top_pairs_acro
 from tagpulse.operators.statistics import analytics_summary
 from tagpulse.operators.trends import TAG_COUNTERS, rank_tags, tag_tallies
 from tagpulse.operators.upkeep import not_rolled_up
-from tagpulse.operators.velocity import WINDOW_COUNTERS, latest_rising, window_tallies
+from tagpulse.operators.velocity import WINDOW_COUNTERS, latest_rising, latest_rising_since, window_tallies
 from tagpulse.parallel import map_concurrently
 from tagpulse.scratch import materialize, scratch_path, scratch_scope
 from tagpulse.store.table import Load, ResultTable, Transform
@@ -62,6 +63,15 @@ def _together(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
+def _velocity_alerts(parts: list[DataFrame]) -> DataFrame:
+    windows = not_rolled_up(_together(parts))
+    if len(parts) == 1:
+        return latest_rising(windows)
+    # A literal time, unlike a subquery, lets Parquet skip the older parts.
+    newest = parts[-1].selectExpr("coalesce(max(unix_seconds(window_start)), 0)").first()[0]
+    return latest_rising_since(windows, F.timestamp_seconds(F.lit(newest - HOUR)))
+
+
 _TAG_COUNT = "STRUCT<word: STRING, count: BIGINT>"
 
 ANALYTICS_SUMMARY = Summary(
@@ -75,7 +85,7 @@ VELOCITY_ALERTS = Summary(
     "velocity_alerts",
     "rank INT, word STRING, window_start TIMESTAMP, current_count BIGINT, previous_count BIGINT, pct_change DOUBLE,"
     " updated_at TIMESTAMP",
-    lambda parts: latest_rising(not_rolled_up(_together(parts))),
+    _velocity_alerts,
 )
 PEAK_HOURS = Summary(
     "peak_hours",

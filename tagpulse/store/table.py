@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,7 +110,9 @@ class ResultTable:
         versions = self._folder.names("version-*.json")
         return _Version(**json.loads(self._folder.read_text(versions[-1]))) if versions else _Version()
 
-    def _scan(self, parts: Iterable[str]) -> DataFrame:
+    def _scan(self, parts: Collection[str]) -> DataFrame:
+        if not parts:
+            return self._conform(self._spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self._schema.names)))
         return self._spark.read.schema(self._schema).parquet(*map(self._folder.path_of, parts))
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ def punctuality_tallies(received_posts: DataFrame, grace_seconds: int = GRACE_SE
     """
     on_time = F.col("received_at") < shifted("window_end", grace_seconds)
     judged = TRENDING.assign(mentions(received_posts)).withColumn("on_time", on_time)
-    return judged.selectExpr("word", "window_start", "bigint(on_time) AS window_count", "bigint(NOT on_time) AS late_count")
+    return judged.selectExpr(
+        "word", "window_start", "bigint(on_time) AS window_count", "bigint(NOT on_time) AS late_count"
+    )
 
 
 WINDOW_PUNCTUALITY = CountTable(

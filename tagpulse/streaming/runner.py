@@ -7,7 +7,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagpulse.sources.topic import Topic
 from tagpulse.store.results import ResultStore
@@ -66,6 +66,17 @@ class StreamJob:
         return replace(self, sink=TableSink(write))
 
 
+def _start(store: ResultStore, topic: Topic, job: StreamJob, until_caught_up: bool) -> StreamingQuery:
+    trigger = {"availableNow": True} if until_caught_up else {"processingTime": f"{job.cadence_seconds} seconds"}
+    return (
+        job.sink.attach(job.transform(topic.stream(store.spark)).writeStream)
+        .trigger(**trigger)
+        .queryName(f"{job.name} in {store.path}")
+        .option("checkpointLocation", f"{store.path}/checkpoints/{job.name}")
+        .start()
+    )
+
+
 def run_jobs(store: ResultStore, topic: Topic, jobs: Sequence[StreamJob], until_caught_up: bool = False) -> None:
     """Run jobs at their cadences, or only through the messages that are waiting.
 
@@ -75,11 +86,7 @@ def run_jobs(store: ResultStore, topic: Topic, jobs: Sequence[StreamJob], until_
     with ExitStack() as stack:
         running = []
         for job in jobs:
-            trigger = {"availableNow": True} if until_caught_up else {"processingTime": f"{job.cadence_seconds} seconds"}
-            checkpoint = f"{store.path}/checkpoints/{job.name}"
-            writer = job.sink.attach(job.transform(topic.stream(store.spark)).writeStream).trigger(**trigger)
-            query = writer.queryName(f"{job.name} in {store.path}").option("checkpointLocation", checkpoint).start()
-            stack.callback(query.stop)
-            running.append(query)
+            running.append(_start(store, topic, job, until_caught_up))
+            stack.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

@@ -17,8 +17,8 @@ _TEXTS = [
     "#",
     "#x #42 #green_tea ##tea #tea#jazz a#bc (#jazz) #tea!",
     " #Tea  and #TEA with milk Milk",
-    "#tea\t#jazz #tea\n #rain\r #rain #sun",
-    "#café #café #ΟΔΟΣ #İz #Kelvin #日本語 #😀😀 #１２",
+    "#tea\t#jazz #tea\n #rain\r #rain\N{NO-BREAK SPACE}#sun",
+    "#café #cafe\N{COMBINING ACUTE ACCENT} #ΟΔΟΣ #İz #\N{KELVIN SIGN}elvin #日本語 #😀😀 #１２",
     '#AI "quoted" back\\slash #BigData #ai',
     "#AI, #BigData. #spark #Kafka 😀 words about data",
     "123",
@@ -65,10 +65,12 @@ _BAD_PAYLOADS = [
     b' {"text":"#tea #jazz","timestamp":"2024-01-01T00:00:00Z"}\n',
 ]
 
+_DELAYS = [timedelta(seconds=seconds) for seconds in (0, 4.999, 5, 60, 60.001, 120, -3)]
+
 _ARRIVALS = [
     *((at(minutes=number), body) for number, body in enumerate(_BAD_PAYLOADS)),
     *(
-        (max(time or at(), at()) + timedelta(seconds=(0, 4.999, 5, 60, 60.001, 120, -3)[number % 7]), payload(text, time, by))
+        (max(time or at(), at()) + _DELAYS[number % len(_DELAYS)], payload(text, time, by))
         for number, by, text, time in _POSTS
     ),
     # Pauses just under, at and over one hour, with the same payload sent again each time.
@@ -104,16 +106,28 @@ AWKWARD_ROWS = {
     dataset.POSTS: _POSTS + _POSTS[4:9],
     dataset.TOPIC_MESSAGES: [(number % 5, 900 + 3 * number, *arrival) for number, arrival in enumerate(_ARRIVALS)],
     dataset.CSV_RECORDS: [(1, number, record) for number, record in enumerate(_RECORDS)] + [(2, 0, _RECORDS[0])],
-    dataset.SENTIMENT_LABELS: [(5, "positive"), (5, None), (8, "negative"), (9, "neutral"), (9, "positive"), (999, "x")],
+    dataset.SENTIMENT_LABELS: [
+        (5, "positive"),
+        (5, None),
+        (8, "negative"),
+        (9, "neutral"),
+        (9, "positive"),
+        (999, "x"),
+    ],
     dataset.STORED_TRENDS: [
         ("#tea", 7, at(days=7)),
         ("#Tea", 2, None),
         ("#JAZZ", 3, at(1)),
-        ("#Kafka", 3, at(days=3)),
+        ("#\N{KELVIN SIGN}afka", 3, at(days=3)),
         ("#on_the_limit", 5_000_000_000, at()),
         ("#zero", 0, at(days=6)),
     ],
-    dataset.STORED_HOURS: [(1, "#tea", 4, at(days=9)), (23, "#tea", 5, at()), (1, "#jazz", 1, at()), (5, "#x1", 0, at())],
+    dataset.STORED_HOURS: [
+        (1, "#tea", 4, at(days=9)),
+        (23, "#tea", 5, at()),
+        (1, "#jazz", 1, at()),
+        (5, "#x1", 0, at()),
+    ],
     dataset.STORED_PAIRS: [("#jazz", "#tea", 4, at()), ("#Tea", "#jazz", 4, at()), ("#never", "#seen", 9, at(days=30))],
     dataset.STORED_WINDOWS: [
         _window("#tea", at(days=4, hours=1), 99),

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tagpulse.cli import main
-from tagpulse.store.results import TRENDING_WINDOWS, TRENDS, ResultStore
+from tagpulse.store.results import TAG_TOTALS, TRENDING_WINDOWS, TRENDS, ResultStore
+from tagpulse.streaming.first_seen import announcements
+from tagpulse.streaming.landing import read_landed
 from tests.support import rows_of
 
 POSTS_CSV = """user,text,timestamp
@@ -26,8 +28,22 @@ def test_publish_stream_and_export(spark, run, tmp_path):
     run("stream --format text --option path={dir}/topic --results {dir}/results --until-caught-up")
     run("export --results {dir}/results --to {dir}/api")
 
+    trends = spark.read.json(f"{tmp_path}/api/trends")
     assert spark.read.text(f"{tmp_path}/topic").count() == 2
-    assert rows_of(spark.read.json(f"{tmp_path}/api/trends"), "rank", "word", "count") == [(1, "#tea", 2), (2, "#jazz", 1)]
+    assert rows_of(trends, "rank", "word", "count") == [(1, "#tea", 2), (2, "#jazz", 1)]
+
+
+def test_side_jobs_run_together(spark, run, tmp_path):
+    jobs = "archive closed-windows late-data distinct-posts new-tags expiring heavy-hitters"
+    for _ in range(2):
+        run("publish --csv {dir}/posts.csv --format text --option path={dir}/topic")
+
+    run("watch " + jobs + " --format text --option path={dir}/topic --results {dir}/results --until-caught-up")
+
+    store = ResultStore(spark, f"{tmp_path}/results")
+    assert read_landed(store).posts.count() == 6
+    assert rows_of(store.read(TAG_TOTALS), "word", "count") == [("#jazz", 1), ("#tea", 2)]
+    assert rows_of(announcements(store).read(), "word") == [("#jazz",), ("#tea",)]
 
 
 def test_backfill_add_expire_and_compact(spark, run, tmp_path, capsys):

@@ -17,7 +17,16 @@ from tagpulse.operators.pairs import pair_counts
 from tagpulse.operators.watchlist import WATCHED_TAGS
 from tagpulse.plans import cooccurrence
 from tagpulse.sources.dataset import POSTS
-from tests.support import assert_same_rows, pairs_in, post_rows, posts_frame, read_column, rows_of, tags_in, write_data_dir
+from tests.support import (
+    assert_same_rows,
+    pairs_in,
+    post_rows,
+    posts_frame,
+    read_column,
+    rows_of,
+    tags_in,
+    write_data_dir,
+)
 
 Neighbours = dict[str, dict[str, int]]
 

@@ -222,7 +222,7 @@ def test_neighbour_search_recalls_brute_force_with_a_third_of_vectors_equal(spar
 
 
 def test_topics_recover_the_themes_and_count_every_post_once(themed_posts):
-    timeline = topic_timeline(themed_posts.union(themed_posts), topics=3, listed=6)
+    timeline = topic_timeline(themed_posts.union(themed_posts), max_topics=5, listed=6)
 
     hours = timeline.where(F.col("hour_start").isNotNull()).orderBy("hour_start").collect()
     assert [(set(row.tags.split()), set(row.words.split()), row.posts, row.share) for row in hours] == [

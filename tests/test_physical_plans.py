@@ -53,3 +53,12 @@ def test_texts_are_scanned_and_searched_once_in_the_jvm(spark, sample_dir, capsy
     assert plan.count("#(?<![^ ]#)") <= 1 and plan.count('{"post":') <= 1
     assert operators.count("Exchange") <= SHUFFLES[name]
     assert not [operator for operator in operators if re.search("Python|Cartesian|NestedLoop", operator)]
+
+
+@pytest.mark.parametrize(
+    "name", ["top_bottom_five", "sql_csv_report", "hourly_top_tags", "rising_history", "rising_pairs", "related_tags"]
+)
+def test_lists_per_group_are_trimmed_before_the_shuffle(spark, sample_dir, capsys, name):
+    named_queries()[name](spark, sample_dir).explain()
+
+    assert re.search(r"WindowGroupLimit .*, Partial", capsys.readouterr().out)

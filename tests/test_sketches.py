@@ -66,7 +66,8 @@ def test_count_quantiles(spark, sample_dir, sample_mentions):
     for measure, percent, n, estimate in rows:
         ordered, slack = counts[measure], 0.001 * n + 1
         assert n == len(ordered) and estimate in ordered
-        assert bisect_left(ordered, estimate) + 1 - slack <= n * percent / 100 <= bisect_right(ordered, estimate) + slack
+        first_place, last_place = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
+        assert first_place - slack <= n * percent / 100 <= last_place + slack
 
 
 def test_pair_lookup(spark, sample_dir):

@@ -16,12 +16,16 @@ from tagpulse.sources.topic import Topic
 from tagpulse.store.archive import load_csv_records
 from tests.support import MIDNIGHT, assert_same_rows, at, frame, messages_frame, payload, rows_of
 
-ODD_CHARACTERS = "ab1 ,\"'\\\n\r\t#é😀{[\x00﻿ "
+ODD_CHARACTERS = "ab1 ,\"'\\\n\r\t#é😀{[\x00\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}"
 
 
 def random_fields(seed: int, rows: int) -> list[tuple[str, ...]]:
     draw = random.Random(seed)
-    return [tuple("".join(draw.choices(ODD_CHARACTERS, k=draw.randint(0, 5))) for _ in POST_FIELDS) for _ in range(rows)]
+
+    def field() -> str:
+        return "".join(draw.choices(ODD_CHARACTERS, k=draw.randint(0, 5)))
+
+    return [(field(), field(), field()) for _ in range(rows)]
 
 
 def strictly_decoded(body: bytes) -> tuple:
@@ -42,7 +46,8 @@ def test_decoder_agrees_with_a_strict_parser_on_damaged_payloads(spark):
         b'{"via": {"text": [1, "x"]}, "text": "[a]", "user": {"a": null}}',
         b'{"text": "first", "text": "false", "user": -7}',
     ]
-    splinters = [*(bytes([byte]) for byte in b"{}[]\",:\\ \n'0-\xff\x00"), b"NaN", b"null", b"{}", b"/**/", b',"seal":1}']
+    splinters = [bytes([byte]) for byte in b"{}[]\",:\\ \n'0-\xff\x00"]
+    splinters += [b"NaN", b"null", b"{}", b"/**/", b',"seal":1}']
     bodies = list(intact)
     for _ in range(6000):
         body = draw.choice(intact)
@@ -113,7 +118,9 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     text = 'a "quoted" word, ' * 20_000
     record = 'ann,"' + text.replace('"', '""') + '",2024-01-01 00:00:00'
 
-    assert rows_of(check_records(frame(spark, CSV_RECORDS.schema, [(1, 1, record)])), "status", "text") == [("ok", text)]
+    checked = check_records(frame(spark, CSV_RECORDS.schema, [(1, 1, record)]))
+
+    assert rows_of(checked, "status", "text") == [("ok", text)]
 
 
 def test_malformed_records_are_quarantined_with_their_raw_text(spark, tmp_path):

@@ -6,6 +6,7 @@ import random
 from math import ceil
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagpulse.operators.hours import hourly_tag_counts, peak_hours
 from tagpulse.operators.momentum import bursts, clock_hour_counts, decayed_scores, leader_streaks
@@ -13,6 +14,7 @@ from tagpulse.operators.topic_health import delivery_latency, throughput
 from tagpulse.operators.velocity import (
     Sliding,
     latest_rising,
+    latest_rising_since,
     velocity,
     velocity_against_second_latest,
     window_counts,
@@ -48,7 +50,20 @@ def test_rising_list_comes_from_the_latest_finished_window(posts):
 def test_rising_list_sums_partial_counts(posts):
     windows = window_counts(posts)
 
-    assert rows_of(latest_rising(windows.union(windows)), "word", "current_count", "previous_count") == [("#rain", 2, 4)]
+    rising = latest_rising(windows.union(windows))
+
+    assert rows_of(rising, "word", "current_count", "previous_count") == [("#rain", 2, 4)]
+
+
+@pytest.mark.parametrize("k", [1, 3, 40])
+@pytest.mark.parametrize("since", [0, 480, 510, 540])
+def test_rising_list_is_the_same_however_little_counts_as_recent(spark, since, k):
+    draw = random.Random(13)
+    steady = [(f"#t{int(draw.paretovariate(0.4))}", at(draw.randrange(600))) for _ in range(400)]
+    comeback = [("#comeback #faded #faded #faded", at(0)), ("#comeback " * 9 + "#faded #faded #debut #debut", at(550))]
+    windows = window_counts(posts_frame(spark, *steady, *comeback))
+
+    assert rows_of(latest_rising_since(windows, F.lit(at(since)), k)) == rows_of(latest_rising(windows, k))
 
 
 def test_no_window_is_finished_until_a_mention_reaches_its_end(spark):
@@ -107,7 +122,8 @@ def test_throughput_grades_ticks_and_fills_the_chart(spark):
 def test_latency_percentiles_are_exact_over_widely_spread_delays(spark, as_if_large):
     draw = random.Random(5)
     delays = sorted(draw.choice([65535, 65536, draw.randint(-(10**6), 10**8)]) for _ in range(2001))
-    messages = frame(spark, "received_at TIMESTAMP, event_time TIMESTAMP", [(at(), at(milliseconds=-d)) for d in delays])
+    times = [(at(), at(milliseconds=-delay)) for delay in delays]
+    messages = frame(spark, "received_at TIMESTAMP, event_time TIMESTAMP", times)
 
     assert rows_of(delivery_latency(messages), "p50_ms", "p95_ms", "max_ms") == [
         (delays[ceil(2001 / 2) - 1], delays[ceil(2001 * 0.95) - 1], delays[-1])
