@@ -1,45 +1,57 @@
-"""Breadth-first distances from a set of source tags."""
+"""Breadth-first distances from a set of source tags.
+
+The search steps from tags to the posts that hold them and on to those posts' other tags, so it
+needs no pairs. A post is used up the first time it is reached, and every hop reads fewer of them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.graph.tag_graph import TagGraph
-from tagpulse.operators.pairs import count_pairs, posts_per_tag
+from tagpulse.operators.pairs import posts_per_tag
+from tagpulse.operators.skew import HotKeys
 from tagpulse.scratch import materialize
 
 _LEVELS_PER_WRITE = 32
 
 
-def _search(graph: TagGraph, start: DataFrame) -> DataFrame:
-    """``(word, hops, source)`` for the nodes that can be reached from ``start``, however far away."""
-    frontier = recent = materialize(start)
-    levels = [frontier]
-    while not frontier.isEmpty():
-        arrived = graph.send(frontier).groupBy(F.expr("partner AS word"))
-        reached = arrived.agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(source) AS source"))
-        # An undirected edge spans at most one level, so older levels need not be checked.
-        following = materialize(reached.join(recent, "word", "left_anti"))
-        frontier, recent = following, following.union(frontier)
-        levels.append(frontier)
-        if len(levels) == _LEVELS_PER_WRITE:
-            levels = [materialize(reduce(DataFrame.union, levels))]
-    return reduce(DataFrame.union, levels)
+def _levels(waiting: DataFrame, frontier: DataFrame, hubs: HotKeys) -> Iterator[DataFrame]:
+    """For each hop, ``(word, source, hops)`` for the tags of the lists it reaches, known tags included."""
+    for hops in count(1):
+        members = waiting.selectExpr("list_no", "explode(tags) AS word")
+        lists = materialize(
+            hubs.join(members, frontier, "word", salt="list_no", how="left")
+            .groupBy("list_no")
+            .agg(F.expr("collect_list(word) AS tags"), F.expr("min(source) AS source"))
+        )
+        reached, waiting = lists.where("source IS NOT NULL"), lists.where("source IS NULL")
+        if reached.isEmpty():
+            return
+        arrivals = reached.selectExpr("explode(tags) AS word", "source")
+        frontier = arrivals.groupBy("word").agg(F.expr("min(source) AS source"))
+        yield frontier.withColumn("hops", F.lit(hops))
 
 
 def distances(tagged: DataFrame, sources: Collection[str]) -> DataFrame:
     """For every tag of ``tagged_posts``: its ``hops`` from the ``nearest`` source, or nulls if cut off.
 
-    Among equally near sources the smallest is named.
+    There is no limit on the distance. Among equally near sources the smallest is named.
     """
-    tagged = materialize(tagged.select("tags", "event_time"))
-    tags = posts_per_tag(tagged).select("word")
+    lists = materialize(tagged.select("tags").distinct().withColumn("list_no", F.monotonically_increasing_id()))
+    tags = materialize(posts_per_tag(lists))
     in_order = F.lit(sorted(sources)).cast("array<string>")
-    start = tags.withColumns({"hops": F.lit(0), "source": F.array_position(in_order, F.col("word")).cast("int")})
-    reached = _search(TagGraph.of_pairs(count_pairs(tagged)), start.where("source > 0"))
-    nearest = F.element_at(in_order, F.col("source"))
-    return tags.join(reached, "word", "left").select("word", "hops", nearest.alias("nearest"))
+    numbered = tags.select("word", F.array_position(in_order, F.col("word")).cast("int").alias("source"))
+    start = numbered.where("source > 0")
+    found = [start.withColumn("hops", F.lit(0))]
+    for level in _levels(lists.where("size(tags) > 1"), start, HotKeys.among(tags, "word", "posts")):
+        found.append(level)
+        if len(found) == _LEVELS_PER_WRITE:
+            found = [materialize(reduce(DataFrame.union, found))]
+    first = reduce(DataFrame.union, found).groupBy("word").agg(F.expr("min(struct(hops, source)) AS first"))
+    nearest = F.element_at(in_order, F.col("first.source"))
+    return tags.join(first, "word", "left").select("word", "first.hops", nearest.alias("nearest"))
