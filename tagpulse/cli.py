@@ -45,9 +45,13 @@ _SIDE_JOBS = {
 _SHOWN_ROWS = 50
 
 
+def _csv_fields(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_csv_files(spark, args.csv, multiline=not args.single_line)
+
+
 def _posts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.csv:
-        return as_posts(read_csv_files(spark, args.csv))
+        return as_posts(_csv_fields(spark, args))
     return spark.read.schema(POSTS.schema).parquet(args.parquet)
 
 
@@ -55,6 +59,13 @@ def _topic(args: argparse.Namespace) -> Topic:
     return Topic(args.format, dict(args.option))
 
 
+def _existing_store(spark: SparkSession, args: argparse.Namespace) -> ResultStore:
+    store = ResultStore(spark, args.results)
+    if not any(store.table(table).exists() for table in COUNT_TABLES):
+        raise SystemExit(f"There are no result tables in {args.results}.")
+    return store
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -64,7 +75,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish posts to the topic as JSON messages."""
-    fields = read_csv_files(spark, args.csv) if args.csv else as_fields(_posts(spark, args))
+    fields = _csv_fields(spark, args) if args.csv else as_fields(_posts(spark, args))
     _topic(args).publish(posts_with_hash(fields) if args.only_tagged else fields)
 
 
@@ -95,17 +106,17 @@ def _add(spark: SparkSession, args: argparse.Namespace) -> None:
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the tags that were not mentioned within a time-to-live from the trends."""
     ttl_seconds = round(args.ttl_days * DAY)
-    ResultStore(spark, args.results).revise(TRENDS, lambda trends: unexpired(trends, "last_seen", ttl_seconds))
+    _existing_store(spark, args).revise(TRENDS, lambda trends: unexpired(trends, "last_seen", ttl_seconds))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Roll the sliding windows before the newest hour up to clock hours."""
-    ResultStore(spark, args.results).revise(TRENDING_WINDOWS, roll_up_windows)
+    _existing_store(spark, args).revise(TRENDING_WINDOWS, roll_up_windows)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the JSON of the six dashboard endpoints."""
-    export_json(spark, stored_documents(ResultStore(spark, args.results)), args.to)
+    export_json(spark, stored_documents(_existing_store(spark, args)), args.to)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     source = posts.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help="CSV files with the header user,text,timestamp")
     source.add_argument("--parquet", help="Parquet posts with the columns author, text and event_time")
+    posts.add_argument("--single-line", action="store_true", help="no CSV field has a line break: split large files")
     topic.add_argument("--format", default="kafka", help="kafka (default), text or parquet")
     topic.add_argument("--option", type=_option, action="append", default=[], help="KEY=VALUE for that format")
     ending.add_argument("--until-caught-up", action="store_true", help="stop after the messages that are waiting")

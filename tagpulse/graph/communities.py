@@ -14,6 +14,8 @@ from tagpulse.graph.tag_graph import TagGraph, name_groups, regroup
 from tagpulse.operators.skew import HotKeys
 from tagpulse.scratch import materialize
 
+# The power of a neighbour's strength by which the gain of merging with it is divided.
+HUB_DISCOUNT = 0.25
 # Merging stops after a level that adds less modularity than this.
 MIN_MERGE_GAIN = 0.005
 # Tags are moved while all their gains together promise more than this, in at most so many sweeps.
@@ -24,8 +26,9 @@ MAX_SWEEPS = 20
 def _best_partners(graph: TagGraph, level: int) -> DataFrame:
     """``(word, strength, target, gain)`` for the nodes whose merger with a neighbour raises modularity.
 
-    The choice is blurred by a hash that is the same from both ends of an edge. That breaks ties, and
-    cuts up chains of steadily rising weights, which would otherwise merge one link per level.
+    Gains are discounted by the neighbour's strength, or every node would choose the same hub. They are
+    also blurred by a hash that is equal from both ends of an edge. That breaks ties, and cuts up
+    chains of steadily rising weights, which would otherwise merge one link per level.
     """
     incoming = graph.send(graph.nodes).selectExpr("partner AS word", "word AS target", "count", "strength AS pull")
     blur = f"1 + pmod(xxhash64({level}, least(word, target), greatest(word, target)), 1000000) / 4e6"
@@ -34,7 +37,7 @@ def _best_partners(graph: TagGraph, level: int) -> DataFrame:
         .withColumn("gain", F.expr(f"count - strength / {graph.total_strength} * pull"))
         .where("gain > 0")
         .groupBy("word", "strength")
-        .agg(F.expr(f"max(struct(gain * ({blur}), target, gain)) AS best"))
+        .agg(F.expr(f"max(struct(gain / pow(pull, {HUB_DISCOUNT}) * ({blur}), target, gain)) AS best"))
         .select("word", "strength", "best.target", "best.gain")
     )
 

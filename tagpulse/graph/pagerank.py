@@ -10,6 +10,7 @@ from tagpulse.operators.skew import HotKeys
 from tagpulse.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5
+_MIN_EDGES_PER_TASK = 50_000
 
 
 def _transitions(graph: TagGraph, nodes: DataFrame) -> DataFrame:
@@ -18,6 +19,12 @@ def _transitions(graph: TagGraph, nodes: DataFrame) -> DataFrame:
     return graph.hubs.join(leaving, nodes.selectExpr("word", "node AS target"), "word", salt="node").drop("word")
 
 
+def _partition_count(graph: TagGraph) -> int:
+    """Spark does not merge a cache's small partitions, so a small graph gets fewer than the session's."""
+    configured = int(graph.edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, graph.edge_count // _MIN_EDGES_PER_TASK + 1)
+
+
 def pagerank(graph: TagGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(word, strength, score)`` after a fixed number of iterations from equal scores, which sum to 1.
 
@@ -27,7 +34,8 @@ def pagerank(graph: TagGraph, iterations: int = 20, damping: float = 0.85) -> Da
     nodes = materialize(graph.nodes.withColumn("node", F.monotonically_increasing_id()))
     hubs = HotKeys.among(nodes, "node", "degree") if graph.hubs.values else HotKeys()
     key = hubs.join_columns("node")
-    transitions = hubs.scatter(materialize(_transitions(graph, nodes)), "node", salt="target").repartition(*key)
+    scattered = hubs.scatter(materialize(_transitions(graph, nodes)), "node", salt="target")
+    transitions = scattered.repartition(_partition_count(graph), *key)
     even_share = 1 / max(graph.size, 1)
     received = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(score * share) AS score")
     scores = nodes.select("node", F.lit(even_share).alias("score"))

@@ -23,8 +23,8 @@ class TagGraph:
         self.nodes = materialize(
             self.edges.groupBy("word").agg(F.expr("count(*) AS degree"), F.expr("sum(count) AS strength"))
         )
-        totals = self.nodes.selectExpr("count(*)", "coalesce(sum(strength), 0)", "coalesce(max(degree), 0)")
-        self.size, self.total_strength, max_degree = totals.first()
+        totals = self.nodes.selectExpr("count(*)", "sum(degree)", "sum(strength)", "max(degree)").first()
+        self.size, self.edge_count, self.total_strength, max_degree = (total or 0 for total in totals)
         self.hubs = HotKeys.among(self.nodes, "word", "degree", largest=max_degree)
 
     @classmethod

@@ -40,7 +40,8 @@ def watchlist_history(
         .groupBy("word")
         .agg(F.array(*(F.expr(f"count_if(counted_from <= {number})") for number in range(ticks))).alias("counts"))
     )
-    # Nearly all tags stand still during the chart. Only the best of those can lead at any of its ticks.
+    # Nearly all tags stand still during the chart, and only the best of those can ever lead. They are
+    # trimmed as one group, while each moving tag is a group of its own and stays.
     moving = F.expr("if(counts[0] = element_at(counts, -1), NULL, word)")
     contenders = top_per_group(running.withColumn("moving", moving), ["moving"], among, ("-counts[0]", "word"))
     per_tick = contenders.select("word", F.posexplode("counts").alias("tick_no", "count"))

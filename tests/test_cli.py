@@ -47,7 +47,7 @@ def test_side_jobs_run_together(spark, run, tmp_path):
 
 
 def test_backfill_add_expire_and_compact(spark, run, tmp_path, capsys):
-    run("backfill --csv {dir}/posts.csv --results {dir}/results")
+    run("backfill --single-line --csv {dir}/posts.csv --results {dir}/results")
     for _ in range(2):
         run("add --csv {dir}/posts.csv --results {dir}/results --load week-2")
     run("expire --results {dir}/results --ttl-days 7")
@@ -59,6 +59,12 @@ def test_backfill_add_expire_and_compact(spark, run, tmp_path, capsys):
     assert rows_of(store.read(TRENDING_WINDOWS).where("word = '#jazz'"), "window_count") == [(2,)]
 
 
+@pytest.mark.parametrize("command", ["export --to {dir}/api", "expire", "compact"])
+def test_a_mistyped_results_folder_is_an_error(run, command):
+    with pytest.raises(SystemExit, match="no result tables"):
+        run(command + " --results {dir}/typo")
+
+
 def test_ad_hoc_sql(spark, run, tmp_path):
     run("sql --csv {dir}/posts.csv --output {dir}/out", "SELECT word FROM hashtags_table WHERE word LIKE '#t%'")
 

@@ -162,3 +162,12 @@ def test_communities_are_recovered_when_edge_weights_give_no_hint(spark):
     assert checked_modularity(rows, neighbours_in(texts)) >= 0.45
     largest_overlaps = Counter((row.community, int(row.word[2:]) % themes) for row in rows).most_common(themes)
     assert sum(count for _, count in largest_overlaps) >= 0.85 * size
+
+
+def test_a_tag_that_is_added_to_everything_does_not_hide_the_communities(spark):
+    circles = [[f"#c{circle}_{member}" for member in range(25)] for circle in range(40)]
+    texts = [" ".join(circle) for circle in circles] + [f"{tag} #hub" for circle in circles for tag in circle] * 10
+
+    rows = communities(TagGraph.of_pairs(pair_counts(posts_frame(spark, *texts)))).collect()
+
+    assert checked_modularity(rows, neighbours_in(texts)) >= 0.47
