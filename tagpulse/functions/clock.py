@@ -39,6 +39,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def millis_between(earlier: Column | str, later: Column | str) -> Column:
+    """Rounded down, and exact even over spans that a double could not hold."""
+    return F.unix_millis(F.timestamp_micros(micros_between(earlier, later)))
+
+
 def format_time(time: Column | str) -> Column:
     """The time as ``yyyy-MM-dd HH:mm:ss`` in UTC, fractions cut off."""
     zoneless_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -36,28 +36,39 @@ def _distances(centres: Mapping[int, Sequence[float]], clusters: int) -> Column:
     )
 
 
+def _mean_profile() -> Column:
+    return F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS_PER_DAY))}) AS centre")
+
+
+def _starting_centres(assigned: DataFrame, clusters: int) -> dict[int, list[float]]:
+    """The mean profile of each cluster. One without members starts from one of the busiest tags."""
+    centres = dict(assigned.groupBy("cluster").agg(_mean_profile()).collect())
+    unused = [number for number in range(clusters) if number not in centres]
+    busiest = assigned.orderBy(F.desc("total"), "word").limit(len(unused)).collect()
+    return centres | {number: tag.profile for number, tag in zip(unused, busiest)}
+
+
 def rhythm_clusters(hourly: DataFrame, clusters: int = 4, min_mentions: int = 24) -> DataFrame:
     """``(word, total, cluster, distance)`` by k-means on the tags' hour-of-day profiles.
 
     It starts from equal parts of the day by peak hour, which MLlib's k-means cannot be told to do.
-    The result is thus repeatable, never worse than that simple grouping, and numbered from night to
-    evening.
+    The result is thus repeatable and never worse than that simple grouping.
     """
     profiles = materialize(_profiles(hourly, min_mentions))
-    mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS_PER_DAY))})")
     part_of_day = F.expr(f"int((array_position(profile, array_max(profile)) - 1) * {clusters} DIV {HOURS_PER_DAY})")
     nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
     assigned = profiles.withColumn("cluster", part_of_day)
-    centres = dict(assigned.groupBy("cluster").agg(mean_profile).collect())
+    centres = _starting_centres(assigned, clusters)
     while True:
-        measured = assigned.withColumn("distances", _distances(centres, clusters))
+        distances = _distances(centres, clusters)
+        measured = assigned.withColumn("distances", distances)
         regrouped = measured.groupBy(nearest.alias("number")).agg(
-            mean_profile.alias("centre"),
+            _mean_profile(),
             F.expr("count(*) AS members"),
             F.expr("count_if(distances[cluster] > array_min(distances) + 1e-12) AS newcomers"),
         )
         following = regrouped.collect()
         if sum(row.newcomers for row in following) <= SETTLED_SHARE * sum(row.members for row in following):
             return measured.selectExpr("word", "total", "cluster", "distances[cluster] AS distance")
-        assigned = profiles.withColumn("distances", _distances(centres, clusters)).withColumn("cluster", nearest)
+        assigned = profiles.withColumn("distances", distances).withColumn("cluster", nearest)
         centres = {row.number: row.centre for row in following}

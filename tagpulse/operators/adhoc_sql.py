@@ -13,16 +13,16 @@ HASHTAGS_VIEW = "hashtags_table"
 # The spellings that are reported on their own unless others are chosen.
 CHOSEN_TAGS = ("#AI", "#BigData")
 
+# The constant limit, :longest, is what lets Spark trim the lists in each task before the shuffle.
 _REPORT = f"""
 WITH counts AS (
     SELECT word, count(*) AS count FROM {HASHTAGS_VIEW} GROUP BY word
 ), ranked AS (
-    SELECT list, word, count, row_number() OVER (PARTITION BY list ORDER BY count DESC, word) AS rank
-    FROM counts LATERAL VIEW explode(if(array_contains(:chosen, word), array('top', 'selected'), array('top'))) AS list
+    SELECT *, row_number() OVER (PARTITION BY report ORDER BY count DESC, word) AS rank
+    FROM counts LATERAL VIEW stack(3, 'top10', 10, 'top5', 5, 'selected', :longest) AS report, places
+    WHERE report != 'selected' OR array_contains(:chosen, word)
 )
-SELECT report, rank, word, count
-FROM ranked LATERAL VIEW explode(if(list = 'top', array('top10', 'top5'), array(list))) AS report
-WHERE rank <= :longest AND (report = 'selected' OR rank <= if(report = 'top10', 10, 5))
+SELECT report, rank, word, count FROM ranked WHERE rank <= :longest AND rank <= places
 """
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions.clock import HOUR, micros_between, period_number, period_start
+from tagpulse.functions.clock import HOUR, millis_between, period_number, period_start
 from tagpulse.operators.mentions import mentions
 from tagpulse.scratch import materialize
 
@@ -64,7 +64,7 @@ def _delay_percentiles(delays: DataFrame, percents: Sequence[int]) -> DataFrame:
 
 def delivery_latency(decoded: DataFrame) -> DataFrame:
     """Per clock hour of arrival: how many messages met the latency target, and their exact delays."""
-    delay = F.floor(micros_between("event_time", "received_at") / 1000)
+    delay = millis_between("event_time", "received_at")
     delays = materialize(
         decoded.groupBy(period_start("received_at", HOUR).alias("hour_start"), delay.alias("delay")).agg(
             F.count("*").alias("messages")

@@ -94,7 +94,7 @@ UNION ALL SELECT 'cooccurrence', {_SIZE} FROM pairs
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the four streams halfway and resume them, retrying a batch; return each tag's totals per table."""
     output = scratch_path(spark, "results")
-    arrivals = deliveries(TOPIC_MESSAGES.read(spark, data_dir), count=2)
+    arrivals = deliveries(TOPIC_MESSAGES.read(spark, data_dir), batches=2)
     run_analytics(spark, next(arrivals), output, until_caught_up=True)
     resumed = ResultStore(spark, output)
     jobs = [job.with_retry_drill(batch_number=1) for job in analytics_jobs(resumed)]

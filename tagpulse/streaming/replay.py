@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from tagpulse.scratch import scratch_path
 from tagpulse.sources.topic import Topic
 
+# A replay takes at least this many batches, and more where a failed one would lose too much work.
 REPLAY_BATCHES = 3
+MAX_BATCH_FILES = 10_000
+MAX_BATCH_ROWS = 5_000_000_000
 _WORTHWHILE_FILE_ROWS = 4000
 
 
 def in_batches(spark: SparkSession, folder: Topic, batches: int = REPLAY_BATCHES) -> Topic:
     """A folder topic throttled so that the files now in it take at least ``batches`` batches."""
-    files = len(folder.read(spark).inputFiles())
-    return Topic(folder.format, {**folder.options, "maxFilesPerTrigger": str(max(files // batches, 1))})
+    files = min(max(len(folder.read(spark).inputFiles()) // batches, 1), MAX_BATCH_FILES)
+    return Topic(folder.format, {**folder.options, "maxFilesPerTrigger": str(files)})
 
 
 def rows_per_file(spark: SparkSession, rows: int, batches: int = REPLAY_BATCHES) -> int:
@@ -46,18 +49,19 @@ def replay(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> Top
     return in_batches(spark, topic, batches)
 
 
-def deliveries(messages: DataFrame, count: int = REPLAY_BATCHES) -> Iterator[Topic]:
-    """Deliver messages to a new topic in ``received_at`` order, yielding it after each of ``count`` slices.
+def deliveries(messages: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[Topic]:
+    """Deliver messages to a new topic in slices of ``received_at``, oldest first, yielding it after each.
 
     A job that catches up on every yield gets each slice as one batch, on any file system.
     """
-    spark, received = messages.sparkSession, F.col("received_at")
+    spark, received, rows = messages.sparkSession, F.col("received_at"), messages.count()
     topic = Topic("parquet", {"path": scratch_path(spark, "topic")})
-    fractions = [number / count for number in range(1, count + 1)]
-    rows, ends = messages.agg(F.count("*"), F.percentile_approx(F.unix_micros(received), fractions)).first()
-    arrived = [received <= F.timestamp_micros(F.lit(end)) for end in (ends or [])[:-1]]
+    batches = max(batches, ceil(rows / MAX_BATCH_ROWS))
+    fractions = [number / batches for number in range(1, batches + 1)]
+    ends = messages.agg(F.percentile_approx(F.unix_micros(received), fractions)).first()[0] or []
+    arrived = [received <= F.timestamp_micros(F.lit(end)) for end in ends[:-1]]
     for earlier, by_now in pairwise([F.lit(False), *arrived, F.lit(True)]):
-        _append(messages.where(by_now & ~earlier), topic, rows_per_file(spark, rows, count))
+        _append(messages.where(by_now & ~earlier), topic, rows_per_file(spark, rows, batches))
         yield topic
 
 

@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tagpulse.learning.forecast import forecast_next_hour
+from tagpulse.learning.forecast import forecast_next_hour, predict_entries
 from tagpulse.learning.neighbours import nearest_vectors
+from tagpulse.learning.rhythms import rhythm_clusters
 from tagpulse.learning.sentiment import SENTIMENTS, majority_labels, post_sentiment
 from tagpulse.learning.suggestions import suggest_for_last_day
 from tagpulse.learning.tag_vectors import similar_tags
@@ -21,6 +22,7 @@ from tagpulse.sources.dataset import POSTS, SENTIMENT_LABELS
 from tests.support import at, frame, posts_frame, rows_of, tags_in
 
 HOUR, DAY = pd.Timedelta(hours=1), pd.Timedelta(days=1)
+ELEVEN_TAGS = " ".join(f"#t{number}" for number in range(11))
 # Made-up themes, each with its own words and two tags that are never written together.
 THEMES = {
     ("#tea", "#chai"): ["kettle", "leaves", "brew", "cup", "steep", "milk"],
@@ -97,6 +99,18 @@ def test_a_forecast_does_not_depend_on_its_own_or_later_hours(spark):
     assert until_surge(history + surge) == pytest.approx(until_surge(history))
 
 
+@pytest.mark.parametrize(
+    "history",
+    [[], [("#tea", at())], [("#tea #jazz", at(hours=22)), ("#tea", at(hours=23))], [(ELEVEN_TAGS, at())]],
+    ids=["nothing", "one example", "equal features", "one outcome"],
+)
+def test_predictions_are_finite_with_hardly_anything_to_learn_from(spark, history):
+    posts = posts_frame(spark, *history, (ELEVEN_TAGS, at(hours=40)), ("the newest post", at(hours=48)))
+
+    assert table(forecast_next_hour(posts)).forecast.between(0, 10).all()
+    assert [0 <= row.probability <= 1 for row in predict_entries(posts).collect()] == [True]
+
+
 def test_entry_prediction_ranks_entrants_first(spark, sample_dir, hourly, cases):
     ordered = pd.DataFrame(sorted(hourly, key=lambda key: (-hourly[key], key)), columns=["hour", "tag"])
     leaders = set(ordered.groupby("hour").head(10).itertuples(index=False))
@@ -197,6 +211,15 @@ def test_rhythm_clusters_are_settled_and_beat_grouping_by_peak_hour(spark, sampl
     assert (found.distance**2).sum() <= (distances(profiles.idxmax(axis=1) // 6) ** 2).sum()
 
 
+def test_rhythms_are_told_apart_when_all_tags_peak_in_the_same_hour(spark):
+    rows = [row for tag in range(8) for row in ((22, f"#t{tag}", 20), (tag % 2 * 9, f"#t{tag}", 10))]
+
+    found = rhythm_clusters(frame(spark, "hour INT, word STRING, count BIGINT", [*rows, (1, "#rare", 23)])).collect()
+
+    assert len(found) == 8
+    assert len({row.cluster for row in found}) == len({(row.cluster, int(row.word[2]) % 2) for row in found}) == 2
+
+
 def test_synonyms_that_never_meet_are_nearest(themed_posts):
     nearest = similar_tags(themed_posts).where("rank = 1")
 
