@@ -22,7 +22,7 @@ from tagpulse.sources.dataset import POSTS
 from tagpulse.sources.messages import as_fields, as_posts, plain_text_posts, posts_by_arrival, posts_in
 from tagpulse.sources.topic import Topic
 from tagpulse.store.exports import export_json, stored_documents
-from tagpulse.store.results import COUNT_TABLES, TAG_TOTALS, TRENDING_WINDOWS, TRENDS, ResultStore
+from tagpulse.store.results import COUNT_TABLES, RESULT_TABLES, TAG_TOTALS, TRENDING_WINDOWS, TRENDS, ResultStore
 from tagpulse.store.table import Load
 from tagpulse.streaming.analytics import DEFAULT_CADENCES, Cadences, counting_job, run_analytics
 from tagpulse.streaming.expiring import expiring_counts_job
@@ -114,6 +114,14 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _existing_store(spark, args).revise(TRENDING_WINDOWS, roll_up_windows)
 
 
+def _stale(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the old versions of the result tables that can be deleted."""
+    store = _existing_store(spark, args)
+    for table in RESULT_TABLES:
+        for path in store.table(table).stale_paths():
+            print(path)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the JSON of the six dashboard endpoints."""
     export_json(spark, stored_documents(_existing_store(spark, args)), args.to)
@@ -169,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     command("add", _add, posts, results).add_argument("--load", required=True, help="a name for this load")
     command("expire", _expire, results).add_argument("--ttl-days", type=float, default=7, help="default 7")
     command("compact", _compact, results)
+    command("stale", _stale, results)
     command("export", _export, results).add_argument("--to", required=True, help="a new folder for the exports")
     command("sql", _sql, posts, output).add_argument("statement", nargs="?")
     query = command("query", _query, output)

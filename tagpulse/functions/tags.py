@@ -33,6 +33,7 @@ class Grammar:
         return F.lower(token) if self.folds_case else token
 
 
+# The tag rules. STRICT is the default of every analysis.
 STRICT = Grammar("strict", "[A-Za-z0-9_]{2,}+", folds_case=True)
 ALNUM = Grammar("alnum", "[A-Za-z0-9]++", folds_case=False)
 PREFIX = Grammar("prefix", "[^ ]*+", folds_case=False)

@@ -1,4 +1,9 @@
-"""Models as matrices of fixed size, with one row per hash slot of the words."""
+"""Products of a huge sparse matrix, held as a DataFrame, with a dense model of fixed size.
+
+A row of the sparse matrix is a non-empty array of hash ``slots``, with ``weights`` unless all are 1.
+The model has one row per slot. What runs in tasks is a closure over plain values, so executors
+need NumPy and Arrow but not this package.
+"""
 
 from __future__ import annotations
 
@@ -8,27 +13,42 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+RowScores = Callable[[pa.RecordBatch], np.ndarray]
+
+
+def times(model: np.ndarray) -> RowScores:
+    """The function ``rows @ model`` on a batch of sparse rows."""
+    columns = np.ascontiguousarray(model.T, np.float32)
+
+    def product(rows: pa.RecordBatch) -> np.ndarray:
+        slots, lengths = rows["slots"].flatten().to_numpy(), rows["slots"].value_lengths().to_numpy()
+        weights = rows["weights"].flatten().to_numpy() if "weights" in rows.column_names else 1
+        starts = lengths.cumsum() - lengths
+        return np.column_stack([np.add.reduceat(column.take(slots) * weights, starts) for column in columns])
 
-def sum_by_slot(
-    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, int]
-) -> np.ndarray:
-    """The matrix that results when ``add`` has added every batch of ``rows`` into it.
+    return product
+
+
+def sum_by_slot(rows: DataFrame, scores: RowScores, shape: tuple[int, int]) -> np.ndarray:
+    """``rows.T @ scores(rows)``: for each slot, the weighted sum of the scores of the rows that hold it.
 
     Each task fills a matrix of its own, and Spark sums those by slot. Only the one total comes back,
-    whatever the number of rows or tasks. ``add`` should be a closure over plain values, so that
-    executors need NumPy and Arrow but not this package.
+    whatever the number of rows or tasks.
     """
-    columns = [f"column_{number}" for number in range(shape[1])]
+    names = [f"column_{number}" for number in range(shape[1])]
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        totals = np.zeros(shape[::-1])
         for batch in batches:
-            add(total, batch)
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch([used, *total[used].T], names=["slot", *columns])
-
-    partial = rows.mapInArrow(task_total, ", ".join(["slot BIGINT", *(f"{name} DOUBLE" for name in columns)]))
-    slots, *sums = partial.groupBy("slot").sum(*columns).toArrow().columns
+            slots, lengths = batch["slots"].flatten().to_numpy(), batch["slots"].value_lengths().to_numpy()
+            weights = batch["weights"].flatten().to_numpy() if "weights" in batch.column_names else 1
+            for total, of_rows in zip(totals, scores(batch).T):
+                total += np.bincount(slots, np.repeat(of_rows, lengths) * weights, len(total))
+        used = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([used, *totals[:, used]], names=["slot", *names])
+
+    partial = rows.mapInArrow(task_total, ", ".join(["slot BIGINT", *(f"{name} DOUBLE" for name in names)]))
+    slots, *sums = partial.groupBy("slot").sum(*names).toArrow().columns
     matrix = np.zeros(shape)
     matrix[slots.to_numpy()] = np.column_stack(sums)
     return matrix

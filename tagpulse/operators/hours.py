@@ -13,6 +13,7 @@ HOUR_COUNTERS = Counters(keys=("hour", "word"), sums=("count",), latest=("last_u
 
 
 def hour_tallies(posts: DataFrame) -> DataFrame:
+    """One row per timed mention, which ``HOUR_COUNTERS`` adds up."""
     with_hour = timed(posts).withColumn("hour", hour_of_day("event_time"))
     return mentions(with_hour).selectExpr("hour", "word", "1L AS count", "event_time AS last_updated")
 

@@ -16,6 +16,7 @@ TAG_COUNTERS = Counters(keys=("word",), sums=("count",), latest=("last_seen",))
 
 
 def tag_tallies(posts: DataFrame, grammar: Grammar = STRICT) -> DataFrame:
+    """One row per mention, which ``TAG_COUNTERS`` adds up."""
     return mentions(posts, grammar).selectExpr("word", "1L AS count", "event_time AS last_seen")
 
 

@@ -54,6 +54,7 @@ WINDOW_COUNTERS = Counters(keys=("word", "window_start"), sums=("window_count",)
 
 
 def window_tallies(posts: DataFrame, sliding: Sliding = TRENDING) -> DataFrame:
+    """One row per timed mention and window, which ``WINDOW_COUNTERS`` adds up."""
     return sliding.assign(mentions(posts)).selectExpr("word", "window_start", "1L AS window_count", "window_end")
 
 
@@ -106,6 +107,7 @@ def latest_rising(windows: DataFrame, k: int = 10, finished: bool = True, slidin
     A window is finished once a mention has been seen at or after its end. ``windows`` may hold
     several partial counts for a key. Only each tag's last few windows are shuffled, not its history.
     """
+    # The newest mention lies in `overlap` unfinished windows; the wanted one is the next before those.
     candidates = sliding.overlap + 1 if finished else 1
     recent = windows.withColumn("age", F.dense_rank().over(_newest_first())).where(f"age <= {candidates + 1}")
     rising = velocity(WINDOW_COUNTERS.total(recent))

@@ -36,6 +36,7 @@ def restored_store(spark: SparkSession, data_dir: str, table: CountTable, earlie
 
 
 def _add_archive(spark: SparkSession, data_dir: str, table: CountTable, earlier: InputTable) -> DataFrame:
+    """Upsert the archive's counts. The load is named after the archive, so adding it again changes nothing."""
     store = restored_store(spark, data_dir, table, earlier)
     store.add(table, POSTS.read(spark, data_dir), Load(POSTS.path(data_dir)))
     return store.read(table)
@@ -130,6 +131,7 @@ def snapshot_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the top ten as of each of the last four days in turn; return what a reader sees each time."""
     by_age = materialize(trends.counts_by_age(POSTS.read(spark, data_dir), DAY, oldest=_SNAPSHOT_DAYS - 1))
     snapshot = ResultStore.in_scratch(spark).open("top_ten", "version INT, rank INT, word STRING, count BIGINT")
+    # The first read is empty. A version shows only once it is complete, and its load makes a repeat a no-op.
     reads = [snapshot.read()]
     for version in range(1, _SNAPSHOT_DAYS + 1):
         so_far = by_age.where(F.col("age") >= _SNAPSHOT_DAYS - version)

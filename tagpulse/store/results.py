@@ -128,6 +128,7 @@ COOCCURRENCE = CountTable(
     summary=COOCCURRENCE_SUMMARY,
 )
 COUNT_TABLES = (TRENDS, TRENDING_WINDOWS, HOURLY_STATS, COOCCURRENCE)
+RESULT_TABLES = (*COUNT_TABLES, *(table.summary for table in COUNT_TABLES))
 
 # Totals without a rank, for jobs that should not pay for a rewrite of the table in every batch.
 TAG_TOTALS = CountTable("tag_totals", "word STRING, count BIGINT, last_seen TIMESTAMP", TAG_COUNTERS, tag_tallies)

@@ -24,6 +24,7 @@ Transform = Callable[[DataFrame], DataFrame]
 FOLD_BYTES = 256 << 20
 # How many superseded versions stay readable for queries that are still running on them.
 KEPT_VERSIONS = 20
+_VERSION_FILES = "version-*.json"
 
 
 @dataclass(frozen=True)
@@ -106,9 +107,20 @@ class ResultTable:
         self._commit(base, self._combine(self._scan(folded).union(self._conform(rows))), folded, load)
         return True
 
+    def stale_paths(self) -> list[str]:
+        """What earlier runs left behind and no kept version needs. It is safe for an operator to delete."""
+        versions = [self._read_version(name) for name in self._folder.names(_VERSION_FILES)]
+        old, kept = versions[: -KEPT_VERSIONS - 1], versions[-KEPT_VERSIONS - 1 :]
+        needed = {part for version in kept for part in version.part_sizes}
+        names = {name for version in old for name in (version.file_name, *version.part_sizes)}
+        return [self._folder.path_of(name) for name in sorted(names - needed)]
+
     def _current(self) -> _Version:
-        versions = self._folder.names("version-*.json")
-        return _Version(**json.loads(self._folder.read_text(versions[-1]))) if versions else _Version()
+        names = self._folder.names(_VERSION_FILES)
+        return self._read_version(names[-1]) if names else _Version()
+
+    def _read_version(self, name: str) -> _Version:
+        return _Version(**json.loads(self._folder.read_text(name)))
 
     def _scan(self, parts: Collection[str]) -> DataFrame:
         if not parts:

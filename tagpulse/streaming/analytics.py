@@ -1,8 +1,8 @@
 """The main job: four streams that keep the eight result tables current.
 
-The streams hold no state of their own. Each batch is counted and added to the stored table under
-its batch number, so a message counts exactly once however late it comes, nothing piles up in
-executor memory, and a stream can continue the totals of a backfill.
+The streams hold no state of their own. Each batch is upserted into the stored table under its batch
+number, and a key's new total takes the place of its old one. So a message counts exactly once however
+late it comes, nothing piles up in executor memory, and a stream can continue the totals of a backfill.
 """
 
 from __future__ import annotations

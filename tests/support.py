@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tagpulse.sources import dataset
 from tagpulse.sources.dataset import POSTS, TOPIC_MESSAGES, InputTable
-from tagpulse.store.results import COUNT_TABLES, ResultStore
+from tagpulse.store.results import RESULT_TABLES, ResultStore
 
 INPUT_TABLES = [table for table in vars(dataset).values() if isinstance(table, InputTable)]
 MIDNIGHT = datetime(2024, 1, 1)
@@ -80,8 +80,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def contents_of(store: ResultStore) -> dict[str, list[tuple]]:
     """The rows of all eight result tables, without their write times."""
-    tables = [*COUNT_TABLES, *(table.summary for table in COUNT_TABLES)]
-    return {table.name: rows_of(store.read(table).drop("updated_at", "recorded_at")) for table in tables}
+    return {table.name: rows_of(store.read(table).drop("updated_at", "recorded_at")) for table in RESULT_TABLES}
 
 
 def _sortable(row: Sequence) -> list:

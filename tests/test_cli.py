@@ -52,6 +52,7 @@ def test_backfill_add_expire_and_compact(spark, run, tmp_path, capsys):
         run("add --csv {dir}/posts.csv --results {dir}/results --load week-2")
     run("expire --results {dir}/results --ttl-days 7")
     run("compact --results {dir}/results")
+    run("stale --results {dir}/results")
 
     store = ResultStore(spark, f"{tmp_path}/results")
     assert capsys.readouterr().out.splitlines() == ["Added week-2.", "week-2 had been added before."]

@@ -22,7 +22,7 @@ from tagpulse.streaming.landing import landing_job, read_landed
 from tagpulse.streaming.lateness import closed_windows_job, read_closed_windows
 from tagpulse.streaming.replay import deliveries, replay
 from tagpulse.streaming.runner import StreamJob, TableSink, run_jobs
-from tests.support import at, contents_of, frame, payload, rows_of, write_table
+from tests.support import at, contents_of, frame, payload, posts_frame, rows_of, write_table
 
 
 class Feed:
@@ -85,6 +85,16 @@ def test_streams_equal_a_backfill_across_restarts_and_a_crash(spark, feed):
     assert contents_of(feed.store) == contents_of(backfilled)
 
 
+def test_streams_continue_a_backfill(spark, feed):
+    feed.store.backfill(posts_frame(spark, "#tea #jazz", "#jazz"))
+    feed.send(prompt("#tea #tea #tea #jazz", 30))
+
+    store = run_analytics(spark, feed.topic, feed.store.path, until_caught_up=True)
+
+    assert rows_of(store.read(TRENDS), "rank", "word", "count") == [(1, "#tea", 4), (2, "#jazz", 3)]
+    assert contents_of(store)["cooccurrence_summary"] == [(1, "#jazz", "#tea", 2)]
+
+
 def test_default_cadences(feed):
     cadences = {job.name: job.cadence_seconds for job in analytics_jobs(feed.store)}
 

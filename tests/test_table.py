@@ -123,6 +123,19 @@ def test_only_a_writers_own_old_versions_are_removed(open_table, counts, tmp_pat
     assert rows_of(table.read()) == [("a", 3)]
 
 
+def test_stale_paths_spare_old_parts_that_are_still_in_use(open_table, counts, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "KEPT_VERSIONS", 0)
+    monkeypatch.setattr(table_module, "FOLD_BYTES", 0)
+    open_table().replace(counts(a=1))
+    (superseded,) = tmp_path.glob("part-*")
+    open_table().replace(counts(b=1))
+    open_table().upsert(counts(c=1), Load("later"))
+
+    stale = [Path(path) for path in open_table().stale_paths()]
+
+    assert stale == [superseded, *sorted(tmp_path.glob("version-*"))[:2]]
+
+
 def test_a_folder_neither_replaces_nor_removes_what_it_did_not_make(spark, tmp_path):
     (tmp_path / "notes").write_text("kept")
     folder = Folder(spark, str(tmp_path))
