@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +26,17 @@ from tagpulse.parallel import map_concurrently
 from tagpulse.scratch import materialize, scratch_path, scratch_scope
 from tagpulse.store.table import Load, ResultTable, Transform
 
+# Up to this size, going through all windows is quicker than narrowing them down first.
+SHORT_HISTORY_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Summary:
-    """A small table that is derived anew from the parts of a count table after every change."""
+    """A small table that is derived anew from a count table after every change."""
 
     name: str
     schema: str
-    derive: Callable[[list[DataFrame]], DataFrame]
+    derive: Callable[[ResultTable], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -59,16 +61,12 @@ class CountTable:
         return replace(self, summary=None)
 
 
-def _together(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, parts)
-
-
-def _velocity_alerts(parts: list[DataFrame]) -> DataFrame:
-    windows = not_rolled_up(_together(parts))
-    if len(parts) == 1:
+def _velocity_alerts(table: ResultTable) -> DataFrame:
+    windows = not_rolled_up(table.read_uncombined())
+    if table.size_bytes() <= SHORT_HISTORY_BYTES:
         return latest_rising(windows)
     # A literal time, unlike a subquery, lets Parquet skip the older parts.
-    newest = parts[-1].selectExpr("coalesce(max(unix_seconds(window_start)), 0)").first()[0]
+    newest = table.read_parts()[-1].selectExpr("coalesce(max(unix_seconds(window_start)), 0)").first()[0]
     return latest_rising_since(windows, F.timestamp_seconds(F.lit(newest - HOUR)))
 
 
@@ -79,7 +77,7 @@ ANALYTICS_SUMMARY = Summary(
     "total_mentions BIGINT, unique_hashtags BIGINT, avg_count DOUBLE, std_dev DOUBLE, median DOUBLE, p25 BIGINT,"
     f" p75 BIGINT, most_popular {_TAG_COUNT}, least_popular {_TAG_COUNT}, top5 ARRAY<{_TAG_COUNT}>,"
     f" bottom5 ARRAY<{_TAG_COUNT}>, updated_at TIMESTAMP",
-    lambda parts: analytics_summary(_together(parts)),
+    lambda table: analytics_summary(table.read()),
 )
 VELOCITY_ALERTS = Summary(
     "velocity_alerts",
@@ -90,12 +88,12 @@ VELOCITY_ALERTS = Summary(
 PEAK_HOURS = Summary(
     "peak_hours",
     "peak_hour INT, peak_count BIGINT, hour_chart ARRAY<BIGINT>, updated_at TIMESTAMP",
-    lambda parts: peak_hours(_together(parts)),
+    lambda table: peak_hours(table.read_uncombined()),
 )
 COOCCURRENCE_SUMMARY = Summary(
     "cooccurrence_summary",
     "rank INT, tag_a STRING, tag_b STRING, count BIGINT, updated_at TIMESTAMP",
-    top_pairs_across,
+    lambda table: top_pairs_across(table.read_parts()),
 )
 
 TRENDS = CountTable(
@@ -193,6 +191,6 @@ class ResultStore:
     def _refresh_summary(self, spec: CountTable, load: Load | None) -> None:
         if spec.summary is None:
             return
-        summary, parts = self.table(spec.summary), self.table(spec).read_parts()
-        if summary.exists() or not _together(parts).isEmpty():
-            summary.rewrite(lambda _: spec.summary.derive(parts).withColumn("updated_at", F.current_timestamp()), load)
+        summary, table = self.table(spec.summary), self.table(spec)
+        if summary.exists() or not table.read_uncombined().isEmpty():
+            summary.rewrite(lambda _: spec.summary.derive(table).withColumn("updated_at", F.current_timestamp()), load)

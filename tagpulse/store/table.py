@@ -69,13 +69,20 @@ class ResultTable:
     def includes(self, load: Load) -> bool:
         return self._current().includes(load)
 
+    def size_bytes(self) -> int:
+        return sum(self._current().part_sizes.values())
+
     def read(self) -> DataFrame:
         """The current rows; none, with the full schema, before the first write."""
         parts = self._current().part_sizes
         return self._conform(self._combine(self._scan(parts))) if len(parts) > 1 else self._scan(parts)
 
+    def read_uncombined(self) -> DataFrame:
+        """The rows before ``combine``, for readers that can do without that shuffle."""
+        return self._scan(self._current().part_sizes)
+
     def read_parts(self) -> list[DataFrame]:
-        """The rows before ``combine``, oldest part first, for readers that can do without that shuffle."""
+        """The uncombined rows part by part, oldest first. Within a part, each key occurs once."""
         return [self._scan([part]) for part in self._current().part_sizes] or [self._scan([])]
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> bool:

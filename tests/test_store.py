@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.operators.upkeep import roll_up_windows, unexpired
+from tagpulse.store import results as results_module
 from tagpulse.store import table as table_module
 from tagpulse.store.exports import export_json, stored_documents
 from tagpulse.store.results import (
@@ -36,14 +37,15 @@ def exported(folder: Path) -> list[dict]:
 
 
 def test_loads_kept_in_several_parts_equal_one_backfill(spark, monkeypatch):
-    monkeypatch.setattr(table_module, "FOLD_BYTES", 0)
     loads = [random_posts(1, 2000), random_posts(2, 200)]
     stepwise, at_once = ResultStore.in_scratch(spark), ResultStore.in_scratch(spark)
+    at_once.backfill(posts_frame(spark, *loads[0], *loads[1]))
+    monkeypatch.setattr(table_module, "FOLD_BYTES", 0)
+    monkeypatch.setattr(results_module, "SHORT_HISTORY_BYTES", 0)
 
     for number in (0, 1, 1):
         for table in COUNT_TABLES:
             stepwise.add(table, posts_frame(spark, *loads[number]), Load(f"load {number}"))
-    at_once.backfill(posts_frame(spark, *loads[0], *loads[1]))
 
     assert len(stepwise.table(COOCCURRENCE).read_parts()) == 2
     assert all(contents_of(at_once).values())
