@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.llm.count_models import score_documents
 from tagpulse.llm.decontamination import find_benchmark_overlap
+from tagpulse.llm.jaccard_join import JaccardJoin
+from tagpulse.llm.language_id import LanguageIdentifier
 from tagpulse.llm.mixing import Mixture, allocate, repeating_weights, word_count
+from tagpulse.llm.ppm import PpmModel
 from tagpulse.llm.sharding import assign_shards
+from tagpulse.llm.substring_dedup import remove_repeated_passages
 from tagpulse.llm.token_counts import Tokenizer, count_tokens
+from tagpulse.llm.unigram import UnigramModel
 from tagpulse.llm.url_filter import Rule, judge_pages
 from tagpulse.llm.vector_search import is_finite_vector, top_inner_products
 from tagpulse.scratch import materialize, scratch_path
@@ -40,6 +46,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_pages(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a byte model and a word baseline that are learned from six sevenths of them."""
+    docs, unseen = read_table(spark, data_dir, "documents"), held_out(7)
+    words, bytewise = UnigramModel.fit(docs.where(~unseen)), PpmModel.fit(docs.where(~unseen))
+    return score_documents(docs, words, bytewise).select(
+        "doc_id",
+        unseen.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(words.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.expr("-score * log2(10) / (n_bytes + 1) AS bits_per_byte"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strip every run of thirteen words that an earlier document has too, and digest what each document keeps."""
+    stripped = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=13, keep_spacing=False)
+    return stripped.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten consecutive words of a benchmark item, and digest those items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -53,6 +81,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language with a model that is learned from three quarters of them."""
+    docs, unseen = read_table(spark, data_dir, "documents"), held_out(4)
+    predicted = LanguageIdentifier.fit(docs.where(~unseen)).predict(docs.select("doc_id", "text"))
+    return predicted.select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that a Jaccard similarity of 0.85 or more on four-word shingles connects."""
+    return JaccardJoin(shingle_words=4, threshold=0.85).components(read_table(spark, data_dir, "documents"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's tokens, starting from an empty cache, and flag those too long for the context."""
     docs = read_table(spark, data_dir, "documents")
