@@ -45,6 +45,9 @@ class CoverTree:
         self.start, self.size, self.radius = np.array(starts), np.array(sizes), np.array(radii)
         self.centre = points[self.order[self.start]]
         self.norm = np.linalg.norm(self.centre, axis=1)
+        leaves = np.flatnonzero([not len(children) for children in self.children])
+        self._leaf_of = np.empty(len(points), np.int64)
+        self._leaf_of[self.members(leaves)] = np.repeat(leaves, self.size[leaves])
 
     def _cover(self, members: np.ndarray, radius: float) -> list[np.ndarray]:
         """Split ``members`` greedily into balls below ``radius``. Equal points are just dealt into leaves."""
@@ -63,6 +66,9 @@ class CoverTree:
         node, place = expand(self.size[nodes])
         return self.order[self.start[nodes][node] + place]
 
+    def leaves(self, nodes: np.ndarray) -> np.ndarray:
+        return np.unique(self._leaf_of[self.members(nodes)])
+
     def descend(self, nodes: np.ndarray) -> list[np.ndarray]:
         """The children of a single node, or some siblings in two halves."""
         if len(nodes) == 1:
@@ -80,6 +86,11 @@ class DualTreeSearch:
 
     def __init__(self, queries: np.ndarray, data: np.ndarray, k: int, excluded: np.ndarray):
         self._queries, self._data, self._k, self._excluded = CoverTree(queries), CoverTree(data), k, excluded
+        # No two points of the balls around q and d score above q.d + (|q| + its radius)(|d| + its radius) - |q||d|.
+        self._query_balls, self._data_balls = (
+            np.column_stack([tree.centre, (tree.norm + tree.radius) * (1 + _SLACK), sign * tree.norm])
+            for tree, sign in ((self._queries, 1), (self._data, -1))
+        )
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), len(data))
         self.scored = 0
@@ -90,23 +101,23 @@ class DualTreeSearch:
 
     def _prune(self, groups: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keep the query groups and data nodes between which a score could reach the group's worst kth score."""
-        queries, data = self._queries, self._data
-        reach = np.outer(queries.norm[groups] + queries.radius[groups], data.norm[nodes] + data.radius[nodes])
-        spread = reach * (1 + _SLACK) - np.outer(queries.norm[groups], data.norm[nodes])
-        bounds = queries.centre[groups] @ data.centre[nodes].T + spread
+        queries = self._queries
+        bounds = self._query_balls[groups] @ self._data_balls[nodes].T
         sizes = queries.size[groups]
         worst = np.minimum.reduceat(self.scores[queries.members(groups), -1], np.cumsum(sizes) - sizes)
         hopeless = bounds < worst[:, None]
         return groups[~hopeless.all(axis=1)], nodes[~hopeless.all(axis=0)]
 
     def _visit(self, groups: np.ndarray, nodes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Score a small pair of node sets, or divide its larger side; the most promising part comes last."""
+        """Score the unpruned leaves of a small pair, or divide its larger side; the most promising part comes last."""
         if not len(groups):
             return []
         queries, data = self._queries, self._data
         query_tiles, data_tiles = queries.size[groups].sum() / QUERY_TILE, data.size[nodes].sum() / DATA_TILE
         if max(query_tiles, data_tiles) <= 1:
-            self._score(queries.members(groups), data.members(nodes))
+            groups, nodes = self._prune(queries.leaves(groups), data.leaves(nodes))
+            if len(groups):
+                self._score(queries.members(groups), data.members(nodes))
             return []
         if query_tiles > data_tiles:
             return [(part, nodes) for part in queries.descend(groups)]
