@@ -1,0 +1,88 @@
+"""DuckDB statements of what the exact queries in ``queries`` return, over views named after the tables."""
+
+_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TEXT = "coalesce(text, '')"
+_WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
+_PLAIN_WORDS = rf"regexp_extract_all({_LOWER.format(_TEXT)}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+URL_RULES_SQL = f"""
+WITH rules(verdict, suffix, prefix) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+           ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), parts AS (
+    SELECT page_id,
+           {_LOWER.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, suffix || prefix AS rule
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+UNIGRAM_SCORES_SQL = f"""
+WITH tokens AS (
+    SELECT doc_id, unnest(list_append({_WORDS.format(_LOWER.format(_TEXT))}, ' ')) AS token FROM documents
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens SEMI JOIN training USING (doc_id) GROUP BY token
+), model AS (
+    SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts
+)
+SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known, any_value(n) AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM model, tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id
+"""
+
+REPEATED_PASSAGES_SQL = f"""
+WITH split AS (SELECT doc_id, {_WORDS.format(_TEXT)} AS words FROM documents),
+numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS phrase FROM numbered
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 13
+), repeats AS (SELECT doc_id, place FROM windows QUALIFY min(doc_id) OVER (PARTITION BY phrase) < doc_id),
+covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 13)) AS place FROM repeats),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM numbered ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed, sha256({_TEXT}) AS kept_sha256
+FROM split LEFT JOIN kept USING (doc_id)
+"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH items AS (SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words FROM benchmark),
+windows AS (
+    SELECT item_id, words[place:place + 9] AS phrase
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 8, 2))) AS place FROM items WHERE len(words) > 0)
+), split AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+ahead AS (
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + len(phrase))) AS place
+    FROM (SELECT doc_id, place, words[1:n] AS phrase FROM ahead, (SELECT DISTINCT len(phrase) AS n FROM windows))
+    JOIN windows USING (phrase)
+), found AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
+    FROM hits GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(item_ids, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+FROM split LEFT JOIN found USING (doc_id)
+"""
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS v FROM embeddings
+    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
