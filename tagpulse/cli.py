@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.functions.clock import DAY
+from tagpulse.functions.clock import DAY, HOUR
 from tagpulse.operators.adhoc_sql import hashtag_report, register_hashtags
 from tagpulse.operators.mentions import posts_with_hash
 from tagpulse.operators.sketches import FrequentTags
@@ -17,20 +18,31 @@ from tagpulse.parallel import map_concurrently
 from tagpulse.plans.catalog import named_queries
 from tagpulse.scratch import materialize, scratch_scope
 from tagpulse.session import build_session
-from tagpulse.sources.csv_posts import read_csv_files
+from tagpulse.sources.csv_files import post_fields, read_records
 from tagpulse.sources.dataset import POSTS
 from tagpulse.sources.messages import as_fields, as_posts, plain_text_posts, posts_by_arrival, posts_in
 from tagpulse.sources.topic import Topic
+from tagpulse.store.archive import load_csv_files
 from tagpulse.store.exports import export_json, stored_documents
-from tagpulse.store.results import COUNT_TABLES, RESULT_TABLES, TAG_TOTALS, TRENDING_WINDOWS, TRENDS, ResultStore
+from tagpulse.store.results import (
+    COUNT_TABLES,
+    RAW_TAG_TOTALS,
+    RESULT_TABLES,
+    TAG_TOTALS,
+    TRENDING_WINDOWS,
+    TRENDS,
+    ResultStore,
+)
 from tagpulse.store.table import Load
-from tagpulse.streaming.analytics import DEFAULT_CADENCES, Cadences, counting_job, run_analytics
+from tagpulse.streaming.analytics import DEFAULT_CADENCES, Cadences, analytics_jobs, counting_job, take_over
 from tagpulse.streaming.expiring import expiring_counts_job
 from tagpulse.streaming.first_seen import distinct_posts, new_tags_job
 from tagpulse.streaming.heavy_hitters import heavy_hitters_job
 from tagpulse.streaming.landing import landing_job
 from tagpulse.streaming.lateness import WINDOW_PUNCTUALITY, closed_windows_job
+from tagpulse.streaming.retention import retention_jobs
 from tagpulse.streaming.runner import run_jobs
+from tagpulse.streaming.top_changes import TopChanges
 
 _PAYLOAD_READERS = {"json": posts_in, "json-by-arrival": posts_by_arrival, "plain-text": plain_text_posts}
 _SIDE_JOBS = {
@@ -38,15 +50,20 @@ _SIDE_JOBS = {
     "closed-windows": closed_windows_job,
     "late-data": lambda store: counting_job(store, WINDOW_PUNCTUALITY),
     "distinct-posts": lambda store: counting_job(store, TAG_TOTALS, distinct_posts),
-    "new-tags": lambda store: new_tags_job(store, known=materialize(store.read(TRENDS).select("word"))),
+    "new-tags": lambda store: new_tags_job(store, known=materialize(store.table(TRENDS).read().select("word"))),
     "expiring": expiring_counts_job,
     "heavy-hitters": lambda store: heavy_hitters_job(store, FrequentTags()),
+    "raw-counts": lambda store: counting_job(store, RAW_TAG_TOTALS, plain_text_posts),
+    "top-changes": lambda store: TopChanges(store).job(),
 }
 _SHOWN_ROWS = 50
 
 
 def _csv_fields(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_csv_files(spark, args.csv, multiline=not args.single_line)
+    records = materialize(read_records(spark, args.csv))
+    if broken := records.where("status != 'ok'").count():
+        print(f"Skipped {broken} broken CSV lines; the ingest command writes them to a quarantine.", file=sys.stderr)
+    return post_fields(records)
 
 
 def _posts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -56,7 +73,7 @@ def _posts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _topic(args: argparse.Namespace) -> Topic:
-    return Topic(args.format, dict(args.option))
+    return Topic(args.format, dict(args.option), dict(args.start_offset))
 
 
 def _existing_store(spark: SparkSession, args: argparse.Namespace) -> ResultStore:
@@ -79,10 +96,28 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     _topic(args).publish(posts_with_hash(fields) if args.only_tagged else fields)
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV files by their headers into an archive with a quarantine; SQL can query the view csv_posts."""
+    archive = load_csv_files(spark, args.csv, args.to)
+    print(f"Accepted {archive.posts.count()} records and quarantined {archive.quarantine.count()} lines.")
+    if args.statement:
+        _deliver(spark.sql(args.statement), args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the eight result tables current from the topic."""
     cadences = Cadences(**{name: getattr(args, f"{name}_every") for name in asdict(DEFAULT_CADENCES)})
-    run_analytics(spark, _topic(args), args.results, cadences, _PAYLOAD_READERS[args.payload], args.until_caught_up)
+    store, to_posts = ResultStore(spark, args.results), _PAYLOAD_READERS[args.payload]
+    if args.keep_hours is None:
+        jobs = analytics_jobs(store, cadences, to_posts)
+    else:
+        jobs = retention_jobs(store, args.keep_hours * HOUR, cadences, to_posts)
+    run_jobs(store, _topic(args), jobs, args.until_caught_up)
+
+
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Backfill once from an archive, then stream from the offsets at which it ends."""
+    take_over(ResultStore(spark, args.results), _posts(spark, args), _topic(args), args.until_caught_up)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,8 +134,16 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _add(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a named load of posts to the result tables; the same name is never added twice."""
     store, posts = ResultStore(spark, args.results), _posts(spark, args)
-    changed = map_concurrently(spark, lambda table: store.add(table, posts, Load(args.load)), COUNT_TABLES)
-    print(f"Added {args.load}." if any(changed) else f"{args.load} had been added before.")
+    if any(map_concurrently(spark, lambda table: store.add(table, posts, Load(args.load)), COUNT_TABLES)):
+        map_concurrently(spark, store.settle, COUNT_TABLES)
+        print(f"Added {args.load}.")
+    else:
+        print(f"{args.load} had been added before.")
+
+
+def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one account's posts back out of the result tables, given the archive that they count."""
+    _existing_store(spark, args).retract_account(_posts(spark, args), args.author)
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,8 +160,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stale(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the old versions of the result tables that can be deleted."""
     store = _existing_store(spark, args)
-    for table in RESULT_TABLES:
-        for path in store.table(table).stale_paths():
+    for table in (*map(store.table, RESULT_TABLES), store.newest_windows(TRENDING_WINDOWS)):
+        for path in table.stale_paths():
             print(path)
 
 
@@ -145,14 +188,25 @@ def _option(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _start_offset(text: str) -> tuple[int, int]:
+    partition, offset = _option(text)
+    return int(partition), int(offset)
+
+
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"expected a positive number, not {text}")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     posts, topic, ending, results, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source = posts.add_mutually_exclusive_group(required=True)
-    source.add_argument("--csv", help="CSV files with the header user,text,timestamp")
+    source.add_argument("--csv", help="CSV files whose headers name user, text and timestamp")
     source.add_argument("--parquet", help="Parquet posts with the columns author, text and event_time")
-    posts.add_argument("--single-line", action="store_true", help="no CSV field has a line break: split large files")
     topic.add_argument("--format", default="kafka", help="kafka (default), text or parquet")
     topic.add_argument("--option", type=_option, action="append", default=[], help="KEY=VALUE for that format")
+    topic.add_argument("--start-offset", type=_start_offset, action="append", default=[], help="PARTITION=OFFSET")
     ending.add_argument("--until-caught-up", action="store_true", help="stop after the messages that are waiting")
     results.add_argument("--results", required=True, help="the folder of the result tables")
     output.add_argument("--output", help="a new folder for the rows as Parquet; without it the first are shown")
@@ -168,12 +222,19 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish", _publish, posts, topic)
     publish.add_argument("--only-tagged", action="store_true", help="skip posts without a hash sign")
+    ingest = command("ingest", _ingest, output)
+    ingest.add_argument("--csv", required=True, help="a CSV file or a folder of them")
+    ingest.add_argument("--to", required=True, help="a new folder for the archive")
+    ingest.add_argument("statement", nargs="?")
     stream = command("stream", _stream, topic, results, ending)
+    stream.add_argument("--keep-hours", type=_positive, help="expire rows idle so long, and roll old windows up")
     stream.add_argument("--payload", choices=_PAYLOAD_READERS, default="json", help="how to read the messages")
     for name, seconds in asdict(DEFAULT_CADENCES).items():
         stream.add_argument(f"--{name}-every", type=int, default=seconds, metavar="SECONDS", help=f"default {seconds}")
     command("watch", _watch, topic, results, ending).add_argument("jobs", nargs="+", choices=_SIDE_JOBS)
     command("backfill", _backfill, posts, results)
+    command("take-over", _take_over, posts, topic, results, ending)
+    command("retract", _retract, posts, results).add_argument("--author", required=True, help="the account")
     command("add", _add, posts, results).add_argument("--load", required=True, help="a name for this load")
     command("expire", _expire, results).add_argument("--ttl-days", type=float, default=7, help="default 7")
     command("compact", _compact, results)

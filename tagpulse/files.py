@@ -24,8 +24,8 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.globStatus(self._entry(pattern)) or ())
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def size_of(self, name: str) -> int:
-        return self._fs.getContentSummary(self._entry(name)).getLength()
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._entry(name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
@@ -35,7 +35,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        """Create a file that appears whole or not at all, unless it exists already.
+
+        Only HDFS makes the test and the creation one step; elsewhere two writers at the same instant can both pass.
+        """
         draft, target = self._entry(f"_{name}.{uuid4().hex}"), self._entry(name)
         stream = self._fs.create(draft, False)
         try:
@@ -54,10 +57,15 @@ class Folder:
         return name
 
     def discard(self, name: str) -> None:
-        """Remove an entry if this very object created or reserved it. Anything else is left alone."""
-        if name in self._made:
+        """Remove an entry that this very object created or reserved, or a path in it. Anything else is left alone."""
+        if name.partition("/")[0] in self._made:
             self._fs.delete(self._entry(name), True)
-            self._made.remove(name)
+            self._made.discard(name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a reserved entry, or a path in it, the name under which readers look for it."""
+        if self.has(name) or not self._fs.rename(self._entry(draft), self._entry(name)):
+            raise FileExistsError(self.path_of(name))
 
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))

@@ -23,7 +23,10 @@ class Grammar:
 
     def find(self, text: Column | str) -> Column:
         """The tokens that the rule accepts, as written and in text order."""
-        return F.regexp_extract_all(text, F.lit(f"#(?<![^ ]#){self.body}(?![^ ])"), 0)
+        return F.regexp_extract_all(text, self._in_text, 0)
+
+    def occurs_in(self, text: Column | str) -> Column:
+        return F.rlike(text, self._in_text)
 
     def accepts(self, token: Column) -> Column:
         # \z, because $ would also match before a final line break.
@@ -32,6 +35,10 @@ class Grammar:
     def normalize(self, token: Column) -> Column:
         return F.lower(token) if self.folds_case else token
 
+    @property
+    def _in_text(self) -> Column:
+        return F.lit(f"#(?<![^ ]#){self.body}(?![^ ])")
+
 
 # The tag rules. STRICT is the default of every analysis.
 STRICT = Grammar("strict", "[A-Za-z0-9_]{2,}+", folds_case=True)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,12 +24,15 @@ class Counters:
     sums: tuple[str, ...]
     latest: tuple[str, ...] = ()
 
-    def total(self, rows: DataFrame, *by: str) -> DataFrame:
-        """One row per key, kept apart by any further columns ``by``."""
-        return rows.groupBy(*by, *self.keys).agg(
+    def aggregates(self) -> list[Column]:
+        return [
             *(F.expr(f"sum({name}) AS {name}") for name in self.sums),
             *(F.expr(f"max({name}) AS {name}") for name in self.latest),
-        )
+        ]
+
+    def total(self, rows: DataFrame, *by: str) -> DataFrame:
+        """One row per key, kept apart by any further columns ``by``."""
+        return rows.groupBy(*by, *self.keys).agg(*self.aggregates())
 
     def add(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         """Additive upsert: add to known keys, insert new ones and keep the rest."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +14,10 @@ from tagpulse.operators.mentions import mentions, timed
 HOUR_COUNTERS = Counters(keys=("hour", "word"), sums=("count",), latest=("last_updated",))
 
 
-def hour_tallies(posts: DataFrame) -> DataFrame:
-    """One row per timed mention, which ``HOUR_COUNTERS`` adds up."""
+def hour_tallies(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per timed mention, which ``HOUR_COUNTERS`` adds up, with the post's columns ``by``."""
     with_hour = timed(posts).withColumn("hour", hour_of_day("event_time"))
-    return mentions(with_hour).selectExpr("hour", "word", "1L AS count", "event_time AS last_updated")
+    return mentions(with_hour).selectExpr(*by, "hour", "word", "1L AS count", "event_time AS last_updated")
 
 
 def hourly_tag_counts(posts: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,22 +54,6 @@ def top_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
     return top(pairs.select("tag_a", "tag_b", "count"), k, MOST_PAIRED)
 
 
-def top_pairs_across(parts: Sequence[DataFrame], k: int = 10) -> DataFrame:
-    """The exact ``top_pairs`` of the sum of several count tables, without shuffling them whole.
-
-    The ``k``-th count of the first table is a floor for the list, and a pair that reaches the floor
-    in total has at least an equal share of it in one of the tables. Only such pairs are summed.
-    """
-    if len(parts) == 1:
-        return top_pairs(parts[0], k)
-    key = ["tag_a", "tag_b"]
-    rows = reduce(DataFrame.union, parts)
-    kth = top_pairs(parts[0], k).where(F.col("rank") == k).first()
-    share = kth["count"] // len(parts) if kth else 0
-    contenders = materialize(rows.where(F.col("count") >= share).select(key))
-    return top_pairs(rows.join(contenders, key, "left_semi").groupBy(key).agg(F.sum("count").alias("count")), k)
-
-
 def posts_per_tag(tagged: DataFrame) -> DataFrame:
     """``(word, posts)``: how many of the ``tagged_posts`` hold each tag."""
     return tagged.select(F.explode("tags").alias("word")).groupBy("word").agg(F.count("*").alias("posts"))

@@ -51,8 +51,12 @@ def count_statistics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Only the histogram of counts is sorted. With m mentions it has fewer than sqrt(2m) rows.
     """
+    return histogram_statistics(counts.groupBy(*by, "count").agg(F.expr("count(*) AS tags")), by)
+
+
+def histogram_statistics(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``count_statistics`` from the number of ``tags`` that have each ``count``."""
     group = Window.partitionBy(*by)
-    histogram = counts.groupBy(*by, "count").agg(F.expr("count(*) AS tags"))
     steps = histogram.withColumns(
         {"reached": F.sum("tags").over(group.orderBy("count")), "n": F.sum("tags").over(group)}
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions.clock import HOUR, millis_between, period_number, period_start
+from tagpulse.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, millis_between, period_number, period_start
 from tagpulse.operators.mentions import mentions
 from tagpulse.scratch import materialize
 
@@ -82,8 +82,11 @@ def delivery_latency(decoded: DataFrame) -> DataFrame:
 
 
 def partition_health(decoded: DataFrame) -> DataFrame:
-    """Per partition: its offset range and the gaps in it, its volume, its bad messages and its last sign of life."""
-    return decoded.groupBy("partition_no").agg(
+    """Per partition: its offset range and the gaps in it, its volume, its bad messages and its last sign of life.
+
+    ``load_share`` is its part of all messages, and ``seconds_behind`` its silence before the topic's newest one.
+    """
+    partitions = decoded.groupBy("partition_no").agg(
         F.expr("min(msg_offset) AS first_offset"),
         F.expr("max(msg_offset) AS last_offset"),
         F.expr("count(*) AS messages"),
@@ -92,6 +95,14 @@ def partition_health(decoded: DataFrame) -> DataFrame:
         F.expr("count_if(NOT is_object) AS undecodable"),
         F.expr("max(received_at) AS last_received"),
     )
+    partitions = materialize(partitions)
+    silence = micros_between("last_received", partitions.agg(F.max("last_received")).scalar())
+    return partitions.withColumns(
+        {
+            "load_share": F.col("messages") / partitions.agg(F.sum("messages")).scalar(),
+            "seconds_behind": silence / MICROS_PER_SECOND,
+        }
+    )
 
 
 def raw_payload_loss(decoded: DataFrame) -> DataFrame:

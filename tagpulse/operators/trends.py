@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from tagpulse.operators.ranking import MOST_MENTIONED, top, top_per_group, with_
 TAG_COUNTERS = Counters(keys=("word",), sums=("count",), latest=("last_seen",))
 
 
-def tag_tallies(posts: DataFrame, grammar: Grammar = STRICT) -> DataFrame:
-    """One row per mention, which ``TAG_COUNTERS`` adds up."""
-    return mentions(posts, grammar).selectExpr("word", "1L AS count", "event_time AS last_seen")
+def tag_tallies(posts: DataFrame, grammar: Grammar = STRICT, by: Sequence[str] = ()) -> DataFrame:
+    """One row per mention, which ``TAG_COUNTERS`` adds up, with the post's columns ``by``."""
+    return mentions(posts, grammar).selectExpr(*by, "word", "1L AS count", "event_time AS last_seen")
 
 
 def tag_counts(posts: DataFrame, grammar: Grammar = STRICT) -> DataFrame:
@@ -68,6 +70,12 @@ def with_tier(counts: DataFrame, hot_pct: int = 66, mid_pct: int = 33) -> DataFr
     return counts.withColumn("greatest", counts.agg(F.max("count")).scalar()).withColumn("tier", tier).drop("greatest")
 
 
+def busiest_author(posts: DataFrame) -> str | None:
+    """The named author of the most rows, the bytewise smallest on a tie."""
+    busiest = posts.where("author != ''").groupBy("author").count().orderBy(F.desc("count"), "author").first()
+    return busiest and busiest.author
+
+
 def author_concentration(posts: DataFrame) -> DataFrame:
     """Per tag: its mentions, its known authors, and how much of it the busiest of them wrote."""
     by_author = mentions(posts).groupBy("word", F.expr("nullif(author, '') AS author")).count()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import HOUR, period_start, shifted
 from tagpulse.functions.tags import ascii_lower
+from tagpulse.operators.counters import Counters
 from tagpulse.operators.skew import HotKeys
 from tagpulse.operators.velocity import TRENDING, Sliding
 from tagpulse.scratch import materialize
@@ -23,6 +24,26 @@ def merge_replace(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> Dat
     return merged.select(*keys, "winner.*", "origin")
 
 
+def take_back(stored: DataFrame, withdrawn: DataFrame, counters: Counters, remaining: DataFrame | None) -> DataFrame:
+    """Subtract the ``withdrawn`` totals from the stored ones, and drop the rows that fall to zero.
+
+    Where the withdrawn posts were a row's latest, its time is looked up among the ``remaining``
+    tallies. Without those, times stay as they are.
+    """
+    keys, (count,), time = list(counters.keys), counters.sums, counters.latest[0]
+    reduced = (
+        stored.join(withdrawn.selectExpr(*keys, f"{count} AS taken", f"{time} AS last_taken"), keys, "left")
+        .withColumn(count, F.expr(f"{count} - coalesce(taken, 0)"))
+        .where(f"{count} > 0 OR taken IS NULL")
+    )
+    if remaining is not None:
+        outdated = materialize(reduced.where(f"{time} <= last_taken").select(keys))
+        latest = remaining.join(outdated, keys, "left_semi").groupBy(keys).agg(F.max(time).alias("last_left"))
+        reduced = reduced.join(latest, keys, "left")
+        reduced = reduced.withColumn(time, F.expr(f"if({time} <= last_taken, last_left, {time})"))
+    return reduced.select(stored.columns)
+
+
 def unexpired(rows: DataFrame, time: str, ttl_seconds: int, as_of: Column | None = None) -> DataFrame:
     """The rows refreshed less than the time-to-live before ``as_of``, by default the newest refresh.
 
@@ -32,14 +53,14 @@ def unexpired(rows: DataFrame, time: str, ttl_seconds: int, as_of: Column | None
     return rows.where(F.col(time).isNull() | (F.col(time) > shifted(as_of, -ttl_seconds)))
 
 
-def roll_up_windows(windows: DataFrame, sliding: Sliding = TRENDING) -> DataFrame:
-    """Replace the windows before the newest clock hour with one row per tag and hour.
+def roll_up_windows(windows: DataFrame, sliding: Sliding = TRENDING, before: Column | None = None) -> DataFrame:
+    """Replace the windows ``before`` a clock hour, by default the newest, with one row per tag and hour.
 
     Only windows that start on a multiple of their length are summed: they tile the hour, while the
     others would count the same mentions again. Rolling up a second time changes nothing.
     """
     hour_start = period_start("window_start", HOUR)
-    is_recent = F.col("window_start") >= windows.agg(F.max(hour_start)).scalar()
+    is_recent = F.col("window_start") >= (windows.agg(F.max(hour_start)).scalar() if before is None else before)
     rolled = (
         windows.where(~is_recent & (F.col("window_start") == period_start("window_start", sliding.length)))
         .groupBy("word", hour_start.alias("window_start"))

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagpulse.functions.clock import shifted
+from tagpulse.functions.clock import period_number, shifted
 from tagpulse.functions.rounding import percent_change, whole_percent
+from tagpulse.functions.tags import STRICT
 from tagpulse.operators.counters import Counters
-from tagpulse.operators.mentions import mentions
+from tagpulse.operators.mentions import mentions, timed
 from tagpulse.operators.ranking import Order, top, top_per_group
 from tagpulse.scratch import materialize
 
@@ -101,6 +102,15 @@ def rising_per_window(windows: DataFrame, k: int = 10) -> DataFrame:
     return top_per_group(velocity(windows), ["window_start"], k, FASTEST_RISING)
 
 
+def newest_windows(windows: DataFrame, sliding: Sliding = TRENDING) -> DataFrame:
+    """The totals of each tag's last few windows: the unfinished ones, the one before them, and its baseline.
+
+    ``windows`` may hold several partial counts for a key. Each task drops older windows before the shuffle.
+    """
+    recent = windows.withColumn("age", F.dense_rank().over(_newest_first())).where(f"age <= {sliding.overlap + 2}")
+    return WINDOW_COUNTERS.total(recent)
+
+
 def latest_rising(windows: DataFrame, k: int = 10, finished: bool = True, sliding: Sliding = TRENDING) -> DataFrame:
     """The ``k`` fastest rising tags of the newest window, by default the newest that has stopped filling.
 
@@ -109,8 +119,7 @@ def latest_rising(windows: DataFrame, k: int = 10, finished: bool = True, slidin
     """
     # The newest mention lies in `overlap` unfinished windows; the wanted one is the next before those.
     candidates = sliding.overlap + 1 if finished else 1
-    recent = windows.withColumn("age", F.dense_rank().over(_newest_first())).where(f"age <= {candidates + 1}")
-    rising = velocity(WINDOW_COUNTERS.total(recent))
+    rising = velocity(newest_windows(windows, sliding))
     if finished:
         per_window = top_per_group(rising, ["window_start"], k, FASTEST_RISING).drop("rank")
         newest = top(per_window, k * candidates, _NEWEST_THEN_FASTEST, reached=F.max("window_start"))
@@ -119,24 +128,18 @@ def latest_rising(windows: DataFrame, k: int = 10, finished: bool = True, slidin
     return listed.where("window_start = chosen").drop("window_end", "chosen")
 
 
-def latest_rising_since(windows: DataFrame, since: Column, k: int = 10) -> DataFrame:
-    """The same list as ``latest_rising``, for a long history that should be consulted as little as possible.
+def latest_rising_in(posts: DataFrame, k: int = 10, sliding: Sliding = TRENDING) -> DataFrame:
+    """``latest_rising`` for an archive of posts. The window is found first, so only its tags' history is counted."""
+    slides = timed(posts).where(STRICT.occurs_in("text")).select(period_number("event_time", sliding.slide).alias("n"))
+    newest = [row.n for row in slides.distinct().orderBy(F.desc("n")).limit(sliding.overlap + 1).collect()]
+    finished = (n - back for n in newest for back in range(sliding.overlap) if n - back + sliding.overlap <= newest[0])
+    start = F.timestamp_seconds(F.lit(max(finished, default=None)).cast("bigint") * sliding.slide)
 
-    The windows from ``since`` on settle most tags. One that has no earlier window among them rose
-    from at least 1, or from nothing; it is looked up in the history only if that could make the list.
-    """
-    is_recent = F.col("window_start") >= since
-    recent = materialize(WINDOW_COUNTERS.total(windows.where(is_recent)))
-    finished = recent.where(F.col("window_end") <= recent.agg(F.max("window_start")).scalar())
-    if finished.isEmpty():
-        return latest_rising(windows, k)
-    is_latest = F.col("window_start") == finished.agg(F.max("window_start")).scalar()
-    latest = materialize(velocity(finished).where(is_latest))
-    kth = top(latest.where("previous_count > 0"), k, FASTEST_RISING).where(F.col("rank") == k).first()
-    could_enter = F.expr("greatest(current_count - 1, 1) * 100") >= (kth.pct_change if kth else 0)
-    unsettled = materialize(latest.where((F.col("previous_count") == 0) & could_enter).select("word"))
-    history = windows.where(~is_recent).join(unsettled, "word", "left_semi")
-    return latest_rising(finished.union(history.select(finished.columns)), k, finished=False)
+    until_then = posts.where(F.col("event_time") < shifted(start, sliding.length))
+    tags = materialize(mentions(until_then.where(F.col("event_time") >= start)).select("word").distinct())
+    history = sliding.assign(mentions(until_then).join(tags, "word", "left_semi")).where(F.col("window_start") <= start)
+    changes = velocity(newest_windows(history.withColumn("window_count", F.lit(1)), sliding))
+    return top(changes.where(F.col("window_start") == start).drop("window_end"), k, FASTEST_RISING)
 
 
 def with_direction(rising: DataFrame) -> DataFrame:

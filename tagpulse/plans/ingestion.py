@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.operators import hours, topic_health
+from tagpulse.operators import hours, topic_health, trends
 from tagpulse.operators.adhoc_sql import hashtag_report, register_hashtags
 from tagpulse.operators.mentions import posts_with_hash
 from tagpulse.plans.sql_fragments import WITH_MESSAGES, WITH_RECORDS, tags_of, time_of
@@ -57,7 +57,7 @@ def csv_to_top_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = _publish(record_fields(records), maxRecordsPerFile=str(rows_per_file(spark, records.count())))
     store = ResultStore.in_scratch(spark)
     run_jobs(store, in_batches(spark, topic), [counting_job(store, TRENDS.without_summary())], until_caught_up=True)
-    exports = export_json(spark, {"trends": store.read(TRENDS).where("rank <= 10")}, f"{store.path}/exports")
+    exports = export_json(spark, {"trends": trends.top_tags(store.table(TRENDS).read())}, f"{store.path}/exports")
     return exports["trends"].select("rank", "word", "count", "last_seen")
 
 
@@ -162,7 +162,9 @@ PARTITION_HEALTH_SQL = f"""{WITH_MESSAGES}
 SELECT partition_no, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) AS messages,
        coalesce(sum(gap), 0)::BIGINT AS missing_offsets,
        coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes,
-       count(*) FILTER (NOT is_object) AS undecodable, max(received_at) AS last_received
+       count(*) FILTER (NOT is_object) AS undecodable, max(received_at) AS last_received,
+       messages / sum(messages) OVER () AS load_share,
+       (epoch_us(max(last_received) OVER ()) - epoch_us(last_received)) / 1e6 AS seconds_behind
 FROM (SELECT *, msg_offset - 1 - lag(msg_offset) OVER (PARTITION BY partition_no ORDER BY msg_offset) AS gap
       FROM decoded)
 GROUP BY 1

@@ -17,7 +17,14 @@ from tagpulse.operators.hours import peak_hours
 from tagpulse.operators.pairs import top_pairs
 from tagpulse.operators.statistics import analytics_summary
 from tagpulse.operators.velocity import latest_rising
-from tagpulse.plans.sql_fragments import WITH_POSTS, ascii_lower_of, percent_change_of
+from tagpulse.plans.sql_fragments import (
+    TOTALS_BY_TAG,
+    WITH_POSTS,
+    ascii_lower_of,
+    percent_change_of,
+    tags_of,
+    with_posts,
+)
 from tagpulse.scratch import materialize, scratch_path
 from tagpulse.sources.dataset import POSTS, STORED_HOURS, STORED_PAIRS, STORED_TRENDS, STORED_WINDOWS, InputTable
 from tagpulse.store.exports import dashboard_documents, export_json
@@ -53,14 +60,14 @@ def totals_by_tag(store: ResultStore) -> DataFrame:
     for (rows, total), table in by_table.items():
         per_tag = table.groupBy("word").agg(F.count("*").alias(rows), F.sum("count").alias(total))
         totals = totals.join(per_tag, "word", "left")
-    return totals.fillna(0)
+    return totals.fillna(0).withColumn("hours", F.col("hours").cast("int"))
 
 
 def backfill_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all eight result tables from the archive; return each tag's footprint in them."""
     store = ResultStore.in_scratch(spark)
     store.backfill(POSTS.read(spark, data_dir))
-    return totals_by_tag(store).selectExpr("word", "count", "rank", "windows", "int(hours) AS hours", "partners")
+    return totals_by_tag(store).select("word", "count", "rank", "windows", "hours", "partners")
 
 
 BACKFILL_RESULT_TABLES_SQL = f"""{WITH_POSTS}
@@ -72,6 +79,31 @@ FROM trends t
 """
 
 
+def retract_account_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the busiest account's posts back out of all eight tables, and show how each tag's rank changes."""
+    store, posts = ResultStore.in_scratch(spark), POSTS.read(spark, data_dir)
+    store.backfill(posts)
+    ranks_before = store.read(TRENDS).selectExpr("word", "rank AS previous_rank")
+    if (account := trends.busiest_author(posts)) is not None:
+        store.retract_account(posts, account)
+    totals = totals_by_tag(store).join(ranks_before, "word")
+    return totals.selectExpr("word", "count", "rank", "previous_rank", "* EXCEPT (word, count, rank, previous_rank)")
+
+
+_WITHOUT_BUSIEST = """
+SELECT * FROM posts ANTI JOIN (
+    SELECT author FROM posts WHERE author <> '' GROUP BY 1 ORDER BY count(*) DESC, author LIMIT 1) USING (author)
+"""
+
+RETRACT_ACCOUNT_POSTS_SQL = f"""{with_posts(_WITHOUT_BUSIEST)},
+earlier AS (
+    SELECT word, row_number() OVER (ORDER BY count(*) DESC, word)::INT AS previous_rank
+    FROM (SELECT unnest({tags_of("text")}) AS word FROM posts) GROUP BY word)
+SELECT word, count, rank, previous_rank, * EXCLUDE (word, count, rank, previous_rank)
+FROM ({TOTALS_BY_TAG}) JOIN earlier USING (word)
+"""
+
+
 def merge_add_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the archive, as one load, to the stored tag totals and rank them again."""
     return _add_archive(spark, data_dir, TRENDS.without_summary(), STORED_TRENDS)

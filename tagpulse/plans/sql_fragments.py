@@ -94,7 +94,6 @@ edges AS (SELECT tag_a AS word, tag_b AS partner, count FROM pairs UNION ALL SEL
 """
 
 _DECODED = f"""
-texts AS MATERIALIZED (SELECT *, try(decode(payload)) AS utf8 FROM topic_messages),
 objects AS MATERIALIZED (
     SELECT *, CASE WHEN json_valid(utf8) AND regexp_matches(utf8, '^\\s*\\{{') THEN utf8 END AS body FROM texts),
 decoded AS MATERIALIZED (
@@ -114,11 +113,27 @@ records AS (
 """
 
 
-def with_messages(feed: str = "SELECT * FROM decoded") -> str:
-    return f"WITH {_DECODED}, feed AS ({feed}), {_DERIVED}"
+def with_messages(feed: str = "SELECT * FROM decoded", topic: str = "topic_messages") -> str:
+    texts = f"texts AS MATERIALIZED (SELECT *, try(decode(payload)) AS utf8 FROM {topic})"
+    return f"WITH {texts}, {_DECODED}, feed AS ({feed}), {_DERIVED}"
 
 
-WITH_POSTS = f"WITH RECURSIVE feed AS (SELECT * FROM posts), {_DERIVED}"
+def with_posts(feed: str = "SELECT * FROM posts") -> str:
+    return f"WITH RECURSIVE feed AS ({feed}), {_DERIVED}"
+
+
+TOTALS_BY_TAG = """
+SELECT word, count, rank, last_seen,
+       coalesce(w.n, 0) AS windows, coalesce(w.total, 0)::BIGINT AS window_total,
+       coalesce(h.n, 0)::INT AS hours, coalesce(h.total, 0)::BIGINT AS hourly_total,
+       coalesce(e.n, 0) AS partners, coalesce(e.total, 0)::BIGINT AS pair_total
+FROM trends
+LEFT JOIN (SELECT word, count(*) AS n, sum(window_count) AS total FROM windows GROUP BY 1) w USING (word)
+LEFT JOIN (SELECT word, count(*) AS n, sum(count) AS total FROM hourly GROUP BY 1) h USING (word)
+LEFT JOIN (SELECT word, count(*) AS n, sum(count) AS total FROM edges GROUP BY 1) e USING (word)
+"""
+
+WITH_POSTS = with_posts()
 WITH_MESSAGES = with_messages()
 WITH_RECORDS = f"""
 WITH {_RECORDS},

@@ -6,22 +6,19 @@ shared folder, and returns rows read back from that store.
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.clock import DAY, shifted
-from tagpulse.functions.tags import ALNUM
+from tagpulse.functions.clock import DAY, format_time, shifted
 from tagpulse.operators.hours import chart_rows
 from tagpulse.operators.sketches import FrequentTags
 from tagpulse.operators.statistics import flat_summary
-from tagpulse.operators.trends import tag_tallies
 from tagpulse.plans.maintenance import restored_store, totals_by_tag
-from tagpulse.plans.sql_fragments import WITH_MESSAGES, with_messages
-from tagpulse.scratch import materialize, scratch_path
-from tagpulse.sources.dataset import STORED_TRENDS, TOPIC_MESSAGES
+from tagpulse.plans.sql_fragments import TOTALS_BY_TAG, WITH_MESSAGES, with_messages
+from tagpulse.scratch import scratch_path
+from tagpulse.sources.dataset import ARCHIVE_OFFSETS, HANDOVER_MESSAGES, POSTS, STORED_TRENDS, TOPIC_MESSAGES
 from tagpulse.sources.messages import plain_text_posts, posts_by_arrival, posts_in
 from tagpulse.store.results import (
     ANALYTICS_SUMMARY,
@@ -30,6 +27,7 @@ from tagpulse.store.results import (
     COUNT_TABLES,
     HOURLY_STATS,
     PEAK_HOURS,
+    RAW_TAG_TOTALS,
     TAG_TOTALS,
     TRENDING_WINDOWS,
     TRENDS,
@@ -38,14 +36,16 @@ from tagpulse.store.results import (
     ResultStore,
 )
 from tagpulse.store.table import Transform
-from tagpulse.streaming.analytics import analytics_jobs, counting_job, run_analytics
+from tagpulse.streaming.analytics import analytics_jobs, counting_job, run_analytics, take_over
 from tagpulse.streaming.expiring import expiring_counts_job, read_entries
 from tagpulse.streaming.first_seen import announcements, distinct_posts, new_tags_job
 from tagpulse.streaming.heavy_hitters import heavy_hitters_job, tag_counters
 from tagpulse.streaming.landing import landing_job, read_landed
 from tagpulse.streaming.lateness import WINDOW_PUNCTUALITY, closed_windows_job, read_closed_windows
-from tagpulse.streaming.replay import after_offsets, deliveries, offsets_before, replay
-from tagpulse.streaming.runner import StreamJob, run_jobs
+from tagpulse.streaming.replay import committed_offsets, deliveries, offsets_at, replay
+from tagpulse.streaming.retention import retention_jobs
+from tagpulse.streaming.runner import StreamJob, run_jobs, run_through
+from tagpulse.streaming.top_changes import TopChanges
 
 _HEAVY_HITTER_SHARE = 0.005
 
@@ -54,9 +54,8 @@ def _catch_up(store: ResultStore, data_dir: str, job: StreamJob) -> None:
     run_jobs(store, replay(store.spark, TOPIC_MESSAGES.path(data_dir)), [job], until_caught_up=True)
 
 
-def _catch_up_in_order(store: ResultStore, data_dir: str, job: StreamJob) -> None:
-    for topic in deliveries(TOPIC_MESSAGES.read(store.spark, data_dir)):
-        run_jobs(store, topic, [job], until_caught_up=True)
+def _catch_up_in_order(store: ResultStore, data_dir: str, *jobs: StreamJob) -> None:
+    run_through(store, deliveries(TOPIC_MESSAGES.read(store.spark, data_dir)), jobs)
 
 
 def _counted(spark: SparkSession, data_dir: str, table: CountTable, to_posts: Transform = posts_in) -> ResultStore:
@@ -112,6 +111,68 @@ FROM trends t
 """
 
 
+def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the eight tables from the archive, and let the streams go on from the offsets where it ends."""
+    offsets = committed_offsets(ARCHIVE_OFFSETS.read(spark, data_dir))
+    store, topic = ResultStore.in_scratch(spark), replay(spark, HANDOVER_MESSAGES.path(data_dir), start_offsets=offsets)
+    take_over(store, POSTS.read(spark, data_dir), topic, until_caught_up=True)
+    return totals_by_tag(store)
+
+
+_ARCHIVE_AND_REST = """
+SELECT text, event_time FROM posts UNION ALL SELECT text, event_time FROM decoded d
+WHERE msg_offset >= ALL (SELECT next_offset FROM archive_offsets o WHERE o.partition_no = d.partition_no)
+"""
+
+BACKFILL_THEN_STREAM_SQL = f"{with_messages(_ARCHIVE_AND_REST, 'handover_messages')} {TOTALS_BY_TAG}"
+
+
+def stream_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the four streams while they expire rows after 48 idle hours and roll old windows up; return what is left."""
+    store = ResultStore.in_scratch(spark)
+    _catch_up_in_order(store, data_dir, *retention_jobs(store))
+    listed = {
+        TRENDS: ("word", F.lit(""), "count"),
+        TRENDING_WINDOWS: ("word", format_time("window_start"), "window_count"),
+        HOURLY_STATS: ("word", F.col("hour").cast("string"), "count"),
+        COOCCURRENCE: ("tag_a", "tag_b", "count"),
+    }
+    tables = (store.table(table).read().select(F.lit(table.name), *columns) for table, columns in listed.items())
+    return reduce(DataFrame.union, tables).toDF("table_name", "word", "detail", "count")
+
+
+STREAM_WITH_RETENTION_SQL = f"""{WITH_MESSAGES},
+clock AS (SELECT max(received_at) AS now, date_trunc('hour', now) AS this_hour FROM topic_messages),
+additions AS (
+    SELECT 'trends' AS table_name, word, '' AS detail, received_at FROM mentions
+    UNION ALL SELECT 'hourly_stats', word, hour(event_time)::VARCHAR, received_at FROM timed
+    UNION ALL SELECT 'cooccurrence', a.word, b.word, received_at
+              FROM holdings a JOIN holdings b USING (row_no) JOIN tagged USING (row_no) WHERE a.word < b.word),
+paused AS (
+    SELECT *, lead(received_at, 1, now) OVER (PARTITION BY table_name, word, detail ORDER BY received_at)
+              >= received_at + INTERVAL 48 HOUR AS lapses
+    FROM additions, clock),
+alive AS (
+    SELECT * FROM paused
+    QUALIFY NOT bool_or(lapses) OVER (PARTITION BY table_name, word, detail ORDER BY received_at DESC))
+SELECT table_name, word, detail, count(*) AS count FROM alive GROUP BY ALL
+UNION ALL
+SELECT 'trending_windows', word, strftime(window_start, '%Y-%m-%d %H:%M:%S'), count(*)
+FROM (SELECT word, window_start FROM windowed, clock WHERE window_start >= this_hour
+      UNION ALL SELECT word, date_trunc('hour', event_time) FROM timed, clock WHERE event_time < this_hour)
+GROUP BY word, window_start
+"""
+
+
+def stream_top_ten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log every change to the running top ten at each five-second refresh, for dashboards that do not poll."""
+    store = ResultStore.in_scratch(spark)
+    changes = TopChanges(store)
+    _catch_up_in_order(store, data_dir, changes.job())
+    changes.finish()
+    return changes.log.read()
+
+
 def stream_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ranked table of running tag counts current."""
     return _counted(spark, data_dir, TRENDS.without_summary()).read(TRENDS)
@@ -191,8 +252,7 @@ FROM pairs QUALIFY rank <= 10
 
 def stream_raw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count case-sensitive alphanumeric tags in unparsed payloads, as suits a topic of plain text."""
-    table = replace(TAG_TOTALS, tally=partial(tag_tallies, grammar=ALNUM))
-    return _counted(spark, data_dir, table, plain_text_posts).read(table).select("word", "count")
+    return _counted(spark, data_dir, RAW_TAG_TOTALS, plain_text_posts).read(RAW_TAG_TOTALS).select("word", "count")
 
 
 STREAM_RAW_COUNTS_SQL = """
@@ -217,8 +277,9 @@ FROM stored_trends s FULL JOIN trends t USING (word)
 def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count tags as a subscriber would who joined, at the then latest offsets, a day before the end."""
     messages = TOPIC_MESSAGES.read(spark, data_dir)
-    offsets = materialize(offsets_before(messages, shifted(messages.agg(F.max("received_at")).scalar(), -DAY)))
-    store = _counted(spark, data_dir, TAG_TOTALS, lambda stream: posts_in(after_offsets(stream, offsets)))
+    offsets = offsets_at(messages, shifted(messages.agg(F.max("received_at")).scalar(), -DAY))
+    store, topic = ResultStore.in_scratch(spark), replay(spark, TOPIC_MESSAGES.path(data_dir), start_offsets=offsets)
+    run_jobs(store, topic, [counting_job(store, TAG_TOTALS)], until_caught_up=True)
     return store.read(TAG_TOTALS).select("word", "count")
 
 

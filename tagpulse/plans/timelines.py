@@ -44,7 +44,7 @@ SELECT * EXCLUDE (place), CASE WHEN place <= 10 THEN place END AS alert_rank FRO
 
 def top_rising(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten fastest rising tags of the latest finished window, with direction and relative size."""
-    return sliding.with_direction(sliding.latest_rising(_windows(spark, data_dir)))
+    return sliding.with_direction(sliding.latest_rising_in(POSTS.read(spark, data_dir)))
 
 
 TOP_RISING_SQL = f"""{WITH_POSTS}

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Four streams cycle through more generated classes than the default 100, and would recompile each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A window table has a folder per hour. Listing a few weeks of them directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording the Python call site of every column slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,8 +1,8 @@
-"""Posts as RFC 4180 CSV with the header ``user,text,timestamp``, in files or as a table of raw records."""
+"""RFC 4180 records, and posts as a table of raw records under the header ``user,text,timestamp``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import parse_time
@@ -16,13 +16,20 @@ _FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
 _WELL_QUOTED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def read_csv_files(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """``(user, text, timestamp)`` as strings from headed CSV files.
+def field_count(record: Column) -> Column:
+    """How many fields a record has; null if its quoting is broken."""
+    separators = F.length(F.regexp_replace(record, f'{_QUOTED}|[^",]++', ""))
+    return F.when(record.rlike(_WELL_QUOTED_RECORD), separators + 1)
 
-    A file whose fields may hold line breaks has to be read by one task. Pass ``multiline=False``
-    when they cannot, so that large files are split.
-    """
-    return spark.read.options(**_DIALECT).csv(path, schema=POST_FIELDS_SCHEMA, header=True, multiLine=multiline)
+
+def split_fields(record: Column) -> Column:
+    """All fields of a well-quoted record, unquoted and otherwise unchanged."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquoted)
 
 
 def _parse(records: DataFrame) -> DataFrame:
@@ -32,10 +39,9 @@ def _parse(records: DataFrame) -> DataFrame:
     record's shape is checked beside it.
     """
     raw = F.col("raw_record")
-    separators = F.length(F.regexp_replace(raw, f'{_QUOTED}|[^",]++', ""))
     return with_computed_once(
         records.where("record_no != 0 AND raw_record != ''"),
-        field_count=F.when(raw.rlike(_WELL_QUOTED_RECORD), separators + 1),
+        field_count=field_count(raw),
         fields=F.from_csv(raw, POST_FIELDS_SCHEMA, _DIALECT),
     )
 

@@ -34,6 +34,10 @@ TOPIC_MESSAGES = InputTable(
 CSV_RECORDS = InputTable("csv_records", "file_id BIGINT, record_no BIGINT, raw_record STRING")
 SENTIMENT_LABELS = InputTable("sentiment_labels", "post_id BIGINT, sentiment STRING")
 
+# The topic from which an archiver filled ``posts``, and the offsets that it committed as it went.
+HANDOVER_MESSAGES = InputTable("handover_messages", TOPIC_MESSAGES.schema)
+ARCHIVE_OFFSETS = InputTable("archive_offsets", "partition_no BIGINT, next_offset BIGINT, committed_at TIMESTAMP")
+
 # Results left behind by an earlier run.
 STORED_TRENDS = InputTable(
     "stored_trends", "word STRING, mention_count BIGINT, last_seen TIMESTAMP", (("mention_count", "count"),)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -35,10 +36,25 @@ class Topic:
     ``kafka`` takes the connector's options, such as ``subscribe`` and ``startingOffsets``. ``text``
     is a folder (option ``path``) with one payload per line. Any other file format is a folder of
     archived messages with the columns of ``topic_messages``.
+
+    ``start_offsets`` gives the first offset to read by partition. An archive's other partitions are
+    read whole; Kafka wants every partition named, with -2 for its beginning. Text has no offsets.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
+    start_offsets: Mapping[int, int] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.start_offsets and self.format == "text":
+            raise ValueError("The messages of a text topic have no offsets to start from.")
+
+    @property
+    def source_options(self) -> dict[str, str]:
+        """``options``, for Kafka together with the start offsets of the topic that ``subscribe`` names."""
+        if self.format != "kafka" or not self.start_offsets:
+            return dict(self.options)
+        return {**self.options, "startingOffsets": json.dumps({self.options["subscribe"]: dict(self.start_offsets)})}
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as an unbounded stream."""
@@ -61,4 +77,7 @@ class Topic:
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.format not in _MESSAGE_COLUMNS:
             reader = reader.schema(TOPIC_MESSAGES.schema)
-        return self.as_messages(reader.format(self.format).options(**self.options).load())
+        messages = self.as_messages(reader.format(self.format).options(**self.source_options).load())
+        # Literal bounds, unlike a join, reach the scan and let it skip row groups.
+        wanted = [f"(partition_no != {number:d} OR msg_offset >= {start:d})" for number, start in self.start_offsets.items()]
+        return messages.where(" AND ".join(wanted)) if wanted else messages

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import utc_date
+from tagpulse.sources.csv_files import RECORDS_SCHEMA, read_records, with_inferred_types
 from tagpulse.sources.csv_posts import check_records
 from tagpulse.sources.dataset import CSV_RECORDS, TOPIC_MESSAGES
 from tagpulse.sources.messages import decode
@@ -48,6 +49,14 @@ def load_csv_records(records: DataFrame, path: str) -> Archive:
     return _read(records.sparkSession, path, f"{CSV_RECORDS.schema}, {_POST_SCHEMA}", "raw_record")
 
 
+def load_csv_files(spark: SparkSession, folder: str, path: str, view: str = "csv_posts") -> Archive:
+    """Write the records and broken lines of CSV files to a new archive, and expose the records, typed, as ``view``."""
+    _zoned(read_records(spark, folder), "status = 'ok'", "raw_line").write.partitionBy("zone").parquet(path)
+    archive = _read(spark, path, f"{RECORDS_SCHEMA}, zone STRING", "raw_line")
+    with_inferred_types(archive.posts).createOrReplaceTempView(view)
+    return Archive(archive.posts, archive.quarantine.drop("header", "fields"))
+
+
 def archived_messages(messages: DataFrame) -> DataFrame:
     """Decoded messages with the partition columns ``zone`` and ``day``, the post's UTC date or null."""
     return _zoned(decode(messages), "is_object", "payload").withColumn("day", utc_date("event_time")).drop("is_object")

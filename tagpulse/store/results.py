@@ -8,51 +8,55 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.clock import HOUR
-from tagpulse.functions.tags import only_tags
+from tagpulse.functions.tags import ALNUM, only_tags
+from tagpulse.operators import digests
 from tagpulse.operators.counters import Counters
-from tagpulse.operators.hours import HOUR_COUNTERS, hour_tallies, peak_hours
+from tagpulse.operators.hours import HOUR_COUNTERS, hour_tallies
 from tagpulse.operators.mentions import posts_with_hash, tagged_posts
-from tagpulse.operators.pairs import PAIR_COUNTERS, pair_tallies, top_pairs_across
-from tagpulse.operators.statistics import analytics_summary
+from tagpulse.operators.pairs import PAIR_COUNTERS, pair_tallies
 from tagpulse.operators.trends import TAG_COUNTERS, rank_tags, tag_tallies
-from tagpulse.operators.upkeep import not_rolled_up
-from tagpulse.operators.velocity import WINDOW_COUNTERS, latest_rising, latest_rising_since, window_tallies
-from tagpulse.parallel import map_concurrently
+from tagpulse.operators.upkeep import not_rolled_up, take_back
+from tagpulse.operators.velocity import WINDOW_COUNTERS, newest_windows, window_tallies
+from tagpulse.parallel import map_concurrently, run_concurrently
 from tagpulse.scratch import materialize, scratch_path, scratch_scope
+from tagpulse.store.log import ResultLog
 from tagpulse.store.table import Load, ResultTable, Transform
-
-# Up to this size, going through all windows is quicker than narrowing them down first.
-SHORT_HISTORY_BYTES = 16 << 20
+from tagpulse.store.upserts import HourlyTable, KeyedTable
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A small table that is derived anew from a count table after every change."""
+    """A small table that is replaced after every load. ``derive`` takes a table's digest and changes."""
 
     name: str
     schema: str
-    derive: Callable[[ResultTable], DataFrame]
+    derive: Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class CountTable:
     """A table of running counts.
 
-    ``tally`` turns posts into rows and ``counters`` says how those add up. ``finish`` is a last
-    step that needs all rows, such as ranking; a table that has one is rewritten whole by each load.
+    ``tally`` turns posts into rows and ``counters`` says how those add up. ``digest`` prepares for the
+    summary. ``finish`` is a step that needs all rows, such as ranking, and is taken when they are read.
     """
 
     name: str
     schema: str
     counters: Counters
-    tally: Transform
-    finish: Transform | None = None
+    tally: Callable[..., DataFrame]
+    digest: Transform | None = None
     summary: Summary | None = None
+    finish: Transform | None = None
+
+    @property
+    def is_windowed(self) -> bool:
+        return "window_start" in self.counters.keys
 
     def count(self, posts: DataFrame) -> DataFrame:
         return self.counters.total(self.tally(posts))
@@ -61,75 +65,69 @@ class CountTable:
         return replace(self, summary=None)
 
 
-def _velocity_alerts(table: ResultTable) -> DataFrame:
-    windows = not_rolled_up(table.read_uncombined())
-    if table.size_bytes() <= SHORT_HISTORY_BYTES:
-        return latest_rising(windows)
-    # A literal time, unlike a subquery, lets Parquet skip the older parts.
-    newest = table.read_parts()[-1].selectExpr("coalesce(max(unix_seconds(window_start)), 0)").first()[0]
-    return latest_rising_since(windows, F.timestamp_seconds(F.lit(newest - HOUR)))
-
-
 _TAG_COUNT = "STRUCT<word: STRING, count: BIGINT>"
+_WINDOW_COUNT = "word STRING, window_start TIMESTAMP, window_end TIMESTAMP, window_count BIGINT"
 
 ANALYTICS_SUMMARY = Summary(
     "analytics_summary",
     "total_mentions BIGINT, unique_hashtags BIGINT, avg_count DOUBLE, std_dev DOUBLE, median DOUBLE, p25 BIGINT,"
     f" p75 BIGINT, most_popular {_TAG_COUNT}, least_popular {_TAG_COUNT}, top5 ARRAY<{_TAG_COUNT}>,"
     f" bottom5 ARRAY<{_TAG_COUNT}>, updated_at TIMESTAMP",
-    lambda table: analytics_summary(table.read()),
+    digests.tag_summary,
 )
 VELOCITY_ALERTS = Summary(
     "velocity_alerts",
     "rank INT, word STRING, window_start TIMESTAMP, current_count BIGINT, previous_count BIGINT, pct_change DOUBLE,"
     " updated_at TIMESTAMP",
-    _velocity_alerts,
+    digests.window_summary,
 )
 PEAK_HOURS = Summary(
     "peak_hours",
     "peak_hour INT, peak_count BIGINT, hour_chart ARRAY<BIGINT>, updated_at TIMESTAMP",
-    lambda table: peak_hours(table.read_uncombined()),
+    digests.hour_summary,
 )
 COOCCURRENCE_SUMMARY = Summary(
     "cooccurrence_summary",
     "rank INT, tag_a STRING, tag_b STRING, count BIGINT, updated_at TIMESTAMP",
-    lambda table: top_pairs_across(table.read_parts()),
+    digests.pair_summary,
 )
 
-TRENDS = CountTable(
-    "trends",
-    "word STRING, count BIGINT, rank INT, last_seen TIMESTAMP",
-    TAG_COUNTERS,
-    tag_tallies,
-    finish=rank_tags,
-    summary=ANALYTICS_SUMMARY,
-)
+# Totals without rank or summary, and the same for case-sensitive alphanumeric tags.
+TAG_TOTALS = CountTable("tag_totals", "word STRING, count BIGINT, last_seen TIMESTAMP", TAG_COUNTERS, tag_tallies)
+RAW_TAG_TOTALS = replace(TAG_TOTALS, name="raw_tag_totals", tally=partial(tag_tallies, grammar=ALNUM))
+
+TRENDS = replace(TAG_TOTALS, name="trends", digest=digests.tag_digest, summary=ANALYTICS_SUMMARY, finish=rank_tags)
 TRENDING_WINDOWS = CountTable(
     "trending_windows",
-    "word STRING, window_start TIMESTAMP, window_end TIMESTAMP, window_count BIGINT, recorded_at TIMESTAMP",
+    f"{_WINDOW_COUNT}, recorded_at TIMESTAMP",
     replace(WINDOW_COUNTERS, latest=(*WINDOW_COUNTERS.latest, "recorded_at")),
     lambda posts: window_tallies(posts).withColumn("recorded_at", F.current_timestamp()),
-    summary=VELOCITY_ALERTS,
+    digests.window_digest,
+    VELOCITY_ALERTS,
 )
 HOURLY_STATS = CountTable(
     "hourly_stats",
     "hour INT, word STRING, count BIGINT, last_updated TIMESTAMP",
     HOUR_COUNTERS,
     hour_tallies,
-    summary=PEAK_HOURS,
+    digests.hour_digest,
+    PEAK_HOURS,
 )
 COOCCURRENCE = CountTable(
     "cooccurrence",
     "tag_a STRING, tag_b STRING, count BIGINT, last_seen TIMESTAMP",
     PAIR_COUNTERS,
-    lambda posts: pair_tallies(tagged_posts(posts)),
-    summary=COOCCURRENCE_SUMMARY,
+    lambda posts, by=(): pair_tallies(tagged_posts(posts), by),
+    digests.pair_digest,
+    COOCCURRENCE_SUMMARY,
 )
 COUNT_TABLES = (TRENDS, TRENDING_WINDOWS, HOURLY_STATS, COOCCURRENCE)
 RESULT_TABLES = (*COUNT_TABLES, *(table.summary for table in COUNT_TABLES))
 
-# Totals without a rank, for jobs that should not pay for a rewrite of the table in every batch.
-TAG_TOTALS = CountTable("tag_totals", "word STRING, count BIGINT, last_seen TIMESTAMP", TAG_COUNTERS, tag_tallies)
+
+def _countable(posts: DataFrame, *carried: Column) -> DataFrame:
+    """A written table of just the tags and times, so that the full texts are read once for all four counts."""
+    return materialize(posts_with_hash(posts).select(only_tags("text").alias("text"), "event_time", *carried))
 
 
 class ResultStore:
@@ -138,59 +136,123 @@ class ResultStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._tables: dict[str, ResultTable] = {}
+        self._tables: dict[tuple[str, str], ResultTable] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> ResultStore:
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, scratch_path(spark, "results"))
 
-    def open(self, name: str, schema: str, combine: Transform | None = None) -> ResultTable:
-        if name not in self._tables:
-            self._tables[name] = ResultTable(self.spark, f"{self.path}/{name}", schema, combine)
-        return self._tables[name]
+    def open(self, name: str, schema: str, kind: Callable[..., ResultTable] = ResultTable) -> ResultTable:
+        if (name, schema) not in self._tables:
+            self._tables[name, schema] = kind(self.spark, f"{self.path}/{name}", schema)
+        return self._tables[name, schema]
+
+    def log(self, name: str, schema: str) -> ResultLog:
+        return ResultLog(self.spark, f"{self.path}/{name}", schema)
 
     def table(self, spec: CountTable | Summary) -> ResultTable:
-        return self.open(spec.name, spec.schema, spec.counters.total if isinstance(spec, CountTable) else None)
+        if isinstance(spec, Summary):
+            kind = ResultTable
+        elif spec.is_windowed:
+            kind = partial(HourlyTable, time="window_start", combine=spec.counters.total)
+        else:
+            kind = partial(KeyedTable, keys=spec.counters.keys, combine=spec.counters.total, digest=spec.digest)
+        return self.open(spec.name, spec.schema, kind)
+
+    def newest_windows(self, spec: CountTable) -> KeyedTable | None:
+        """Beside a window table with alerts, each tag's last few windows, so that alerts never search the history."""
+        if not (spec.is_windowed and spec.digest):
+            return None
+        kind = partial(KeyedTable, keys=WINDOW_COUNTERS.keys, combine=newest_windows, digest=spec.digest, group=["word"])
+        return self.open(f"newest_{spec.name}", _WINDOW_COUNT, kind)
 
     def read(self, spec: CountTable | Summary) -> DataFrame:
-        return self.table(spec).read()
+        rows = self.table(spec).read()
+        return spec.finish(rows) if isinstance(spec, CountTable) and spec.finish else rows
 
     def restore(self, spec: CountTable, counts: DataFrame) -> None:
-        """Start a table from counts kept elsewhere. Ranks and the summary follow with the next change."""
-        table = self.table(spec)
-        table.replace(table.read().limit(0).unionByName(counts, allowMissingColumns=True))
+        """Start a table from counts kept elsewhere. The summary follows with the next change."""
+        fill_in = partial(self.table(spec).read().limit(0).unionByName, allowMissingColumns=True)
+        self.revise(spec.without_summary(), lambda _: fill_in(counts), afresh=True)
 
     def add(self, spec: CountTable, posts: DataFrame, load: Load) -> bool:
-        """Add the counts of ``posts`` and refresh the summary. Returns False if the load was applied before."""
-        table, new = self.table(spec), spec.tally(posts)
-        if spec.finish:
-            changed = table.rewrite(lambda stored: spec.finish(spec.counters.add(stored, new)), load)
-        else:
-            changed = table.upsert(new, load)
-        # Also when nothing changed: an earlier attempt may have died between the two writes.
-        self._refresh_summary(spec, load)
-        return changed
-
-    def revise(self, spec: CountTable, change: Transform) -> None:
-        """Replace a count table with a function of its rows, then bring ranks and summary up to date."""
-        finish = spec.finish or (lambda rows: rows)
-        self.table(spec).rewrite(lambda stored: finish(change(stored)))
-        self._refresh_summary(spec, None)
-
-    def rebuild(self, spec: CountTable, posts: DataFrame) -> None:
-        """Replace a count table and its summary with those of ``posts``."""
-        self.revise(spec, lambda _: spec.count(posts))
-
-    def backfill(self, posts: DataFrame) -> None:
-        """Rebuild all eight tables from ``posts``. The full texts are read once, for all four counts."""
+        """Add the counts of ``posts`` and refresh the summary. Returns False if the load was applied before.
+
+        Each table knows its own loads, so a retry makes up for just the writes that a crash left out.
+        """
+        table, newest = self.table(spec), self.newest_windows(spec)
+
+        def with_summary(summarised: KeyedTable | HourlyTable) -> bool:
+            changed = summarised.upsert(new, load)
+            self.refresh_summary(spec, load)
+            return changed
+
         with scratch_scope():
-            reduced = materialize(posts_with_hash(posts).select(only_tags("text").alias("text"), "event_time"))
-            map_concurrently(self.spark, lambda spec: self.rebuild(spec, reduced), COUNT_TABLES)
+            new = materialize(spec.count(posts)) if spec.is_windowed else spec.tally(posts)
+            if newest is None:
+                return with_summary(table)
+            return any(run_concurrently(self.spark, lambda: table.upsert(new, load), lambda: with_summary(newest)))
+
+    def revise(self, spec: CountTable, change: Transform, load: Load | None = None, afresh: bool = False) -> None:
+        """Replace a count table with a function of its rows (see ``ResultTable.rewrite``), and refresh its summary."""
+        self.table(spec).rewrite(change, load, afresh)
+        self._follow(spec, load, afresh)
+
+    def backfill(self, posts: DataFrame, load: Load | None = None) -> None:
+        """Rebuild all eight tables from ``posts``; given a ``load``, only once. Earlier named loads are forgotten."""
+        if all(self.table(spec.summary).includes(load) for spec in COUNT_TABLES):
+            return
+        with scratch_scope():
+            reduced = _countable(posts)
+
+            def rebuild(spec: CountTable) -> None:
+                self.revise(spec, lambda _: spec.count(reduced), load, afresh=True)
+
+            map_concurrently(self.spark, rebuild, COUNT_TABLES)
+
+    def retract_account(self, posts: DataFrame, author: str) -> None:
+        """Take one author's share of the counted ``posts`` out of all eight tables, once. Other keys stay as they are."""
+        load = Load(f"retraction of {author}")
+        with scratch_scope():
+            reduced = _countable(posts, F.col("author").eqNullSafe(author).alias("withdrawn"))
+
+            def correct(spec: CountTable) -> None:
+                withdrawn = materialize(spec.count(reduced.where("withdrawn")))
+                remaining = None if spec.is_windowed else spec.tally(reduced.where("NOT withdrawn"))
+                self.table(spec).update(withdrawn, lambda rows: take_back(rows, withdrawn, spec.counters, remaining), load)
+                self._follow(spec, load)
+
+            map_concurrently(self.spark, correct, COUNT_TABLES)
+
+    def settle(self, spec: CountTable) -> None:
+        """Merge a large load into the settled rows, so that the next small batches stay cheap."""
+        self._summarised(spec).settle()
 
-    def _refresh_summary(self, spec: CountTable, load: Load | None) -> None:
+    def refresh_summary(self, spec: CountTable, load: Load | None, afresh: bool = False) -> None:
+        """Replace the table's summary, if it has one. None is written before the first mention."""
         if spec.summary is None:
             return
-        summary, table = self.table(spec.summary), self.table(spec)
-        if summary.exists() or not table.read_uncombined().isEmpty():
-            summary.rewrite(lambda _: spec.summary.derive(table).withColumn("updated_at", F.current_timestamp()), load)
+        summary, table = self.table(spec.summary), self._summarised(spec)
+
+        def derive(_: DataFrame) -> DataFrame:
+            rows = spec.summary.derive(*table.digest_and_changes())
+            if "certain" in rows.columns and table.digest_is_behind():
+                few = rows.toArrow()
+                if not all(few["certain"].to_pylist()):
+                    table.settle()
+                    return derive(rows)
+                rows = self.spark.createDataFrame(few).coalesce(1)
+            return rows.withColumn("updated_at", F.current_timestamp())
+
+        if summary.exists() or not table.read().isEmpty():
+            summary.rewrite(derive, load, afresh)
+
+    def _summarised(self, spec: CountTable) -> KeyedTable:
+        return self.newest_windows(spec) or self.table(spec)
+
+    def _follow(self, spec: CountTable, load: Load | None, afresh: bool = False) -> None:
+        """Bring what is derived from a table up to date after a change that may have lowered any count."""
+        if newest := self.newest_windows(spec):
+            newest.rewrite(lambda _: newest_windows(not_rolled_up(self.table(spec).read())), load, afresh)
+        self.refresh_summary(spec, load, afresh)

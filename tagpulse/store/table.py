@@ -1,15 +1,16 @@
 """A Parquet table that changes atomically and takes each load exactly once.
 
-Data is written to fresh ``part-*`` folders and then named in a small ``version-*.json`` file.
-Readers follow the newest version file, so they never see a write that is running or has failed.
-A table has one writer at a time; a writer that finds it has been overtaken fails.
+Data is written to a fresh ``part-*`` folder, whose subfolders, the *sections*, are then named in a
+small ``version-*.json`` file. Readers follow the newest version file, so they never see a write that
+is running or has failed. A table must have one writer at a time. A writer that finds it has been
+overtaken fails, but that is a safeguard and not a lock.
 """
 
 from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,13 @@ from tagpulse.files import Folder
 from tagpulse.scratch import scratch_scope
 
 Transform = Callable[[DataFrame], DataFrame]
+# The folder of each section, by its name.
+Sections = dict[str, str]
 
-# An upsert always folds its rows into this much of the newest data, which keeps small files away.
-FOLD_BYTES = 256 << 20
 # How many superseded versions stay readable for queries that are still running on them.
 KEPT_VERSIONS = 20
 _VERSION_FILES = "version-*.json"
+_STREAM = "stream-"
 
 
 @dataclass(frozen=True)
@@ -34,11 +36,15 @@ class Load:
     source: str
     number: int = 0
 
+    @classmethod
+    def of_stream(cls, query_id: str, batch: int) -> Load:
+        return cls(_STREAM + query_id, batch)
+
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
     number: int = 0
-    part_sizes: dict[str, int] = field(default_factory=dict)
+    sections: Sections = field(default_factory=dict)
     last_loads: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -53,104 +59,103 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was changed, and the write can be retried."""
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+    return spark.sql(f"SELECT {columns} LIMIT 0")
+
+
+def _unneeded(folders: Iterable[str], needed: Collection[str]) -> set[str]:
+    """The section folders that are not ``needed``; whole parts where none of their sections is."""
+    parts = {folder.partition("/")[0] for folder in needed}
+    unneeded = set(folders) - set(needed)
+    return {folder if (part := folder.partition("/")[0]) in parts else part for folder in unneeded}
+
+
 class ResultTable:
-    """A table at ``path``. ``combine`` merges rows that share a key; without it, rows only accumulate."""
+    """A table at ``path`` that each write replaces whole. Subclasses replace some sections only."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Transform | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
-        self._combine = combine or (lambda rows: rows)
         self._superseded: deque[list[str]] = deque()
 
     def exists(self) -> bool:
         return self._current().number > 0
 
-    def includes(self, load: Load) -> bool:
+    def includes(self, load: Load | None) -> bool:
         return self._current().includes(load)
 
-    def size_bytes(self) -> int:
-        return sum(self._current().part_sizes.values())
-
     def read(self) -> DataFrame:
         """The current rows; none, with the full schema, before the first write."""
-        parts = self._current().part_sizes
-        return self._conform(self._combine(self._scan(parts))) if len(parts) > 1 else self._scan(parts)
-
-    def read_uncombined(self) -> DataFrame:
-        """The rows before ``combine``, for readers that can do without that shuffle."""
-        return self._scan(self._current().part_sizes)
-
-    def read_parts(self) -> list[DataFrame]:
-        """The uncombined rows part by part, oldest first. Within a part, each key occurs once."""
-        return [self._scan([part]) for part in self._current().part_sizes] or [self._scan([])]
+        return self._rows(self._current().sections)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Make ``rows`` the whole table. Like every write, returns False if the load was applied before."""
         return self.rewrite(lambda _: rows, load)
 
-    def rewrite(self, change: Transform, load: Load | None = None) -> bool:
-        """Replace the table with a function of its current rows."""
-        base = self._current()
-        if base.includes(load):
-            return False
-        with scratch_scope():
-            self._commit(base, change(self.read()), list(base.part_sizes), load)
-        return True
-
-    def upsert(self, rows: DataFrame, load: Load) -> bool:
-        """Combine ``rows``, whose keys may repeat, with the stored ones.
+    def rewrite(self, change: Transform, load: Load | None = None, afresh: bool = False) -> bool:
+        """Replace the table with a function of its current rows.
 
-        They are folded into the newest parts only. An older part is left as it is until the parts
-        after it have grown to its size, so a batch costs about its own size, not the table's, and
-        the number of parts stays logarithmic.
+        ``afresh`` says that the rows of earlier named loads are gone, so those may be applied again.
+        The batch numbers of streams are always remembered, as their checkpoints are.
         """
-        base = self._current()
-        if base.includes(load):
-            return False
-        folded, sizes = list(base.part_sizes), list(base.part_sizes.values())
-        while sizes and sizes[0] > FOLD_BYTES + sum(sizes[1:]):
-            del folded[0], sizes[0]
-        self._commit(base, self._combine(self._scan(folded).union(self._conform(rows))), folded, load)
-        return True
+        return self._commit(lambda base, part: self._write_all(change(self._rows(base.sections)), part), load, afresh)
 
     def stale_paths(self) -> list[str]:
         """What earlier runs left behind and no kept version needs. It is safe for an operator to delete."""
         versions = [self._read_version(name) for name in self._folder.names(_VERSION_FILES)]
         old, kept = versions[: -KEPT_VERSIONS - 1], versions[-KEPT_VERSIONS - 1 :]
-        needed = {part for version in kept for part in version.part_sizes}
-        names = {name for version in old for name in (version.file_name, *version.part_sizes)}
-        return [self._folder.path_of(name) for name in sorted(names - needed)]
+        needed = {folder for version in kept for folder in version.sections.values()}
+        names = {name for version in old for name in (version.file_name, *version.sections.values())}
+        return [self._folder.path_of(name) for name in sorted(_unneeded(names, needed))]
 
-    def _current(self) -> _Version:
-        names = self._folder.names(_VERSION_FILES)
-        return self._read_version(names[-1]) if names else _Version()
+    def _rows(self, sections: Sections) -> DataFrame:
+        return self._scan(sections, sections)
 
-    def _read_version(self, name: str) -> _Version:
-        return _Version(**json.loads(self._folder.read_text(name)))
+    def _write_all(self, rows: DataFrame, part: str) -> Sections:
+        return self._write(conform(rows, self._schema), part, "rows")
 
-    def _scan(self, parts: Collection[str]) -> DataFrame:
-        if not parts:
-            return self._conform(self._spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self._schema.names)))
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder.path_of, parts))
+    def _write(self, rows: DataFrame, part: str, section: str) -> Sections:
+        rows.write.parquet(self._folder.path_of(f"{part}/{section}"))
+        return {section: f"{part}/{section}"}
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema))
+    def _scan(self, sections: Sections, names: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        schema, paths = schema or self._schema, [self._folder.path_of(sections[n]) for n in names if n in sections]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
 
-    def _commit(self, base: _Version, rows: DataFrame, replaced: list[str], load: Load | None) -> None:
+    def _current(self) -> Version:
+        names = self._folder.names(_VERSION_FILES)
+        return self._read_version(names[-1]) if names else Version()
+
+    def _read_version(self, name: str) -> Version:
+        return Version(**json.loads(self._folder.read_text(name)))
+
+    def _commit(self, write: Callable[[Version, str], Sections], load: Load | None, afresh: bool = False) -> bool:
+        """Publish the sections that ``write`` returns, given the current version and a part to write to."""
+        base = self._current()
+        if base.includes(load):
+            return False
         part = self._folder.reserve("part")
         try:
-            self._conform(rows).write.parquet(self._folder.path_of(part))
+            with scratch_scope():
+                sections = write(base, part)
             if self._current().number != base.number:
                 raise ConcurrentWriteError(self._folder.path)
         except Exception:
             self._folder.discard(part)
             raise
-        kept = {name: size for name, size in base.part_sizes.items() if name not in replaced}
-        applied = {load.source: load.number} if load else {}
-        version = _Version(base.number + 1, kept | {part: self._folder.size_of(part)}, base.last_loads | applied)
+        loads = {source: n for source, n in base.last_loads.items() if source.startswith(_STREAM) or not afresh}
+        version = Version(base.number + 1, sections, loads | ({load.source: load.number} if load else {}))
         self._folder.create_text(version.file_name, json.dumps(asdict(version)))
-        self._superseded.append([base.file_name, *replaced])
+        written_in_vain = [] if any(folder.startswith(part) for folder in sections.values()) else [part]
+        self._superseded.append([base.file_name, *written_in_vain, *_unneeded(base.sections.values(), sections.values())])
         while len(self._superseded) > KEPT_VERSIONS:
             for name in self._superseded.popleft():
                 self._folder.discard(name)
+        return True

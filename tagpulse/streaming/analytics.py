@@ -7,14 +7,14 @@ late it comes, nothing piles up in executor memory, and a stream can continue th
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.sources.messages import posts_in
 from tagpulse.sources.topic import Topic
-from tagpulse.store.results import COOCCURRENCE, HOURLY_STATS, TRENDING_WINDOWS, TRENDS, CountTable, ResultStore
-from tagpulse.store.table import Transform
+from tagpulse.store.results import COUNT_TABLES, CountTable, ResultStore
+from tagpulse.store.table import Load, Transform
 from tagpulse.streaming.runner import StreamJob, TableSink, run_jobs
 
 
@@ -27,6 +27,9 @@ class Cadences:
     hours: int = 60
     pairs: int = 15
 
+    def of(self, table: CountTable) -> int:
+        return astuple(self)[COUNT_TABLES.index(table)]
+
 
 DEFAULT_CADENCES = Cadences()
 
@@ -42,12 +45,7 @@ def counting_job(
 def analytics_jobs(
     store: ResultStore, cadences: Cadences = DEFAULT_CADENCES, to_posts: Transform = posts_in
 ) -> list[StreamJob]:
-    return [
-        counting_job(store, TRENDS, to_posts, cadences.trends),
-        counting_job(store, TRENDING_WINDOWS, to_posts, cadences.windows),
-        counting_job(store, HOURLY_STATS, to_posts, cadences.hours),
-        counting_job(store, COOCCURRENCE, to_posts, cadences.pairs),
-    ]
+    return [counting_job(store, table, to_posts, cadences.of(table)) for table in COUNT_TABLES]
 
 
 def run_analytics(
@@ -65,3 +63,12 @@ def run_analytics(
     store = ResultStore(spark, output)
     run_jobs(store, topic, analytics_jobs(store, cadences, to_posts), until_caught_up)
     return store
+
+
+def take_over(store: ResultStore, archive: DataFrame, topic: Topic, until_caught_up: bool = False) -> None:
+    """Backfill from ``archive``, then stream ``topic``, whose start offsets say where the archive ends.
+
+    The backfill is a named load, so a second run skips it and resumes the streams from their checkpoints.
+    """
+    store.backfill(archive, Load("archive before the streams"))
+    run_jobs(store, topic, analytics_jobs(store), until_caught_up)

@@ -9,6 +9,7 @@ from tagpulse.functions.clock import HOUR, period_number, shifted
 from tagpulse.operators.mentions import mentions
 from tagpulse.scratch import materialize, scratch_scope
 from tagpulse.sources.messages import posts_in
+from tagpulse.store.log import ResultLog
 from tagpulse.store.results import ResultStore
 from tagpulse.store.table import Load, ResultTable
 from tagpulse.streaming.runner import StreamJob, TableSink
@@ -48,8 +49,8 @@ def advance_entries(live: DataFrame, received_posts: DataFrame, ttl_seconds: int
     )
 
 
-def _tables(store: ResultStore) -> tuple[ResultTable, ResultTable]:
-    return store.open("live_entries", _ENTRY_SCHEMA), store.open("expired_entries", _ENTRY_SCHEMA)
+def _tables(store: ResultStore) -> tuple[ResultTable, ResultLog]:
+    return store.open("live_entries", _ENTRY_SCHEMA), store.log("expired_entries", _ENTRY_SCHEMA)
 
 
 def expiring_counts_job(store: ResultStore, ttl_seconds: int = HOUR) -> StreamJob:
@@ -64,7 +65,7 @@ def expiring_counts_job(store: ResultStore, ttl_seconds: int = HOUR) -> StreamJo
             newest = entries.agg(F.max("last_seen")).scalar()
             entries = entries.withColumn("expired", shifted("last_seen", ttl_seconds) <= newest)
             # The live table goes last: until it has changed, a retry arrives at the same entries.
-            expired.upsert(entries.where("expired"), load)
+            expired.append(entries.where("expired"), load)
             return live.replace(entries.where("NOT expired"), load)
 
     return StreamJob("expiring_counts", posts_in, TableSink(write))

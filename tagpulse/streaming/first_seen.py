@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import ascii_lower, only_tags
 from tagpulse.operators.mentions import mentions, posts_with_hash
+from tagpulse.scratch import materialize, scratch_scope
 from tagpulse.sources.messages import decode, posts_in
+from tagpulse.store.log import ResultLog
 from tagpulse.store.results import ResultStore
-from tagpulse.store.table import Load, ResultTable
+from tagpulse.store.table import Load
+from tagpulse.store.upserts import KeyedTable
 from tagpulse.streaming.runner import StreamJob, TableSink
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key, in the batch where it first appears, with ``aggregates`` over that batch.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, in the batch where it first appears.
 
     ``dropDuplicates`` would shuffle every copy of a hot key to one task and keep an arbitrary one.
     An aggregation merges the copies in each task first. ``current_timestamp()`` is fixed per batch,
@@ -25,7 +29,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
     seen = (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *aggregates)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
     return seen.where("is_new").drop("is_new")
 
@@ -43,18 +47,27 @@ def distinct_posts(messages: DataFrame) -> DataFrame:
     return first_arrivals(fingerprints, fingerprints.columns).drop("digest")
 
 
-def announcements(store: ResultStore) -> ResultTable:
-    return store.open("new_tags", "word STRING, first_received TIMESTAMP")
+def announcements(store: ResultStore) -> ResultLog:
+    return store.log("new_tags", "word STRING, first_received TIMESTAMP")
 
 
 def new_tags_job(store: ResultStore, known: DataFrame) -> StreamJob:
-    """Append an announcement for each tag that is not a ``word`` of ``known``, in any case, when it arrives."""
-    known_words = known.select(ascii_lower("word").alias("word"))
+    """Append an announcement for each tag that is not a ``word`` of ``known``, in any case, when it arrives.
 
-    def debuts(messages: DataFrame) -> DataFrame:
-        return first_arrivals(mentions(posts_in(messages)), ["word"], F.min("received_at").alias("first_received"))
-
-    def announce(batch: DataFrame, load: Load) -> bool:
-        return announcements(store).upsert(batch.join(known_words, "word", "left_anti"), load)
-
-    return StreamJob("new_tags", debuts, TableSink(announce))
+    ``known`` is read once, into a table that the announced tags then join. The stream has no state,
+    and a batch looks up only its own tags in that table.
+    """
+    seen = store.open("seen_tags", "word STRING", partial(KeyedTable, keys=("word",), combine=lambda rows: rows.distinct()))
+
+    def announce(posts: DataFrame, load: Load) -> bool:
+        if seen.includes(load):
+            return False
+        seen.replace(known.select(ascii_lower("word").alias("word")).distinct(), Load("known tags"))
+        with scratch_scope():
+            arrived = materialize(mentions(posts).groupBy("word").agg(F.min("received_at").alias("first_received")))
+            debuts = materialize(arrived.join(seen.read().join(arrived, "word", "left_semi"), "word", "left_anti"))
+            # The table goes last: until it has changed, a retry finds the same tags.
+            announcements(store).append(debuts, load)
+            return seen.upsert(debuts, load)
+
+    return StreamJob("new_tags", posts_in, TableSink(announce))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.files import Folder
 from tagpulse.scratch import scratch_path
 from tagpulse.sources.topic import Topic
 
@@ -22,7 +23,7 @@ _WORTHWHILE_FILE_ROWS = 4000
 def in_batches(spark: SparkSession, folder: Topic, batches: int = REPLAY_BATCHES) -> Topic:
     """A folder topic throttled so that the files now in it take at least ``batches`` batches."""
     files = min(max(len(folder.read(spark).inputFiles()) // batches, 1), MAX_BATCH_FILES)
-    return Topic(folder.format, {**folder.options, "maxFilesPerTrigger": str(files)})
+    return replace(folder, options={**folder.options, "maxFilesPerTrigger": str(files)})
 
 
 def rows_per_file(spark: SparkSession, rows: int, batches: int = REPLAY_BATCHES) -> int:
@@ -32,46 +33,50 @@ def rows_per_file(spark: SparkSession, rows: int, batches: int = REPLAY_BATCHES)
     return ceil(per_batch / files)
 
 
-def _append(messages: DataFrame, topic: Topic, file_rows: int) -> None:
-    messages.write.option("maxRecordsPerFile", file_rows).mode("append").parquet(topic.options["path"])
-
-
-def replay(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> Topic:
+def replay(
+    spark: SparkSession, path: str, batches: int = REPLAY_BATCHES, start_offsets: Mapping[int, int] | None = None
+) -> Topic:
     """The archived messages at ``path`` as a topic, for jobs that do not depend on arrival order.
 
-    An archive of many files is streamed where it lies. Only one of too few files is split up first.
+    An archive of many files is streamed where it lies. Of one with too few, the wanted messages are split up first.
     """
-    topic = Topic("parquet", {"path": path})
+    topic = Topic("parquet", {"path": path}, start_offsets or {})
     messages = topic.read(spark)
     if len(messages.inputFiles()) < batches:
         topic = Topic("parquet", {"path": scratch_path(spark, "topic")})
-        _append(messages, topic, rows_per_file(spark, messages.count(), batches))
+        file_rows = rows_per_file(spark, messages.count(), batches)
+        messages.write.option("maxRecordsPerFile", file_rows).parquet(topic.options["path"])
     return in_batches(spark, topic, batches)
 
 
 def deliveries(messages: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[Topic]:
     """Deliver messages to a new topic in slices of ``received_at``, oldest first, yielding it after each.
 
-    A job that catches up on every yield gets each slice as one batch, on any file system.
+    The payloads are read and written once, into hidden folders that are then released in turn. A job
+    that catches up on every yield gets each slice as one batch.
     """
-    spark, received, rows = messages.sparkSession, F.col("received_at"), messages.count()
-    topic = Topic("parquet", {"path": scratch_path(spark, "topic")})
+    spark, received, rows = messages.sparkSession, F.unix_micros("received_at"), messages.count()
     batches = max(batches, ceil(rows / MAX_BATCH_ROWS))
     fractions = [number / batches for number in range(1, batches + 1)]
-    ends = messages.agg(F.percentile_approx(F.unix_micros(received), fractions)).first()[0] or []
-    arrived = [received <= F.timestamp_micros(F.lit(end)) for end in ends[:-1]]
-    for earlier, by_now in pairwise([F.lit(False), *arrived, F.lit(True)]):
-        _append(messages.where(by_now & ~earlier), topic, rows_per_file(spark, rows, batches))
-        yield topic
+    ends = messages.agg(F.percentile_approx(received, fractions)).first()[0] or []
+    slice_no = F.size(F.filter(F.lit(ends[:-1]).cast("array<bigint>"), lambda end: end < received))
+
+    folder = Folder(spark, scratch_path(spark, "topic"))
+    staged = folder.reserve("_staged")
+    writer = messages.withColumn("slice", slice_no).write.partitionBy("slice")
+    writer.option("maxRecordsPerFile", rows_per_file(spark, rows, batches)).parquet(folder.path_of(staged))
+    for number in range(batches):
+        if folder.has(draft := f"{staged}/slice={number}"):
+            folder.publish(draft, f"slice-{number}")
+        yield Topic("parquet", {"path": folder.path, "recursiveFileLookup": "true"})
 
 
-def offsets_before(messages: DataFrame, moment: Column) -> DataFrame:
-    """``(partition_no, last_offset)``: the offsets that were the latest just before ``moment``."""
+def offsets_at(messages: DataFrame, moment: Column) -> dict[int, int]:
+    """Where a subscriber who joined at ``moment`` would start, in each partition with an earlier message."""
     earlier = messages.where(F.col("received_at") < moment)
-    return earlier.groupBy("partition_no").agg(F.max("msg_offset").alias("last_offset"))
+    return committed_offsets(earlier.withColumn("next_offset", F.col("msg_offset") + 1))
 
 
-def after_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
-    """A table or stream of messages from just after each partition's offset; other partitions whole."""
-    consumed = (messages.partition_no == offsets.partition_no) & (messages.msg_offset <= offsets.last_offset)
-    return messages.join(offsets, consumed, "left_anti")
+def committed_offsets(commits: DataFrame) -> dict[int, int]:
+    """Where to go on after a consumer with this log of ``(partition_no, next_offset)``. One entry per partition."""
+    return dict(commits.groupBy("partition_no").agg(F.max("next_offset")).collect())

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from tagpulse.store.results import ResultStore
 from tagpulse.store.table import Load, Transform
 
 _POLL_SECONDS = 1
+_EAGER = "100 milliseconds"
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class TableSink:
         # The query id lives in the checkpoint. A stream that is given a new checkpoint counts its
         # batches from 0 again, and must not be taken for a retry of the old one.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not self.write(batch, Load(f"stream-{query_id}", number)):
+        if not self.write(batch, Load.of_stream(query_id, number)):
             # Stateful operators commit their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
 
@@ -66,15 +67,19 @@ class StreamJob:
         return replace(self, sink=TableSink(write))
 
 
-def _start(store: ResultStore, topic: Topic, job: StreamJob, until_caught_up: bool) -> StreamingQuery:
-    trigger = {"availableNow": True} if until_caught_up else {"processingTime": f"{job.cadence_seconds} seconds"}
-    return (
+@contextmanager
+def _running(store: ResultStore, topic: Topic, job: StreamJob, **trigger: str | bool) -> Iterator[StreamingQuery]:
+    query = (
         job.sink.attach(job.transform(topic.stream(store.spark)).writeStream)
         .trigger(**trigger)
         .queryName(f"{job.name} in {store.path}")
         .option("checkpointLocation", f"{store.path}/checkpoints/{job.name}")
         .start()
     )
+    try:
+        yield query
+    finally:
+        query.stop()
 
 
 def run_jobs(store: ResultStore, topic: Topic, jobs: Sequence[StreamJob], until_caught_up: bool = False) -> None:
@@ -86,7 +91,17 @@ def run_jobs(store: ResultStore, topic: Topic, jobs: Sequence[StreamJob], until_
     with ExitStack() as stack:
         running = []
         for job in jobs:
-            running.append(_start(store, topic, job, until_caught_up))
-            stack.callback(running[-1].stop)
+            trigger = {"availableNow": True} if until_caught_up else {"processingTime": f"{job.cadence_seconds} seconds"}
+            running.append(stack.enter_context(_running(store, topic, job, **trigger)))
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+
+
+def run_through(store: ResultStore, deliveries: Iterator[Topic], jobs: Sequence[StreamJob]) -> None:
+    """Keep jobs running through all ``deliveries`` to one topic; the next is made when every job has caught up."""
+    with ExitStack() as stack:
+        running: list[StreamingQuery] = []
+        for topic in deliveries:
+            running = running or [stack.enter_context(_running(store, topic, job, processingTime=_EAGER)) for job in jobs]
+            for query in running:
+                query.processAllAvailable()

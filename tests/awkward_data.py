@@ -105,6 +105,9 @@ def _window(word: str, start: datetime, count: int) -> tuple:
 AWKWARD_ROWS = {
     dataset.POSTS: _POSTS + _POSTS[4:9],
     dataset.TOPIC_MESSAGES: [(number % 5, 900 + 3 * number, *arrival) for number, arrival in enumerate(_ARRIVALS)],
+    dataset.HANDOVER_MESSAGES: [(number % 3, 50 + 2 * number, *arrival) for number, arrival in enumerate(_ARRIVALS)],
+    # The archive ends on a message of partition 0, in a gap of partition 1, and never reached partition 2.
+    dataset.ARCHIVE_OFFSETS: [(0, 110, at()), (0, 62, at()), (1, 125, at(5))],
     dataset.CSV_RECORDS: [(1, number, record) for number, record in enumerate(_RECORDS)] + [(2, 0, _RECORDS[0])],
     dataset.SENTIMENT_LABELS: [
         (5, "positive"),

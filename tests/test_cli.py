@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tagpulse.cli import main
-from tagpulse.store.results import TAG_TOTALS, TRENDING_WINDOWS, TRENDS, ResultStore
+from tagpulse.sources.dataset import TOPIC_MESSAGES
+from tagpulse.store.results import RAW_TAG_TOTALS, TAG_TOTALS, TRENDING_WINDOWS, TRENDS, ResultStore
 from tagpulse.streaming.first_seen import announcements
 from tagpulse.streaming.landing import read_landed
-from tests.support import rows_of
+from tests.support import at, payload, rows_of, write_table
 
 POSTS_CSV = """user,text,timestamp
 ann,#Tea and #Jazz,2024-01-01 09:59:40
@@ -34,7 +35,7 @@ def test_publish_stream_and_export(spark, run, tmp_path):
 
 
 def test_side_jobs_run_together(spark, run, tmp_path):
-    jobs = "archive closed-windows late-data distinct-posts new-tags expiring heavy-hitters"
+    jobs = "archive closed-windows late-data distinct-posts new-tags expiring heavy-hitters raw-counts top-changes"
     for _ in range(2):
         run("publish --csv {dir}/posts.csv --format text --option path={dir}/topic")
 
@@ -43,11 +44,12 @@ def test_side_jobs_run_together(spark, run, tmp_path):
     store = ResultStore(spark, f"{tmp_path}/results")
     assert read_landed(store).posts.count() == 6
     assert rows_of(store.read(TAG_TOTALS), "word", "count") == [("#jazz", 1), ("#tea", 2)]
+    assert store.table(RAW_TAG_TOTALS).exists()
     assert rows_of(announcements(store).read(), "word") == [("#jazz",), ("#tea",)]
 
 
 def test_backfill_add_expire_and_compact(spark, run, tmp_path, capsys):
-    run("backfill --single-line --csv {dir}/posts.csv --results {dir}/results")
+    run("backfill --csv {dir}/posts.csv --results {dir}/results")
     for _ in range(2):
         run("add --csv {dir}/posts.csv --results {dir}/results --load week-2")
     run("expire --results {dir}/results --ttl-days 7")
@@ -60,6 +62,23 @@ def test_backfill_add_expire_and_compact(spark, run, tmp_path, capsys):
     assert rows_of(store.read(TRENDING_WINDOWS).where("word = '#jazz'"), "window_count") == [(2,)]
 
 
+def test_ingest_quarantines_broken_lines_and_answers_sql(run, tmp_path, capsys):
+    (tmp_path / "posts.csv").write_text('id,text,user,timestamp\n1,"cut off\n20,#tea,ann,\n22,#jazz,bo,\n')
+
+    run("ingest --csv {dir}/posts.csv --to {dir}/archive", "SELECT sum(id) FROM csv_posts")
+
+    printed = capsys.readouterr().out
+    assert "Accepted 2 records and quarantined 1 lines." in printed and "|42 " in printed
+
+
+def test_stream_with_retention_drops_idle_tags(spark, run, tmp_path):
+    write_table(tmp_path / "old.parquet", TOPIC_MESSAGES, [(0, n, at(hours=n), payload(f"#t{n}", at(hours=n))) for n in range(5)])
+
+    run("stream --format parquet --option path={dir}/*.parquet --results {dir}/results --keep-hours 2 --until-caught-up")
+
+    assert rows_of(ResultStore(spark, f"{tmp_path}/results").read(TRENDS), "word") == [("#t3",), ("#t4",)]
+
+
 @pytest.mark.parametrize("command", ["export --to {dir}/api", "expire", "compact"])
 def test_a_mistyped_results_folder_is_an_error(run, command):
     with pytest.raises(SystemExit, match="no result tables"):

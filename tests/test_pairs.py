@@ -9,9 +9,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tagpulse.operators.digests import pair_digest, pair_summary
 from tagpulse.operators.itemsets import frequent_tag_sets
 from tagpulse.operators.mentions import tagged_posts
-from tagpulse.operators.pairs import LEADS_PER_PIECE, pair_association, pair_counts, top_pairs_across
+from tagpulse.operators.pairs import LEADS_PER_PIECE, pair_association, pair_counts
 from tagpulse.operators.skew import HotKeys
 from tests.support import assert_same_rows, frame, pairs_in, posts_frame, rows_of, tags_in
 
@@ -62,14 +63,17 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, as_if_large):
 
 
 @pytest.mark.parametrize("k", [1, 3, 50])
-def test_top_pairs_across_tables_find_a_leader_that_leads_in_none(spark, k):
-    tables = [[("#steady", "#z", 7), *((f"#p{part}{n}", "#z", 20 - n) for n in range(12))] for part in range(3)]
-    totals = sum((Counter({a: count for a, _, count in rows}) for rows in tables), Counter())
+def test_top_pairs_from_a_digest_find_a_leader_that_leads_in_no_load(spark, k):
+    earlier = [("#steady", "#z", 14), *((f"#p{n}", "#z", 20 - n) for n in range(12))]
+    added = [(f"#q{n}", "#z", 20 - n, 1) for n in range(12)]
+    schema = "tag_a STRING, tag_b STRING, count BIGINT"
+    changes = frame(spark, f"{schema}, sign INT", [("#steady", "#z", 14, -1), ("#steady", "#z", 21, 1), *added])
+    totals = {row[0]: row[2] for row in (*earlier, *added)} | {"#steady": 21}
 
-    listed = top_pairs_across([frame(spark, "tag_a STRING, tag_b STRING, count BIGINT", rows) for rows in tables], k)
+    listed = pair_summary(pair_digest(frame(spark, schema, earlier)), changes, k)
 
     expected = sorted(totals.items(), key=lambda item: (-item[1], item[0]))[:k]
-    assert [(a, count) for _, a, _, count in rows_of(listed)] == expected
+    assert [row[1:] for row in rows_of(listed.where("certain"), "rank", "tag_a", "count")] == expected
 
 
 def test_frequent_sets_equal_brute_force_even_with_a_much_copied_long_post(spark, as_if_large):

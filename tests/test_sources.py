@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from tagpulse.sources.csv_posts import check_records, read_csv_files, record_fields
+from tagpulse.sources.csv_posts import check_records, record_fields
 from tagpulse.sources.dataset import CSV_RECORDS, TOPIC_MESSAGES
 from tagpulse.sources.messages import POST_FIELDS, POST_FIELDS_SCHEMA, decode, decode_fields, encode, posts_by_arrival
 from tagpulse.sources.topic import Topic
@@ -101,6 +101,14 @@ def test_kafka_records_map_to_messages(spark):
     assert rows_of(messages) == [(2, 40, MIDNIGHT, b"{}")]
 
 
+def test_start_offsets_go_to_kafka_as_an_option_and_are_refused_for_text():
+    options = Topic("kafka", {"subscribe": "posts"}, {0: 40, 1: -2}).source_options
+
+    assert json.loads(options["startingOffsets"]) == {"posts": {"0": 40, "1": -2}}
+    with pytest.raises(ValueError, match="no offsets"):
+        Topic("text", start_offsets={0: 1})
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_records_written_by_a_csv_writer_come_back_unchanged(spark, quoting):
     def record(fields: tuple) -> str:
@@ -131,13 +139,3 @@ def test_malformed_records_are_quarantined_with_their_raw_text(spark, tmp_path):
 
     assert rows_of(archive.posts) == [(1, 1, "ok", "ann", "#tea", MIDNIGHT), (1, 2, "no_time", None, "#tea", None)]
     assert rows_of(archive.quarantine) == [(1, 3, "short", "bad_field_count"), (1, 4, 'bo,"cut', "bad_quoting")]
-
-
-def test_csv_files_are_read_with_quotes_and_line_breaks(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('user,text,timestamp\nann,"#tea, ""hot""\nand \\ more",2024-01-01 00:00:00\n')
-    (tmp_path / "b.csv").write_text("user,text,timestamp\nbo,#jazz,later\n")
-
-    assert rows_of(read_csv_files(spark, str(tmp_path))) == [
-        ("ann", '#tea, "hot"\nand \\ more', "2024-01-01 00:00:00"),
-        ("bo", "#jazz", "later"),
-    ]

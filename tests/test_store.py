@@ -9,16 +9,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tagpulse.operators import digests
 from tagpulse.operators.upkeep import roll_up_windows, unexpired
-from tagpulse.store import results as results_module
-from tagpulse.store import table as table_module
+from tagpulse.parallel import map_concurrently
 from tagpulse.store.exports import export_json, stored_documents
 from tagpulse.store.results import (
-    COOCCURRENCE,
+    ANALYTICS_SUMMARY,
     COUNT_TABLES,
     HOURLY_STATS,
     PEAK_HOURS,
     TRENDING_WINDOWS,
+    TRENDS,
     VELOCITY_ALERTS,
     ResultStore,
 )
@@ -36,20 +37,63 @@ def exported(folder: Path) -> list[dict]:
     return [json.loads(line) for file in sorted(folder.glob("*.json")) for line in file.read_text().splitlines()]
 
 
-def test_loads_kept_in_several_parts_equal_one_backfill(spark, monkeypatch):
-    loads = [random_posts(1, 2000), random_posts(2, 200)]
+@pytest.mark.parametrize("shortlist", [1000, 10])
+def test_loads_on_top_of_a_backfill_equal_one_backfill(spark, monkeypatch, shortlist):
+    loads = [random_posts(1, 2000), random_posts(2, 200), random_posts(1, 2000)]
     stepwise, at_once = ResultStore.in_scratch(spark), ResultStore.in_scratch(spark)
-    at_once.backfill(posts_frame(spark, *loads[0], *loads[1]))
-    monkeypatch.setattr(table_module, "FOLD_BYTES", 0)
-    monkeypatch.setattr(results_module, "SHORT_HISTORY_BYTES", 0)
+    at_once.backfill(posts_frame(spark, *loads[0], *loads[1], *loads[2]))
+    monkeypatch.setattr(digests, "SHORTLIST", shortlist)
 
-    for number in (0, 1, 1):
-        for table in COUNT_TABLES:
+    def add_loads(table) -> None:
+        for number in (1, 1, 2):
             stepwise.add(table, posts_frame(spark, *loads[number]), Load(f"load {number}"))
 
-    assert len(stepwise.table(COOCCURRENCE).read_parts()) == 2
-    assert all(contents_of(at_once).values())
-    assert contents_of(stepwise) == contents_of(at_once)
+    stepwise.backfill(posts_frame(spark, *loads[0]))
+    map_concurrently(spark, add_loads, COUNT_TABLES)
+
+    expected = contents_of(at_once)
+    assert all(expected.values())
+    assert contents_of(stepwise) == expected
+
+
+def test_summaries_are_refreshed_without_reading_the_settled_rows(spark):
+    store = ResultStore.in_scratch(spark)
+    store.backfill(posts_frame(spark, *random_posts(4, 300)))
+
+    for spec in COUNT_TABLES:
+        store.add(spec, posts_frame(spark, ("#t10 #t11", at(3900))), Load("one post"))
+        digest, changes = (store.newest_windows(spec) or store.table(spec)).digest_and_changes()
+
+        assert {Path(file).parent.name for file in [*digest.inputFiles(), *changes.inputFiles()]} == {"digest", "changes"}
+        assert changes.count() <= 16
+
+
+def test_a_backfill_forgets_named_loads_but_not_stream_batches(spark):
+    store, week = ResultStore.in_scratch(spark), posts_frame(spark, "#tea")
+    store.add(TRENDS, week, Load("week-2"))
+    store.add(TRENDS, week, Load.of_stream("query", 0))
+
+    store.backfill(posts_frame(spark, "#jazz"))
+
+    assert store.add(TRENDS, week, Load("week-2"))
+    assert not store.add(TRENDS, week, Load.of_stream("query", 0))
+    assert rows_of(store.read(TRENDS), "word", "count") == [("#jazz", 1), ("#tea", 1)]
+    assert rows_of(store.read(ANALYTICS_SUMMARY), "total_mentions") == [(2,)]
+
+
+def test_a_retraction_equals_a_backfill_without_the_account_and_applies_once(spark, monkeypatch):
+    monkeypatch.setattr(digests, "SHORTLIST", 10)
+    flood = [(" ".join(f"#t{number}" for number in range(8, 24)), at(5000)), ("#only #flood", None)] * 30
+    others = posts_frame(spark, *random_posts(5, 400), ("#flood", None)).withColumn("author", F.expr("nullif(author, 'author1')"))
+    posts = others.union(posts_frame(spark, *flood, *random_posts(6, 99)).withColumn("author", F.lit("bot")))
+    store, without = ResultStore.in_scratch(spark), ResultStore.in_scratch(spark)
+    store.backfill(posts)
+    without.backfill(others)
+
+    for _ in range(2):
+        store.retract_account(posts, "bot")
+
+    assert contents_of(store) == contents_of(without)
 
 
 def test_a_backfill_replaces_earlier_contents(spark):

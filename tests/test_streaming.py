@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tagpulse.plans.streams import stream_top_ten_changes
 from tagpulse.sources.dataset import TOPIC_MESSAGES
 from tagpulse.sources.messages import posts_in
 from tagpulse.sources.topic import Topic
 from tagpulse.store.results import COUNT_TABLES, TAG_TOTALS, TRENDS, ResultStore
-from tagpulse.streaming.analytics import Cadences, analytics_jobs, counting_job, run_analytics
+from tagpulse.streaming.analytics import Cadences, analytics_jobs, counting_job, run_analytics, take_over
 from tagpulse.streaming.expiring import expiring_counts_job, read_entries
 from tagpulse.streaming.first_seen import announcements, distinct_posts, new_tags_job
 from tagpulse.streaming.landing import landing_job, read_landed
 from tagpulse.streaming.lateness import closed_windows_job, read_closed_windows
-from tagpulse.streaming.replay import deliveries, replay
-from tagpulse.streaming.runner import StreamJob, TableSink, run_jobs
-from tests.support import at, contents_of, frame, payload, posts_frame, rows_of, write_table
+from tagpulse.streaming.replay import deliveries, offsets_at, replay
+from tagpulse.streaming.retention import retention_jobs
+from tagpulse.streaming.runner import StreamJob, TableSink, run_jobs, run_through
+from tagpulse.streaming.top_changes import TopChanges
+from tests.support import at, contents_of, frame, payload, posts_frame, rows_of, tags_in, write_table
 
 
 class Feed:
@@ -234,3 +241,116 @@ def test_deliveries_follow_the_arrival_order(spark, feed):
     in_order = [(at(seconds),) for seconds in range(90)]
     assert 0 < len(arrived[0]) < len(arrived[1]) < len(arrived[2]) == 90
     assert all(so_far == in_order[: len(so_far)] for so_far in arrived)
+
+
+def test_deliveries_read_each_payload_once(spark, feed):
+    feed.send(*(prompt("#tea", seconds) for seconds in range(90)))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(body):
+        reads.add(1)
+        return body
+
+    messages = feed.topic.read(spark).withColumn("payload", F.udf(counted, "binary")("payload"))
+
+    assert len(list(deliveries(messages, batches=6))) == 6
+    assert reads.value == 90
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_only_messages_from_the_start_offsets_enter_the_stream(spark, feed, files):
+    # Partition 0 has a gap at its start offset, 1 has no earlier message, and 2 has no later one.
+    places = [(0, 5, 1), (0, 7, 2), (0, 11, 10), (0, 12, 11), (1, 3, 10), (2, 8, 9.999)]
+    for number in range(files):
+        rows = [(partition, offset, at(seconds), b"") for partition, offset, seconds in places[number::files]]
+        write_table(feed.folder / f"{number}.parquet", TOPIC_MESSAGES, rows)
+    offsets, entered = offsets_at(feed.topic.read(spark), F.lit(at(10))), []
+
+    def record(batch, _) -> bool:
+        entered.extend(rows_of(batch, "partition_no", "msg_offset"))
+        return True
+
+    topic = replay(spark, str(feed.folder), start_offsets=offsets)
+    run_jobs(feed.store, topic, [StreamJob("entered", lambda rows: rows, TableSink(record))], until_caught_up=True)
+
+    assert offsets == {0: 8, 2: 9}
+    assert sorted(entered) == [(0, 11), (0, 12), (1, 3)]
+
+
+def test_a_handover_equals_one_full_run_and_can_be_run_again(spark, feed):
+    feed.send(prompt("#tea #jazz", 5), prompt("#tea", 70), prompt("#tea #jazz #rain", 20), prompt("#rain", 200))
+    archive = posts_in(feed.topic.read(spark).where("msg_offset < 2"))
+
+    for _ in range(2):
+        take_over(ResultStore(spark, feed.store.path), archive, replace(feed.topic, start_offsets={0: 2}), True)
+
+    whole = ResultStore.in_scratch(spark)
+    whole.backfill(posts_in(feed.topic.read(spark)))
+    assert contents_of(feed.store) == contents_of(whole)
+
+
+def test_old_rows_leave_while_the_streams_keep_running(spark, feed):
+    seen = []
+
+    def arrivals():
+        for batch in (
+            [prompt("#old #gone", 10), prompt("#tea #jazz", 100), prompt("#back", 100)],
+            [prompt("#tea #jazz", 7299.999), prompt("#back", 7300), (at(7300), payload("#late", at(40)))],
+            [prompt("#tea", 7400), (at(7300 + 7200), b"{cut")],
+        ):
+            feed.send(*batch)
+            yield feed.topic
+            seen.append(({query.runId for query in spark.streams.active}, contents_of(feed.store)))
+
+    jobs = [job.with_retry_drill(batch_number=1) for job in retention_jobs(feed.store, ttl_seconds=7200)]
+    run_through(feed.store, arrivals(), jobs)
+
+    (runs, first), (_, second), (last_runs, third) = seen
+    assert len(runs) == 4 and runs == last_runs
+    assert len(first["trends"]) == 5
+    assert [row[:2] for row in second["trends"]] == [("#back", 1), ("#jazz", 2), ("#late", 1), ("#tea", 2)]
+    assert second["cooccurrence_summary"] == [(1, "#jazz", "#tea", 2)]
+    assert second["peak_hours"][0][2][:3] == [1, 0, 3]
+    assert [row[1:] for row in second["trending_windows"] if row[0] in ("#late", "#tea")] == [
+        *[(at(), at(3600), 1)] * 2,
+        (at(7260), at(7320), 1),
+        (at(7290), at(7350), 1),
+    ]
+    assert [row[:2] for row in third["trends"]] == [("#tea", 3)]
+    assert third["analytics_summary"][0][:2] == (3, 1)
+    assert third["cooccurrence"] == third["cooccurrence_summary"] == third["velocity_alerts"] == []
+    assert ("#tea", at(7200), at(10_800), 2) in third["trending_windows"]
+
+
+def plain_top_changes(posts: list[tuple], k: int) -> list[tuple]:
+    counts, board, log = Counter(), {}, []
+    for tick, arrived in groupby(sorted(posts, key=lambda post: post[0]), lambda post: (post[0] - at()).total_seconds() // 5):
+        counts.update(tag for _, text in arrived for tag in tags_in(text))
+        floor = min((count for count, _ in board.values()), default=0) if len(board) == k else 0
+        leaders = sorted((-count, word) for word, count in counts.items() if count >= floor)[:k]
+        before, board = board, {word: (-negated, rank) for rank, (negated, word) in enumerate(leaders, 1)}
+        for word in sorted(before.keys() | board.keys()):
+            if before.get(word) != board.get(word):
+                ranks = (side.get(word, (0, None))[1] for side in (board, before))
+                log.append((at(5 * tick + 5), word, counts[word], *ranks))
+    return log
+
+
+def test_top_changes_do_not_depend_on_batches_that_end_within_a_tick(spark, feed):
+    draw, changes = random.Random(3), TopChanges(feed.store, k=3)
+    times = sorted(draw.choice([0, 3590, 9000]) + draw.randint(0, 40) / 2 for _ in range(90))
+    messages = [prompt(" ".join(f"#t{draw.randint(0, 7)}" for _ in range(draw.randint(0, 3))), time) for time in times]
+
+    for start, stop in ((0, 31), (31, 32), (32, 90)):
+        feed.consume(changes.job().with_retry_drill(batch_number=2), *messages[start:stop])
+    for _ in range(2):
+        changes.finish()
+
+    posts = rows_of(posts_in(feed.topic.read(spark)), "received_at", "text")
+    assert rows_of(changes.log.read()) == plain_top_changes(posts, 3)
+
+
+def test_top_ten_changes_of_the_sample_topic(spark, sample_dir):
+    posts = rows_of(posts_in(TOPIC_MESSAGES.read(spark, sample_dir)), "received_at", "text")
+
+    assert rows_of(stream_top_ten_changes(spark, sample_dir)) == plain_top_changes(posts, 10)

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +15,11 @@ from tagpulse.operators.counters import Counters
 from tagpulse.operators.upkeep import merge_replace
 from tagpulse.scratch import materialize, scratch_scope, shared_folder
 from tagpulse.store import table as table_module
-from tagpulse.store.table import ConcurrentWriteError, Load, ResultTable
-from tests.support import frame, rows_of
+from tagpulse.store import upserts
+from tagpulse.store.log import ResultLog
+from tagpulse.store.table import ConcurrentWriteError, Load
+from tagpulse.store.upserts import HourlyTable, KeyedTable
+from tests.support import at, frame, rows_of
 
 SCHEMA = "word STRING, count BIGINT"
 COUNTERS = Counters(keys=("word",), sums=("count",))
@@ -28,7 +32,7 @@ def counts(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: ResultTable(spark, str(tmp_path), SCHEMA, COUNTERS.total)
+    return lambda: KeyedTable(spark, str(tmp_path), SCHEMA, COUNTERS.keys, COUNTERS.total)
 
 
 def test_a_table_is_empty_with_its_schema_before_the_first_write(open_table):
@@ -93,20 +97,59 @@ def test_an_overtaken_writer_fails_and_changes_nothing(open_table, counts):
     assert rows_of(open_table().read()) == [("winner", 1)]
 
 
-def test_small_batches_leave_a_large_part_alone_and_stay_few(spark, open_table, counts, monkeypatch):
-    monkeypatch.setattr(table_module, "FOLD_BYTES", 0)
+def test_a_batch_writes_only_the_keys_touched_since_the_table_was_settled(spark, open_table, counts, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "SETTLE_EVERY", 5)
     table = open_table()
     table.replace(spark.range(20_000).selectExpr("'w' || id AS word", "1 AS count"))
-    large = table.read().inputFiles()
+    written = []
 
-    for number in range(9):
+    for number in range(6):
+        before = set(tmp_path.rglob("*.parquet"))
         table.upsert(counts(w0=1, **{f"new{number}": 1}), Load("stream", number))
+        written.append(sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before))
 
-    parts = table.read_parts()
-    assert parts[0].inputFiles() == large
-    assert 2 <= len(parts) <= 5
-    assert rows_of(table.read().where("count > 1")) == [("w0", 10)]
-    assert table.read().count() == 20_009
+    assert written == [3, 4, 5, 6 + 20_004, 3, 4]
+    assert rows_of(table.read().where("count > 1")) == [("w0", 7)]
+    assert table.read().count() == 20_006
+
+
+def test_an_update_can_delete_settled_and_recent_rows(open_table, counts):
+    table = open_table()
+    table.replace(counts(a=1, b=5, c=1, d=9))
+    table.upsert(counts(c=1, e=1), Load("first"))
+
+    table.update(counts(a=0), lambda rows: rows.where("count BETWEEN 2 AND 8"), Load("second"), also=F.expr("count = 9"))
+    table.upsert(counts(a=3), Load("third"))
+
+    assert rows_of(table.read()) == [("a", 3), ("b", 5), ("c", 2)]
+
+
+def test_an_hourly_table_rewrites_the_touched_hours_and_holds_one_row_per_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "KEPT_VERSIONS", 0)
+    schema = "time TIMESTAMP, count BIGINT"
+    table = HourlyTable(spark, str(tmp_path), schema, "time", Counters(("time",), ("count",)).total)
+    table.upsert(frame(spark, schema, [(at(hours=hour), 1) for hour in (-500_000, 0, 0.5, 1)]), Load("first"))
+    before = set(table.read().inputFiles())
+
+    table.upsert(frame(spark, schema, [(at(), 2), (at(), 3)]), Load("second"))
+    table.upsert(frame(spark, schema, []), Load("nothing"))
+
+    assert len(before & set(table.read().inputFiles())) == 2
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 4
+    assert rows_of(table.read()) == [(at(hours=-500_000), 1), (at(), 6), (at(hours=0.5), 1), (at(hours=1), 1)]
+
+
+def test_a_log_takes_each_load_once_and_hides_failed_ones(spark, counts, tmp_path):
+    log = ResultLog(spark, str(tmp_path / "log"), SCHEMA)
+    assert rows_of(log.read()) == []
+
+    assert log.append(counts(a=1), Load("stream", 0))
+    assert not log.append(counts(a=9), Load("stream", 0))
+    with pytest.raises(Exception, match="disk on fire"):
+        log.append(counts(b=1).withColumn("count", F.raise_error("disk on fire")), Load("stream", 1))
+    assert log.append(counts(a=2), Load("stream", 1))
+
+    assert rows_of(log.read()) == [("a", 1), ("a", 2)]
 
 
 def test_only_a_writers_own_old_versions_are_removed(open_table, counts, tmp_path, monkeypatch):
@@ -125,7 +168,6 @@ def test_only_a_writers_own_old_versions_are_removed(open_table, counts, tmp_pat
 
 def test_stale_paths_spare_old_parts_that_are_still_in_use(open_table, counts, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "KEPT_VERSIONS", 0)
-    monkeypatch.setattr(table_module, "FOLD_BYTES", 0)
     open_table().replace(counts(a=1))
     (superseded,) = tmp_path.glob("part-*")
     open_table().replace(counts(b=1))

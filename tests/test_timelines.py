@@ -6,7 +6,6 @@ import random
 from math import ceil
 
 import pytest
-from pyspark.sql import functions as F
 
 from tagpulse.operators.hours import hourly_tag_counts, peak_hours
 from tagpulse.operators.momentum import bursts, clock_hour_counts, decayed_scores, leader_streaks
@@ -14,7 +13,7 @@ from tagpulse.operators.topic_health import delivery_latency, throughput
 from tagpulse.operators.velocity import (
     Sliding,
     latest_rising,
-    latest_rising_since,
+    latest_rising_in,
     velocity,
     velocity_against_second_latest,
     window_counts,
@@ -56,14 +55,14 @@ def test_rising_list_sums_partial_counts(posts):
 
 
 @pytest.mark.parametrize("k", [1, 3, 40])
-@pytest.mark.parametrize("since", [0, 480, 510, 540])
-def test_rising_list_is_the_same_however_little_counts_as_recent(spark, since, k):
+@pytest.mark.parametrize("newest", [0, 600, 630, 9000])
+def test_rising_list_is_the_same_when_only_the_windows_own_tags_are_counted(spark, newest, k):
     draw = random.Random(13)
     steady = [(f"#t{int(draw.paretovariate(0.4))}", at(draw.randrange(600))) for _ in range(400)]
     comeback = [("#comeback #faded #faded #faded", at(0)), ("#comeback " * 9 + "#faded #faded #debut #debut", at(550))]
-    windows = window_counts(posts_frame(spark, *steady, *comeback))
+    posts = posts_frame(spark, *steady, *comeback, ("#newest", at(newest)), ("no tag", at(99_999)))
 
-    assert rows_of(latest_rising_since(windows, F.lit(at(since)), k)) == rows_of(latest_rising(windows, k))
+    assert rows_of(latest_rising_in(posts, k)) == rows_of(latest_rising(window_counts(posts), k))
 
 
 def test_no_window_is_finished_until_a_mention_reaches_its_end(spark):
