@@ -18,9 +18,9 @@ from tagpulse.scratch import materialize
 HUB_DISCOUNT = 0.25
 # Merging stops after a level that adds less modularity than this.
 MIN_MERGE_GAIN = 0.005
-# Tags are moved while all their gains together promise more than this, in at most so many sweeps.
+# Tags are moved while all their gains together promise more than this. Needing more sweeps is an error.
 MIN_MOVE_GAIN = 0.02
-MAX_SWEEPS = 20
+MAX_SWEEPS = 500
 
 
 def _best_partners(graph: TagGraph, level: int) -> DataFrame:
@@ -106,8 +106,11 @@ def communities(graph: TagGraph) -> DataFrame:
         moves = materialize(_best_moves(graph, groups))
         if _modularity_gain(graph, moves) < MIN_MOVE_GAIN:
             break
-        # Only half of the tags move at a time, or two neighbours could swap places forever.
-        groups = moves.selectExpr("word", f"if(xxhash64({sweep}, word) > 0, target, group) AS group")
+        # Only half of the tags move at a time, and later ever fewer, or neighbours could swap places forever.
+        has_turn = f"shiftrightunsigned(xxhash64({sweep}, word), 56) < {256 // (2 + sweep // 20)}"
+        groups = moves.selectExpr("word", f"if({has_turn}, target, group) AS group")
+    else:
+        raise RuntimeError(f"The communities have not settled after {MAX_SWEEPS} sweeps.")
     if groups is not merged:
         groups = _connected_parts(graph, groups)
     return name_groups(groups).join(graph.nodes, "word").selectExpr("word", "strength", "name AS community")

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import plain_words, tag_set
 from tagpulse.learning.holdout import with_held_out
 from tagpulse.operators.mentions import posts_with_hash
+from tagpulse.operators.skew import HotKeys
 from tagpulse.scratch import materialize
 
 SENTIMENTS = ("negative", "neutral", "positive")
-# The model holds three weights for each of at most this many words.
-VOCABULARY_SIZE = 1 << 18
 _SMOOTHING = 5.0
+# Weights are whole millionths, so that equal texts get equal sums in any order of addition.
+_UNITS = 1_000_000
 
 
 def majority_labels(ratings: DataFrame) -> DataFrame:
@@ -28,37 +27,60 @@ def majority_labels(ratings: DataFrame) -> DataFrame:
     return valid.groupBy("post_id").agg(winner.alias("label")).where("label IS NOT NULL")
 
 
-def _with_words(posts: DataFrame) -> DataFrame:
-    # The empty word stands in every text, so that there is a vocabulary even if no text has words.
-    return posts.withColumn("words", F.array_append(plain_words("text"), ""))
-
-
 @dataclass(frozen=True)
 class SentimentModel:
-    """Naive Bayes on which words a text holds. It answers with one of the ``classes`` it has seen."""
+    """Naive Bayes on which words a text holds. It answers with one of the sentiments that have a prior.
+
+    ``weights`` is a table with a row per ``term`` and a column per sentiment, so no word is ever left out.
+    """
 
-    classes: tuple[str, ...]
-    stages: PipelineModel | None = None
+    priors: dict[str, int]
+    weights: DataFrame
+    common_terms: HotKeys
 
     @classmethod
     def fit(cls, posts: DataFrame, labels: DataFrame) -> SentimentModel:
         """Learn from the posts that have a label, each once however often its row is repeated."""
-        texts = posts.where("text IS NOT NULL").groupBy("post_id").agg(F.any_value("text").alias("text"))
-        examples = materialize(_with_words(texts.join(labels, "post_id")).select("words", "label"))
-        classes = tuple(sorted(row.label for row in examples.select("label").distinct().collect()))
-        if len(classes) < 2:
-            return cls(classes or ("neutral",))
-        vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-        numbered = examples.withColumn("class_no", F.array_position(F.lit(list(classes)), F.col("label")) - 1.0)
-        classifier = NaiveBayes(labelCol="class_no", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
-        return cls(classes, Pipeline(stages=[vectorizer, classifier]).fit(numbered))
-
-    def classify(self, posts: DataFrame) -> DataFrame:
-        """Add ``predicted`` to the posts that have a text."""
-        posts = posts.where("text IS NOT NULL")
-        scored = self.stages.transform(_with_words(posts)) if self.stages else posts.withColumn("prediction", F.lit(0))
-        predicted = F.lit(list(self.classes))[F.col("prediction").cast("int")]
-        return scored.select(*posts.columns, predicted.alias("predicted"))
+        examples = materialize(labelled_words(posts, labels))
+        sizes = examples.groupBy("label").agg(F.count("*"), F.sum(F.size("terms"))).collect() or [("neutral", 1, 0)]
+        labelled = sum(count for _, count, _ in sizes)
+        counts = materialize(
+            examples.select("label", F.explode("terms").alias("term"))
+            .groupBy("term")
+            .agg(F.count("*").alias("uses"), *(F.expr(f"count_if(label = '{name}') AS {name}") for name, _, _ in sizes))
+        )
+        unseen = _SMOOTHING * counts.count()
+        weights = (
+            f"bigint({_UNITS} * ln(({name} + {_SMOOTHING}) / {words + unseen}D)) AS {name}" for name, _, words in sizes
+        )
+        expected_uses = counts.withColumn("uses", F.col("uses") * (posts.count() / labelled))
+        return cls(
+            {name: round(_UNITS * math.log(count / labelled)) for name, count, _ in sizes},
+            counts.selectExpr("term", *weights),
+            HotKeys.among(expected_uses, "term", "uses"),
+        )
+
+    def classify(self, posts: DataFrame, *carried: str) -> DataFrame:
+        """``(post_id, *carried, predicted)`` for each distinct post that has a text.
+
+        Every row adds the prior along with its first word, so a repeated row scales all scores alike.
+        """
+        uses = posts.where("text IS NOT NULL").select(
+            "post_id", *carried, F.posexplode_outer(plain_words("text")).alias("place", "term")
+        )
+        scores = (
+            F.expr(f"sum(coalesce({name}, 0) + if(place > 0, 0, {prior})) AS {name}") for name, prior in self.priors.items()
+        )
+        ranked = ", ".join(f"struct({name} AS score, '{name}' AS name)" for name in self.priors)
+        weighed = self.common_terms.join(uses, self.weights, "term", salt="post_id", how="left")
+        scored = weighed.groupBy("post_id", *carried).agg(*scores)
+        return scored.selectExpr("post_id", *carried, f"array_max(array({ranked})).name AS predicted")
+
+
+def labelled_words(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(label, terms)`` per distinct labelled post. Labels are joined first, so only their texts are compared."""
+    labelled = posts.where("text IS NOT NULL").join(labels, "post_id").select("post_id", "text", "label")
+    return labelled.distinct().select("label", plain_words("text").alias("terms"))
 
 
 def post_sentiment(posts: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -66,16 +88,14 @@ def post_sentiment(posts: DataFrame, ratings: DataFrame) -> DataFrame:
     labels = materialize(majority_labels(ratings))
     posts = with_held_out(posts)
     model = SentimentModel.fit(posts.where("NOT held_out"), labels)
-    # Classifying comes before dropping repeated rows, so that verdicts are shuffled and not texts.
-    verdicts = model.classify(posts).select("post_id", "held_out", "predicted").distinct()
+    verdicts = model.classify(posts, "held_out")
     return verdicts.join(labels, "post_id", "left").select("post_id", "label", "held_out", "predicted")
 
 
 def tag_sentiment(posts: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per tag: its distinct posts by predicted sentiment, and the net mood of predictions and of labels."""
     labels = materialize(majority_labels(ratings))
-    classified = SentimentModel.fit(posts, labels).classify(posts_with_hash(posts))
-    verdicts = classified.select("post_id", tag_set("text").alias("tags"), "predicted").distinct()
+    verdicts = SentimentModel.fit(posts, labels).classify(posts_with_hash(posts).withColumn("tags", tag_set("text")), "tags")
     return (
         verdicts.join(labels, "post_id", "left")
         .select(F.explode("tags").alias("word"), "predicted", "label")

@@ -10,10 +10,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tagpulse.learning import topics
 from tagpulse.learning.forecast import forecast_next_hour, predict_entries
 from tagpulse.learning.neighbours import nearest_vectors
 from tagpulse.learning.rhythms import rhythm_clusters
-from tagpulse.learning.sentiment import SENTIMENTS, majority_labels, post_sentiment
+from tagpulse.learning.sentiment import SENTIMENTS, SentimentModel, majority_labels, post_sentiment
 from tagpulse.learning.suggestions import suggest_for_last_day
 from tagpulse.learning.tag_vectors import similar_tags
 from tagpulse.learning.topics import topic_timeline
@@ -151,6 +152,16 @@ def test_held_out_labels_do_not_reach_the_sentiment_model(spark):
     assert set(rows_of(post_sentiment(posts, ratings).where("held_out"), "predicted")) == {("positive",)}
 
 
+def test_a_word_behind_300_000_commoner_ones_still_decides(spark):
+    fillers = [" ".join(f"w{number}" for number in range(start, start + 3000)) for start in range(0, 300_000, 3000)]
+    posts = posts_frame(spark, *fillers, "rarely", *fillers, "seldom", "rarely w1", "seldom w1")
+    labels = frame(spark, "post_id BIGINT, label STRING", enumerate(["positive"] * 101 + ["negative"] * 101))
+
+    predicted = SentimentModel.fit(posts, labels).classify(posts.where("post_id >= 202"))
+
+    assert rows_of(predicted) == [(202, "positive"), (203, "negative")]
+
+
 def test_tag_sentiment_follows_the_labels(spark, sample_dir, distinct):
     holdings = distinct.assign(word=distinct.tags.map(set)).explode("word")
     moods = holdings.label.map({"negative": -1, "neutral": 0, "positive": 1}).groupby(holdings.word)
@@ -244,6 +255,24 @@ def test_neighbour_search_recalls_brute_force_with_a_third_of_vectors_equal(spar
     assert (found.similarity >= np.sort(cosines)[found.word, -5] - 1e-4).mean() >= 0.95
 
 
+def test_refinement_makes_up_for_blocks_that_hold_few_true_neighbours(spark):
+    points = np.random.default_rng(13).standard_normal((3000, 12))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    fifth = np.sort(points @ points.T)[:, -6]
+    packed = [(str(number), point.astype(np.float32).tobytes()) for number, point in enumerate(points)]
+
+    found = table(nearest_vectors(frame(spark, "word STRING, vector BINARY", packed), k=5, orderings=2, block_size=16))
+
+    assert (found.similarity >= fifth[found.word.astype(int)] - 1e-4).sum() >= 0.98 * 5 * len(points)
+
+
+def test_topics_that_have_not_settled_are_an_error(themed_posts, monkeypatch):
+    monkeypatch.setattr(topics, "MAX_ITERATIONS", 1)
+
+    with pytest.raises(RuntimeError, match="not settled"):
+        topic_timeline(themed_posts, max_topics=2)
+
+
 def test_topics_recover_the_themes_and_count_every_post_once(themed_posts):
     timeline = topic_timeline(themed_posts.union(themed_posts), max_topics=5, listed=6)
 

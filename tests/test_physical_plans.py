@@ -6,7 +6,13 @@ import re
 
 import pytest
 
+from tagpulse.learning.sentiment import labelled_words
+from tagpulse.learning.tag_vectors import with_shared_posts
+from tagpulse.operators.mentions import tagged_posts
+from tagpulse.operators.velocity import latest_rising_in
 from tagpulse.plans.catalog import named_queries
+from tagpulse.sources.dataset import POSTS
+from tests.support import frame
 
 # The most shuffles that each query may take.
 SHUFFLES = {
@@ -62,3 +68,19 @@ def test_lists_per_group_are_trimmed_before_the_shuffle(spark, sample_dir, capsy
     named_queries()[name](spark, sample_dir).explain()
 
     assert re.search(r"WindowGroupLimit .*, Partial", capsys.readouterr().out)
+
+
+def test_narrowing_joins_come_before_the_aggregates_they_save(spark, sample_dir):
+    posts = POSTS.read(spark, sample_dir)
+    labels = frame(spark, "post_id BIGINT, label STRING", [(1, "neutral")])
+    nearest = frame(spark, "word STRING, similar STRING", [("#ai", "#spark")])
+    narrowed = {
+        "post_id": labelled_words(posts, labels),
+        "word": latest_rising_in(posts),
+        "tag_a": with_shared_posts(nearest, tagged_posts(posts)),
+    }
+
+    for key, result in narrowed.items():
+        # A plan is printed from its result down to its sources.
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert -1 < plan.rfind(f"Aggregate [{key}#") < plan.rfind("Join ")
