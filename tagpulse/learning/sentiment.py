@@ -69,7 +69,8 @@ class SentimentModel:
             "post_id", *carried, F.posexplode_outer(plain_words("text")).alias("place", "term")
         )
         scores = (
-            F.expr(f"sum(coalesce({name}, 0) + if(place > 0, 0, {prior})) AS {name}") for name, prior in self.priors.items()
+            F.expr(f"sum(coalesce({name}, 0) + if(place > 0, 0, {prior})) AS {name}")
+            for name, prior in self.priors.items()
         )
         ranked = ", ".join(f"struct({name} AS score, '{name}' AS name)" for name in self.priors)
         weighed = self.common_terms.join(uses, self.weights, "term", salt="post_id", how="left")
@@ -95,7 +96,9 @@ def post_sentiment(posts: DataFrame, ratings: DataFrame) -> DataFrame:
 def tag_sentiment(posts: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per tag: its distinct posts by predicted sentiment, and the net mood of predictions and of labels."""
     labels = materialize(majority_labels(ratings))
-    verdicts = SentimentModel.fit(posts, labels).classify(posts_with_hash(posts).withColumn("tags", tag_set("text")), "tags")
+    verdicts = SentimentModel.fit(posts, labels).classify(
+        posts_with_hash(posts).withColumn("tags", tag_set("text")), "tags"
+    )
     return (
         verdicts.join(labels, "post_id", "left")
         .select(F.explode("tags").alias("word"), "predicted", "label")

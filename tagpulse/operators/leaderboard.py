@@ -27,8 +27,10 @@ def _replay(step: str, k: int) -> str:
     """SQL that takes the board ``opening`` through ``steps``, giving rows of ``(step, before, after)``."""
     before = "element_at(boards, -1).after"
     others = f"filter({before}, entry -> NOT array_contains(next.best.word, entry.word))"
-    start = f"CAST(array(struct(0L, opening, opening)) AS ARRAY<STRUCT<{step}: BIGINT, before: {_BOARD}, after: {_BOARD}>>)"
-    following = f"struct(next.{step}, {before} AS before, slice(sort_array(concat(next.best, {others})), 1, {k}) AS after)"
+    after = f"slice(sort_array(concat(next.best, {others})), 1, {k})"
+    shape = f"STRUCT<{step}: BIGINT, before: {_BOARD}, after: {_BOARD}>"
+    start = f"CAST(array(struct(0L, opening, opening)) AS ARRAY<{shape}>)"
+    following = f"struct(next.{step}, {before} AS before, {after} AS after)"
     boards = f"aggregate(steps, {start}, (boards, next) -> concat(boards, array({following})))"
     return f"inline(slice({boards}, 2, size(steps)))"
 

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, millis_between, period_number, period_start
+from tagpulse.functions.clock import (
+    HOUR,
+    MICROS_PER_SECOND,
+    micros_between,
+    millis_between,
+    period_number,
+    period_start,
+)
 from tagpulse.operators.mentions import mentions
 from tagpulse.scratch import materialize
 

@@ -16,7 +16,9 @@ from tagpulse.scratch import materialize
 from tagpulse.sources.csv_posts import field_count, split_fields
 from tagpulse.sources.messages import POST_FIELDS
 
-RECORDS_SCHEMA = "file STRING, line_no BIGINT, header ARRAY<STRING>, fields ARRAY<STRING>, raw_line STRING, status STRING"
+RECORDS_SCHEMA = (
+    "file STRING, line_no BIGINT, header ARRAY<STRING>, fields ARRAY<STRING>, raw_line STRING, status STRING"
+)
 MAX_COLUMNS = 10_000
 
 
@@ -34,7 +36,9 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
     )
     lines = materialize(lines)
-    splits = lines.groupBy("file", "split").agg(F.min("place").alias("place"), F.count("*").alias("lines"), F.sum("odd").alias("odds"))
+    splits = lines.groupBy("file", "split").agg(
+        F.min("place").alias("place"), F.count("*").alias("lines"), F.sum("odd").alias("odds")
+    )
     first_line = _without_line_end("line")
     in_file = Window.partitionBy("file").orderBy("split")
     splits = materialize(
@@ -91,7 +95,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ``user``, ``text`` or ``timestamp`` is an error.
     """
     lines = _numbered_lines(spark, path)
-    members = _multiline_records(lines).selectExpr("file", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
+    members = _multiline_records(lines).selectExpr(
+        "file", "first_line", "explode(sequence(first_line, last_line)) AS line_no"
+    )
     lines = lines.join(materialize(members), ["file", "line_no"], "left")
     joined = (
         lines.where("first_line IS NOT NULL")
@@ -131,7 +137,7 @@ def _readings(text: Column) -> list[Column]:
 
 
 def with_inferred_types(records: DataFrame) -> DataFrame:
-    """The accepted records with a column for every heading, of the narrowest type that fits all its non-empty values."""
+    """The accepted records with a column per heading, of the narrowest type that fits all its non-empty values."""
     accepted = records.where("status = 'ok'")
     cells = accepted.selectExpr("inline(arrays_zip(header, fields)) AS (name, text)").where("name != ''")
     fits = (F.bool_and(F.when(F.col("text") != "", reading.isNotNull())) for reading in _readings(F.col("text")))

@@ -79,5 +79,7 @@ class Topic:
             reader = reader.schema(TOPIC_MESSAGES.schema)
         messages = self.as_messages(reader.format(self.format).options(**self.source_options).load())
         # Literal bounds, unlike a join, reach the scan and let it skip row groups.
-        wanted = [f"(partition_no != {number:d} OR msg_offset >= {start:d})" for number, start in self.start_offsets.items()]
+        wanted = [
+            f"(partition_no != {number:d} OR msg_offset >= {start:d})" for number, start in self.start_offsets.items()
+        ]
         return messages.where(" AND ".join(wanted)) if wanted else messages

@@ -164,7 +164,9 @@ class ResultStore:
         """Beside a window table with alerts, each tag's last few windows, so that alerts never search the history."""
         if not (spec.is_windowed and spec.digest):
             return None
-        kind = partial(KeyedTable, keys=WINDOW_COUNTERS.keys, combine=newest_windows, digest=spec.digest, group=["word"])
+        kind = partial(
+            KeyedTable, keys=WINDOW_COUNTERS.keys, combine=newest_windows, digest=spec.digest, group=["word"]
+        )
         return self.open(f"newest_{spec.name}", _WINDOW_COUNT, kind)
 
     def read(self, spec: CountTable | Summary) -> DataFrame:
@@ -212,7 +214,7 @@ class ResultStore:
             map_concurrently(self.spark, rebuild, COUNT_TABLES)
 
     def retract_account(self, posts: DataFrame, author: str) -> None:
-        """Take one author's share of the counted ``posts`` out of all eight tables, once. Other keys stay as they are."""
+        """Take one author's share of the counted ``posts`` out of all eight tables, once, and nothing else."""
         load = Load(f"retraction of {author}")
         with scratch_scope():
             reduced = _countable(posts, F.col("author").eqNullSafe(author).alias("withdrawn"))
@@ -220,7 +222,9 @@ class ResultStore:
             def correct(spec: CountTable) -> None:
                 withdrawn = materialize(spec.count(reduced.where("withdrawn")))
                 remaining = None if spec.is_windowed else spec.tally(reduced.where("NOT withdrawn"))
-                self.table(spec).update(withdrawn, lambda rows: take_back(rows, withdrawn, spec.counters, remaining), load)
+                self.table(spec).update(
+                    withdrawn, lambda rows: take_back(rows, withdrawn, spec.counters, remaining), load
+                )
                 self._follow(spec, load)
 
             map_concurrently(self.spark, correct, COUNT_TABLES)

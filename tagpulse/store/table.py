@@ -154,7 +154,9 @@ class ResultTable:
         version = Version(base.number + 1, sections, loads | ({load.source: load.number} if load else {}))
         self._folder.create_text(version.file_name, json.dumps(asdict(version)))
         written_in_vain = [] if any(folder.startswith(part) for folder in sections.values()) else [part]
-        self._superseded.append([base.file_name, *written_in_vain, *_unneeded(base.sections.values(), sections.values())])
+        self._superseded.append(
+            [base.file_name, *written_in_vain, *_unneeded(base.sections.values(), sections.values())]
+        )
         while len(self._superseded) > KEPT_VERSIONS:
             for name in self._superseded.popleft():
                 self._folder.discard(name)

@@ -57,7 +57,9 @@ def new_tags_job(store: ResultStore, known: DataFrame) -> StreamJob:
     ``known`` is read once, into a table that the announced tags then join. The stream has no state,
     and a batch looks up only its own tags in that table.
     """
-    seen = store.open("seen_tags", "word STRING", partial(KeyedTable, keys=("word",), combine=lambda rows: rows.distinct()))
+    seen = store.open(
+        "seen_tags", "word STRING", partial(KeyedTable, keys=("word",), combine=lambda rows: rows.distinct())
+    )
 
     def announce(posts: DataFrame, load: Load) -> bool:
         if seen.includes(load):

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import HOUR, MICROS_PER_SECOND, period_number, shifted
@@ -29,7 +29,7 @@ RETENTION_SECONDS = 48 * HOUR
 
 
 def since_last_pause(stored: DataFrame, tallies: DataFrame, counters: Counters, ttl_seconds: int) -> DataFrame:
-    """Add ``tallies`` with their ``received_at`` to rows with a ``refreshed_at``; a pause of the time-to-live resets a row.
+    """Add ``tallies`` by ``received_at`` to rows with a ``refreshed_at``; a pause of the time-to-live resets a row.
 
     No pause that long fits within one period of that length, so tallies are merged per period first.
     """
@@ -47,14 +47,18 @@ def since_last_pause(stored: DataFrame, tallies: DataFrame, counters: Counters,
     return replace(counters, latest=(*counters.latest, "refreshed_at")).total(current)
 
 
-def _add_and_expire(store: ResultStore, spec: CountTable, ttl_seconds: int, posts: DataFrame, now: int, load: Load) -> bool:
+def _add_and_expire(
+    store: ResultStore, spec: CountTable, ttl_seconds: int, posts: DataFrame, now: int, load: Load
+) -> bool:
     spec = replace(spec, schema=f"{spec.schema}, refreshed_at TIMESTAMP")
     tallies, clock = materialize(spec.tally(posts, by=["received_at"])), F.timestamp_micros(F.lit(now))
 
     def advance(stored: DataFrame) -> DataFrame:
-        return unexpired(since_last_pause(stored, tallies, spec.counters, ttl_seconds), "refreshed_at", ttl_seconds, clock)
+        return unexpired(
+            since_last_pause(stored, tallies, spec.counters, ttl_seconds), "refreshed_at", ttl_seconds, clock
+        )
 
-    is_stale: Column = F.col("refreshed_at") <= shifted(clock, -ttl_seconds)
+    is_stale = F.col("refreshed_at") <= shifted(clock, -ttl_seconds)
     changed = store.table(spec).update(tallies, advance, load, also=is_stale)
     store.refresh_summary(spec, load)
     return changed
@@ -107,7 +111,9 @@ def retention_jobs(
     """
 
     def job(spec: CountTable) -> StreamJob:
-        prune = partial(_add_and_roll_up, store) if spec.is_windowed else partial(_add_and_expire, store, spec, ttl_seconds)
+        prune = partial(_add_and_roll_up, store) if spec.is_windowed else partial(
+            _add_and_expire, store, spec, ttl_seconds
+        )
         return StreamJob(spec.name, lambda messages: messages, _with_clock(prune, to_posts), cadences.of(spec))
 
     return [job(spec) for spec in COUNT_TABLES]

@@ -35,7 +35,9 @@ class TopChanges:
     def __init__(self, store: ResultStore, k: int = 10, tick_seconds: int = 5):
         self.log = store.log("top_changes", _LOG)
         self._k, self._tick_seconds = k, tick_seconds
-        self._state = store.open("top_changes_state", _STATE, partial(KeyedTable, keys=["word"], combine=_COUNTERS.total))
+        self._state = store.open(
+            "top_changes_state", _STATE, partial(KeyedTable, keys=["word"], combine=_COUNTERS.total)
+        )
 
     def job(self) -> StreamJob:
         return StreamJob("top_changes", lambda messages: messages, TableSink(self._on_batch), self._tick_seconds)

@@ -72,9 +72,15 @@ def test_ingest_quarantines_broken_lines_and_answers_sql(run, tmp_path, capsys):
 
 
 def test_stream_with_retention_drops_idle_tags(spark, run, tmp_path):
-    write_table(tmp_path / "old.parquet", TOPIC_MESSAGES, [(0, n, at(hours=n), payload(f"#t{n}", at(hours=n))) for n in range(5)])
-
-    run("stream --format parquet --option path={dir}/*.parquet --results {dir}/results --keep-hours 2 --until-caught-up")
+    write_table(
+        tmp_path / "old.parquet",
+        TOPIC_MESSAGES,
+        [(0, n, at(hours=n), payload(f"#t{n}", at(hours=n))) for n in range(5)],
+    )
+
+    run(
+        "stream --format parquet --option path={dir}/*.parquet --results {dir}/results --keep-hours 2 --until-caught-up"
+    )
 
     assert rows_of(ResultStore(spark, f"{tmp_path}/results").read(TRENDS), "word") == [("#t3",), ("#t4",)]
 

@@ -44,7 +44,9 @@ def assert_read_like_the_plain_reader(spark, folder: Path) -> list[tuple]:
 
 def test_quotes_and_line_breaks_are_read_by_header_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('user,text,timestamp\nann,"#tea, ""hot""\nand \\ more",2024-01-01 00:00:00\n')
-    (tmp_path / "b.csv").write_bytes('﻿"timestamp",id,text,user\r\n1,"cut\r\nlater,2,#jazz,bo\r\n\r\n,3,"é\r\n",'.encode())
+    (tmp_path / "b.csv").write_bytes(
+        '\ufeff"timestamp",id,text,user\r\n1,"cut\r\nlater,2,#jazz,bo\r\n\r\n,3,"é\r\n",'.encode()
+    )
     (tmp_path / "empty.csv").touch()
 
     assert rows_of(post_fields(read_records(spark, str(tmp_path)))) == [
@@ -56,7 +58,23 @@ def test_quotes_and_line_breaks_are_read_by_header_name(spark, tmp_path):
 
 def test_a_badly_damaged_file_is_read_alike_in_many_splits(spark, tmp_path):
     draw = random.Random(1)
-    lines = ["a,b,c", 'a,"b', '",c', '",b,c', '"', '","', 'a,b,"', "", '""', 'b"', '"a",",","c"', 'a,b"",c', "a\rb,,", ",,", '",']
+    lines = [
+        "a,b,c",
+        'a,"b',
+        '",c',
+        '",b,c',
+        '"',
+        '","',
+        'a,b,"',
+        "",
+        '""',
+        'b"',
+        '"a",",","c"',
+        'a,b"",c',
+        "a\rb,,",
+        ",,",
+        '",',
+    ]
     for name in ("one.csv", "two.csv"):
         body = "".join(draw.choice(lines) + draw.choice(["\n", "\n", "\r\n"]) for _ in range(4000))
         (tmp_path / name).write_bytes(f"user,text,timestamp\n{body}".encode())

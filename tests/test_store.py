@@ -64,7 +64,9 @@ def test_summaries_are_refreshed_without_reading_the_settled_rows(spark):
         store.add(spec, posts_frame(spark, ("#t10 #t11", at(3900))), Load("one post"))
         digest, changes = (store.newest_windows(spec) or store.table(spec)).digest_and_changes()
 
-        assert {Path(file).parent.name for file in [*digest.inputFiles(), *changes.inputFiles()]} == {"digest", "changes"}
+        assert {
+            Path(file).parent.name for file in [*digest.inputFiles(), *changes.inputFiles()]
+        } == {"digest", "changes"}
         assert changes.count() <= 16
 
 
@@ -84,7 +86,9 @@ def test_a_backfill_forgets_named_loads_but_not_stream_batches(spark):
 def test_a_retraction_equals_a_backfill_without_the_account_and_applies_once(spark, monkeypatch):
     monkeypatch.setattr(digests, "SHORTLIST", 10)
     flood = [(" ".join(f"#t{number}" for number in range(8, 24)), at(5000)), ("#only #flood", None)] * 30
-    others = posts_frame(spark, *random_posts(5, 400), ("#flood", None)).withColumn("author", F.expr("nullif(author, 'author1')"))
+    others = posts_frame(spark, *random_posts(5, 400), ("#flood", None)).withColumn(
+        "author", F.expr("nullif(author, 'author1')")
+    )
     posts = others.union(posts_frame(spark, *flood, *random_posts(6, 99)).withColumn("author", F.lit("bot")))
     store, without = ResultStore.in_scratch(spark), ResultStore.in_scratch(spark)
     store.backfill(posts)

@@ -324,7 +324,9 @@ def test_old_rows_leave_while_the_streams_keep_running(spark, feed):
 
 def plain_top_changes(posts: list[tuple], k: int) -> list[tuple]:
     counts, board, log = Counter(), {}, []
-    for tick, arrived in groupby(sorted(posts, key=lambda post: post[0]), lambda post: (post[0] - at()).total_seconds() // 5):
+    for tick, arrived in groupby(
+        sorted(posts, key=lambda post: post[0]), lambda post: (post[0] - at()).total_seconds() // 5
+    ):
         counts.update(tag for _, text in arrived for tag in tags_in(text))
         floor = min((count for count, _ in board.values()), default=0) if len(board) == k else 0
         leaders = sorted((-count, word) for word, count in counts.items() if count >= floor)[:k]

@@ -97,7 +97,9 @@ def test_an_overtaken_writer_fails_and_changes_nothing(open_table, counts):
     assert rows_of(open_table().read()) == [("winner", 1)]
 
 
-def test_a_batch_writes_only_the_keys_touched_since_the_table_was_settled(spark, open_table, counts, tmp_path, monkeypatch):
+def test_a_batch_writes_only_the_keys_touched_since_the_table_was_settled(
+    spark, open_table, counts, tmp_path, monkeypatch
+):
     monkeypatch.setattr(upserts, "SETTLE_EVERY", 5)
     table = open_table()
     table.replace(spark.range(20_000).selectExpr("'w' || id AS word", "1 AS count"))
@@ -118,7 +120,9 @@ def test_an_update_can_delete_settled_and_recent_rows(open_table, counts):
     table.replace(counts(a=1, b=5, c=1, d=9))
     table.upsert(counts(c=1, e=1), Load("first"))
 
-    table.update(counts(a=0), lambda rows: rows.where("count BETWEEN 2 AND 8"), Load("second"), also=F.expr("count = 9"))
+    table.update(
+        counts(a=0), lambda rows: rows.where("count BETWEEN 2 AND 8"), Load("second"), also=F.expr("count = 9")
+    )
     table.upsert(counts(a=3), Load("third"))
 
     assert rows_of(table.read()) == [("a", 3), ("b", 5), ("c", 2)]

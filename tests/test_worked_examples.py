@@ -35,7 +35,11 @@ def test_mentions_count_empty_tokens_and_only_spaces_split(check):
     repeated = (1, None, " #Tea  #tea\n #\N{KELVIN SIGN}m a\t#bb #TEA", at(hours=23, minutes=59))
     once = [(1, 2, None, "#tea", repeated[3], 23), (1, 7, None, "#tea", repeated[3], 23)]
 
-    check("extract_mentions", {POSTS: [repeated, repeated, (2, "", "#ab", None)]}, [*once * 2, (2, 1, "", "#ab", None, None)])
+    check(
+        "extract_mentions",
+        {POSTS: [repeated, repeated, (2, "", "#ab", None)]},
+        [*once * 2, (2, 1, "", "#ab", None, None)],
+    )
 
 
 def test_chosen_tags_match_only_in_their_exact_spelling(check):
@@ -64,7 +68,11 @@ def test_a_rejected_token_gets_the_first_reason_that_applies(check):
 
 
 def test_the_usual_spelling_is_the_smaller_one_on_a_tie(check):
-    check("tag_spellings", posts("#tea #Tea #tea #Tea #TEA", "#ai"), [("#tea", 5, 3, "#Tea", 0.4), ("#ai", 1, 1, "#ai", 1.0)])
+    check(
+        "tag_spellings",
+        posts("#tea #Tea #tea #Tea #TEA", "#ai"),
+        [("#tea", 5, 3, "#Tea", 0.4), ("#ai", 1, 1, "#ai", 1.0)],
+    )
 
 
 def test_context_words_count_once_per_post_and_stop_at_five(check):
@@ -75,15 +83,24 @@ def test_context_words_count_once_per_post_and_stop_at_five(check):
 
 
 def test_unknown_authors_count_as_mentions_but_never_lead(check):
-    rows = [(1, None, "#tea #tea #tea #anon", None), (2, "", "#tea #tea #tea", None), (3, "ann", "#tea", None), (4, "Bo", "#tea", None)]
+    rows = [
+        (1, None, "#tea #tea #tea #anon", None),
+        (2, "", "#tea #tea #tea", None),
+        (3, "ann", "#tea", None),
+        (4, "Bo", "#tea", None),
+    ]
 
     check("tag_author_concentration", {POSTS: rows}, [("#tea", 8, 2, "Bo", 1, 0.125), ("#anon", 1, 0, None, 0, 0.0)])
 
 
 def test_watchlist_history_counts_strictly_before_each_tick_and_within_the_top_ten(check):
-    history = posts(("#spark", at(days=-9)), ("#ai #ai", at(70)), (lettered_tags("abcdefghi"), at(94)), ("last", at(100)))
+    history = posts(
+        ("#spark", at(days=-9)), ("#ai #ai", at(70)), (lettered_tags("abcdefghi"), at(94)), ("last", at(100))
+    )
     counts = {"#bigdata": [0] * 11, "#kafka": [0] * 11, "#ai": [0] * 4 + [2] * 7, "#spark": [1] * 8 + [0] * 3}
-    expected = [(at(55 + 5 * tick), word, count) for word, series in counts.items() for tick, count in enumerate(series)]
+    expected = [
+        (at(55 + 5 * tick), word, count) for word, series in counts.items() for tick, count in enumerate(series)
+    ]
 
     check("watchlist_history", history, expected)
 
@@ -130,7 +147,9 @@ def test_peak_hours_pool_dates_and_ties_go_to_the_earlier_hour(check):
 
 
 def test_confidence_is_over_all_posts_with_the_tag(check):
-    expected = [("#aa", 1, "#cc", 2, 0.5), ("#aa", 2, "#bb", 1, 0.25), ("#bb", 1, "#aa", 1, 1.0), ("#cc", 1, "#aa", 2, 1.0)]
+    expected = [
+        ("#aa", 1, "#cc", 2, 0.5), ("#aa", 2, "#bb", 1, 0.25), ("#bb", 1, "#aa", 1, 1.0), ("#cc", 1, "#aa", 2, 1.0)
+    ]
 
     check("related_tags", posts("#aa #cc #cc", "#CC #aa", "#aa #bb", "#aa #aa", "#alone"), expected)
 
@@ -153,7 +172,11 @@ def test_the_sql_report_takes_tokens_as_written_and_skips_broken_records(check):
 def test_unparsed_payloads_lose_tags_at_the_edges_and_gain_others(check):
     arrivals = messages((at(), payload("#first #mid #last", user="a #mid b")), (at(), b"\xff #plain"), (at(), None))
 
-    check("raw_payload_loss", arrivals, [("#first", 1, 0, 1), ("#last", 1, 0, 1), ("#mid", 1, 2, -1), ("#plain", 0, 1, -1)])
+    check(
+        "raw_payload_loss",
+        arrivals,
+        [("#first", 1, 0, 1), ("#last", 1, 0, 1), ("#mid", 1, 2, -1), ("#plain", 0, 1, -1)],
+    )
 
 
 def test_untimed_mentions_count_on_the_arrival_clock_only(check):
@@ -171,7 +194,9 @@ def test_partition_health_shows_gaps_load_and_silence(check):
 
 
 def test_each_snapshot_includes_its_own_cutoff(check):
-    history = posts("#aa", ("#bb #bb", at(1)), ("#aa #aa", at(days=2, seconds=1)), ("newest", at(days=3)), ("#cc", None))
+    history = posts(
+        "#aa", ("#bb #bb", at(1)), ("#aa #aa", at(days=2, seconds=1)), ("newest", at(days=3)), ("#cc", None)
+    )
     middle = [(version, *entry) for version in (2, 3) for entry in ((1, "#bb", 2), (2, "#aa", 1))]
 
     check("snapshot_versions", history, [(1, 1, "#aa", 1), *middle, (4, 1, "#aa", 3), (4, 2, "#bb", 2)])
@@ -193,17 +218,23 @@ def test_a_pair_may_reach_but_not_exceed_its_rarer_tag(check):
         STORED_PAIRS: [("#aa", "#bb", 3, at()), ("#aa", "#cc", 4, at()), ("#bb", "#zz", 1, at())],
     }
 
-    check("audit_stored_pairs", tables, [("#aa", "#cc", 4, 3, 9, "exceeds_total"), ("#bb", "#zz", 1, 9, None, "no_trend")])
+    check(
+        "audit_stored_pairs", tables, [("#aa", "#cc", 4, 3, 9, "exceeds_total"), ("#bb", "#zz", 1, 9, None, "no_trend")]
+    )
 
 
 def test_a_late_subscriber_starts_by_offset_and_not_by_time(check):
-    arrivals = [(0, 1, at(5), "#skipped"), (0, 2, at(-0.001), "#skipped"), (0, 9, at(), "#edge"), (1, 0, at(days=1), "#whole")]
+    arrivals = [
+        (0, 1, at(5), "#skipped"), (0, 2, at(-0.001), "#skipped"), (0, 9, at(), "#edge"), (1, 0, at(days=1), "#whole")
+    ]
     rows = [(*place, payload(text)) for *place, text in arrivals]
 
     check("stream_from_latest", {TOPIC_MESSAGES: rows}, [("#edge", 1), ("#whole", 1)])
 
 
 def test_a_mention_is_late_from_a_minute_after_its_windows_end(check):
-    arrivals = messages(*((at(seconds), payload("#tea", at(10))) for seconds in (89.999, 90, 120)), (at(), payload("#tea", None)))
+    arrivals = messages(
+        *((at(seconds), payload("#tea", at(10))) for seconds in (89.999, 90, 120)), (at(), payload("#tea", None))
+    )
 
     check("stream_late_data", arrivals, [("#tea", at(-30), 1, 2), ("#tea", at(), 2, 1)])
