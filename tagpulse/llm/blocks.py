@@ -77,7 +77,7 @@ class Blocks:
         return self.table.mapInArrow(each, fields)
 
     def revisit(self, news: GroupedData, kernel: Callable[[int, pa.Table, pa.Table], dict], fields: str) -> DataFrame:
-        """The columns that ``kernel(number, documents, its news)`` makes of each block; ``news`` is grouped by block."""
+        """The columns that ``kernel(number, documents, its news)`` makes of each block; ``news`` is by block."""
         schema = arrow_schema(fields)
 
         def each(block: pa.Table, its_news: pa.Table) -> pa.Table:

@@ -52,7 +52,9 @@ class Features:
         salts = mix(np.arange(1, len(kinds) + 1, dtype=np.uint64))
         self.words = len(words)
         self._word = np.concatenate([word for word, _, _ in kinds])
-        self._slot = np.concatenate([top_bits((key ^ s) * GOLDEN, FEATURE_BITS) for (_, key, _), s in zip(kinds, salts)])
+        self._slot = np.concatenate(
+            [top_bits((key ^ s) * GOLDEN, FEATURE_BITS) for (_, key, _), s in zip(kinds, salts)]
+        )
         self._value = np.concatenate([np.broadcast_to(value, len(word)) for word, _, value in kinds])
 
     def scores(self, weights: np.ndarray) -> np.ndarray:

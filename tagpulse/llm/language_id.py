@@ -117,4 +117,5 @@ class LanguageIdentifier:
 
     def _labels(self, docs: DataFrame) -> Column:
         model = docs.sparkSession.sparkContext.broadcast(self)
-        return text_function(docs.sparkSession, lambda texts: model.value.label(texts), _FIELDS)(F.make_valid_utf8("text"))
+        label = text_function(docs.sparkSession, lambda texts: model.value.label(texts), _FIELDS)
+        return label(F.make_valid_utf8("text"))

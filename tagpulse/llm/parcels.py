@@ -34,7 +34,9 @@ def _pack(destination: np.ndarray, columns: list[np.ndarray]) -> pa.Table:
         step[starts] = values[starts]
     planes = steps.view(np.uint8).reshape(*steps.shape, 8).transpose(0, 2, 1)
     compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(np.ascontiguousarray(planes[..., start : start + size])) for start, size in zip(starts, lengths)]
+    parcels = [
+        compress(np.ascontiguousarray(planes[..., start : start + size])) for start, size in zip(starts, lengths)
+    ]
     return pa.table([destination[starts], parcels], schema=_SCHEMA)
 
 

@@ -145,7 +145,9 @@ def _phrases_by_block(blocks: Blocks, passages: DataFrame, window: int) -> DataF
     def cut(number: int, documents: pa.Table, wanted: pa.Table) -> dict:
         block, start, stop = _Block(documents, window), wanted["start"].to_numpy(), wanted["stop"].to_numpy()
         phrases = list(map(block.stream.phrase, start, stop))
-        return {"source": wanted["source"], "start": start, "stop": stop, "owner": block.owner[start], "phrase": phrases}
+        return {
+            "source": wanted["source"], "start": start, "stop": stop, "owner": block.owner[start], "phrase": phrases
+        }
 
     distinct = passages.select("source", "start", "stop").distinct()
     key = "concat_ws(' ', source, start, stop) AS passage"

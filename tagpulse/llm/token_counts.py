@@ -103,7 +103,10 @@ def count_tokens(
     cache = CountCache(spark, cache_path, tokenizer)
     content = F.coalesce(normalise(F.col("text")), F.lit(""))
     keyed = docs.select(
-        "doc_id", content.alias("content"), F.unhex(F.sha2(content, 256)).alias("digest"), F.xxhash64("doc_id").alias("copy")
+        "doc_id",
+        content.alias("content"),
+        F.unhex(F.sha2(content, 256)).alias("digest"),
+        F.xxhash64("doc_id").alias("copy"),
     )
     keys = materialize(keyed.selectExpr("doc_id", "bigint(octet_length(content)) AS n_bytes", "digest", "copy"))
     distinct = materialize(keys.groupBy("digest").agg(F.min("copy").alias("copy"), F.count("*").alias("copies")))

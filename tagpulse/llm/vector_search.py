@@ -38,7 +38,9 @@ def _padded_values(vectors: DataFrame) -> int:
 def _in_grid(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
     """Put each vector in one block of its own side, and copy it to every block of the other."""
     return vectors.selectExpr(
-        "*", f"int(pmod(xxhash64(vec_id), {own_blocks})) AS {own}", f"explode(sequence(0, {other_blocks - 1})) AS {other}"
+        "*",
+        f"int(pmod(xxhash64(vec_id), {own_blocks})) AS {own}",
+        f"explode(sequence(0, {other_blocks - 1})) AS {other}",
     )
 
 
@@ -57,7 +59,9 @@ def _search_blocks(queries: pa.Table, data: pa.Table, k: int, skip_own_id: bool)
     own = np.where(np.isin(query_ids, ids) & skip_own_id, np.searchsorted(ids, query_ids), -1)
     search = DualTreeSearch(query_points, points, min(k, len(ids)), own)
     query, place = np.nonzero(search.scores > -np.inf)
-    return {"query_id": query_ids[query], "vec_id": ids[search.found[query, place]], "score": search.scores[query, place]}
+    return {
+        "query_id": query_ids[query], "vec_id": ids[search.found[query, place]], "score": search.scores[query, place]
+    }
 
 
 def top_inner_products(
@@ -94,5 +98,7 @@ def top_inner_products(
             _in_grid(data, "data_block", data_blocks, "query_block", query_blocks),
         )
     )
-    ranked = top_per_group(asked.cogroup(searched).applyInArrow(search, _MATCHES), ["query_id"], k, ["-score", "vec_id"])
+    ranked = top_per_group(
+        asked.cogroup(searched).applyInArrow(search, _MATCHES), ["query_id"], k, ["-score", "vec_id"]
+    )
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -15,9 +15,9 @@ from tests.support import frame
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
-    "row", "key", "size", "count", "content", "digest", "copy", "lane", "position", "number", "shard", "score", "block",
-    "node", "leader", "n_words", "hit_words", "target", "draw", "host", "cell", "a.b`c",
-)
+    "row key size count content digest copy lane position number shard score block node leader n_words hit_words"
+    " target draw host cell a.b`c"
+).split()
 SYLLABLES = {
     "aa": ["ka", "lo", "mi", "nu", "pa", "ri"],
     "bb": ["sch", "ung", "ört", "zei", "wer", "ach"],

@@ -43,7 +43,9 @@ def brute_force(texts, items, window):
 )
 def test_search_equals_brute_force(texts, item_texts, window):
     items = [(str(number), text) for number, text in enumerate(item_texts)]
-    table = pa.table({"item_id": pa.array([i for i, _ in items], pa.string()), "text": pa.array(item_texts, pa.string())})
+    table = pa.table(
+        {"item_id": pa.array([i for i, _ in items], pa.string()), "text": pa.array(item_texts, pa.string())}
+    )
     found = pa.table(BenchmarkIndex(table, window).search(pa.array(texts)))
     assert [tuple(row.values()) for row in found.to_pylist()] == list(brute_force(texts, items, window))
 
@@ -63,7 +65,9 @@ def test_shifts_skip_most_positions_and_equal_hashes_are_not_trusted():
 def test_odd_rows_in_one_pass_or_several(spark, part_bytes):
     rows = odd_texts()
     long = dict(rows)[6]
-    items = [(2, long[-150:]), (10, long[5000:5200]), (10, "Start!"), (None, "nul 😀"), (3, None), (4, "?"), (5, rows[3][1])]
+    items = [
+        (2, long[-150:]), (10, long[5000:5200]), (10, "Start!"), (None, "nul 😀"), (3, None), (4, "?"), (5, rows[3][1])
+    ]
     docs = with_clashing_columns(texts_frame(spark, rows))
     found = find_benchmark_overlap(docs, frame(spark, BENCHMARK, items * 2), part_bytes=part_bytes)
     expected = [(row[0], *overlap) for row, overlap in zip(rows, brute_force([text for _, text in rows], items, 10))]

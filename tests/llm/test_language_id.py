@@ -36,7 +36,9 @@ def test_forward_backward_equals_enumerating_all_labellings():
     posteriors, moves = np.zeros((3, len(word))), np.zeros((3, 3))
     for positions in np.split(np.arange(len(word)), np.cumsum(chains)[:-1]):
         paths = np.array(list(product(range(3), repeat=len(positions))))
-        weights = np.exp(scores[paths, word[positions]].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        weights = np.exp(
+            scores[paths, word[positions]].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        )
         for path, probability in zip(paths, weights / weights.sum()):
             posteriors[path, positions] += probability
             np.add.at(moves, (path[:-1], path[1:]), probability)

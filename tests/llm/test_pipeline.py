@@ -16,7 +16,9 @@ LEAK = prose(random.Random(1), 25)
 
 def data_dir(spark, folder, rows):
     with_clashing_columns(frame(spark, DOCUMENTS, rows)).write.parquet(str(folder / "documents.parquet"))
-    frame(spark, "item_id BIGINT, text STRING", [(1, LEAK), (None, None)]).write.parquet(str(folder / "benchmark.parquet"))
+    frame(spark, "item_id BIGINT, text STRING", [(1, LEAK), (None, None)]).write.parquet(
+        str(folder / "benchmark.parquet")
+    )
     return str(folder)
 
 

@@ -21,7 +21,9 @@ def test_counts_equal_the_libraries_own(spark, as_if_large, tmp_path):
     bytewise = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], BYTES))
     rows = [*(row for row in odd_texts() if row[0] != 7), *((20 + n, "<s> hot <|endoftext|>") for n in range(12))]
     docs = with_clashing_columns(texts_frame(spark, rows))
-    for name, encode in ((PIECES, pieces.encode), (BYTES, lambda text: bytewise.encode(text, add_special_tokens=False))):
+    for name, encode in (
+        (PIECES, pieces.encode), (BYTES, lambda text: bytewise.encode(text, add_special_tokens=False))
+    ):
         expected = [(doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in rows]
         assert_same_rows(rows_of(count_tokens(docs, Tokenizer.load(name), str(tmp_path))), expected)
 

@@ -52,7 +52,9 @@ def test_many_blocks_and_a_hot_vector(spark):
     expected = [
         (query_id, rank, vec_id, -negated)
         for query_id, query in rows[:100]
-        for rank, (negated, vec_id) in enumerate(sorted((-np.dot(query, v), i) for i, v in rows if i != query_id)[:5], 1)
+        for rank, (negated, vec_id) in enumerate(
+            sorted((-np.dot(query, v), i) for i, v in rows if i != query_id)[:5], 1
+        )
     ]
     assert rows_of(found) == sorted(expected)
 
