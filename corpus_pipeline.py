@@ -6,6 +6,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage bef
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,10 @@ from tagpulse.llm.jaccard_join import JaccardJoin
 from tagpulse.llm.language_id import LanguageIdentifier
 from tagpulse.llm.mixing import mix_documents
 from tagpulse.llm.queries import MIXTURE, SHARDS, read_table
-from tagpulse.llm.sharding import assign_shards
+from tagpulse.llm.sharding import assign_shards, write_shards
 from tagpulse.llm.steps import result_of
+from tagpulse.scratch import scratch_scope
+from tagpulse.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = result_of(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn the documents of a data folder into shuffled training shards.")
+    parser.add_argument("--data", required=True, help="the folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    args = parser.parse_args()
+    with scratch_scope():
+        write_shards(run(build_session("corpus-pipeline"), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
