@@ -22,9 +22,9 @@ SETTLE_EVERY = 100
 class KeyedTable(ResultTable):
     """For keys that a load may touch anywhere, such as tags.
 
-    The *settled* rows stay as they are. The *changes* list those of them that have been taken out
-    (``sign`` -1) and the rows put in since (``sign`` 1), and are all that a load writes. ``digest`` draws
-    a small table from the settled rows when they are written, so that summaries never scan them.
+    The *settled* rows, at first those of the first load, stay as they are. The *changes* list those of them
+    that have been taken out (``sign`` -1) and the rows put in since (``sign`` 1), and are all that a load writes.
+    ``digest`` draws a small table from the settled rows when they are written, so that summaries never scan them.
     Loads are matched to stored rows on ``group``, by default the ``keys``.
     """
 
@@ -47,7 +47,7 @@ class KeyedTable(ResultTable):
 
         def write(base: Version, part: str) -> Sections:
             new = conform(rows, self._schema)
-            if "rows" in base.sections:
+            if base.sections:
                 # Once Spark knows that the load is small, it looks up the settled rows without shuffling them.
                 new = materialize(self._combine(new))
             return self._updated(base, part, new, lambda stored: self._combine(stored.unionByName(new)))
@@ -92,16 +92,17 @@ class KeyedTable(ResultTable):
     def _updated(
         self, base: Version, part: str, touched: DataFrame, change: Transform, also: Column | None = None
     ) -> Sections:
-        changes = self._changes(base.sections)
-        if "rows" in base.sections:
-            settled = self._scan(base.sections, ["rows"])
-            wanted = settled.join(touched.select(self._group), self._group, "left_semi")
-            if also is not None:
-                wanted = wanted.where(~also.eqNullSafe(True)).unionByName(settled.where(also))
-            taken = materialize(self._untouched(wanted, changes))
-            changes = changes.union(taken.selectExpr("*", "explode(array(-1, 1)) AS sign"))
-        put_in = conform(change(changes.where("sign > 0").drop("sign")), self._schema).selectExpr("*", "1 AS sign")
-        sections = base.sections | self._write(put_in.union(changes.where("sign < 0")), part, "changes")
+        if not base.sections:
+            return self._write_all(change(no_rows(self._spark, self._schema)), part)
+        settled, changes = self._scan(base.sections, ["rows"]), self._changes(base.sections)
+        wanted = settled.join(touched.select(self._group), self._group, "left_semi")
+        if also is not None:
+            wanted = wanted.where(~also.eqNullSafe(True)).unionByName(settled.where(also))
+        # Both uses share this shuffle, so the settled rows are scanned once.
+        taken = self._untouched(wanted, changes).repartition(*self._group)
+        put_in = conform(change(changes.where("sign > 0").drop("sign").union(taken)), self._schema)
+        taken_out = changes.where("sign < 0").union(taken.selectExpr("*", "-1"))
+        sections = base.sections | self._write(taken_out.union(put_in.selectExpr("*", "1")), part, "changes")
         return sections if (base.number + 1) % SETTLE_EVERY else self._write_all(self._rows(sections), part)
 
 

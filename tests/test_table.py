@@ -102,7 +102,7 @@ def test_a_batch_writes_only_the_keys_touched_since_the_table_was_settled(
 ):
     monkeypatch.setattr(upserts, "SETTLE_EVERY", 5)
     table = open_table()
-    table.replace(spark.range(20_000).selectExpr("'w' || id AS word", "1 AS count"))
+    table.upsert(spark.range(20_000).selectExpr("'w' || id AS word", "1 AS count"), Load("first"))
     written = []
 
     for number in range(6):
