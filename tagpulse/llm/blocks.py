@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagpulse.llm.steps import arrow_schema, prepare_workers
 from tagpulse.llm.words import chunk_bounds
+from tagpulse.llm.workers import arrow_schema, prepare_workers
 from tagpulse.scratch import scratch_path
 
 BLOCK_BYTES = 4 << 20

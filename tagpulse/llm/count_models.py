@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.arrays import KeyIndex, runs
-from tagpulse.llm.steps import CHUNK_BYTES, arrow_schema, prepare_workers, short_lived_shuffles, text_function
+from tagpulse.llm.steps import short_lived_shuffles
 from tagpulse.llm.words import chunk_bounds
+from tagpulse.llm.workers import CHUNK_BYTES, arrow_schema, prepare_workers, text_function
 from tagpulse.operators.skew import HotKeys
 from tagpulse.scratch import materialize
 

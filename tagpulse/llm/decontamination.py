@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.arrays import expand, list_array, offsets_of
-from tagpulse.llm.steps import all_columns, text_function, unpack_row
+from tagpulse.llm.steps import all_columns, unpack_row
 from tagpulse.llm.words import ALPHANUMERIC_FOLDED, Words, utf8
+from tagpulse.llm.workers import text_function
 from tagpulse.llm.wu_manber import WuManber
 from tagpulse.scratch import materialize
 

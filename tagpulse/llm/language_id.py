@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm.arrays import list_array, runs
 from tagpulse.llm.crf import WordCrf, cut_chains
-from tagpulse.llm.steps import text_function
 from tagpulse.llm.words import ALPHABETIC_FOLDED, Words, utf8
+from tagpulse.llm.workers import text_function
 from tagpulse.operators.ranking import top_per_group
 
 UNDETERMINED = "und"

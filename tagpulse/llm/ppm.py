@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm.arrays import offsets_of
 from tagpulse.llm.count_models import count_keys
-from tagpulse.llm.steps import arrow_schema, group_count
+from tagpulse.llm.steps import group_count
 from tagpulse.llm.words import eight_bytes_at, low_bytes, utf8
+from tagpulse.llm.workers import arrow_schema
 
 ORDER = 4
 SYMBOLS = 256

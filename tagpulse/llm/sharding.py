@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.llm.arrays import mix
-from tagpulse.llm.steps import all_columns, prepare_workers, row_hash, unpack_row
+from tagpulse.llm.steps import all_columns, row_hash, unpack_row
+from tagpulse.llm.workers import prepare_workers
 from tagpulse.operators.ranking import with_position
 
 

@@ -1,64 +1,20 @@
-"""Running the steps of a corpus job within bounded memory and disk."""
+"""DataFrame helpers for the steps of a corpus job: sizing them, freeing their disk, and carrying rows through."""
 
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tagpulse.llm.words import chunk_bounds
 from tagpulse.operators.skew import HotKeys
 from tagpulse.scratch import materialize, scratch_path, scratch_scope
 
-ARROW_BATCH_BYTES = 8 << 20
-CHUNK_BYTES = 1 << 20
-
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Get a session ready to hand whole texts to this package's Python code.
-
-    Arrow batches are limited by bytes, unless the session has a limit of its own. Local workers
-    are told where the package is; a cluster gets it through ``--py-files`` or an installation.
-    """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    context = spark.sparkContext
-    if context.master.partition("[")[0] == "local":
-        known = filter(None, context.environment.get("PYTHONPATH", "").split(os.pathsep))
-        home = str(Path(__file__).resolve().parents[2])
-        context.environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
-
-
-def arrow_schema(ddl: str) -> pa.Schema:
-    """The Arrow form of a Spark schema, for tasks to build their results in."""
-    return to_arrow_schema(StructType.fromDDL(ddl))
-
-
-def text_function(
-    spark: SparkSession, kernel: Callable[[pa.Array], dict], fields: str, chunk_bytes: int = CHUNK_BYTES
-) -> Callable[[Column | str], Column]:
-    """A column function from texts to a struct of ``fields``. ``kernel`` sees about ``chunk_bytes`` at a time."""
-    prepare_workers(spark)
-    schema = arrow_schema(fields)
-
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        results = (pa.record_batch(kernel(texts[part]), schema) for part in chunk_bounds(texts, chunk_bytes))
-        return pa.chunked_array([result.to_struct_array() for result in results], pa.struct(schema)).combine_chunks()
-
-    return F.arrow_udf(in_chunks, StructType.fromDDL(fields))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

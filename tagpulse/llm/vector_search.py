@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm.arrays import expand, runs
 from tagpulse.llm.cover_tree import DualTreeSearch
-from tagpulse.llm.steps import arrow_schema, group_count, prepare_workers
+from tagpulse.llm.steps import group_count
+from tagpulse.llm.workers import arrow_schema, prepare_workers
 from tagpulse.operators.ranking import top_per_group
 
 # The vector components in one block: 16 MiB as doubles.
