@@ -17,6 +17,7 @@ TEST_HOURS = 24
 # the three before it, the day and the week before it, and the same time yesterday.
 LOOKBACKS = ((1, 1), (2, 4), (2, 25), (2, 169), (23, 25))
 _RIDGE = 1e-4
+_MAX_ITERATIONS = 500
 
 
 def _hours(first: int, last: int) -> WindowSpec:
@@ -73,6 +74,9 @@ def predict_entries(posts: DataFrame, k: int = 10, test_hours: int = TEST_HOURS)
     training, test = _split(examples, posts, test_hours)
     if training.isEmpty():
         return test.select("hour_start", "word", "entered", F.lit(0.0).alias("probability"))
-    classifier = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=25, tol=1e-4)
-    predicted = classifier.fit(training.withColumn("label", F.col("entered").cast("double"))).transform(test)
+    classifier = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=1e-4)
+    model = classifier.fit(training.withColumn("label", F.col("entered").cast("double")))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"The entry model has not converged after {_MAX_ITERATIONS} iterations.")
+    predicted = model.transform(test)
     return predicted.select("hour_start", "word", "entered", vector_to_array("probability")[1].alias("probability"))
