@@ -37,15 +37,18 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     lines = materialize(lines)
     splits = lines.groupBy("file", "split").agg(
-        F.min("place").alias("place"), F.count("*").alias("lines"), F.sum("odd").alias("odds")
+        F.expr("min(place) AS first_place"),
+        F.expr("count(*) AS lines"),
+        F.expr("sum(odd) AS odds"),
+        F.expr("min_by(line, place) AS first_line"),
     )
-    first_line = _without_line_end("line")
+    first_line = _without_line_end("first_line")
     in_file = Window.partitionBy("file").orderBy("split")
     splits = materialize(
-        splits.join(lines, ["file", "split", "place"]).select(
+        splits.select(
             "file",
             "split",
-            (F.sum("lines").over(in_file) - F.col("lines") - F.col("place") + 1).alias("to_line_no"),
+            (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_place") + 1).alias("to_line_no"),
             (F.sum("odds").over(in_file) - F.col("odds")).alias("odds_before"),
             F.first(F.when(field_count(first_line) > 0, split_fields(first_line))).over(in_file).alias("header"),
         )
