@@ -96,9 +96,8 @@ def post_sentiment(posts: DataFrame, ratings: DataFrame) -> DataFrame:
 def tag_sentiment(posts: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per tag: its distinct posts by predicted sentiment, and the net mood of predictions and of labels."""
     labels = materialize(majority_labels(ratings))
-    verdicts = SentimentModel.fit(posts, labels).classify(
-        posts_with_hash(posts).withColumn("tags", tag_set("text")), "tags"
-    )
+    tagged = posts_with_hash(posts).withColumn("tags", tag_set("text"))
+    verdicts = SentimentModel.fit(posts, labels).classify(tagged, "tags")
     return (
         verdicts.join(labels, "post_id", "left")
         .select(F.explode("tags").alias("word"), "predicted", "label")

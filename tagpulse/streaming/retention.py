@@ -54,9 +54,8 @@ def _add_and_expire(
     tallies, clock = materialize(spec.tally(posts, by=["received_at"])), F.timestamp_micros(F.lit(now))
 
     def advance(stored: DataFrame) -> DataFrame:
-        return unexpired(
-            since_last_pause(stored, tallies, spec.counters, ttl_seconds), "refreshed_at", ttl_seconds, clock
-        )
+        totals = since_last_pause(stored, tallies, spec.counters, ttl_seconds)
+        return unexpired(totals, "refreshed_at", ttl_seconds, clock)
 
     is_stale = F.col("refreshed_at") <= shifted(clock, -ttl_seconds)
     changed = store.table(spec).update(tallies, advance, load, also=is_stale)
@@ -111,9 +110,10 @@ def retention_jobs(
     """
 
     def job(spec: CountTable) -> StreamJob:
-        prune = partial(_add_and_roll_up, store) if spec.is_windowed else partial(
-            _add_and_expire, store, spec, ttl_seconds
-        )
+        if spec.is_windowed:
+            prune = partial(_add_and_roll_up, store)
+        else:
+            prune = partial(_add_and_expire, store, spec, ttl_seconds)
         return StreamJob(spec.name, lambda messages: messages, _with_clock(prune, to_posts), cadences.of(spec))
 
     return [job(spec) for spec in COUNT_TABLES]

@@ -91,9 +91,8 @@ def run_jobs(store: ResultStore, topic: Topic, jobs: Sequence[StreamJob], until_
     with ExitStack() as stack:
         running = []
         for job in jobs:
-            trigger = {"availableNow": True} if until_caught_up else {
-                "processingTime": f"{job.cadence_seconds} seconds"
-            }
+            cadence = f"{job.cadence_seconds} seconds"
+            trigger = {"availableNow": True} if until_caught_up else {"processingTime": cadence}
             running.append(stack.enter_context(_running(store, topic, job, **trigger)))
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
@@ -104,8 +103,7 @@ def run_through(store: ResultStore, deliveries: Iterator[Topic], jobs: Sequence[
     with ExitStack() as stack:
         running: list[StreamingQuery] = []
         for topic in deliveries:
-            running = running or [
-                stack.enter_context(_running(store, topic, job, processingTime=_EAGER)) for job in jobs
-            ]
+            if not running:
+                running = [stack.enter_context(_running(store, topic, job, processingTime=_EAGER)) for job in jobs]
             for query in running:
                 query.processAllAvailable()
