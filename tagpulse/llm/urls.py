@@ -51,17 +51,17 @@ def _without_dot_segments(path: Column) -> Column:
     return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
 
 
-def resolve(base: Column, reference: Column) -> Column:
-    """The URL that ``reference`` means on the page at ``base``; null if it is empty or names no other web page."""
+def resolve(base: Column, href: Column) -> Column:
+    """The URL that ``href`` means on the page at ``base``; null if it is empty or names no other web page."""
     scheme = F.substring_index(base, "://", 1)
     origin = F.concat(scheme, F.lit("://"), _part(base, 1))
-    path, tail = (F.regexp_extract(reference, r"(?s)\A([^?#]*)(.*)", number) for number in (1, 2))
+    path, tail = (F.regexp_extract(href, r"(?s)\A([^?#]*)(.*)", number) for number in (1, 2))
     folder = F.concat(F.regexp_extract(path_of(base), r"(?s)\A(.*)/", 1), F.lit("/"))
     full_path = F.when(path == "", path_of(base)).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
     return (
-        F.when(reference.rlike(r"(?i)\Ahttps?://"), reference)
-        .when(reference.rlike(r"\A(?:\z|#|[A-Za-z][A-Za-z0-9+.-]*:)"), None)
-        .when(reference.startswith("//"), F.concat(scheme, F.lit(":"), reference))
+        F.when(href.rlike(r"(?i)\Ahttps?://"), href)
+        .when(href.rlike(r"\A(?:\z|#|[A-Za-z][A-Za-z0-9+.-]*:)"), None)
+        .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
         .otherwise(F.concat(origin, _without_dot_segments(full_path), tail))
     )
 
@@ -69,6 +69,6 @@ def resolve(base: Column, reference: Column) -> Column:
 def declared_aliases(url: Column, html: Column) -> Column:
     """An array with the targets of a page's canonical link and meta refresh. Comments and scripts do not count."""
     live = F.regexp_replace(html, _INERT_HTML, "")
-    references = F.array(*(F.regexp_extract(live, pattern, 1) for pattern in (_CANONICAL, _REFRESH)))
-    targets = F.transform(references, lambda found: resolve(url, F.replace(found, F.lit("&amp;"), F.lit("&"))))
+    hrefs = F.array(*(F.regexp_extract(live, pattern, 1) for pattern in (_CANONICAL, _REFRESH)))
+    targets = F.transform(hrefs, lambda found: resolve(url, F.replace(found, F.lit("&amp;"), F.lit("&"))))
     return F.when(html.rlike("(?i)canonical|refresh"), F.array_compact(targets)).otherwise(F.array())

@@ -38,13 +38,13 @@ def test_the_longest_rule_wins_and_allow_wins_a_tie(spark):
         apply_rules(judged, [Rule("ignore", "test")])
 
 
-def test_references_resolve_like_in_a_browser(spark):
+def test_links_resolve_like_in_a_browser(spark):
     bases = ["https://a.test/b/c/d?q", "http://a.test"]
-    references = ["g", "./g/", "/g?y", "//b.test/g", "?y", "../g#s", "../../../g", "..", "g/./h/../i", "http://c.test/"]
-    pairs = [(base, reference) for base in bases for reference in [*references, "", "#s", "mailto:x@a.test"]]
+    hrefs = ["g", "./g/", "/g?y", "//b.test/g", "?y", "../g#s", "../../../g", "..", "g/./h/../i", "http://c.test/"]
+    pairs = [(base, href) for base in bases for href in [*hrefs, "", "#s", "mailto:x@a.test"]]
     found = frame(spark, "base STRING, ref STRING", pairs).select("*", resolve(F.col("base"), F.col("ref")))
-    for base, reference, resolved in rows_of(found):
-        assert resolved == (urljoin(base, reference) if reference in references else None)
+    for base, href, resolved in rows_of(found):
+        assert resolved == (urljoin(base, href) if href in hrefs else None)
 
 
 def test_blocks_reach_all_aliases_but_not_allowed_ones(spark, as_if_large):
