@@ -19,6 +19,7 @@ from tagpulse.llm.blocks import Blocks
 from tagpulse.llm.parcels import PARCELS, Route, unpack
 from tagpulse.llm.steps import group_count
 from tagpulse.llm.words import SPACED_FOLDED, Words, sequence_hashes, utf8
+from tagpulse.scratch import materialize
 
 BITMAP_WORDS = 4
 
@@ -42,6 +43,11 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, length: int) -> list[np.ndar
     return sets
 
 
+def _distinct(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A block's shingles in ascending order, and how many of its sets hold each."""
+    return np.unique(np.concatenate(sets), return_counts=True)
+
+
 def _profile(shingles: np.ndarray, frequency: np.ndarray, threshold: Fraction, fragments: int) -> dict:
     is_shared = frequency > 1
     shared = shingles[is_shared]
@@ -73,28 +79,31 @@ def profile_sets(blocks: Blocks, length: int, threshold: Fraction, fragments: in
     - ``bitmap`` has a parity bit per range; two sets differ in no fewer shingles than their bitmaps in bits.
     """
     ranges = group_count(blocks.table.sparkSession, blocks.text_bytes, block_bytes)
-    to_range, to_block = Route.to(ranges, 3), Route.to(blocks.count, 2)
+    to_range, to_block = Route.to(ranges, 4), Route.to(blocks.count, 2)
 
     def count_in_block(number: int, documents: pa.Table) -> pa.Table:
-        shingles, counts = np.unique(np.concatenate(shingle_sets(documents["text"], length)), return_counts=True)
-        return to_range.send(number, range_of(shingles, ranges), shingles, counts, np.full(len(counts), number))
+        shingles, counts = _distinct(shingle_sets(documents["text"], length))
+        # Answers name a shingle by its place in the block, which packs far tighter than its fingerprint.
+        sender = np.full(len(counts), number), np.arange(len(counts))
+        return to_range.send(number, range_of(shingles, ranges), shingles, counts, *sender)
 
     def count_in_corpus(parcels: pa.Table) -> pa.Table:
-        shingles, counts, block = unpack(parcels, 3)
-        order = np.argsort(shingles)
+        shingles, counts, block, place = unpack(parcels, 4)
+        order, frequency = np.argsort(shingles), np.empty_like(counts)
         starts, reports = runs(shingles[order])
-        frequency = np.repeat(np.add.reduceat(counts[order], starts), reports)
-        shared = order[frequency > 1]
-        return to_block.send(parcels["destination"][0].as_py(), block[shared], shingles[shared], frequency[frequency > 1])
+        frequency[order] = np.repeat(np.add.reduceat(counts[order], starts), reports)
+        shared = frequency > 1
+        return to_block.send(parcels["destination"][0].as_py(), block[shared], place[shared], frequency[shared])
 
     def describe(number: int, documents: pa.Table, parcels: pa.Table) -> dict:
-        shared, frequencies = unpack(parcels, 2)
+        places, frequencies = unpack(parcels, 2)
         sets = shingle_sets(documents["text"], length)
-        sizes = [len(shingles) for shingles in sets]
-        frequency = np.append(frequencies, 1)[KeyIndex(shared).find(np.concatenate(sets))]
+        shared, sizes = KeyIndex(_distinct(sets)[0][places]), [len(shingles) for shingles in sets]
+        frequency = np.append(frequencies, 1)[shared.find(np.concatenate(sets))]
         profiles = [_profile(*own, threshold, fragments) for own in zip(sets, np.split(frequency, np.cumsum(sizes)))]
         described = {name: [profile[name] for profile in profiles] for name in _UNLINKABLE}
         return {"doc_id": documents["doc_id"], "content": documents["content"], "size": sizes, **described}
 
     frequent = to_range.deliver(blocks.map(count_in_block, PARCELS)).applyInArrow(count_in_corpus, PARCELS)
-    return blocks.revisit(to_block.deliver(frequent), describe, _PROFILES)
+    # Writing the answers ends the large shuffle before the blocks are moved.
+    return blocks.revisit(to_block.deliver(materialize(frequent)), describe, _PROFILES)
