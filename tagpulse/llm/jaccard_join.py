@@ -26,6 +26,8 @@ from tagpulse.scratch import materialize
 # Each pass takes so many times more pivots from every list than the pass before.
 PIVOT_GROWTH = 30
 
+# Outsiders come first, as they keep a list unfinished; then the sets with the fewest shingles of their own.
+_PIVOT_ORDER = ("members", "size - shared", "node")
 _ROW_KEY = "struct(doc_id IS NULL AS anonymous, doc_id, content)"
 
 
@@ -129,7 +131,7 @@ class JaccardJoin:
                 return components
             long_lists = HotKeys.among(lists, "shingle", "length")
             entries = materialize(long_lists.join(entries, lists, "shingle", "node", "left_semi"))
-            pivots = top_per_group(entries, ["shingle"], PIVOT_GROWTH**passes, ["members", "size - shared", "node"])
+            pivots = materialize(top_per_group(entries, ["shingle"], PIVOT_GROWTH**passes, _PIVOT_ORDER))
             pairs = materialize_unless_empty(self._candidates(entries, pivots, long_lists))
             entries = entries.join(pivots, ["shingle", "node"], "left_anti")
             if pairs is not None and (found := materialize_unless_empty(self._linked(pairs, profiles))) is not None:
