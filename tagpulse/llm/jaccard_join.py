@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.llm.blocks import BLOCK_BYTES, Blocks
@@ -28,9 +29,17 @@ PIVOT_GROWTH = 30
 
 # Outsiders come first, as they keep a list unfinished; then the sets with the fewest shingles of their own.
 _PIVOT_ORDER = ("members", "size - shared", "node")
+_LINKABLE = "(digest IS NOT NULL)"
 _ROW_KEY = "struct(doc_id IS NULL AS anonymous, doc_id, content)"
 
 
+class Links(NamedTuple):
+    """``pairs (a, b, similarity)`` of set ids, and ``members (doc_id, set_id)``. Set ids hold for one run only."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -60,11 +69,27 @@ class JaccardJoin:
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest id, null last, of each component, unchanged. Of wholly equal rows, one stays."""
         leaders = self._leaders(docs).where(f"leader = {_ROW_KEY}").select("leader")
-        rows = docs.select(F.struct(*all_columns(docs)).alias("row"), *self._identity(docs))
+        rows = docs.select(F.struct(*all_columns(docs)).alias("row"), *_identity(docs))
         kept = rows.selectExpr("row", f"{_ROW_KEY} AS leader").join(leaders, "leader", "left_semi")
         repeat = F.row_number().over(Window.partitionBy("leader").orderBy("leader"))
         return unpack_row(kept.withColumn("repeat", repeat).where("repeat = 1"), "row")
 
+    def links(self, docs: DataFrame) -> Links:
+        """Every link between two different sets, and the set of each row. Further columns are ignored.
+
+        Copies are one set, but n near copies have about n * n / 2 links; ``components`` needs only about n.
+        """
+        profiles = self._profiles(docs)
+        classes = _classes(profiles)
+        entries = materialize(_entries(profiles, classes))
+        pairs = materialize(self._candidates(entries, entries, hot_keys(entries, "shingle")))
+        copies = HotKeys.among(classes, "digest", "copies")
+        members = copies.join(
+            profiles.where(_LINKABLE), classes.selectExpr("digest", "node AS set_id"), "digest", "node"
+        )
+        alone = profiles.where(f"NOT {_LINKABLE}").select("doc_id", "node")
+        return Links(self._linked(pairs, profiles), members.select("doc_id", "set_id").union(alone))
+
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
@@ -73,54 +98,42 @@ class JaccardJoin:
         """SQL for ``overlap / (sizes - overlap) >= threshold`` in whole numbers."""
         return f"({overlap}) * {self._ratio.numerator + self._ratio.denominator} >= ({sizes}) * {self._ratio.numerator}"
 
-    @staticmethod
-    def _identity(docs: DataFrame) -> list:
-        return [F.col("doc_id").cast("bigint"), row_hash(docs).alias("content")]
-
-    def _leaders(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, content, size, leader)``, where ``leader`` is the least row key of the row's component."""
-        spark = docs.sparkSession
+    def _profiles(self, docs: DataFrame) -> DataFrame:
+        """The written ``profile_sets``, each with a ``node`` number."""
 
         def profile() -> DataFrame:
-            blocks = Blocks.of(docs.select(*self._identity(docs), "text"), self.block_bytes)
+            blocks = Blocks.of(docs.select(*_identity(docs), "text"), self.block_bytes)
             profiles = profile_sets(blocks, self.shingle_words, self._ratio, self.fragments, self.block_bytes)
             return profiles.withColumn("node", F.monotonically_increasing_id())
 
+        return result_of(docs.sparkSession, profile)
+
+    def _leaders(self, docs: DataFrame) -> DataFrame:
+        """``(doc_id, content, size, leader)``, where ``leader`` is the least row key of the row's component."""
+
         def group() -> DataFrame:
-            profiles = result_of(spark, profile)
-            rows = profiles.selectExpr("doc_id", "content", "size", "digest", "node", f"{_ROW_KEY} AS own")
-            linkable = rows.where("digest IS NOT NULL")
-            # Equal sets, however many, are joined as one node.
-            classes = materialize(
-                linkable.groupBy("digest").agg(
-                    F.min("node").alias("node"), F.min("own").alias("first"), F.count("*").alias("copies")
-                )
-            )
-            placed = classes.join(self._connect(profiles, classes.select("node")), "node", "left")
+            profiles = self._profiles(docs)
+            classes = _classes(profiles)
+            placed = classes.join(self._connect(profiles, classes), "node", "left")
             placed = materialize(placed.selectExpr("digest", "first", "coalesce(component, node) AS component"))
             leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
             led = hot_keys(placed, "component").join(placed, leaders, "component", salt="digest")
-            grouped = HotKeys.among(classes, "digest", "copies").join(linkable, led, "digest", salt="node")
-            alone = rows.where("digest IS NULL").select("doc_id", "content", "size", "own")
+            grouped = HotKeys.among(classes, "digest", "copies").join(profiles.where(_LINKABLE), led, "digest", "node")
+            alone = profiles.where(f"NOT {_LINKABLE}").selectExpr("doc_id", "content", "size", _ROW_KEY)
             return grouped.select("doc_id", "content", "size", "leader").union(alone)
 
-        return result_of(spark, group)
+        return result_of(docs.sparkSession, group)
 
-    def _connect(self, profiles: DataFrame, nodes: DataFrame) -> DataFrame:
-        """``(node, component)`` for those of ``nodes`` that have a link.
+    def _connect(self, profiles: DataFrame, classes: DataFrame) -> DataFrame:
+        """``(node, component)`` for the ``classes`` that have a link.
 
         Linked sets meet in the list of some prefix shingle. Each pass takes a few pivots out of every
         list and compares them with its members of other components. A list is finished once all its
         remaining members are connected, so a large group of near copies costs one comparison per
         member instead of one per pair, and yet no pair that could join two components is passed over.
         """
-        bits = [f"bitmap[{word}] AS bits{word}" for word in range(BITMAP_WORDS)]
-        entries = (
-            profiles.join(nodes, "node", "left_semi")
-            .selectExpr("node", "size", "shared", *bits, "posexplode(prefix) AS (place, shingle)")
-            .selectExpr("*", "node AS component", "1L AS members")
-        )
-        components, links = nodes.selectExpr("node", "node AS component").limit(0), []
+        entries, links = _entries(profiles, classes), []
+        components = entries.select("node", "component").limit(0)
         for passes in count():
             lists = materialize_unless_empty(
                 entries.groupBy("shingle")
@@ -165,7 +178,30 @@ class JaccardJoin:
             of_end = busy.replicate(segments.toDF(end, "fragment", f"of_{end}"), end)
             parts = busy.scatter(parts, end, other).join(of_end, [*busy.join_columns(end), "fragment"]).drop("lane")
         overlaps = parts.groupBy("a", "b", "sizes").agg(F.expr("sum(size(array_intersect(of_a, of_b))) AS overlap"))
-        return overlaps.where(self._reaches_threshold("overlap", "sizes")).select("a", "b")
+        linked = overlaps.where(self._reaches_threshold("overlap", "sizes"))
+        return linked.selectExpr("a", "b", "overlap / (sizes - overlap) AS similarity")
+
+
+def _identity(docs: DataFrame) -> list[Column]:
+    return [F.col("doc_id").cast("bigint"), row_hash(docs).alias("content")]
+
+
+def _classes(profiles: DataFrame) -> DataFrame:
+    """``(digest, node, first, copies)``: equal sets, however many, are joined as one node."""
+    by_set = profiles.where(_LINKABLE).groupBy("digest")
+    return materialize(
+        by_set.agg(*map(F.expr, ("min(node) AS node", f"min({_ROW_KEY}) AS first", "count(*) AS copies")))
+    )
+
+
+def _entries(profiles: DataFrame, classes: DataFrame) -> DataFrame:
+    """One row for each node and ``shingle`` of its prefix. Every node starts as a component of its own."""
+    bits = [f"bitmap[{word}] AS bits{word}" for word in range(BITMAP_WORDS)]
+    return (
+        profiles.join(classes, "node", "left_semi")
+        .selectExpr("node", "size", "shared", *bits, "posexplode(prefix) AS (place, shingle)")
+        .selectExpr("*", "node AS component", "1L AS members")
+    )
 
 
 def _with_components(entries: DataFrame, components: DataFrame) -> DataFrame:
@@ -173,4 +209,6 @@ def _with_components(entries: DataFrame, components: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count("*").alias("members"))
     sized = HotKeys.among(sizes, "component", "members").join(components, sizes, "component", salt="node")
     joined = entries.drop("component", "members").join(sized, "node", "left")
-    return joined.withColumns({"component": F.coalesce("component", "node"), "members": F.coalesce("members", F.lit(1))})
+    return joined.withColumns(
+        {"component": F.coalesce("component", "node"), "members": F.coalesce("members", F.lit(1))}
+    )

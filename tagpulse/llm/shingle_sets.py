@@ -31,7 +31,7 @@ _UNLINKABLE = dict.fromkeys(("digest", "shared", "bitmap", "prefix", "segments")
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, length: int) -> list[np.ndarray]:
-    """Each text's distinct shingles in ascending order. A text of fewer words is one shingle, or none if it has none."""
+    """Each text's distinct shingles in ascending order. A text of fewer words, but not none, is one shingle."""
     words = Words(utf8(texts), SPACED_FOLDED)
     starts, shingles = words.windows(length)
     ordered = (np.sort(shingles[low:high]) for low, high in pairwise(np.searchsorted(starts, words.first)))

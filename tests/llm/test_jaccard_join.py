@@ -17,7 +17,9 @@ def brute_force(rows, length, threshold):
     sets = []
     for _, text in rows:
         words = words_of(text, fold_case=True)
-        sets.append({" ".join(words[at : at + length]) for at in range(max(len(words) - length + 1, 1) if words else 0)})
+        sets.append(
+            {" ".join(words[at : at + length]) for at in range(max(len(words) - length + 1, 1) if words else 0)}
+        )
     groups = [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         smaller, larger = sorted((len(sets[a]), len(sets[b])))
@@ -59,6 +61,15 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert rows_of(found) == [(0, 100, 0), (1, 85, 0), (2, 100, 2), (3, 84, 3)]
 
 
+def test_links_join_different_sets_and_copies_share_one(spark):
+    texts = [numbered_words(0, 10), numbered_words(0, 10), numbered_words(0, 9), numbered_words(0, 8), "other", None]
+    links = JaccardJoin(1, 0.8).links(texts_frame(spark, enumerate(texts)))
+    first_of = {set_id: doc_id for doc_id, set_id in reversed(rows_of(links.members))}
+    assert sorted(first_of.values()) == [0, 2, 3, 4, 5]
+    found = [(*sorted((first_of[a], first_of[b])), similarity) for a, b, similarity in rows_of(links.pairs)]
+    assert_same_rows(found, [(0, 2, 0.9), (0, 3, 0.8), (2, 3, 8 / 9)])
+
+
 def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
     rng, compared, linked = random.Random(2), [], JaccardJoin._linked
 
