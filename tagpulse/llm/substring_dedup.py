@@ -16,6 +16,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagpulse.llm.arrays import list_array, range_of, runs
 from tagpulse.llm.blocks import BLOCK_BYTES, Blocks
@@ -31,7 +32,7 @@ WINDOW_WORDS = 13
 PHRASE_WINDOWS = 128
 
 _PASSAGES = "block BIGINT, source BIGINT, start BIGINT, stop BIGINT"
-_PHRASES = "source BIGINT, start BIGINT, stop BIGINT, owner BIGINT, phrase BINARY"
+_STRETCHES = "stretch STRING, first BIGINT, words BINARY, gaps ARRAY<INT>, owners ARRAY<BIGINT>"
 _RESULT = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, stop: INT>>, text STRING"
 
 
@@ -141,20 +142,35 @@ def _recurring_passages(blocks: Blocks, window: int, block_bytes: int) -> DataFr
 
 
 def _phrases_by_block(blocks: Blocks, passages: DataFrame, window: int) -> DataFrame:
-    """``(block, owner, phrase)``. A passage is cut from its source once, however many blocks need it."""
+    """``(block, owner, phrase)``.
+
+    The passages that start within the same ``PHRASE_WINDOWS`` words of a source are cut from it as one
+    stretch, so a source gives out its text about once, however many blocks want whichever parts of it.
+    """
 
     def cut(number: int, documents: pa.Table, wanted: pa.Table) -> dict:
-        block, start, stop = _Block(documents, window), wanted["start"].to_numpy(), wanted["stop"].to_numpy()
-        phrases = list(map(block.stream.phrase, start, stop))
+        block, bounds = _Block(documents, window), list(zip(wanted["first"].to_numpy(), wanted["last"].to_numpy()))
         return {
-            "source": wanted["source"], "start": start, "stop": stop, "owner": block.owner[start], "phrase": phrases
+            "stretch": wanted["stretch"],
+            "first": wanted["first"],
+            "words": [block.stream.phrase(first, last) for first, last in bounds],
+            "gaps": [block.stream.gaps[first : last + 1] - block.stream.gaps[first] for first, last in bounds],
+            "owners": [block.owner[first:last] for first, last in bounds],
         }
 
-    distinct = passages.select("source", "start", "stop").distinct()
-    key = "concat_ws(' ', source, start, stop) AS passage"
-    phrases = blocks.revisit(distinct.groupBy("source"), cut, _PHRASES).selectExpr(key, "owner", "phrase")
-    needs = passages.selectExpr(key, "block")
-    return hot_keys(needs, "passage").join(needs, phrases, "passage", salt="block").drop("passage")
+    needs = passages.selectExpr("*", f"concat_ws(' ', source, start div {PHRASE_WINDOWS}) AS stretch")
+    wanted = needs.groupBy("source", "stretch").agg(F.min("start").alias("first"), F.max("stop").alias("last"))
+    stretches = materialize(blocks.revisit(wanted.groupBy("source"), cut, _STRETCHES))
+    begin, end = "gaps[int(start - first)]", "gaps[int(stop - first)]"
+    return (
+        hot_keys(needs, "stretch")
+        .join(needs, stretches, "stretch", salt="block")
+        .selectExpr(
+            "block",
+            "owners[int(start - first)] AS owner",
+            f"substring(words, {begin} + 1, {end} - {begin} + 1) AS phrase",
+        )
+    )
 
 
 def remove_repeated_passages(
@@ -183,4 +199,5 @@ def remove_repeated_passages(
     blocks = Blocks.of(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), block_bytes)
     with short_lived_shuffles(docs.sparkSession):
         passages = materialize(_recurring_passages(blocks, window, block_bytes))
-    return blocks.revisit(_phrases_by_block(blocks, passages, window).groupBy("block"), strip, _RESULT)
+        phrases = _phrases_by_block(blocks, passages, window)
+    return blocks.revisit(phrases.groupBy("block"), strip, _RESULT)
