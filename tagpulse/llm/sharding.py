@@ -15,6 +15,7 @@ from tagpulse.llm.arrays import mix
 from tagpulse.llm.steps import all_columns, row_hash, unpack_row
 from tagpulse.llm.workers import prepare_workers
 from tagpulse.operators.ranking import with_position
+from tagpulse.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -57,12 +58,14 @@ class FeistelPermutation:
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     """``(row, number)`` with numbers from 0 in ``doc_id`` order, and the count of rows. Only keys are range-sorted."""
-    key = F.struct("doc_id", row_hash(docs).alias("content"))
-    keyed = docs.select(F.struct(*all_columns(docs)).alias("row"), key.alias("key"))
-    positions = with_position(keyed.select("key"), ["key.doc_id", "key.content"])
-    firsts = positions.groupBy("key").agg((F.min("position") - 1).alias("first"))
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    return keyed.join(firsts, "key").select("row", (F.col("first") + repeat).alias("number")), positions.count()
+    # Hashes are never null, so the join and the window below share one shuffle of the rows.
+    key = {"id_hash": F.xxhash64("doc_id"), "content": row_hash(docs)}
+    row = F.struct(*all_columns(docs)).alias("row")
+    keyed = docs.select(row, "doc_id", *(column.alias(name) for name, column in key.items()))
+    positions = with_position(materialize(keyed.drop("row")), ["doc_id", "content"])
+    firsts = positions.groupBy(*key).agg((F.min("position") - 1).alias("first"))
+    number = F.col("first") + F.row_number().over(Window.partitionBy(*key).orderBy(*key)) - 1
+    return keyed.join(firsts, list(key)).select("row", number.alias("number")), positions.count()
 
 
 def _as_column_function(permutation: FeistelPermutation) -> Callable:
