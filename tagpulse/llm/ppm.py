@@ -113,7 +113,8 @@ class PpmModel:
         pairs = counts.groupBy(F.shiftright("key", 8 * (order - 1))).agg(F.sum("count"), F.count("*")).toArrow()
         grams, uses, distinct = (column.to_numpy() for column in pairs.columns)
         self._top = counts.sparkSession.sparkContext.broadcast(grow_trie([], grams, uses, 1))
-        self._shards = group_count(counts.sparkSession, int(distinct.sum()), SHARD_GRAMS)
+        # Branches differ in size, so each core gets several shards to even that out.
+        self._shards = group_count(counts.sparkSession, int(distinct.sum()), SHARD_GRAMS, per_core=4)
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = ORDER, fold_case: bool = True) -> PpmModel:

@@ -19,9 +19,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def group_count(spark: SparkSession, total: int, per_group: int) -> int:
-    """How many groups keep each near ``per_group`` or below, and every core busy."""
-    return max(math.ceil(total / per_group), spark.sparkContext.defaultParallelism)
+def group_count(spark: SparkSession, total: int, per_group: int, per_core: int = 1) -> int:
+    """How many groups keep each near ``per_group`` or below, and give every core ``per_core`` of them."""
+    return max(math.ceil(total / per_group), per_core * spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
