@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.steps import hot_keys, materialize_unless_empty
+from tagpulse.llm.steps import LoopWriter, hot_keys
 from tagpulse.operators.skew import HotKeys
 from tagpulse.scratch import materialize
 
 
-def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the undirected ``links (a, b)``; a component goes by one of its nodes.
 
     Links may repeat. Loops and links with a null end are ignored, and nodes without other links are left out.
@@ -19,26 +19,29 @@ def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
     neighbour, in a random order drawn anew at each level. The merged nodes form a smaller graph.
     Stars and cliques collapse in one level, and a chain shrinks by a constant factor per level.
     """
-    written = materialize_unless_empty(links.select("a", "b").where("a != b"))
-    if written is None:
-        return links.selectExpr("a AS node", "a AS component").limit(0)
+    written = materialize(links.select("a", "b").where("a != b"))
+    if not (rows := written.count()):
+        return written.selectExpr("a AS node", "a AS component").limit(0)
+    return _contract(written, 0, LoopWriter.for_rows(links.sparkSession, 2 * rows))
 
+
+def _contract(links: DataFrame, level: int, writer: LoopWriter) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(level), node)
 
-    ends = written.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
+    ends = links.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
     foremost = F.min_by("other", rank("other"))
-    nodes = materialize(ends.groupBy("node").agg(foremost.alias("near"), F.count("*").alias("degree")))
+    nodes = writer.write(ends.groupBy("node").agg(foremost.alias("near"), F.count("*").alias("degree")))
     hubs = HotKeys.among(nodes, "node", "degree")
     two_steps = hubs.join(nodes, nodes.selectExpr("node AS near", "near AS far"), "near", salt="node")
     choice = F.least(*(F.struct(rank(name).alias("rank"), F.col(name).alias("id")) for name in ("node", "near", "far")))
-    merged = materialize(two_steps.select("node", choice["id"].alias("merged")))
+    merged = writer.write(two_steps.select("node", choice["id"].alias("merged")))
 
-    moved = hubs.join(written, merged.toDF("a", "merged_a"), "a", salt="b")
+    moved = hubs.join(links, merged.toDF("a", "merged_a"), "a", salt="b")
     moved = hubs.join(moved, merged.toDF("b", "merged_b"), "b", salt="a").where("merged_a != merged_b")
     smaller = moved.selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b").distinct()
-    above = connected_components(smaller, level + 1)
-    if above.isEmpty():
+    if (smaller := writer.write_unless_empty(smaller)) is None:
         return merged.toDF("node", "component")
+    above = _contract(smaller, level + 1, writer)
     joined = hot_keys(merged, "merged").join(merged, above.toDF("merged", "component"), "merged", "node", "left")
-    return materialize(joined.selectExpr("node", "coalesce(component, merged) AS component"))
+    return writer.write(joined.selectExpr("node", "coalesce(component, merged) AS component"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tagpulse.llm.blocks import BLOCK_BYTES, Blocks
 from tagpulse.llm.components import connected_components
 from tagpulse.llm.shingle_sets import BITMAP_WORDS, profile_sets
-from tagpulse.llm.steps import all_columns, hot_keys, materialize_unless_empty, result_of, row_hash, unpack_row
+from tagpulse.llm.steps import LoopWriter, all_columns, hot_keys, result_of, row_hash, unpack_row
 from tagpulse.operators.ranking import top_per_group
 from tagpulse.operators.skew import HotKeys
 from tagpulse.scratch import materialize
@@ -134,8 +134,9 @@ class JaccardJoin:
         """
         entries, links = _entries(profiles, classes), []
         components = entries.select("node", "component").limit(0)
+        writer = LoopWriter.for_rows(profiles.sparkSession, profiles.select(F.explode("prefix")).count())
         for passes in count():
-            lists = materialize_unless_empty(
+            lists = writer.write_unless_empty(
                 entries.groupBy("shingle")
                 .agg(F.count("*").alias("length"), F.expr("min(component) < max(component) AS unfinished"))
                 .where("unfinished")
@@ -143,11 +144,11 @@ class JaccardJoin:
             if lists is None:
                 return components
             long_lists = HotKeys.among(lists, "shingle", "length")
-            entries = materialize(long_lists.join(entries, lists, "shingle", "node", "left_semi"))
-            pivots = materialize(top_per_group(entries, ["shingle"], PIVOT_GROWTH**passes, _PIVOT_ORDER))
-            pairs = materialize_unless_empty(self._candidates(entries, pivots, long_lists))
+            entries = writer.write(long_lists.join(entries, lists, "shingle", "node", "left_semi"))
+            pivots = writer.write(top_per_group(entries, ["shingle"], PIVOT_GROWTH**passes, _PIVOT_ORDER))
+            pairs = writer.write_unless_empty(self._candidates(entries, pivots, long_lists))
             entries = entries.join(pivots, ["shingle", "node"], "left_anti")
-            if pairs is not None and (found := materialize_unless_empty(self._linked(pairs, profiles))) is not None:
+            if pairs is not None and (found := writer.write_unless_empty(self._linked(pairs, profiles))) is not None:
                 links.append(found)
                 components = connected_components(reduce(DataFrame.union, links))
                 entries = _with_components(entries, components)

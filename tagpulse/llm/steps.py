@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from tagpulse.operators.skew import HotKeys
 from tagpulse.scratch import materialize, scratch_path, scratch_scope
 
+ROWS_PER_TASK = 250_000
+
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,9 +47,22 @@ def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     return spark.read.schema(result.schema).parquet(path)
 
 
-def materialize_unless_empty(frame: DataFrame) -> DataFrame | None:
-    written = materialize(frame)
-    return None if written.isEmpty() else written
+@dataclass(frozen=True)
+class LoopWriter:
+    """Writes the many tables of a loop with the tasks that their rows need, not with those that the corpus needs."""
+
+    tasks: int
+
+    @classmethod
+    def for_rows(cls, spark: SparkSession, rows: int) -> LoopWriter:
+        return cls(group_count(spark, rows, ROWS_PER_TASK))
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        return materialize(frame.coalesce(self.tasks))
+
+    def write_unless_empty(self, frame: DataFrame) -> DataFrame | None:
+        written = self.write(frame)
+        return None if written.isEmpty() else written
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
