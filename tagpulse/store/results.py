@@ -185,16 +185,20 @@ class ResultStore:
         """
         table, newest = self.table(spec), self.newest_windows(spec)
 
-        def with_summary(summarised: KeyedTable | HourlyTable) -> bool:
-            changed = summarised.upsert(new, load)
+        def with_summary(changed: bool) -> bool:
             self.refresh_summary(spec, load)
             return changed
 
+        def add_to_newest() -> bool:
+            # The new counts are written already, and ``upsert`` would write them a second time.
+            counts = new.select(*WINDOW_COUNTERS.keys, *WINDOW_COUNTERS.sums, *WINDOW_COUNTERS.latest)
+            return with_summary(newest.update(counts, lambda stored: newest_windows(stored.unionByName(counts)), load))
+
         with scratch_scope():
             new = materialize(spec.count(posts)) if spec.is_windowed else spec.tally(posts)
             if newest is None:
-                return with_summary(table)
-            return any(run_concurrently(self.spark, lambda: table.upsert(new, load), lambda: with_summary(newest)))
+                return with_summary(table.upsert(new, load))
+            return any(run_concurrently(self.spark, lambda: table.upsert(new, load), add_to_newest))
 
     def revise(self, spec: CountTable, change: Transform, load: Load | None = None, afresh: bool = False) -> None:
         """Replace a count table with a function of its rows (see ``ResultTable.rewrite``), and refresh its summary."""
