@@ -17,8 +17,7 @@ from tagpulse.llm.language_id import LanguageIdentifier
 from tagpulse.llm.mixing import mix_documents
 from tagpulse.llm.queries import MIXTURE, SHARDS, read_table
 from tagpulse.llm.sharding import assign_shards, write_shards
-from tagpulse.llm.steps import result_of
-from tagpulse.scratch import scratch_scope
+from tagpulse.scratch import result_of, scratch_scope
 from tagpulse.session import build_session
 
 

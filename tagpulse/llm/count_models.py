@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.arrays import KeyIndex, runs
-from tagpulse.llm.steps import short_lived_shuffles
 from tagpulse.llm.words import chunk_bounds
 from tagpulse.llm.workers import CHUNK_BYTES, arrow_schema, prepare_workers, text_function
 from tagpulse.operators.skew import HotKeys
-from tagpulse.scratch import materialize
+from tagpulse.scratch import materialize, short_lived_shuffles
 
 # From texts to all their keys and the offsets at which each text's keys start. Every text has a key.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from tagpulse.llm.blocks import BLOCK_BYTES, Blocks
 from tagpulse.llm.components import connected_components
 from tagpulse.llm.shingle_sets import BITMAP_WORDS, profile_sets
-from tagpulse.llm.steps import LoopWriter, all_columns, hot_keys, result_of, row_hash, unpack_row
+from tagpulse.llm.steps import LoopWriter, all_columns, hot_keys, row_hash, unpack_row
 from tagpulse.operators.ranking import top_per_group
 from tagpulse.operators.skew import HotKeys
-from tagpulse.scratch import materialize
+from tagpulse.scratch import materialize, result_of
 
 # Each pass takes so many times more pivots from every list than the pass before.
 PIVOT_GROWTH = 30

@@ -22,10 +22,10 @@ from tagpulse.llm.arrays import list_array, range_of, runs
 from tagpulse.llm.blocks import BLOCK_BYTES, Blocks
 from tagpulse.llm.parcels import PARCELS, Route, unpack
 from tagpulse.llm.phrases import WordStream
-from tagpulse.llm.steps import group_count, hot_keys, short_lived_shuffles
+from tagpulse.llm.steps import group_count, hot_keys
 from tagpulse.llm.words import SPACED, Words, utf8
 from tagpulse.llm.workers import arrow_schema
-from tagpulse.scratch import materialize
+from tagpulse.scratch import materialize, short_lived_shuffles
 
 WINDOW_WORDS = 13
 # Longer passages become several overlapping phrases, which keeps the automata shallow.

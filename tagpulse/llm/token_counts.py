@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.files import Folder
-from tagpulse.llm.steps import short_lived_shuffles
 from tagpulse.llm.workers import text_function
 from tagpulse.operators.skew import HotKeys
-from tagpulse.scratch import materialize
+from tagpulse.scratch import materialize, short_lived_shuffles
 
 _LIBRARIES = {".model": "sentencepiece", ".json": "tokenizers"}
 _CACHE_SCHEMA = "digest BINARY, n_tokens BIGINT"
