@@ -155,7 +155,7 @@ class ResultStore:
         if isinstance(spec, Summary):
             kind = ResultTable
         elif spec.is_windowed:
-            kind = partial(HourlyTable, time="window_start", combine=spec.counters.total)
+            kind = partial(HourlyTable, time="window_start", combine=spec.counters.total, keys=spec.counters.keys)
         else:
             kind = partial(KeyedTable, keys=spec.counters.keys, combine=spec.counters.total, digest=spec.digest)
         return self.open(spec.name, spec.schema, kind)

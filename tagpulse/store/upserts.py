@@ -9,14 +9,18 @@ from collections.abc import Container, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tagpulse.functions.clock import HOUR, period_number
+from tagpulse.operators.sieve import may_match
 from tagpulse.scratch import materialize
 from tagpulse.store.table import Load, ResultTable, Sections, Transform, Version, conform, no_rows
 
 # Every so many writes, the changes to a keyed table are merged into its settled rows.
 SETTLE_EVERY = 100
+# When an hour is rewritten, its files below this size are merged, so that loads do not pile up small ones.
+SMALL_FILE_BYTES = 128 * 1024
 
 
 class KeyedTable(ResultTable):
@@ -109,26 +113,50 @@ class KeyedTable(ResultTable):
 class HourlyTable(ResultTable):
     """For keys that hold a ``time``. Each clock hour is a section, and a load rewrites the hours that it touches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, combine: Transform):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str, combine: Transform, keys: Sequence[str] = ()
+    ):
         super().__init__(spark, path, schema)
-        self._hour, self._combine = period_number(time, HOUR), combine
+        self._hour, self._combine, self._keys = period_number(time, HOUR), combine, keys
 
     def upsert(self, rows: DataFrame, load: Load) -> bool:
-        """Combine ``rows``, which are read twice and whose keys may repeat, with the stored ones."""
-        return self.update(rows, lambda stored: self._combine(stored.union(conform(rows, self._schema))), load)
+        """Combine ``rows``, which are read several times and whose keys may repeat, with the stored ones.
+
+        A few late rows can touch every hour. Given the table's ``keys``, the stored rows that they
+        do not touch are copied from file to file, and are neither shuffled nor combined.
+        """
+        new, in_large_file = conform(rows, self._schema), F.col("_metadata.file_size") >= SMALL_FILE_BYTES
+
+        def write(stored: DataFrame, part: str) -> Sections:
+            if not (self._keys and stored.inputFiles()) or stored.where(in_large_file).isEmpty():
+                return self._write_all(self._combine(stored.union(new)), part)
+            stays = in_large_file & ~may_match(new, self._keys)
+            merged = self._by_hour(self._combine(stored.where(~stays).union(new)))
+            return self._write_hours(merged.union(stored.where(stays).withColumn("hour_no", self._hour)), part)
+
+        return self._rewrite_hours(rows, write, load)
 
     def update(self, touched: DataFrame, change: Transform, load: Load, also: Container[int] = ()) -> bool:
         """Replace the hours of ``touched``, and those in ``also`` (counted from the epoch), with ``change`` of them."""
+        return self._rewrite_hours(touched, lambda stored, part: self._write_all(change(stored), part), load, also)
 
+    def _rewrite_hours(
+        self, touched: DataFrame, rewrite: Callable[[DataFrame, str], Sections], load: Load, also: Container[int] = ()
+    ) -> bool:
         def write(base: Version, part: str) -> Sections:
             hours = {hour for (hour,) in touched.select(self._hour).distinct().collect()}
             kept = {name: at for name, at in base.sections.items() if int(name) not in hours and int(name) not in also}
-            return kept | self._write_all(change(self._scan(base.sections, base.sections.keys() - kept.keys())), part)
+            return kept | rewrite(self._scan(base.sections, base.sections.keys() - kept.keys()), part)
 
         return self._commit(write, load)
 
     def _write_all(self, rows: DataFrame, part: str) -> Sections:
+        return self._write_hours(self._by_hour(rows), part)
+
+    def _by_hour(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet hour one file and splits a busy one over several tasks.
-        by_hour = conform(rows, self._schema).withColumn("hour_no", self._hour).hint("rebalance", "hour_no")
+        return conform(rows, self._schema).withColumn("hour_no", self._hour).hint("rebalance", "hour_no")
+
+    def _write_hours(self, by_hour: DataFrame, part: str) -> Sections:
         by_hour.write.partitionBy("hour_no").parquet(self._folder.path_of(part))
         return {name.partition("=")[2]: f"{part}/{name}" for name in self._folder.names(f"{part}/hour_no=*")}

@@ -143,6 +143,27 @@ def test_an_hourly_table_rewrites_the_touched_hours_and_holds_one_row_per_key(sp
     assert rows_of(table.read()) == [(at(hours=-500_000), 1), (at(), 6), (at(hours=0.5), 1), (at(hours=1), 1)]
 
 
+def test_a_late_row_does_not_send_its_whole_hour_through_the_combiner(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "SMALL_FILE_BYTES", 0)
+    schema, counters = "word STRING, time TIMESTAMP, count BIGINT", Counters(("word", "time"), ("count",))
+    combined = []
+
+    def combine(rows):
+        combined.append(rows.count())
+        return counters.total(rows)
+
+    table = HourlyTable(spark, str(tmp_path), schema, "time", combine, counters.keys)
+    totals = {(word, at(hours=hour)): 1 for word in (None, *map(str, range(500))) for hour in (0, 1)}
+    table.replace(frame(spark, schema, [(*key, count) for key, count in totals.items()]))
+
+    table.upsert(frame(spark, schema, [("7", at(), 2), (None, at(hours=1), 3), ("new", at(), 5)]), Load("late"))
+
+    totals |= {("7", at()): 3, (None, at(hours=1)): 4, ("new", at()): 5}
+    stored = table.read().collect()
+    assert len(stored) == len(totals) and {row[:2]: row[2] for row in stored} == totals
+    assert sum(combined) < 100
+
+
 def test_a_log_takes_each_load_once_and_hides_failed_ones(spark, counts, tmp_path):
     log = ResultLog(spark, str(tmp_path / "log"), SCHEMA)
     assert rows_of(log.read()) == []
