@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import plain_words, tag_set
@@ -12,12 +12,16 @@ from tagpulse.learning.holdout import with_held_out
 from tagpulse.operators.pairs import posts_per_tag
 from tagpulse.operators.ranking import top_list, top_per_group
 from tagpulse.operators.skew import HotKeys
+from tagpulse.parallel import task_count
 from tagpulse.scratch import materialize
 
 # A word is treated as if it had this many more posts without any effect, which mutes rare words.
 SMOOTHING_POSTS = 30
 # A word is evidence for a tag if it raises the tag's chance by at least this much; less is noise.
 MIN_EVIDENCE = 0.035
+# A task holds a counter for each pair that it gets, so the number of tasks follows the number of pairs and posts.
+MEETINGS_PER_TASK = 2_000_000
+POSTS_PER_TASK = 25_000
 # Chances are kept as whole millionths, so that equal texts get equal sums in any order of addition.
 _UNITS = 1_000_000
 
@@ -28,6 +32,17 @@ def describe_posts(posts: DataFrame, *carried: str) -> DataFrame:
     return distinct.withColumns({"terms": plain_words("text"), "tags": tag_set("text")}).drop("text")
 
 
+def _meetings(uses: DataFrame, maybe_hot: Column, tasks: int) -> DataFrame:
+    """``(term, word, count)``: the posts that hold both a plain word and a tag.
+
+    Most pairs are rare, so they are dealt out before they are counted. The few that are ``maybe_hot``
+    are counted where they are read, since all rows of such a pair would overload one task.
+    """
+    pairs = uses.select("term", F.explode("tags").alias("word"))
+    rare = pairs.where(~maybe_hot).repartition(tasks, "term", "word")
+    return rare.groupBy("term", "word").count().union(pairs.where(maybe_hot).groupBy("term", "word").count())
+
+
 @dataclass(frozen=True)
 class TagSuggester:
     """Scores a tag by its share of the tagged posts plus the evidence of each of the post's words.
@@ -44,15 +59,16 @@ class TagSuggester:
         tagged = described.where("size(tags) > 0")
         priors = materialize(posts_per_tag(tagged).selectExpr("*", f"posts / {max(tagged.count(), 1)} AS prior"))
         uses = tagged.select(F.explode("terms").alias("term"), "tags")
-        terms = materialize(uses.groupBy("term").agg(F.count("*").alias("term_posts")))
-        common_terms = HotKeys.among(terms, "term", "term_posts")
-        meetings = uses.select("term", F.explode("tags").alias("word")).groupBy("term", "word").count()
+        by_term = uses.groupBy("term")
+        terms = materialize(by_term.agg(F.expr("count(*) AS term_posts"), F.expr("sum(size(tags)) AS meetings")))
+        common_terms, common_tags = HotKeys.among(terms, "term", "term_posts"), HotKeys.among(priors, "word", "posts")
+        tasks = task_count(terms.sparkSession, terms.agg(F.sum("meetings")).first()[0] or 0, MEETINGS_PER_TASK)
+        meetings = _meetings(uses, common_terms.holds("term") & common_tags.holds("word"), tasks)
         likely = common_terms.join(
             meetings.where(f"count >= {MIN_EVIDENCE * SMOOTHING_POSTS}"), terms, "term", salt="word"
         ).where(f"count / (term_posts + {SMOOTHING_POSTS}) >= {MIN_EVIDENCE}")
         evidence = (
-            HotKeys.among(priors, "word", "posts")
-            .join(likely, priors, "word", salt="term")
+            common_tags.join(likely, priors, "word", salt="term")
             .withColumn("raise", F.expr(f"(count - term_posts * prior) / (term_posts + {SMOOTHING_POSTS})"))
             .where(f"raise >= {MIN_EVIDENCE}")
             .selectExpr("term", "word", "prior", f"bigint(raise * {_UNITS}) AS evidence")
@@ -70,7 +86,7 @@ class TagSuggester:
         defaults = described.withColumn("defaults", most_used.scalar()).select("post_id", F.inline("defaults"))
         scored = (
             indicated.unionByName(defaults)
-            .repartition("post_id")
+            .repartition(task_count(described.sparkSession, described.count(), POSTS_PER_TASK), "post_id")
             .groupBy("post_id", "word")
             .agg(F.expr(f"max(prior) + sum(evidence) / {_UNITS} AS score"))
         )

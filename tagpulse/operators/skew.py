@@ -37,13 +37,13 @@ class HotKeys:
         """Put each row of a hot key in the lane that its ``salt`` hashes to; a retry picks the same one."""
         if not self.values:
             return facts
-        return facts.withColumn("lane", F.when(self._holds(key), F.pmod(F.hash(salt), LANES)).otherwise(0))
+        return facts.withColumn("lane", F.when(self.holds(key), F.pmod(F.hash(salt), LANES)).otherwise(0))
 
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
         """Copy each hot key's row into every lane."""
         if not self.values:
             return lookup
-        last_lane = F.when(self._holds(key), LANES - 1).otherwise(0)
+        last_lane = F.when(self.holds(key), LANES - 1).otherwise(0)
         return lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
 
     def join(self, facts: DataFrame, lookup: DataFrame, key: str, salt: Column | str, how: str = "inner") -> DataFrame:
@@ -51,5 +51,5 @@ class HotKeys:
         joined = self.scatter(facts, key, salt).join(self.replicate(lookup, key), self.join_columns(key), how)
         return joined.drop("lane")
 
-    def _holds(self, key: str) -> Column:
+    def holds(self, key: str) -> Column:
         return F.col(key).isin(*self.values)
