@@ -7,7 +7,7 @@ nearly the whole shortlist falling behind that row; a new digest is then needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators.hours import peak_hours
@@ -25,10 +25,17 @@ def _shortlist(rows: DataFrame, order: Order) -> DataFrame:
     return top(rows, SHORTLIST + 1, order).selectExpr("* EXCEPT (rank)", f"rank <= {SHORTLIST} AS certain")
 
 
-def _contenders(shortlist: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
-    changes = changes.selectExpr(*keys, "true AS certain", "count", "sign")
-    standing = shortlist.selectExpr(*keys, "certain", "count").join(changes, [*keys, "certain"], "left_anti")
-    return standing.union(changes.where("sign > 0").drop("sign"))
+def _contenders(shortlist: DataFrame, changes: DataFrame, k: int, order: Order, *keys: str) -> DataFrame:
+    """The rows put in and the shortlisted ones not taken out, as far as they can be among the first ``k``.
+
+    A row that is taken out sorts next to its copy on the shortlist. Until the shortlist ends, at most two rows
+    drop out for each of its entries, so one pass for the leading rows finds all that matter.
+    """
+    listed = shortlist.selectExpr(*keys, "certain", "count", "0 AS sign")
+    rows = listed.union(changes.selectExpr(*keys, "true AS certain", "count", "sign"))
+    leading = rows.orderBy(*map(F.expr, order), F.desc("sign")).limit(2 * (SHORTLIST + 1) + k)
+    marked = leading.withColumn("taken_out", F.min("sign").over(Window.partitionBy(*keys, "certain")) < 0)
+    return marked.where("sign > 0 OR NOT taken_out").drop("sign", "taken_out")
 
 
 def tag_digest(counts: DataFrame) -> DataFrame:
@@ -44,10 +51,10 @@ def tag_summary(digest: DataFrame, changes: DataFrame, listed: int = 5) -> DataF
     """``analytics_summary`` from a ``tag_digest``. Each change moves one tag within the histogram."""
     steps = digest.selectExpr("count", "tags").union(changes.selectExpr("count", "sign"))
     histogram = steps.groupBy("count").agg(F.expr("sum(tags) AS tags"), F.expr("sum(tags) > 0 AS occurs"))
-    lists = {
-        name: top_list(_contenders(digest.where(f"list = '{name}'"), changes, "word"), listed, order).scalar()
-        for name, order in _TAG_LISTS.items()
-    }
+    lists = {}
+    for name, order in _TAG_LISTS.items():
+        contenders = _contenders(digest.where(f"list = '{name}'"), changes, listed, order, "word")
+        lists[name] = top_list(contenders, listed, order).scalar()
     return (
         histogram_statistics(histogram.where("occurs"), ["occurs"])
         .withColumns(lists)
@@ -76,17 +83,17 @@ def pair_digest(pairs: DataFrame) -> DataFrame:
 
 def pair_summary(digest: DataFrame, changes: DataFrame, k: int = 10) -> DataFrame:
     """``top_pairs`` from a ``pair_digest``."""
-    return top(_contenders(digest, changes, "tag_a", "tag_b"), k, MOST_PAIRED)
+    return top(_contenders(digest, changes, k, MOST_PAIRED, "tag_a", "tag_b"), k, MOST_PAIRED)
 
 
 def window_digest(newest: DataFrame) -> DataFrame:
     """Of ``newest_windows``, the tags in the unfinished windows and the one before. Time only moves on from there."""
     starts = newest.select("window_start").distinct().orderBy(F.desc("window_start")).limit(TRENDING.overlap + 1)
-    current = newest.where(F.col("window_start") >= starts.agg(F.min("window_start")).scalar())
-    return newest.join(current.select("word"), "word", "left_semi")
+    tags = newest.where("word IS NOT NULL").withColumn("reached", F.expr("max(window_start) OVER (PARTITION BY word)"))
+    return tags.where(F.col("reached") >= starts.agg(F.min("window_start")).scalar()).drop("reached")
 
 
 def window_summary(digest: DataFrame, changes: DataFrame) -> DataFrame:
     """``latest_rising`` from a ``window_digest``."""
-    standing = digest.join(changes, list(WINDOW_COUNTERS.keys), "left_anti")
+    standing = digest.join(changes.where("sign < 0"), list(WINDOW_COUNTERS.keys), "left_anti")
     return latest_rising(standing.unionByName(changes.where("sign > 0").drop("sign")))

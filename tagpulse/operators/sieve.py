@@ -13,9 +13,12 @@ from tagpulse.scratch import materialize
 MAX_WORDS = 1 << 20
 
 
-def may_match(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """True wherever the columns ``keys`` equal those of one of ``rows``, in type and value, and seldom elsewhere."""
-    words = min(rows.count() // 2 + 1, MAX_WORDS)
+def may_match(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> Column:
+    """True wherever the columns ``keys`` equal those of one of ``rows``, in type and value, and seldom elsewhere.
+
+    Passing the ``count`` of the rows, if it is known, saves a pass over them.
+    """
+    words = min((rows.count() if count is None else count) // 2 + 1, MAX_WORDS)
     place = f"pmod(xxhash64({', '.join(keys)}), {64 * words})"
     word, bit = F.expr(f"int({place} DIV 64)"), F.expr(f"shiftleft(1L, int({place} % 64))")
     marks = rows.sparkSession.range(words, numPartitions=1).selectExpr("id", "0L AS bits").union(rows.select(word, bit))

@@ -51,14 +51,17 @@ def _add_archive(spark: SparkSession, data_dir: str, table: CountTable, earlier:
 
 def totals_by_tag(store: ResultStore) -> DataFrame:
     """Each tag's trends row, with the number of its rows and their summed counts in the other three tables."""
+    windows, hours, pairs = (
+        store.table(spec).read(signed=True) for spec in (TRENDING_WINDOWS, HOURLY_STATS, COOCCURRENCE)
+    )
     by_table = {
-        ("windows", "window_total"): store.read(TRENDING_WINDOWS).selectExpr("word", "window_count AS count"),
-        ("hours", "hourly_total"): store.read(HOURLY_STATS),
-        ("partners", "pair_total"): store.read(COOCCURRENCE).selectExpr("stack(2, tag_a, tag_b) AS word", "count"),
+        ("windows", "window_total"): windows.selectExpr("word", "window_count AS count", "sign"),
+        ("hours", "hourly_total"): hours,
+        ("partners", "pair_total"): pairs.selectExpr("stack(2, tag_a, tag_b) AS word", "count", "sign"),
     }
     totals = store.read(TRENDS)
     for (rows, total), table in by_table.items():
-        per_tag = table.groupBy("word").agg(F.count("*").alias(rows), F.sum("count").alias(total))
+        per_tag = table.groupBy("word").agg(F.sum("sign").alias(rows), F.expr("sum(sign * count)").alias(total))
         totals = totals.join(per_tag, "word", "left")
     return totals.fillna(0).withColumn("hours", F.col("hours").cast("int"))
 

@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagpulse.files import Folder
@@ -91,9 +92,14 @@ class ResultTable:
     def includes(self, load: Load | None) -> bool:
         return self._current().includes(load)
 
-    def read(self) -> DataFrame:
-        """The current rows; none, with the full schema, before the first write."""
-        return self._rows(self._current().sections)
+    def read(self, signed: bool = False) -> DataFrame:
+        """The current rows; none, with the full schema, before the first write.
+
+        For sums and counts it is cheaper to read them ``signed``. Each then has the ``sign`` 1, and rows that
+        have been replaced may come too, along with a copy whose ``sign`` is -1.
+        """
+        sections = self._current().sections
+        return self._signed_rows(sections) if signed else self._rows(sections)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Make ``rows`` the whole table. Like every write, returns False if the load was applied before."""
@@ -118,6 +124,9 @@ class ResultTable:
     def _rows(self, sections: Sections) -> DataFrame:
         return self._scan(sections, sections)
 
+    def _signed_rows(self, sections: Sections) -> DataFrame:
+        return self._rows(sections).withColumn("sign", F.lit(1))
+
     def _write_all(self, rows: DataFrame, part: str) -> Sections:
         return self._write(conform(rows, self._schema), part, "rows")
 

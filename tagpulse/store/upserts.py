@@ -21,6 +21,8 @@ from tagpulse.store.table import Load, ResultTable, Sections, Transform, Version
 SETTLE_EVERY = 100
 # When an hour is rewritten, its files below this size are merged, so that loads do not pile up small ones.
 SMALL_FILE_BYTES = 128 * 1024
+# No timestamp lies in this hour, so its folder can hold rows that are set aside during a write.
+_SPARE_HOUR = 1 << 62
 
 
 class KeyedTable(ResultTable):
@@ -87,6 +89,9 @@ class KeyedTable(ResultTable):
         changes = self._changes(sections)
         return self._untouched(self._scan(sections, ["rows"]), changes).union(changes.where("sign > 0").drop("sign"))
 
+    def _signed_rows(self, sections: Sections) -> DataFrame:
+        return self._scan(sections, ["rows"]).withColumn("sign", F.lit(1)).union(self._changes(sections))
+
     def _write_all(self, rows: DataFrame, part: str) -> Sections:
         sections = super()._write_all(rows, part)
         if self._digest:
@@ -102,8 +107,9 @@ class KeyedTable(ResultTable):
         wanted = settled.join(touched.select(self._group), self._group, "left_semi")
         if also is not None:
             wanted = wanted.where(~also.eqNullSafe(True)).unionByName(settled.where(also))
-        # Both uses share this shuffle, so the settled rows are scanned once.
-        taken = self._untouched(wanted, changes).repartition(*self._group)
+        # Both uses share this shuffle, so the settled rows are scanned and joined once. Spark would drop a
+        # plain repartition after a shuffled join, and sort them for each use.
+        taken = self._untouched(wanted, changes).hint("rebalance", *self._group)
         put_in = conform(change(changes.where("sign > 0").drop("sign").union(taken)), self._schema)
         taken_out = changes.where("sign < 0").union(taken.selectExpr("*", "-1"))
         sections = base.sections | self._write(taken_out.union(put_in.selectExpr("*", "1")), part, "changes")
@@ -123,30 +129,42 @@ class HourlyTable(ResultTable):
         """Combine ``rows``, which are read several times and whose keys may repeat, with the stored ones.
 
         A few late rows can touch every hour. Given the table's ``keys``, the stored rows that they
-        do not touch are copied from file to file, and are neither shuffled nor combined.
+        do not touch are copied from file to file, and are neither shuffled nor combined. The same
+        pass sets the touched ones aside, so each stored file is read once.
         """
         new, in_large_file = conform(rows, self._schema), F.col("_metadata.file_size") >= SMALL_FILE_BYTES
 
-        def write(stored: DataFrame, part: str) -> Sections:
+        def write(stored: DataFrame, part: str, new_rows: int) -> Sections:
             if not (self._keys and stored.inputFiles()) or stored.where(in_large_file).isEmpty():
                 return self._write_all(self._combine(stored.union(new)), part)
-            stays = in_large_file & ~may_match(new, self._keys)
-            merged = self._by_hour(self._combine(stored.where(~stays).union(new)))
-            return self._write_hours(merged.union(stored.where(stays).withColumn("hour_no", self._hour)), part)
+            hour = F.when(may_match(new, self._keys, new_rows), _SPARE_HOUR).otherwise(self._hour)
+            copied = self._write_hours(stored.where(in_large_file).withColumn("hour_no", hour), part)
+            to_merge = stored.where(~in_large_file).union(self._scan(copied, [str(_SPARE_HOUR)]))
+            sections = self._write_all(self._combine(to_merge.union(new)), part)
+            if set_aside := sections.pop(str(_SPARE_HOUR), None):
+                self._folder.discard(set_aside)
+            return sections
 
         return self._rewrite_hours(rows, write, load)
 
     def update(self, touched: DataFrame, change: Transform, load: Load, also: Container[int] = ()) -> bool:
         """Replace the hours of ``touched``, and those in ``also`` (counted from the epoch), with ``change`` of them."""
-        return self._rewrite_hours(touched, lambda stored, part: self._write_all(change(stored), part), load, also)
+        return self._rewrite_hours(touched, lambda stored, part, _: self._write_all(change(stored), part), load, also)
 
     def _rewrite_hours(
-        self, touched: DataFrame, rewrite: Callable[[DataFrame, str], Sections], load: Load, also: Container[int] = ()
+        self,
+        touched: DataFrame,
+        rewrite: Callable[[DataFrame, str, int], Sections],
+        load: Load,
+        also: Container[int] = (),
     ) -> bool:
+        """Give ``rewrite`` the stored rows of the hours, the part to write to, and the number of rows ``touched``."""
+
         def write(base: Version, part: str) -> Sections:
-            hours = {hour for (hour,) in touched.select(self._hour).distinct().collect()}
+            hours = dict(touched.groupBy(self._hour).count().collect())
             kept = {name: at for name, at in base.sections.items() if int(name) not in hours and int(name) not in also}
-            return kept | rewrite(self._scan(base.sections, base.sections.keys() - kept.keys()), part)
+            stored = self._scan(base.sections, base.sections.keys() - kept.keys())
+            return kept | rewrite(stored, part, sum(hours.values()))
 
         return self._commit(write, load)
 
@@ -158,5 +176,5 @@ class HourlyTable(ResultTable):
         return conform(rows, self._schema).withColumn("hour_no", self._hour).hint("rebalance", "hour_no")
 
     def _write_hours(self, by_hour: DataFrame, part: str) -> Sections:
-        by_hour.write.partitionBy("hour_no").parquet(self._folder.path_of(part))
+        by_hour.write.mode("append").partitionBy("hour_no").parquet(self._folder.path_of(part))
         return {name.partition("=")[2]: f"{part}/{name}" for name in self._folder.names(f"{part}/hour_no=*")}

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import combinations
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -83,6 +85,30 @@ def contents_of(store: ResultStore) -> dict[str, list[tuple]]:
     return {table.name: rows_of(store.read(table).drop("updated_at", "recorded_at")) for table in RESULT_TABLES}
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that tasks have ``read`` and ``shuffled`` by the end of the block, from an event log of it."""
+    rows, context, jvm = Counter(), spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield rows
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "events").read_bytes().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                rows["read"] += task["Input Metrics"]["Records Read"]
+                rows["shuffled"] += task["Shuffle Read Metrics"]["Total Records Read"]
+
+
 def _sortable(row: Sequence) -> list:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return [exact, [value for value in row if isinstance(value, float)]]
