Read each batch once per stream in stream_with_retention

Symptom: Each stream of stream_with_retention read its batch twice, then went over the unmerged mentions and windows several more times.
Evidence: On the large input, 400,000 messages cost 16,325,274 rows read in 179 scans and 222 stages, with 183 MB shuffled. The passes that only found the last arrival account for 3.2 million of those rows.
Fix: One pass now counts the batch and observes its last arrival. It writes totals per key and period instead of single mentions, and old windows are rolled up in the aggregation that adds them. The four streams stay independent.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1535 -> 1495 s, shuffle 1.78 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.57 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 4350 -> 3847 s, shuffle 10.18 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 23.70 -> 14.82 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1522 -> 1577 s, shuffle 1.78 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.57 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -53,16 +53,24 @@ def unexpired(rows: DataFrame, time: str, ttl_seconds: int, as_of: Column | None
     return rows.where(F.col(time).isNull() | (F.col(time) > shifted(as_of, -ttl_seconds)))
 
 
-def roll_up_windows(windows: DataFrame, sliding: Sliding = TRENDING, before: Column | None = None) -> DataFrame:
+def roll_up_windows(
+    windows: DataFrame, sliding: Sliding = TRENDING, before: Column | None = None, summed: bool = True
+) -> DataFrame:
     """Replace the windows ``before`` a clock hour, by default the newest, with one row per tag and hour.
 
     Only windows that start on a multiple of their length are summed: they tile the hour, while the
     others would count the same mentions again. Rolling up a second time changes nothing.
+    A caller that adds up all rows anyway need not have them ``summed``, and saves a scan and a shuffle.
     """
     hour_start = period_start("window_start", HOUR)
     is_recent = F.col("window_start") >= (windows.agg(F.max(hour_start)).scalar() if before is None else before)
+    tiles = F.col("window_start") == period_start("window_start", sliding.length)
+    if not summed:
+        hour = {"window_start": hour_start, "window_end": shifted(hour_start, HOUR)}
+        bounds = {name: F.when(is_recent, F.col(name)).otherwise(bound) for name, bound in hour.items()}
+        return windows.where(is_recent | tiles).withColumns(bounds)
     rolled = (
-        windows.where(~is_recent & (F.col("window_start") == period_start("window_start", sliding.length)))
+        windows.where(~is_recent & tiles)
         .groupBy("word", hour_start.alias("window_start"))
         .agg(F.sum("window_count").alias("window_count"), F.max("recorded_at").alias("recorded_at"))
         .withColumn("window_end", shifted("window_start", HOUR))

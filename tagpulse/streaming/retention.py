@@ -10,7 +10,8 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.clock import HOUR, MICROS_PER_SECOND, period_number, shifted
@@ -28,15 +29,17 @@ from tagpulse.streaming.runner import StreamJob, TableSink
 RETENTION_SECONDS = 48 * HOUR
 
 
-def since_last_pause(stored: DataFrame, tallies: DataFrame, counters: Counters, ttl_seconds: int) -> DataFrame:
-    """Add ``tallies`` by ``received_at`` to rows with a ``refreshed_at``; a pause of the time-to-live resets a row.
-
-    No pause that long fits within one period of that length, so tallies are merged per period first.
-    """
+def totals_by_period(tallies: DataFrame, counters: Counters, ttl_seconds: int) -> DataFrame:
+    """Merge ``tallies`` by ``received_at`` per period of the time-to-live, within which no pause that long fits."""
     periods = tallies.groupBy(*counters.keys, period_number("received_at", ttl_seconds).alias("period")).agg(
         *counters.aggregates(), F.expr("min(received_at) AS first_added"), F.expr("max(received_at) AS refreshed_at")
     )
-    spans = periods.drop("period").unionByName(stored.withColumn("first_added", F.col("refreshed_at")))
+    return periods.drop("period")
+
+
+def since_last_pause(stored: DataFrame, periods: DataFrame, counters: Counters, ttl_seconds: int) -> DataFrame:
+    """Add ``totals_by_period`` to rows with a ``refreshed_at``; a pause of the time-to-live resets a row."""
+    spans = periods.unionByName(stored.withColumn("first_added", F.col("refreshed_at")))
     of_key = Window.partitionBy(*counters.keys)
     lapsed_at = shifted(F.lag("refreshed_at").over(of_key.orderBy("refreshed_at", "first_added")), ttl_seconds)
     current = (
@@ -47,51 +50,64 @@ def since_last_pause(stored: DataFrame, tallies: DataFrame, counters: Counters,
     return replace(counters, latest=(*counters.latest, "refreshed_at")).total(current)
 
 
+def _count_by_period(spec: CountTable, ttl_seconds: int, posts: DataFrame) -> DataFrame:
+    return totals_by_period(spec.tally(posts, by=["received_at"]), spec.counters, ttl_seconds)
+
+
 def _add_and_expire(
-    store: ResultStore, spec: CountTable, ttl_seconds: int, posts: DataFrame, now: int, load: Load
+    store: ResultStore, spec: CountTable, ttl_seconds: int, new: DataFrame, now: int, load: Load
 ) -> bool:
     spec = replace(spec, schema=f"{spec.schema}, refreshed_at TIMESTAMP")
-    tallies, clock = materialize(spec.tally(posts, by=["received_at"])), F.timestamp_micros(F.lit(now))
+    clock = F.timestamp_micros(F.lit(now))
 
     def advance(stored: DataFrame) -> DataFrame:
-        totals = since_last_pause(stored, tallies, spec.counters, ttl_seconds)
+        totals = since_last_pause(stored, new, spec.counters, ttl_seconds)
         return unexpired(totals, "refreshed_at", ttl_seconds, clock)
 
     is_stale = F.col("refreshed_at") <= shifted(clock, -ttl_seconds)
-    changed = store.table(spec).update(tallies, advance, load, also=is_stale)
+    changed = store.table(spec).update(new, advance, load, also=is_stale)
     store.refresh_summary(spec, load)
     return changed
 
 
-def _add_and_roll_up(store: ResultStore, posts: DataFrame, now: int, load: Load) -> bool:
+def _add_and_roll_up(store: ResultStore, new: DataFrame, now: int, load: Load) -> bool:
     spec, progress = TRENDING_WINDOWS, store.open("windows_rolled_up", "before_hour BIGINT")
     done = max((hour for (hour,) in progress.read().collect()), default=-(1 << 62))
     due = max(done, now // (HOUR * MICROS_PER_SECOND))
-    new, cutoff = materialize(spec.count(posts)), F.timestamp_seconds(F.lit(due * HOUR))
+    cutoff = F.timestamp_seconds(F.lit(due * HOUR))
     is_old = F.col("window_start") < cutoff
 
     def roll_up(stored: DataFrame) -> DataFrame:
-        return roll_up_windows(spec.counters.add(stored, new), before=cutoff)
+        return spec.counters.add(*(roll_up_windows(rows, before=cutoff, summed=False) for rows in (stored, new)))
 
     def keep_sliding(stored: DataFrame) -> DataFrame:
         return newest_windows(stored.union(new.select(stored.columns)).where(~is_old))
 
     changed = store.table(spec).update(new, roll_up, load, also=range(done, due))
-    store.newest_windows(spec).update(new, keep_sliding, load, also=is_old)
+    store.newest_windows(spec).update(new.where(~is_old), keep_sliding, load, also=is_old)
     store.refresh_summary(spec, load)
     if due > done:
         progress.replace(store.spark.sql(f"SELECT {due} AS before_hour"))
     return changed
 
 
-def _with_clock(write: Callable[[DataFrame, int, Load], bool], to_posts: Transform) -> TableSink:
-    """Give ``write`` a batch's posts and its last arrival in microseconds. Undecodable messages move the clock too."""
+def _with_clock(count: Transform, write: Callable[[DataFrame, int, Load], bool], to_posts: Transform) -> TableSink:
+    """Give ``write`` the ``count`` of a batch's posts and its last arrival in microseconds, both from one pass.
+
+    Undecodable messages move the clock too.
+    """
 
     def on_batch(messages: DataFrame, load: Load) -> bool:
-        now = messages.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        posts = to_posts(messages).select("received_at", only_tags("text").alias("text"), "event_time")
+        seen, last_arrival = Observation(), F.max(F.unix_micros("received_at")).alias("now")
+        posts = to_posts(messages.observe(seen, last_arrival))
         with scratch_scope():
-            return now is not None and write(posts, now, load)
+            new = materialize(count(posts.select("received_at", only_tags("text").alias("text"), "event_time")))
+            try:
+                now = seen.get["now"]
+            except (KeyError, Py4JJavaError):
+                # If there was nothing to count, Spark has dropped the empty stage along with what it observed.
+                now = messages.agg(last_arrival).first()["now"]
+            return now is not None and write(new, now, load)
 
     return TableSink(on_batch)
 
@@ -111,9 +127,10 @@ def retention_jobs(
 
     def job(spec: CountTable) -> StreamJob:
         if spec.is_windowed:
-            prune = partial(_add_and_roll_up, store)
+            count, prune = spec.count, partial(_add_and_roll_up, store)
         else:
+            count = partial(_count_by_period, spec, ttl_seconds)
             prune = partial(_add_and_expire, store, spec, ttl_seconds)
-        return StreamJob(spec.name, lambda messages: messages, _with_clock(prune, to_posts), cadences.of(spec))
+        return StreamJob(spec.name, lambda messages: messages, _with_clock(count, prune, to_posts), cadences.of(spec))
 
     return [job(spec) for spec in COUNT_TABLES]

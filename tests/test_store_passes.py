@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators import digests
 from tagpulse.operators.counters import Counters
+from tagpulse.operators.upkeep import roll_up_windows
+from tagpulse.parallel import map_concurrently
 from tagpulse.plans.maintenance import totals_by_tag
 from tagpulse.scratch import materialize
+from tagpulse.sources.dataset import TOPIC_MESSAGES
 from tagpulse.store import upserts
-from tagpulse.store.results import COOCCURRENCE, TRENDS, ResultStore
+from tagpulse.store.results import COOCCURRENCE, TRENDING_WINDOWS, TRENDS, ResultStore
 from tagpulse.store.table import Load
 from tagpulse.store.upserts import HourlyTable, KeyedTable
-from tests.support import at, counting_rows, frame, posts_frame, rows_of
+from tagpulse.streaming.retention import retention_jobs
+from tests.support import at, contents_of, counting_rows, frame, payload, posts_frame, rows_of
 
 ROWS = 50_000
 COUNTS = "word STRING, count BIGINT"
@@ -115,3 +119,43 @@ def test_totals_by_tag_do_not_shuffle_the_settled_pairs(spark, as_if_large):
 
     assert totals[:2] == [("#new", 0, 2, 2), ("#t0", 0, tags, tags + 1)]
     assert rows["shuffled"] < tags * (tags - 1) / 4
+
+
+def retain(store: ResultStore, number: int, messages) -> list[bool]:
+    """Hand one batch to each of the four streams with retention."""
+    jobs = retention_jobs(store, ttl_seconds=7200)
+    return map_concurrently(store.spark, lambda job: job.sink.write(messages, Load.of_stream(job.name, number)), jobs)
+
+
+def test_each_stream_with_retention_reads_its_batch_once(spark):
+    store, body = ResultStore.in_scratch(spark), payload("#tea #jazz")
+    batch = materialize(frame(spark, TOPIC_MESSAGES.schema, [(0, n, at(n / 1000), body) for n in range(ROWS)]))
+
+    with counting_rows(spark) as rows:
+        streams = retain(store, 0, batch)
+
+    assert rows_of(store.read(TRENDS), "word", "count") == [("#jazz", ROWS), ("#tea", ROWS)]
+    assert rows["read"] < 1.1 * ROWS * len(streams)
+
+
+@pytest.mark.parametrize("bodies", [[b"{cut", None], [payload(None), payload("no tags")]])
+def test_a_batch_with_nothing_to_count_moves_the_clock_and_an_empty_one_does_not(spark, bodies):
+    store, first = ResultStore.in_scratch(spark), (0, 0, at(), payload("#tea #jazz"))
+    assert all(retain(store, 0, frame(spark, TOPIC_MESSAGES.schema, [first, first])))
+    assert not any(retain(store, 1, frame(spark, TOPIC_MESSAGES.schema, [])))
+
+    assert all(retain(store, 2, frame(spark, TOPIC_MESSAGES.schema, [(0, 1, at(7200), body) for body in bodies])))
+
+    left = {name: rows for name, rows in contents_of(store).items() if rows}
+    assert left == {"trending_windows": [("#jazz", at(), at(3600), 2), ("#tea", at(), at(3600), 2)]}
+
+
+def test_windows_rolled_up_without_summing_add_up_to_the_same_rows(spark):
+    spec, cutoff = TRENDING_WINDOWS, F.lit(at(3600))
+    starts = [(word, start) for word in ("#tea", None) for start in (-60, 0, 0, 30, 60, 3570, 3600, 3630, 3630)]
+    rows = [(word, at(start), at(start + 60), 1, at(start)) for word, start in starts]
+    windows = frame(spark, spec.schema, [*rows, ("#untimed", None, None, 1, None)])
+
+    added_later = spec.counters.total(roll_up_windows(windows, before=cutoff, summed=False))
+
+    assert rows_of(added_later) == rows_of(roll_up_windows(spec.counters.total(windows), before=cutoff))
