@@ -28,7 +28,15 @@ from tagpulse.plans.sql_fragments import (
 from tagpulse.scratch import materialize, scratch_path
 from tagpulse.sources.dataset import POSTS, STORED_HOURS, STORED_PAIRS, STORED_TRENDS, STORED_WINDOWS, InputTable
 from tagpulse.store.exports import dashboard_documents, export_json
-from tagpulse.store.results import COOCCURRENCE, HOURLY_STATS, TRENDING_WINDOWS, TRENDS, CountTable, ResultStore
+from tagpulse.store.results import (
+    COOCCURRENCE,
+    HOURLY_STATS,
+    TRENDING_WINDOWS,
+    TRENDS,
+    CountTable,
+    ResultStore,
+    reduced_posts,
+)
 from tagpulse.store.table import Load
 
 _TRENDS_TTL_SECONDS = 7 * DAY
@@ -85,10 +93,11 @@ FROM trends t
 def retract_account_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the busiest account's posts back out of all eight tables, and show how each tag's rank changes."""
     store, posts = ResultStore.in_scratch(spark), POSTS.read(spark, data_dir)
-    store.backfill(posts)
+    reduced = reduced_posts(posts)
+    store.backfill(reduced, is_reduced=True)
     ranks_before = store.read(TRENDS).selectExpr("word", "rank AS previous_rank")
     if (account := trends.busiest_author(posts)) is not None:
-        store.retract_account(posts, account)
+        store.retract_account(reduced, account, is_reduced=True)
     totals = totals_by_tag(store).join(ranks_before, "word")
     return totals.selectExpr("word", "count", "rank", "previous_rank", "* EXCEPT (word, count, rank, previous_rank)")
 

@@ -130,6 +130,11 @@ def _countable(posts: DataFrame, *carried: Column) -> DataFrame:
     return materialize(posts_with_hash(posts).select(only_tags("text").alias("text"), "event_time", *carried))
 
 
+def reduced_posts(posts: DataFrame) -> DataFrame:
+    """What backfills and retractions need of ``posts``, written once for a job that runs more than one of them."""
+    return _countable(posts, F.col("author"))
+
+
 class ResultStore:
     """The result tables in one output folder, each in a subfolder of its name."""
 
@@ -205,30 +210,38 @@ class ResultStore:
         self.table(spec).rewrite(change, load, afresh)
         self._follow(spec, load, afresh)
 
-    def backfill(self, posts: DataFrame, load: Load | None = None) -> None:
-        """Rebuild all eight tables from ``posts``; given a ``load``, only once. Earlier named loads are forgotten."""
+    def backfill(self, posts: DataFrame, load: Load | None = None, is_reduced: bool = False) -> None:
+        """Rebuild all eight tables from ``posts``; given a ``load``, only once. Earlier named loads are forgotten.
+
+        ``is_reduced`` says that the posts come from ``reduced_posts``, and need not be written again.
+        """
         if all(self.table(spec.summary).includes(load) for spec in COUNT_TABLES):
             return
         with scratch_scope():
-            reduced = _countable(posts)
+            reduced = posts if is_reduced else _countable(posts)
 
             def rebuild(spec: CountTable) -> None:
                 self.revise(spec, lambda _: spec.count(reduced), load, afresh=True)
 
             map_concurrently(self.spark, rebuild, COUNT_TABLES)
 
-    def retract_account(self, posts: DataFrame, author: str) -> None:
-        """Take one author's share of the counted ``posts`` out of all eight tables, once, and nothing else."""
-        load = Load(f"retraction of {author}")
+    def retract_account(self, posts: DataFrame, author: str, is_reduced: bool = False) -> None:
+        """Take one author's share of the counted ``posts`` out of all eight tables, once, and nothing else.
+
+        ``is_reduced`` is as for ``backfill``.
+        """
+        load, flag = Load(f"retraction of {author}"), F.col("author").eqNullSafe(author).alias("withdrawn")
         with scratch_scope():
-            reduced = _countable(posts, F.col("author").eqNullSafe(author).alias("withdrawn"))
+            reduced = posts.select("text", "event_time", flag) if is_reduced else _countable(posts, flag)
+            own, others = materialize(reduced.where("withdrawn")), reduced.where("NOT withdrawn")
 
             def correct(spec: CountTable) -> None:
-                withdrawn = materialize(spec.count(reduced.where("withdrawn")))
-                remaining = None if spec.is_windowed else spec.tally(reduced.where("NOT withdrawn"))
-                self.table(spec).update(
-                    withdrawn, lambda rows: take_back(rows, withdrawn, spec.counters, remaining), load
-                )
+                table, withdrawn = self.table(spec), materialize(spec.count(own))
+                subtract = partial(take_back, withdrawn=withdrawn, counters=spec.counters)
+                if spec.is_windowed:
+                    table.update(withdrawn, partial(subtract, remaining=None), load)
+                else:
+                    table.update(withdrawn, partial(subtract, remaining=spec.tally(others)), load, rereads=True)
                 self._follow(spec, load)
 
             map_concurrently(self.spark, correct, COUNT_TABLES)

@@ -60,9 +60,14 @@ class KeyedTable(ResultTable):
 
         return self._commit(write, load)
 
-    def update(self, touched: DataFrame, change: Transform, load: Load, also: Column | None = None) -> bool:
-        """Replace some rows with ``change`` of them: at least those that match ``touched`` or meet ``also``."""
-        return self._commit(lambda base, part: self._updated(base, part, touched, change, also), load)
+    def update(
+        self, touched: DataFrame, change: Transform, load: Load, also: Column | None = None, rereads: bool = False
+    ) -> bool:
+        """Replace some rows with ``change`` of them: at least those that match ``touched`` or meet ``also``.
+
+        If ``change`` ``rereads`` them in a job of its own, they are written out first, to be looked up only once.
+        """
+        return self._commit(lambda base, part: self._updated(base, part, touched, change, also, rereads), load)
 
     def settle(self) -> None:
         """Merge the changes into the settled rows now, as suits a table that has just taken a large load."""
@@ -99,7 +104,13 @@ class KeyedTable(ResultTable):
         return sections
 
     def _updated(
-        self, base: Version, part: str, touched: DataFrame, change: Transform, also: Column | None = None
+        self,
+        base: Version,
+        part: str,
+        touched: DataFrame,
+        change: Transform,
+        also: Column | None = None,
+        rereads: bool = False,
     ) -> Sections:
         if not base.sections:
             return self._write_all(change(no_rows(self._spark, self._schema)), part)
@@ -107,9 +118,10 @@ class KeyedTable(ResultTable):
         wanted = settled.join(touched.select(self._group), self._group, "left_semi")
         if also is not None:
             wanted = wanted.where(~also.eqNullSafe(True)).unionByName(settled.where(also))
-        # Both uses share this shuffle, so the settled rows are scanned and joined once. Spark would drop a
-        # plain repartition after a shuffled join, and sort them for each use.
-        taken = self._untouched(wanted, changes).hint("rebalance", *self._group)
+        taken = self._untouched(wanted, changes)
+        # All uses share this table or shuffle, so the settled rows are scanned and joined once. Spark would
+        # drop a plain repartition after a shuffled join, and sort them for each use.
+        taken = materialize(taken) if rereads else taken.hint("rebalance", *self._group)
         put_in = conform(change(changes.where("sign > 0").drop("sign").union(taken)), self._schema)
         taken_out = changes.where("sign < 0").union(taken.selectExpr("*", "-1"))
         sections = base.sections | self._write(taken_out.union(put_in.selectExpr("*", "1")), part, "changes")

@@ -12,9 +12,9 @@ from tagpulse.operators import digests
 from tagpulse.operators.counters import Counters
 from tagpulse.operators.upkeep import roll_up_windows
 from tagpulse.parallel import map_concurrently
-from tagpulse.plans.maintenance import totals_by_tag
+from tagpulse.plans.maintenance import retract_account_posts, totals_by_tag
 from tagpulse.scratch import materialize
-from tagpulse.sources.dataset import TOPIC_MESSAGES
+from tagpulse.sources.dataset import POSTS, TOPIC_MESSAGES, InputTable
 from tagpulse.store import upserts
 from tagpulse.store.results import COOCCURRENCE, TRENDING_WINDOWS, TRENDS, ResultStore
 from tagpulse.store.table import Load
@@ -159,3 +159,50 @@ def test_windows_rolled_up_without_summing_add_up_to_the_same_rows(spark):
     added_later = spec.counters.total(roll_up_windows(windows, before=cutoff, summed=False))
 
     assert rows_of(added_later) == rows_of(roll_up_windows(spec.counters.total(windows), before=cutoff))
+
+
+def test_a_retraction_finds_the_posts_of_the_account_in_one_pass(spark):
+    # The account has posts in every file, so no scan can skip one.
+    hundred = [(0, "bot", "#tea #jazz", at(1))] + [(1, "ann", "#tea #jazz", at())] * 99
+    posts = materialize(frame(spark, POSTS.schema, hundred * (ROWS // 100)))
+    store = ResultStore.in_scratch(spark)
+    store.backfill(posts)
+
+    with counting_rows(spark) as rows:
+        store.retract_account(posts, "bot")
+
+    assert rows_of(store.read(COOCCURRENCE)) == [("#jazz", "#tea", ROWS // 100 * 99, at())]
+    # One pass each for the tags and the account's posts, and three for the latest times that are left.
+    assert rows["read"] < 5.5 * ROWS
+
+
+def test_a_retraction_looks_up_the_stored_rows_once(spark):
+    store, tags = ResultStore.in_scratch(spark), 300
+    long_post = (0, "ann", " ".join(f"#t{number}" for number in range(tags)), at())
+    posts = frame(spark, POSTS.schema, [long_post, (1, "bot", "#t0 #t1", at(1))])
+    store.backfill(posts)
+
+    with counting_rows(spark) as rows:
+        store.retract_account(posts, "bot")
+
+    assert rows_of(store.read(COOCCURRENCE).select("count", "last_seen").distinct()) == [(1, at())]
+    assert rows["read"] < 1.5 * tags * (tags - 1) / 2
+
+
+def test_backfill_and_retraction_share_one_read_of_the_texts(spark, monkeypatch):
+    # The busiest account is chosen on all rows, also on those without a tag.
+    bot = [(1, "bot", "#jazz #jazz #tea", at(9))] * 2 + [(2, "bot", None, None), (3, "bot", "no tags", at())]
+    others = [(4, "ann", "#tea", at())] * 3 + [(5, None, "#jazz", None), (6, "", "#jazz", None)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    posts = frame(spark, POSTS.schema, bot + others).withColumn("text", F.udf(counted).asNondeterministic()("text"))
+    monkeypatch.setattr(InputTable, "read", lambda *_: posts)
+
+    totals = rows_of(retract_account_posts(spark, "unused"), "word", "count", "rank", "previous_rank", "last_seen")
+
+    assert totals == [("#jazz", 2, 2, 1, None), ("#tea", 3, 1, 2, at())]
+    assert reads.value == len(bot + others)
